@@ -33,7 +33,7 @@ _OUTCOMES = (
 )
 _INHERITED = f"{_SLICE}, anchor bigint, events_before bigint, skipped_before bigint"
 _EVENTS = (
-    "id bigint, symbol string, recorded_at timestamp, units bigint,"
+    "id bigint, symbol string, micros bigint, units bigint,"
     " event_number bigint, direction int, ticks_skipped bigint"
 )
 _BLOCK = 2048
@@ -58,7 +58,8 @@ def price_move_events(staged: DataFrame, percent: float = 1) -> DataFrame:
         seeded = extend(series.rows, anchor="0", events_before="0", skipped_before="0")
     slices = seeded.groupBy(*series.slice_keys)
     events = slices.applyInArrow(lambda rows: _events(rows, move), _EVENTS)
-    return extend(events, price=f"CAST(units * 0.0001BD AS {PRICE_TYPE})").select(
+    price = f"CAST(units * 0.0001BD AS {PRICE_TYPE})"
+    return extend(events, recorded_at="timestamp_micros(micros)", price=price).select(
         "id", "symbol", "event_number", "recorded_at", "price", "direction", "ticks_skipped"
     )
 
@@ -155,14 +156,16 @@ def _events(ticks: pa.Table, move: Fraction) -> pa.Table:
         found.append(place)
         place = path.event_after(place)
     places = np.array(found, np.int64)
-    kept = path.ticks.take(places)
+    kept, numbers = path.ticks.take(places), seed["events_before"] + 1 + np.arange(len(places))
+    moves = np.diff(path.prices[places], prepend=seed["anchor"])
     return pa.table(
         {
-            **{name: kept[name] for name in ("id", "symbol", "recorded_at", "units")},
-            "event_number": (numbers := seed["events_before"] + 1 + np.arange(len(places))),
-            "direction": np.int32(
-                np.sign(np.diff(path.prices[places], prepend=seed["anchor"])) * (numbers > 1)
-            ),
+            "id": kept["id"],
+            "symbol": kept["symbol"],
+            "micros": kept["recorded_at"].cast(pa.int64()),
+            "units": kept["units"],
+            "event_number": numbers,
+            "direction": np.where(numbers > 1, np.sign(moves), 0).astype(np.int32),
             "ticks_skipped": np.diff(places, prepend=-1 - seed["skipped_before"]) - 1,
         }
     )
