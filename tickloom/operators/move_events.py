@@ -31,7 +31,8 @@ _OUTCOMES = (
     f"{_SLICE}, size bigint, record_price array<bigint>,"
     " events array<bigint>, last_price array<bigint>, last_place array<bigint>"
 )
-_INHERITED = f"{_SLICE}, anchor bigint, events_before bigint, skipped_before bigint"
+_SEED = ["anchor", "events_before", "skipped_before"]
+_INHERITED = ", ".join([_SLICE, *(f"{name} bigint" for name in _SEED)])
 _EVENTS = (
     "id bigint, symbol string, micros bigint, units bigint,"
     " event_number bigint, direction int, ticks_skipped bigint"
@@ -49,13 +50,13 @@ def price_move_events(staged: DataFrame, percent: float = 1) -> DataFrame:
     )
     series = Series.over_time(ticks, width=DAY)
     if series.is_sliced:
-        slices = series.rows.groupBy(*series.slice_keys)
+        slices = series.rows.where(series.busy).groupBy(*series.slice_keys)
         outcomes = slices.applyInArrow(lambda rows: _outcomes(rows, move), _OUTCOMES)
         symbols = outcomes.groupBy("symbol")
         inherited = symbols.applyInArrow(lambda rows: _chain(rows, move), _INHERITED)
-        seeded = series.rows.join(inherited, list(series.slice_keys))
+        seeded = series.rows.join(inherited, list(series.slice_keys), "left").fillna(0, _SEED)
     else:
-        seeded = extend(series.rows, anchor="0", events_before="0", skipped_before="0")
+        seeded = extend(series.rows, **dict.fromkeys(_SEED, "0"))
     slices = seeded.groupBy(*series.slice_keys)
     events = slices.applyInArrow(lambda rows: _events(rows, move), _EVENTS)
     price = f"CAST(units * 0.0001BD AS {PRICE_TYPE})"

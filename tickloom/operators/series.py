@@ -1,7 +1,7 @@
 """Ordered calculations (previous row, running totals) that stay parallel under any skew.
 
 A plain window sends all rows of a key through one task, and one symbol may hold a third of all
-ticks. A :class:`Series` cuts each key's rows into consecutive *slices* and runs the window within
+ticks. A :class:`Series` cuts a busy key's rows into consecutive *slices* and runs the window within
 each slice. What a slice needs to know about the ones before it is worked out from one aggregated
 row per slice and joined back, so the result is exactly that of the plain window.
 """
@@ -14,6 +14,7 @@ from datetime import timedelta
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, micros
 from tickloom.functions.columns import extend, named
@@ -26,6 +27,9 @@ SMALL_GROUP_ROWS = 50_000
 # A group of more rows is always cut, so that a slice's columns fit a Python worker's memory.
 LARGE_GROUP_ROWS = 4_000_000
 
+# With more busy keys than this, all keys are cut rather than the busy ones listed.
+_MAX_BUSY_KEYS = 1000
+
 UP_TO_HERE = "ROWS UNBOUNDED PRECEDING"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -42,54 +46,63 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class Census:
-    """How rows spread over their keys and over a proposed way of slicing them."""
+    """How rows spread over their keys and over a proposed way of slicing them.
+
+    ``busy`` is a condition that holds for the keys too large for one task, if there are any.
+    """
 
-    keys_fit: bool
+    busy: str | None
     slices_fit: bool
     ranges: int
 
     @classmethod
     def take(cls, rows: DataFrame, keys: Sequence[str], slice_by: str) -> Census:
         """Count in one pass over the key columns, and compare with one task's fair share."""
-        slices = rows.groupBy(*keys, *named(slice=slice_by)).agg(*named(size="count(*)"))
-        per_key = slices.groupBy(*keys).agg(*named(size="sum(size)", top="max(size)"))
-        counts = per_key.selectExpr("sum(size)", "max(size)", "max(top)").first()
-        total, largest_key, largest_slice = (count or 0 for count in counts)
+        key = f"xxhash64({', '.join(keys)})" if keys else "0L"
+        slices = rows.groupBy(*named(key=key, slice=slice_by)).agg(*named(size="count(*)"))
+        sizes = slices.rollup("key").agg(*named(size="sum(size)", largest_slice="max(size)"))
+        # The grand total comes first, then the largest keys.
+        largest = sizes.orderBy(F.desc("size"), "key").take(_MAX_BUSY_KEYS + 2)
+        total, largest_slice = largest[0][1:] if largest else (0, 0)
 
         tasks = _shuffle_partitions(rows)
         small = int(rows.sparkSession.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
         share = min(total / tasks, LARGE_GROUP_ROWS)
-        return cls(
-            # Several keys land in each task, so the largest has to leave room for the others.
-            keys_fit=bool(keys) and largest_key <= max(small, share / 2),
-            slices_fit=largest_slice <= max(small, share),
-            ranges=max(tasks, ceil(2 * total / LARGE_GROUP_ROWS)),
-        )
+        # Several keys land in each task, so a whole one has to leave room for the others.
+        busy_keys = [f"{row.key}L" for row in largest[1:] if row.size > max(small, share / 2)]
+        if not keys or len(busy_keys) > _MAX_BUSY_KEYS:
+            busy = "true"
+        else:
+            busy = f"{key} IN ({', '.join(busy_keys)})" if busy_keys else None
+        ranges = max(tasks, ceil(2 * total / LARGE_GROUP_ROWS))
+        return cls(busy, largest_slice <= max(small, share), ranges)
 
 
 @dataclass(frozen=True)
 class Series:
     """Rows in a total ``order`` within each of their ``keys``. Neither may hold nulls.
 
-    ``rows`` has a column ``slice`` that never falls along the order, unless every key is small
-    enough to stay whole.
+    Unless every key is small enough to stay whole, ``rows`` has a column ``slice`` that never
+    falls along the order. Only keys for which the condition ``busy`` holds have several slices.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    busy: str = "true"
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str = "0"
     ) -> Series:
-        """Keep keys whole if they are small, else use ``slice_by``, else cut sampled ranges."""
+        """Cut busy keys by ``slice_by``, or if that is too coarse, cut sampled ranges."""
         census = Census.take(rows, keys, slice_by)
-        if census.keys_fit:
+        if not census.busy:
             return cls(rows, tuple(keys), tuple(order))
-        if census.slices_fit:
-            return cls(extend(rows, slice=slice_by), tuple(keys), tuple(order))
-        return cls.in_ranges(rows, keys, order, census.ranges)
+        if not census.slices_fit:
+            return cls.in_ranges(rows, keys, order, census.ranges)
+        sliced = extend(rows, slice=f"if({census.busy}, {slice_by}, 0)")
+        return cls(sliced, tuple(keys), tuple(order), census.busy)
 
     @classmethod
     def over_time(
@@ -145,12 +158,12 @@ class Series:
 
     def subdivide(self, step: str) -> Series:
         """Also end a slice wherever ``step``, an integer that never falls, changes."""
-        return self.extend(slice=f"slice + {step}" if self.is_sliced else step)
+        finer = self.extend(slice=f"slice + {step}" if self.is_sliced else step)
+        return replace(finer, busy="true")
 
     def carry(self, summary: Mapping[str, str], carried: Mapping[str, str]) -> Series:
         """Aggregate each slice to ``summary``, derive ``carried`` from that and join it back."""
-        slices = self.rows.groupBy(*self.slice_keys).agg(*named(**summary))
-        return self._join(slices.select(*self.slice_keys, *named(**carried)))
+        return self._join(self._per_slice(summary, carried))
 
     def with_previous(self, **columns: str) -> Series:
         """Add the previous row's value of non-null columns; null on a key's first row."""
@@ -186,6 +199,10 @@ class Series:
         totals = self.rows.groupBy(*self.keys).agg(*named(**aggregates))
         return replace(self, rows=self.rows.join(materialize(totals, "totals"), list(self.keys)))
 
+    def _per_slice(self, summary: Mapping[str, str], carried: Mapping[str, str]) -> DataFrame:
+        slices = self.rows.where(self.busy).groupBy(*self.slice_keys).agg(*named(**summary))
+        return slices.select(*self.slice_keys, *named(**carried))
+
     def _join(self, per_slice: DataFrame) -> Series:
         return replace(self, rows=self.rows.join(per_slice, list(self.slice_keys), "left"))
 
@@ -196,11 +213,11 @@ class Series:
         before: Mapping[str, str],
         combine: Mapping[str, str],
     ) -> Series:
-        """The join and the window both need rows grouped by slice, so they share one shuffle."""
+        """The window leaves rows grouped and sorted by slice, just as the join needs them."""
         carried = {f"{name}_before": sql for name, sql in before.items()}
-        combined = {name: combine[name].format(inside[name], f"{name}_before") for name in inside}
-        rows = self.carry(summary, carried).extend(**combined).rows
-        return replace(self, rows=rows.drop(*carried))
+        combined = {name: combine[name].format(name, f"{name}_before") for name in inside}
+        joined = self.extend(**inside)._join(self._per_slice(summary, carried))
+        return replace(self, rows=extend(joined.rows, **combined).drop(*carried))
 
 
 def _over(keys: Sequence[str], order: Sequence[str], frame: str) -> str:

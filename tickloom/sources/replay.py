@@ -13,8 +13,8 @@ from tickloom.sources.storage import Folder, parquet_writer, scratch_path
 
 BATCHES = 3
 
-# Small enough that each batch of a large table has files for many tasks.
-_ROWS_PER_FILE = 500_000
+# Files are sized to give every core one per batch, within these limits.
+_MIN_ROWS_PER_FILE, _MAX_ROWS_PER_FILE = 20_000, 2_000_000
 
 
 class Batched(NamedTuple):
@@ -34,11 +34,15 @@ def in_batches(
     rows = read_files(spark, path, schema)
     files = len(rows.inputFiles())
     if files < batches:
-        path = scratch_path(spark, "replay")
-        rows_per_file = min(ceil(rows.count() / batches), _ROWS_PER_FILE)
+        path, batch_rows = scratch_path(spark, "replay"), ceil(rows.count() / batches)
+        per_core = max(batch_rows // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
+        rows_per_file = min(batch_rows, per_core, _MAX_ROWS_PER_FILE)
         parquet_writer(rows).save(path, maxRecordsPerFile=rows_per_file)
         files = len(read_files(spark, path, schema).inputFiles())
-    return Batched(path, max(1, ceil(files / batches)))
+    files_per_batch = ceil(files / batches)
+    if files_per_batch * (batches - 1) >= files:
+        files_per_batch -= 1
+    return Batched(path, max(1, files_per_batch))
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, batches: int = BATCHES) -> DataFrame:

@@ -1,11 +1,12 @@
 """Watch the topic and the tick table together for messages that weren't stored in time."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import (
+    DAY,
     EPOCH,
     MINUTE,
     bucket_number,
@@ -51,6 +52,8 @@ class DeliveryCheck:
     """Keeps the messages that have no stored row yet, however the two streams interleave."""
 
     def __init__(self, spark: SparkSession, target: str, deadline: timedelta = MINUTE):
+        if DAY % deadline:
+            raise ValueError("the deadline must divide a day evenly")
         self.deadline = deadline
         self._waiting = VersionedTable(spark, f"{target}/waiting", split_by="sent_at")
         self._receipts = AppendTable(spark, f"{target}/receipts", _RECEIPT_SCHEMA)
@@ -80,19 +83,31 @@ class DeliveryCheck:
         if batch.is_in(self._waiting):
             return
         with cached(batch.rows) as events:
-            bucket = named(bucket=bucket_number("coalesce(sent_at, stored_at)", self.deadline))
-            activity = events.groupBy(*bucket).agg(*named(clock="unix_micros(max(stored_at))"))
-            activity = activity.collect()
-            clock = max([self._waiting.notes().get("clock", 0), *(a.clock or 0 for a in activity)])
-            buckets = {row.bucket + step for row in activity for step in (-1, 0, 1)}
-
+            buckets, clock = self._reach(events)
             receipts = events.where("stored_at IS NOT NULL").selectExpr(*_RECEIPT)
             self._receipts.append(receipts, batch.label)
-            nearby = self._receipts.read().where(near_buckets("stored_at", buckets, self.deadline))
+            deciding = near_buckets("stored_at", buckets | {n + 1 for n in buckets}, self.deadline)
 
-            days = {(EPOCH + number * self.deadline).date() for number in buckets}
+            days = set(map(self._day, buckets))
             messages = events.where("sent_at IS NOT NULL").selectExpr(*_MESSAGE)
             if self._waiting.exists():
                 messages = messages.unionByName(self._waiting.read(days))
-            notes = batch.progress | {"clock": clock, "settled": False}
-            self._waiting.replace(without_receipt(messages, nearby, self.deadline), days, notes)
+            waiting = without_receipt(messages, self._receipts.read().where(deciding), self.deadline)
+            self._waiting.replace(waiting, days, batch.progress | {"clock": clock, "settled": False})
+
+    def _reach(self, events: DataFrame) -> tuple[set[int], int]:
+        """The buckets of ``sent_at`` that a batch may change, and the latest time of storing."""
+        bucket = named(bucket=bucket_number("coalesce(sent_at, stored_at)", self.deadline))
+        activity = named(messages="count(sent_at)", stored_at="unix_micros(max(stored_at))")
+        buckets, clock = set(), self._waiting.notes().get("clock", 0)
+        waiting_days = set(self._waiting.days())
+        for row in events.groupBy(*bucket).agg(*activity).collect():
+            if row.messages:
+                buckets.add(row.bucket)
+            if row.stored_at is not None:
+                buckets |= {n for n in (row.bucket - 1, row.bucket) if self._day(n) in waiting_days}
+                clock = max(clock, row.stored_at)
+        return buckets, clock
+
+    def _day(self, bucket: int) -> date:
+        return (EPOCH + bucket * self.deadline).date()
