@@ -74,7 +74,8 @@ def payload(symbol="AAA", time="10:00", price=100.0, schema_id=1, **fields) -> b
         _double(fields.get("change", 0.0)),
         _double(fields.get("change_percent", 0.0)),
     ]
-    optional = {} if schema_id == 3 else dict.fromkeys(["open", "high", "low", "prev_close"], _double)
+    names = [] if schema_id == 3 else ["open", "high", "low", "prev_close"]
+    optional = dict.fromkeys(names, _double)
     if schema_id == 2:
         optional["venue"] = _text
     for name, write in optional.items():

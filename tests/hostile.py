@@ -15,7 +15,7 @@ from tickloom.schemas import LOADER_GROUP
 
 BUSY = "ZORVAX"
 LISTED = {BUSY: 100.0, "AAA": 50.0, "aaa": 0.0123, "É/=,'": 7.0, "😀" * 10: 3e7, "ZERO": 0.0}
-LISTED |= {"ELEVENCHARS": 20.0, "￿": 12.34565, "SILENT": 1.0}
+LISTED |= {"ELEVENCHARS": 20.0, "\uffff": 12.34565, "SILENT": 1.0}
 SYMBOLS = [BUSY] * 6 + [s for s in LISTED if s != "SILENT"] + ["", "AAA ", "UNLISTED"]
 
 ODD_DOUBLES = [None, NAN, INFINITY, -INFINITY, 0.0, -0.0, -1.0, 0.00004, 0.00005, 0.00015]
@@ -96,8 +96,10 @@ def _messages(random: Random, ticks: list[dict]) -> list[dict]:
         if time is None or random.random() < 0.5:
             continue
         fields = {k: v for k, v in row.items() if v is not None} | {"open": row["open_price"]}
-        fields |= _sometimes(random, {}, [{"price": 77.0}, {"symbol": "LOST"}, {"venue": "XÉ"}], 0.2)
-        value = payload(time=time, schema_id=_sometimes(random, 1, [2, 3, 2**32 - 1], 0.15), **fields)
+        revisions = [{"price": 77.0}, {"symbol": "LOST"}, {"venue": "XÉ"}]
+        fields |= _sometimes(random, {}, revisions, 0.2)
+        schema_id = _sometimes(random, 1, [2, 3, 2**32 - 1], 0.15)
+        value = payload(time=time, schema_id=schema_id, **fields)
         if random.random() < 0.1:
             value = _corrupted(random, value)
         partition = random.choice([0, 1, 2, 2, 2, 7])
@@ -112,11 +114,13 @@ def _messages(random: Random, ticks: list[dict]) -> list[dict]:
 def _commits(random: Random, messages: list[dict]) -> list[dict]:
     commits = []
     for _ in range(300):
-        group, seen = random.choice([LOADER_GROUP, LOADER_GROUP.upper(), ""]), random.choice(messages)
+        group = random.choice([LOADER_GROUP, LOADER_GROUP.upper(), ""])
+        seen = random.choice(messages)
+        partition, offset = seen["partition"], seen["offset"] + random.randint(0, 1)
         commit = {
             "consumer_group": group,
-            "partition": 99 if (group, seen["partition"]) == (LOADER_GROUP, 7) else seen["partition"],
-            "next_offset": _sometimes(random, seen["offset"] + random.randint(0, 1), [0, 2**40], 0.1),
+            "partition": 99 if (group, partition) == (LOADER_GROUP, 7) else partition,
+            "next_offset": _sometimes(random, offset, [0, 2**40], 0.1),
             "committed_at": _time(random).replace(minute=0, second=0, microsecond=0),
         }
         commits += [commit] * random.choice([1, 1, 2])

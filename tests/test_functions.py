@@ -43,7 +43,8 @@ def near_ties():
 
 def test_prices_of_known_cases(spark):
     cases = {0.00015: "0.0002", -0.00005: "-0.0001", 1.0000499999999999: "1.0001", 0.00004: "0"}
-    assert evaluate(spark, numeric.to_price("x"), x=list(cases)) == list(map(Decimal, cases.values()))
+    prices = evaluate(spark, numeric.to_price("x"), x=list(cases))
+    assert prices == list(map(Decimal, cases.values()))
     unfit = [None, NAN, INFINITY, -INFINITY, 1e20, 99999999999999.96]
     assert evaluate(spark, numeric.to_price("x"), x=unfit) == [None] * len(unfit)
 
@@ -71,7 +72,8 @@ def test_ratios_are_rounded_only_once(spark):
     tops = pa.array([Decimal(top).scaleb(-4) for top, _ in cases], pa.decimal128(30, 4))
     ratio = numeric.exact_ratio("top", "bottom")
     actual = evaluate(spark, ratio, top=tops, bottom=[bottom for _, bottom in cases])
-    units = [int(Fraction(top, bottom) + Fraction(1 if top > 0 else -1, 2)) for top, bottom in cases]
+    ratios = [Fraction(top, bottom) for top, bottom in cases]
+    units = [int(exact + Fraction(1 if exact > 0 else -1, 2)) for exact in ratios]
     assert actual == [Decimal(unit).scaleb(-4) for unit in units]
 
 
@@ -91,7 +93,8 @@ def test_buckets_start_at_or_before_the_time_even_before_1970(spark):
 @pytest.mark.parametrize(("max_ranges", "passed"), [(3, [0, 1, 3, 9]), (2, [0, 1, 2, 3, 9])])
 def test_scan_filter_closes_the_smallest_holes_first(spark, max_ranges, passed):
     times = [clock.EPOCH + hour * clock.HOUR for hour in range(11)]
-    verdicts = evaluate(spark, clock.near_buckets("t", [9, 0, 1, 3], clock.HOUR, max_ranges), t=times)
+    condition = clock.near_buckets("t", [9, 0, 1, 3], clock.HOUR, max_ranges)
+    verdicts = evaluate(spark, condition, t=times)
     assert [hour for hour, verdict in enumerate(verdicts) if verdict] == passed
 
 

@@ -40,7 +40,8 @@ def test_tiled_correlations_equal_pairwise_ones(spark, returns, symbols_per_bloc
     assert len(rows) == len({row[:2] for row in rows}) == 31 * 30 // 2
     for first, second, correlation in rows:
         assert first < second
-        assert correlation == (None if first == "FLAT" else pytest.approx(exact[first][second], abs=1e-12))
+        wanted = None if first == "FLAT" else pytest.approx(exact[first][second], abs=1e-12)
+        assert correlation == wanted
 
 
 def test_components_follow_long_chains(spark):
@@ -95,7 +96,8 @@ def test_the_forecast_beats_the_median_on_held_out_hours(spark, sample_data):
     predictions, accuracy = forecast.backtest_range_forecast(bars, research.TRAIN_UNTIL)
     rows = predictions.toPandas()
     assert accuracy.examples == len(rows) > 1000
-    assert accuracy.model_error == pytest.approx((rows.actual_range - rows.predicted_range).abs().mean())
+    errors = (rows.actual_range - rows.predicted_range).abs()
+    assert accuracy.model_error == pytest.approx(errors.mean())
     assert accuracy.model_error < accuracy.baseline_error
     assert np.isfinite(rows.predicted_range).all() and (rows.predicted_range >= 0).all()
 

@@ -29,11 +29,26 @@ def test_compaction_writes_sorted_bounded_files_and_can_be_repeated(spark, tmp_p
     files = [file for day in table.live_folders() for file in (tmp_path / day).glob("*.parquet")]
     assert len(table.live_folders()) == 3 and len(files) <= 8
     for file in files:
-        keys = [(row["symbol"], row["timestamp"]) for row in pq.ParquetFile(file).read().to_pylist()]
+        rows = pq.ParquetFile(file).read().to_pylist()
+        keys = [(row["symbol"], row["timestamp"]) for row in rows]
         assert len(keys) <= 200 and keys == sorted(keys)
 
     window = ("B", at("23:00"), at("01-11 01:00"))
-    assert_same_rows(symbol_range(table.read(), *window).drop("trade_date"), symbol_range(ticks, *window))
+    found = symbol_range(table.read(), *window)
+    assert_same_rows(found.drop("trade_date"), symbol_range(ticks, *window))
+
+
+def test_new_batches_are_folded_into_their_days_only(spark, tmp_path):
+    batches, target = AppendTable(spark, tmp_path / "ticks", LOADED_TICKS), tmp_path / "compacted"
+    assert maintenance.compact_new_batches(batches, target).read().count() == 0
+    batches.append(frame(spark, [tick(1, "B", "01-09 10:00", 1), tick(2, "B", "10:00", 1)]), "one")
+    before = maintenance.compact_new_batches(batches, target).live_folders()
+    batches.append(frame(spark, [tick(3, "A", "11:00", 1)]), "two")
+    for _ in range(2):
+        table = maintenance.compact_new_batches(batches, target)
+        assert values(table.read(), "id") == [1, 2, 3]
+    assert table.live_folders()[0] == before[0]
+    assert pq.read_table(target / table.live_folders()[1])["id"].to_pylist() == [3, 2]
 
 
 def test_a_backfill_appends_each_lost_tick_once_under_an_unused_id(spark, tmp_path):

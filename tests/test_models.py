@@ -8,11 +8,14 @@ import pytest
 
 from tests.builders import NAN, at, frame, staged, tick, values
 from tests.compare import assert_same_rows
+from tests.hostile import hostile_dataset
 from tickloom.functions.clock import DAY
 from tickloom.functions.columns import extend
 from tickloom.functions.status import Thresholds
 from tickloom.jobs import models
-from tickloom.jobs.refresh import refresh_hourly_mart, refresh_quality_mart
+from tickloom.jobs.maintenance import compact_ticks
+from tickloom.jobs.metastore import register_models
+from tickloom.jobs.refresh import Refresh
 from tickloom.operators import bars, quality, staging
 from tickloom.plans import models as plans
 
@@ -89,7 +92,8 @@ def test_lookback_and_thresholds_are_arguments(spark):
     strict = Thresholds(2, 5, timedelta(minutes=4), 9.5, timedelta(minutes=59))
     mart = quality.data_quality(staged(spark, TICKS), AS_OF, timedelta(hours=2), strict)
     statuses = [name for name in mart.columns if name.endswith("_status")]
-    assert values(mart, *statuses) == [("COMPLETE", "GAP_DETECTED", "ANOMALY_DETECTED", "STALE_DATA")]
+    (labels,) = values(mart, *statuses)
+    assert labels == ("COMPLETE", "GAP_DETECTED", "ANOMALY_DETECTED", "STALE_DATA")
 
 
 def test_failed_source_checks_only_warn(spark, caplog):
@@ -103,7 +107,9 @@ def test_failed_source_checks_only_warn(spark, caplog):
     assert len(caplog.records) == 2
 
 
-@pytest.mark.parametrize(("query", "time"), [(plans.hourly_prices, "hour"), (plans.data_quality, "date")])
+@pytest.mark.parametrize(
+    ("query", "time"), [(plans.hourly_prices, "hour"), (plans.data_quality, "date")]
+)
 def test_marts_are_read_newest_first(spark, sample_data, query, time):
     rows = query(spark, sample_data / "sf0.001").toArrow().to_pylist()
     order = [(-row[time].timestamp(), row["symbol"]) for row in rows]
@@ -121,7 +127,8 @@ def test_a_model_run_publishes_by_name_and_replaces_in_full(spark, tmp_path):
 
 def test_a_failed_rebuild_leaves_the_previous_marts(spark, tmp_path):
     marts = models.build_models(spark, frame(spark, TICKS), tmp_path, AS_OF)
-    broken = extend(frame(spark, TICKS).repartition(4), price="if(id = 5, raise_error('bad'), price)")
+    ticks = frame(spark, TICKS).repartition(4)
+    broken = extend(ticks, price="if(id = 5, raise_error('bad'), price)")
     with pytest.raises(Exception, match="bad"):
         models.build_models(spark, broken, tmp_path, AS_OF + DAY)
     assert values(marts.hourly.read(), "calculated_at") == [AS_OF] * 5
@@ -144,7 +151,7 @@ def test_refreshing_bars_recomputes_only_what_changed(spark, tmp_path):
     models.build_hourly_mart(staged(spark, EARLIER), marts, yesterday)
     folders, everything = marts.hourly.live_folders(), staged(spark, EARLIER + LATER)
     for _ in range(2):
-        refresh_hourly_mart(everything, marts, today)
+        Refresh(everything, marts, today).hourly_mart()
         assert values(marts.hourly.read(), "symbol", "hour", "update_count", "calculated_at") == [
             ("AAA", at("01-03 12:00"), 1, today),
             ("AAA", at("01-05 23:00"), 2, today),
@@ -158,7 +165,57 @@ def test_refreshing_bars_recomputes_only_what_changed(spark, tmp_path):
 
 def test_refreshing_quality_equals_a_rebuild(spark, tmp_path):
     marts, everything = models.Marts(spark, tmp_path), staged(spark, EARLIER + LATER)
-    refresh_quality_mart(staged(spark, EARLIER), marts, at("01-09 12:30"))
+    Refresh(staged(spark, EARLIER), marts, at("01-09 12:30")).quality_mart()
     for as_of in (at("12:30"), at("12:30"), at("01-08 00:00")):
-        refresh_quality_mart(everything, marts, as_of)
+        Refresh(everything, marts, as_of).quality_mart()
         assert_same_rows(marts.quality.read(), quality.data_quality(everything, as_of))
+
+
+def test_an_overlap_catches_ticks_stamped_before_their_batch_committed(spark, tmp_path):
+    marts, in_flight = models.Marts(spark, tmp_path), [tick(1, "A", "11:00", 1, stored="11:59")]
+    Refresh(staged(spark, []), marts, AS_OF).hourly_mart()
+    overlap = timedelta(minutes=1)
+    Refresh(staged(spark, in_flight), marts, at("13:00"), overlap=overlap).hourly_mart()
+    assert values(marts.hourly.read(), "update_count") == [1]
+
+
+def test_mart_checks_pass_after_a_build_and_notice_damage(spark, tmp_path):
+    def failures(ticks):
+        report = models.check_marts(staged(spark, ticks), marts, AS_OF)
+        return dict(values(report.where("status = 'warn'"), "check_name", "failures"))
+
+    marts = models.build_models(spark, frame(spark, TICKS), tmp_path, AS_OF)
+    assert failures(TICKS) == {}
+    missed = tick(99, "NEW", "11:00", 1)
+    assert failures([*TICKS, missed]) == {"bars_cover_ticks": 1, "report_covers_ticks": 1}
+
+    stored = marts.hourly.read()
+    damaged = extend(stored.where("symbol = 'CCC'"), hour_close="hour_low - 1")
+    marts.hourly.replace(stored.union(damaged))
+    assert failures(TICKS).keys() == {
+        "one_bar_per_hour",
+        "close_within_range",
+        "change_is_close_minus_open",
+        "bars_cover_ticks",
+    }
+
+
+def test_the_marts_of_an_awkward_market_pass_their_checks(spark, tmp_path):
+    report = plans.mart_checks(spark, hostile_dataset(tmp_path, seed=4))
+    assert values(report, "status") == ["pass"] * 9
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_registered_models_can_be_queried_from_another_session(spark, tmp_path, compacted):
+    source, database = str(tmp_path / "ticks"), f"models_{compacted}"
+    if compacted:
+        compact_ticks(frame(spark, TICKS), source)
+    else:
+        frame(spark, TICKS).write.parquet(f"{source}/batch-1")
+    names = ["stock_prices", "stg_stock_prices", "fct_hourly_prices", "fct_data_quality"]
+    for as_of, counts in ((AS_OF, [16, 10, 5, 4]), (AS_OF + 30 * DAY, [16, 10, 0, 0])):
+        marts = models.build_models(spark, source, tmp_path, as_of)
+        register_models(spark, database, source, marts)
+        other = spark.newSession()
+        assert [other.table(f"{database}.{name}").count() for name in names] == counts
+    assert_same_rows(other.table(f"{database}.stg_stock_prices"), staged(spark, TICKS).drop("id"))

@@ -56,7 +56,8 @@ def results(request, spark, datasets):
         session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
         return QUERIES[name](session, datasets[dataset]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in items]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(case["dataset"], case["name"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -119,4 +119,5 @@ def test_drawdowns_are_compared_exactly(spark):
     assert values(equal_falls, "trough_at") == [at("00:00:01")]
     # The second fall is deeper by one part in 10**28, which doubles can't tell.
     close_falls = history([1e10, 9999999999.9999, 19999999999.9999, 19999999999.9997])
-    assert values(intraday.max_drawdown(staged(spark, close_falls)), "trough_at") == [at("00:00:03")]
+    deepest = intraday.max_drawdown(staged(spark, close_falls))
+    assert values(deepest, "trough_at") == [at("00:00:03")]

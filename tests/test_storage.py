@@ -77,7 +77,8 @@ def test_a_folder_topic_keeps_keys_together_and_offsets_unique(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path), partitions=4)
     for label in ("a", "b", "a"):
         rows = spark.range(0, 500, 1, 5).where("id % 7 > 0 OR id < 100")
-        topic.send(rows.selectExpr("binary(string(id % 20)) key", f"binary('{label}') value"), label)
+        messages = rows.selectExpr("binary(string(id % 20)) AS key", f"binary('{label}') AS value")
+        topic.send(messages, label)
     sent = values(topic.read(), "offset", "value", "key", "partition")
     assert len(sent) == len({offset for offset, *_ in sent}) == 2 * rows.count()
     assert [row[1] for row in sent] == sorted(row[1] for row in sent)

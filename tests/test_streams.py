@@ -119,7 +119,7 @@ def test_silence_is_reported_while_it_lasts_and_closed_afterwards(spark, tmp_pat
     assert run.shows("symbol") == []
     run.feed(tick(3, "B", "11:00", 1, "11:00:01"))
     assert run.shows("symbol", "stale_at", "resumed_at") == [("A", at("11:00"), None)]
-    run.feed(tick(4, "A", "11:30", 1, "11:30"))
+    run.feed(tick(4, "A", "11:30", 1, "11:30"), tick(5, "B", "08:00", 1, "08:00"))
     assert run.shows("symbol", "stale_at", "resumed_at") == [("A", at("11:00"), at("11:30"))]
 
 
@@ -150,7 +150,8 @@ def test_a_late_tick_closes_a_gap_in_the_live_quality_report(spark, tmp_path):
 
 
 def test_deliveries_match_in_either_order_and_are_settled_at_the_end(spark, tmp_path):
-    topic, table = Inbox(spark, tmp_path / "topic", MESSAGES), Inbox(spark, tmp_path / "ticks", TICKS)
+    topic = Inbox(spark, tmp_path / "topic", MESSAGES)
+    table = Inbox(spark, tmp_path / "ticks", TICKS)
     check, checkpoint = DeliveryCheck(spark, tmp_path / "check"), tmp_path / "checkpoint"
 
     def undelivered():

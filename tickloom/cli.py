@@ -4,14 +4,19 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import DAY, now
-from tickloom.jobs import maintenance, models, refresh
+from tickloom.functions.clock import DAY, MINUTE, now
+from tickloom.jobs import maintenance, models
+from tickloom.jobs.metastore import register_models
+from tickloom.jobs.refresh import Refresh
 from tickloom.operators.staging import LOOKBACK, stage_ticks
 from tickloom.plans.catalog import QUERIES
-from tickloom.schemas import WIRE_SCHEMAS
+from tickloom.schemas import CURRENT_SCHEMAS, WIRE_SCHEMAS, wire_schema
 from tickloom.session import build_session
 from tickloom.sources.files import read_ticks
 from tickloom.sources.topics import open_topic
@@ -19,47 +24,53 @@ from tickloom.streaming import loader, publisher
 from tickloom.streaming.batches import run_with_restarts
 
 _TOPIC = "a folder, or kafka://host:port/name"
+_STORE = "folder of the tick store"
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a folder of quote files to a topic."""
-    inputs = (args.quotes, args.symbols, args.topic, args.checkpoint)
-    run_with_restarts(
-        lambda: publisher.publish(spark, *inputs, args.batch_size, args.interval), args.restarts
-    )
+    options = (args.checkpoint, args.batch_size, args.interval)
+    start = partial(publisher.publish, spark, args.quotes, args.symbols, args.topic, *options)
+    run_with_restarts(start, args.restarts)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a topic into a tick store."""
-    inputs = (args.topic, args.store, args.checkpoint)
-    run_with_restarts(
-        lambda: loader.ingest(spark, *inputs, args.batch_size, args.interval), args.restarts
-    )
+    options = (args.checkpoint, args.batch_size, args.interval, CURRENT_SCHEMAS | dict(args.schema))
+    start = partial(loader.ingest, spark, args.topic, args.store, *options)
+    run_with_restarts(start, args.restarts)
 
 
 def build_models(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check the tick table and rebuild both marts."""
-    ticks = read_ticks(spark, args.ticks)
+    """Check the tick table, rebuild both marts and test them."""
+    ticks, lookback = read_ticks(spark, args.ticks), args.lookback_days * DAY
     models.check_source(ticks)
-    models.build_models(spark, ticks, args.marts, args.as_of, args.lookback_days * DAY)
+    marts = models.build_models(spark, ticks, args.marts, args.as_of, lookback)
+    models.check_marts(stage_ticks(ticks), marts, args.as_of, lookback)
+    if args.database:
+        register_models(spark, args.database, args.ticks, marts)
 
 
 def refresh_marts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring both marts up to date with the ticks stored since their last run."""
     staged, marts = stage_ticks(read_ticks(spark, args.ticks)), models.Marts(spark, args.marts)
-    as_of, lookback = args.as_of or now(), args.lookback_days * DAY
-    refresh.refresh_hourly_mart(staged, marts, as_of, lookback)
-    refresh.refresh_quality_mart(staged, marts, as_of, lookback)
+    lookback, overlap = args.lookback_days * DAY, args.overlap_minutes * MINUTE
+    refresh = Refresh(staged, marts, args.as_of, lookback, overlap)
+    refresh.hourly_mart()
+    refresh.quality_mart()
+    if args.database:
+        register_models(spark, args.database, args.ticks, marts)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a copy of a tick table that is laid out for lookups."""
-    maintenance.compact_ticks(read_ticks(spark, args.ticks), args.target)
+    """Fold a tick store's new batches into a table that is laid out for lookups."""
+    maintenance.compact_new_batches(loader.TickStore(spark, args.store).ticks, args.target)
 
 
 def redrive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recover the dead letters whose schema has become known."""
-    maintenance.redrive_dead_letters(loader.TickStore(spark, args.store), WIRE_SCHEMAS)
+    store = loader.TickStore(spark, args.store)
+    maintenance.redrive_dead_letters(store, WIRE_SCHEMAS | dict(args.schema))
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,37 +88,49 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.show(truncate=False)
 
 
+def _registered_schema(text: str) -> tuple[int, StructType]:
+    number, _, path = text.partition("=")
+    return int(number), wire_schema(Path(path).read_text(encoding="utf-8"))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="tickloom")
     commands = parser.add_subparsers(required=True, dest="command")
 
-    def command(run: Callable, **paths: str) -> argparse.ArgumentParser:
+    def command(run: Callable, *shared: argparse.ArgumentParser, **paths: str):
         name = run.__name__.replace("_", "-")
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options = commands.add_parser(name, help=run.__doc__, parents=shared)
         options.set_defaults(run=run)
         for path, meaning in paths.items():
             options.add_argument(f"--{path}", required=True, help=meaning)
         return options
 
-    for options in (
-        command(publish, quotes="folder of quote files", symbols="the symbol list", topic=_TOPIC),
-        command(ingest, topic=_TOPIC, store="folder of the tick store"),
-    ):
-        options.add_argument("--checkpoint", required=True, help="where progress is kept")
-        options.add_argument("--batch-size", type=int, help="files, or Kafka offsets, per batch")
-        options.add_argument("--interval", help="such as '10 seconds'; without it, drain and stop")
-        options.add_argument("--restarts", type=int, default=3, help="failures to recover from")
-
-    for run in (build_models, refresh_marts):
-        options = command(run, ticks="the tick table", marts="folder of the marts")
-        options.add_argument("--as-of", type=datetime.fromisoformat, help="UTC; by default now")
-        options.add_argument("--lookback-days", type=float, default=LOOKBACK / DAY)
-
-    command(compact, ticks="the tick table", target="folder of the compacted table")
-    command(redrive, store="folder of the tick store")
-    command(backfill, topic=_TOPIC, store="folder of the tick store")
-
+    streaming, decoding, modelling = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    streaming.add_argument("--checkpoint", required=True, help="where progress is kept")
+    streaming.add_argument("--batch-size", type=int, help="files, or Kafka offsets, per batch")
+    streaming.add_argument("--interval", help="such as '10 seconds'; without it, drain and stop")
+    streaming.add_argument("--restarts", type=int, default=3, help="failures to recover from")
+    decoding.add_argument(
+        "--schema",
+        type=_registered_schema,
+        action="append",
+        default=[],
+        metavar="ID=FILE",
+        help="a further Avro schema and its id",
+    )
+    modelling.add_argument("--as-of", type=datetime.fromisoformat, default=now(), help="in UTC")
+    modelling.add_argument("--lookback-days", type=float, default=LOOKBACK / DAY)
+    modelling.add_argument("--database", help="catalog database in which to register the models")
+
+    command(publish, streaming, quotes="folder of quotes", symbols="the symbol list", topic=_TOPIC)
+    command(ingest, streaming, decoding, topic=_TOPIC, store=_STORE)
+    command(build_models, modelling, ticks="the tick table", marts="folder of the marts")
+    options = command(refresh_marts, modelling, ticks="the tick table", marts="folder of the marts")
+    options.add_argument("--overlap-minutes", type=float, default=15, help="longest loader batch")
+    command(compact, store=_STORE, target="folder of the compacted table")
+    command(redrive, decoding, store=_STORE)
+    command(backfill, topic=_TOPIC, store=_STORE)
     options = command(query, data="folder of the tables")
     options.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'queries'")
     options.add_argument("--output", help="new folder for the result; without it, show some rows")

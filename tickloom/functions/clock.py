@@ -75,7 +75,7 @@ def longer_than(earlier: str, later: str, span: timedelta) -> str:
     return f"({micros_between(earlier, later)} > {micros(span)}L)"
 
 
-def near_buckets(time: str, numbers: Iterable[int], width: timedelta, max_ranges: int = 32) -> str:
+def near_buckets(time: str, numbers: Iterable[int], width: timedelta, max_ranges: int = 8) -> str:
     """A scan filter that passes at least every time in the numbered buckets.
 
     It consists of plain ranges, which Parquet can test against its statistics. When the buckets

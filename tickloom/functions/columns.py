@@ -18,3 +18,9 @@ def first_match(**conditions: str) -> str:
     """The name of the first condition that holds, or null if none does."""
     branches = " ".join(f"WHEN {sql} THEN '{name}'" for name, sql in conditions.items())
     return f"CASE {branches} END"
+
+
+def each_match(rows: DataFrame, column: str, /, **conditions: str) -> DataFrame:
+    """Repeat each row for every condition that holds, with that condition's name in ``column``."""
+    verdicts = ", ".join(f"if({sql}, '{name}', NULL)" for name, sql in conditions.items())
+    return extend(rows, **{column: f"explode(array({verdicts}))"}).where(f"{column} IS NOT NULL")

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import DAY, bucket_number, near_buckets, utc_date
+from tickloom.functions.clock import DAY, near_buckets, utc_date
 from tickloom.functions.columns import extend
 from tickloom.operators import duplicates
+from tickloom.operators.lookups import occupied_buckets
 from tickloom.operators.messages import SCHEMA_ID, as_tick_rows, decode_messages, published_ticks
 from tickloom.operators.sketches import daily_tick_sketches
 from tickloom.operators.staging import rejected_ticks
@@ -19,6 +20,11 @@ from tickloom.streaming.loader import TickStore
 _POSITION = ["partition", "offset"]
 
 
+def _clustered(ticks: DataFrame) -> DataFrame:
+    dated = extend(ticks, **{DAY_COLUMN: utc_date("timestamp")})
+    return dated.orderBy(DAY_COLUMN, "symbol", "timestamp", "id")
+
+
 def compact_ticks(
     ticks: DataFrame, target: str, max_rows_per_file: int = MAX_ROWS_PER_FILE
 ) -> VersionedTable:
@@ -27,10 +33,24 @@ def compact_ticks(
     The sort cuts equal ranges that may end inside a symbol or an instant, so the busiest symbol
     spreads over many tasks and files, while thin symbols share one.
     """
-    table = VersionedTable(ticks.sparkSession, target, split_by=DAY_COLUMN)
-    dated = extend(ticks, **{DAY_COLUMN: utc_date("timestamp")})
-    ordered = dated.orderBy(DAY_COLUMN, "symbol", "timestamp", "id")
-    table.replace(ordered, max_rows_per_file=max_rows_per_file)
+    table = VersionedTable(ticks.sparkSession, target, split_by="timestamp")
+    table.replace(_clustered(ticks), max_rows_per_file=max_rows_per_file)
+    return table
+
+
+def compact_new_batches(ticks: AppendTable, target: str) -> VersionedTable:
+    """Like :func:`compact_ticks`, but rewrite only the days that got batches since the last run."""
+    table = VersionedTable(ticks.spark, target, split_by="timestamp")
+    labels, done = ticks.labels(), table.notes().get("batches")
+    new = sorted(set(labels).difference(done or ()))
+    if done is None:
+        table.replace(_clustered(ticks.read(new)), notes={"batches": labels})
+    elif new:
+        table.merge(
+            ticks.read(new),
+            lambda stored, added: _clustered(stored.drop(DAY_COLUMN).unionByName(added)),
+            notes={"batches": labels},
+        )
     return table
 
 
@@ -53,10 +73,10 @@ def backfill_ticks(messages: DataFrame, table: AppendTable) -> DataFrame:
 
     Their ids count down from below zero and below every stored id, where no loader will ever go.
     """
-    published = materialize(published_ticks(messages).drop("id", "processed_at"), "published")
-    days = published.selectExpr(bucket_number("timestamp", DAY)).distinct().collect()
+    published = materialize(duplicates.first_publications(published_ticks(messages)), "published")
+    days = occupied_buckets(published, "timestamp", DAY)
     stored = table.read()
-    comparable = stored.where(near_buckets("timestamp", [day for (day,) in days], DAY))
+    comparable = stored.where(near_buckets("timestamp", days, DAY))
     lowest_id = stored.selectExpr("least(min(id), 0)").first()[0]
     missing = extend(
         duplicates.missing_ticks(published, comparable),
@@ -65,7 +85,7 @@ def backfill_ticks(messages: DataFrame, table: AppendTable) -> DataFrame:
     )
     label = f"backfill-{unique_name()}"
     table.append(missing.selectExpr(*LOADED_TICKS.names), label)
-    return table.read(label)
+    return table.read([label])
 
 
 def create_keyed_table(ticks: DataFrame, target: str) -> VersionedTable:
@@ -103,7 +123,7 @@ def redrive_dead_letters(store: TickStore, schemas: Mapping[int, StructType]) ->
         extra = [name for name in REDRIVEN.names[len(LOADED_TICKS) :] if name in decoded.columns]
         verdicts.append(as_tick_rows(decoded, *extra), f"redrive-{unique_name()}")
     for label in verdicts.labels():
-        recovered = verdicts.read(label).where("reject_reason IS NULL")
+        recovered = verdicts.read([label]).where("reject_reason IS NULL")
         store.ticks.append(recovered.selectExpr(*LOADED_TICKS.names), label)
 
     judged = verdicts.read()

@@ -10,8 +10,9 @@ from tickloom.functions.clock import as_utc, now
 from tickloom.functions.columns import named
 from tickloom.functions.status import Thresholds
 from tickloom.operators.bars import hourly_prices
+from tickloom.operators.mart_checks import mart_report
 from tickloom.operators.quality import data_quality
-from tickloom.operators.staging import LOOKBACK, not_null_report, stage_ticks
+from tickloom.operators.staging import LOOKBACK, not_null_report, stage_ticks, within_lookback
 from tickloom.sources.files import read_ticks
 from tickloom.sources.storage import checkpointed
 from tickloom.sources.tables import DAY_COLUMN, VersionedTable
@@ -35,9 +36,12 @@ class Marts:
         self.quality_spans = VersionedTable(spark, f"{path}/quality_spans", split_by="period_start")
 
 
-def coverage(as_of: datetime, lookback: timedelta) -> dict[str, str]:
-    """The notes that tell a later refresh what a mart was built for."""
-    return {"as_of": as_utc(as_of).isoformat(), "start": (as_utc(as_of) - lookback).isoformat()}
+def coverage(
+    as_of: datetime, lookback: timedelta, thresholds: Thresholds | None = None
+) -> dict[str, str]:
+    """The notes that tell a later refresh what a table was built for."""
+    end = as_utc(as_of)
+    return {"as_of": str(end), "start": str(end - lookback), "thresholds": str(thresholds)}
 
 
 def check_source(ticks: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def build_quality_mart(
 ) -> DataFrame:
     """Replace the quality mart, make it known to SQL by its name and return it as stored."""
     report = data_quality(staged, as_of, lookback, thresholds)
-    marts.quality.replace(report, notes=coverage(as_of, lookback))
+    marts.quality.replace(report, notes=coverage(as_of, lookback, thresholds))
     return _publish(marts.quality, QUALITY_MART)
 
 
@@ -121,3 +125,14 @@ def describe_models(spark: SparkSession) -> DataFrame:
         describe(QUALITY_MART, "table", "record_count", "date"),
     ]
     return reduce(DataFrame.unionByName, descriptions)
+
+
+def check_marts(
+    staged: DataFrame, marts: Marts, as_of: datetime, lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """Test the stored marts, log a warning for each test that fails and return the report."""
+    ticks = within_lookback(staged, as_of, lookback)
+    report = checkpointed(mart_report(ticks, marts.hourly.read(), marts.quality.read()))
+    for check in report.where("failures > 0").collect():
+        log.warning("%s failed %d times", check.check_name, check.failures)
+    return report

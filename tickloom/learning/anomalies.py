@@ -41,7 +41,7 @@ def tick_signals(staged: DataFrame) -> DataFrame:
 
 
 def symbol_profiles(signals: DataFrame, min_ticks: int = 20) -> DataFrame:
-    """The centre and spread of each signal per symbol; no centre from under ``min_ticks`` values."""
+    """Each signal's centre and spread per symbol. A centre takes at least ``min_ticks`` values."""
     measures = {}
     for name, least_spread in SIGNALS.items():
         deciles = f"percentile_approx({name}_signal, array(0.1D, 0.5D, 0.9D), 1000)"

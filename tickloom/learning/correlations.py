@@ -41,7 +41,7 @@ def return_correlations(
 
 
 def _correlate_tile(returns: pd.DataFrame, min_shared_hours: int) -> pd.DataFrame:
-    matrix = returns.pivot(index=["symbol", "block", "partner"], columns="hour", values="log_return")
+    matrix = returns.set_index(["symbol", "block", "partner", "hour"])["log_return"].unstack()
     symbols, blocks, partners = (matrix.index.get_level_values(n).to_numpy() for n in range(3))
     series = matrix.to_numpy()
     present = (~np.isnan(series)).astype(float)
@@ -67,7 +67,8 @@ def _pearson(one: np.ndarray, others: np.ndarray) -> np.ndarray:
         # Taking off the maximum first leaves a constant series exactly zero.
         top = np.where(shared, values, -np.inf).max(axis=1, keepdims=True)
         below = np.where(shared, values - top, 0)
-        return (below - below.sum(axis=1, keepdims=True) / shared.sum(axis=1, keepdims=True)) * shared
+        mean = below.sum(axis=1, keepdims=True) / shared.sum(axis=1, keepdims=True)
+        return (below - mean) * shared
 
     x, y = centred(one), centred(others)
     with np.errstate(invalid="ignore"):

@@ -41,7 +41,8 @@ def market_factors(
     Symbols with too few or constant returns are left out, and a missing return counts as zero.
     """
     spark, whole = returns.sparkSession, "OVER (PARTITION BY symbol)"
-    varied = f"count(*) {whole} >= {min_returns} AND min(log_return) {whole} < max(log_return) {whole}"
+    differ = f"min(log_return) {whole} < max(log_return) {whole}"
+    varied = f"count(*) {whole} >= {min_returns} AND {differ}"
     kept = extend(returns, varied=varied, hour=bucket_number("hour", HOUR)).where("varied")
     kept = materialize(kept.select("symbol", "hour", "log_return"), "returns")
     count, hours = kept.selectExpr("count(DISTINCT symbol)", "count(DISTINCT hour)").first()

@@ -73,10 +73,10 @@ class RangeModel:
         return cls(median_range=factors.pop(-1, None), factors=factors)
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """Add ``predicted_range``. Rare situations get the plain level; an untrained model gives 0."""
+        """Add ``predicted_range``: the plain level in rare situations, and 0 if untrained."""
         factors = ", ".join(f"{self.factors.get(situation, 1)}D" for situation in range(72))
-        forecast = "0D" if self.median_range is None else f"level * array({factors})[situation]"
-        return extend(examples, predicted_range=forecast)
+        forecast = f"least(level * array({factors})[situation], 100)"
+        return extend(examples, predicted_range="0D" if self.median_range is None else forecast)
 
     def accuracy(self, predictions: DataFrame) -> Accuracy:
         """How ``predictions`` compare with the baseline."""

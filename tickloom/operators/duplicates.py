@@ -71,11 +71,15 @@ def reconcile(published: DataFrame, stored: DataFrame, since: datetime) -> DataF
     )
 
 
-def missing_ticks(published: DataFrame, stored: DataFrame) -> DataFrame:
-    """The earliest message of each symbol and time that has no row in ``stored``."""
-    unmatched = published.join(stored.select(*TICK_KEY).distinct(), TICK_KEY, "left_anti")
+def first_publications(published: DataFrame) -> DataFrame:
+    """The measures and position of the earliest message for each symbol and time."""
     earliest = _pick("min_by", [*MEASURES, "partition", "offset"], _SEND_ORDER)
-    return unmatched.groupBy(*TICK_KEY).agg(*named(**earliest))
+    return published.groupBy(*TICK_KEY).agg(*named(**earliest))
+
+
+def missing_ticks(firsts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of :func:`first_publications` whose symbol and time have no row in ``stored``."""
+    return firsts.join(stored.select(*TICK_KEY).distinct(), TICK_KEY, "left_anti")
 
 
 def keyed_ticks(stored: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tickloom.functions.clock import (
 )
 from tickloom.functions.columns import extend, named
 from tickloom.functions.numeric import price_units
-from tickloom.operators.series import BEFORE_HERE, UP_TO_HERE, Census, Series
+from tickloom.operators.series import BEFORE_HERE, COMBINE, UP_TO_HERE, Census, Series
 
 _TICK = ("id", "symbol", "recorded_at", "price")
 
@@ -68,14 +68,13 @@ def trailing_tick_stats(staged: DataFrame, span: timedelta = 5 * MINUTE) -> Data
     """
     ticks = staged.select(*_TICK)
     if Census.take(ticks, ["symbol"], bucket_number("recorded_at", span)).slices_fit:
-        single = extend(ticks, ticks="1", total="double(price)", low="price", high="price")
-        windows = _trailing_totals(single, span)
+        windows = _trail(ticks, span, ticks="1", total="double(price)", low="price", high="price")
     else:
         instant = ["symbol", "recorded_at"]
-        combined = ticks.groupBy(*instant).agg(
-            *named(ticks="count(*)", total="sum(double(price))", low="min(price)", high="max(price)")
-        )
-        windows = ticks.join(_trailing_totals(combined, span), instant)
+        totals = named(n="count(*)", sum="sum(double(price))", min="min(price)", max="max(price)")
+        instants = ticks.groupBy(*instant).agg(*totals)
+        trailed = _trail(instants, span, ticks="n", total="sum", low="min", high="max")
+        windows = ticks.join(trailed, instant)
     return windows.selectExpr(
         *_TICK,
         "ticks AS window_ticks",
@@ -85,35 +84,24 @@ def trailing_tick_stats(staged: DataFrame, span: timedelta = 5 * MINUTE) -> Data
     )
 
 
-def _trailing_totals(rows: DataFrame, span: timedelta) -> DataFrame:
-    """Widen ``ticks``, ``total``, ``low`` and ``high`` from each row to its trailing window.
+def _trail(rows: DataFrame, span: timedelta, **measures: str) -> DataFrame:
+    """Aggregate a row's ``ticks``, ``total``, ``low`` and ``high`` over its trailing window.
 
     Spark recomputes a sliding frame for every row, which is quadratic in the tick rate. But in
     blocks of ``span``, a window is the start of its own block plus the end of the one before. So
     each row is also shown to the next block, and two running aggregates do the work.
     """
-    doubled = extend(rows, earlier="explode(array(false, true))")
     placed = extend(
-        doubled,
+        extend(rows, earlier="explode(array(false, true))"),
         block=f"{bucket_number('recorded_at', span)} + int(earlier)",
         moment=bucket_offset("recorded_at", span),
     )
-
-    def own(kind: str, column: str) -> str:
-        window = "PARTITION BY symbol, block ORDER BY moment"
-        return f"{kind}(if(earlier, NULL, {column})) OVER ({window})"
-
-    def before(kind: str, column: str) -> str:
-        window = "PARTITION BY symbol, block ORDER BY moment DESC"
-        return f"{kind}(if(earlier, {column}, NULL)) OVER ({window})"
-
-    return extend(
-        placed,
-        ticks=f"{own('sum', 'ticks')} + coalesce({before('sum', 'ticks')}, 0)",
-        total=f"{own('sum', 'total')} + coalesce({before('sum', 'total')}, 0)",
-        low=f"least({own('min', 'low')}, {before('min', 'low')})",
-        high=f"greatest({own('max', 'high')}, {before('max', 'high')})",
-    ).where("NOT earlier")
+    block, backwards, forwards = "PARTITION BY symbol, block ORDER BY moment", {}, {}
+    for name, kind in {"ticks": "sum", "total": "sum", "low": "min", "high": "max"}.items():
+        value, before = measures[name], f"{name}_before"
+        backwards[before] = f"{kind}(if(earlier, {value}, NULL)) OVER ({block} DESC)"
+        forwards[name] = COMBINE[kind].format(f"{kind}({value}) OVER ({block})", before)
+    return extend(extend(placed, **backwards).where("NOT earlier"), **forwards)
 
 
 def smoothed_tick_prices(staged: DataFrame, half_life: timedelta = 5 * MINUTE) -> DataFrame:

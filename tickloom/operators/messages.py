@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.avro import decode_record, encode_record
-from tickloom.functions.columns import extend, first_match, named
+from tickloom.functions.columns import extend, first_match
 from tickloom.schemas import (
     CURRENT_SCHEMA_ID,
     CURRENT_SCHEMAS,
@@ -49,13 +49,17 @@ _POSITION_ID = (
 )
 
 
+def _with_all_fields(ticks: DataFrame) -> DataFrame:
+    lacking = [field for field in _WIRE_TICK if field.name not in ticks.columns]
+    return ticks.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+
+
 def check_wire_ticks(ticks: DataFrame) -> DataFrame:
     """Bring the wire fields to their types, and give incomplete rows a ``reject_reason``."""
-    typed = {
-        f.name: f"try_cast({f.name if f.name in ticks.columns else 'NULL'} AS {f.dataType.typeName()})"
-        for f in _WIRE_TICK
-    }
-    return extend(extend(ticks, **typed), reject_reason=first_match(**WIRE_FAULTS))
+    types = {field.name: field.dataType.typeName() for field in _WIRE_TICK}
+    typed = {name: f"try_cast({name} AS {kind})" for name, kind in types.items()}
+    checked = extend(_with_all_fields(ticks), **typed)
+    return extend(checked, reject_reason=first_match(**WIRE_FAULTS))
 
 
 def stored_to_wire(ticks: DataFrame) -> DataFrame:
@@ -93,9 +97,8 @@ def decode_messages(
 
 def as_tick_rows(decoded: DataFrame, *extra: str) -> DataFrame:
     """Decoded messages in the columns of the tick table. Fields a schema lacks are null."""
-    lacking = {f.name: "double(NULL)" for f in _WIRE_TICK if f.name not in decoded.columns}
     return extend(
-        extend(decoded, **lacking),
+        _with_all_fields(decoded),
         id=_POSITION_ID,
         timestamp="timestamp_millis(timestamp)",
         open_price="open",

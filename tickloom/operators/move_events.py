@@ -10,6 +10,7 @@ all before it in the slice. That allows three steps, of which only a small one i
 """
 
 import sys
+from collections.abc import Iterator
 from fractions import Fraction
 from math import ceil
 
@@ -52,8 +53,8 @@ def price_move_events(staged: DataFrame, percent: float = 1) -> DataFrame:
     if series.is_sliced:
         slices = series.rows.where(series.busy).groupBy(*series.slice_keys)
         outcomes = slices.applyInArrow(lambda rows: _outcomes(rows, move), _OUTCOMES)
-        symbols = outcomes.groupBy("symbol")
-        inherited = symbols.applyInArrow(lambda rows: _chain(rows, move), _INHERITED)
+        in_order = outcomes.repartition("symbol").sortWithinPartitions("symbol", "slice")
+        inherited = in_order.mapInArrow(lambda batches: _chain(batches, move), _INHERITED)
         seeded = series.rows.join(inherited, list(series.slice_keys), "left").fillna(0, _SEED)
     else:
         seeded = extend(series.rows, **dict.fromkeys(_SEED, "0"))
@@ -133,21 +134,23 @@ def _outcomes(ticks: pa.Table, move: Fraction) -> pa.Table:
     )
 
 
-def _chain(outcomes: pa.Table, move: Fraction) -> pa.Table:
-    outcomes = outcomes.sort_by("slice")
-    anchor, events, skipped, inherited = 0, 0, 0, []
-    for row, size in enumerate(outcomes["size"].to_pylist()):
-        inherited.append((anchor, events, skipped))
-        prices = outcomes["record_price"][row].values.to_numpy()
-        record = _first_outside(prices, prices, anchor, ceil(anchor * move))
-        if record is None:
-            skipped += size
-        else:
-            anchor = outcomes["last_price"][row][record].as_py()
-            events += outcomes["events"][row][record].as_py()
-            skipped = size - 1 - outcomes["last_place"][row][record].as_py()
-    names = ["symbol", "slice", "anchor", "events_before", "skipped_before"]
-    return pa.table([outcomes["symbol"], outcomes["slice"], *np.array(inherited).T], names)
+def _chain(outcomes: Iterator[pa.RecordBatch], move: Fraction) -> Iterator[pa.RecordBatch]:
+    symbol, anchor, events, skipped = None, 0, 0, 0
+    for batch in outcomes:
+        inherited = []
+        for outcome in batch.to_pandas().itertuples():
+            if outcome.symbol != symbol:
+                symbol, anchor, events, skipped = outcome.symbol, 0, 0, 0
+            inherited.append((symbol, outcome.slice, anchor, events, skipped))
+            prices = outcome.record_price
+            record = _first_outside(prices, prices, anchor, ceil(anchor * move))
+            if record is None:
+                skipped += outcome.size
+            else:
+                anchor = int(outcome.last_price[record])
+                events += outcome.events[record]
+                skipped = outcome.size - 1 - outcome.last_place[record]
+        yield pa.record_batch(list(map(pa.array, zip(*inherited))), ["symbol", "slice", *_SEED])
 
 
 def _events(ticks: pa.Table, move: Fraction) -> pa.Table:

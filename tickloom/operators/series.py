@@ -33,7 +33,8 @@ _MAX_BUSY_KEYS = 1000
 UP_TO_HERE = "ROWS UNBOUNDED PRECEDING"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-_COMBINE = {
+# How to merge two values of an aggregate, either of which may be null.
+COMBINE = {
     "sum": "coalesce({0} + {1}, {0}, {1})",
     "max": "greatest({0}, {1})",
     "min": "least({0}, {1})",
@@ -69,7 +70,7 @@ class Census:
         small = int(rows.sparkSession.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
         share = min(total / tasks, LARGE_GROUP_ROWS)
         # Several keys land in each task, so a whole one has to leave room for the others.
-        busy_keys = [f"{row.key}L" for row in largest[1:] if row.size > max(small, share / 2)]
+        busy_keys = [f"{row.key}L" for row in largest[1:] if row.size > max(small, share / 8)]
         if not keys or len(busy_keys) > _MAX_BUSY_KEYS:
             busy = "true"
         else:
@@ -189,7 +190,7 @@ class Series:
         kinds = {name: kind for name, (kind, _) in aggregates.items()}
         earlier = self.across_slices(BEFORE_HERE)
         before = {name: f"{kind}({name}) {earlier}" for name, kind in kinds.items()}
-        return self._stitch(inside, totals, before, {n: _COMBINE[k] for n, k in kinds.items()})
+        return self._stitch(inside, totals, before, {n: COMBINE[k] for n, k in kinds.items()})
 
     def with_totals(self, **aggregates: str) -> Series:
         """Add aggregates over all the rows of each key."""

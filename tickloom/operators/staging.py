@@ -6,19 +6,43 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import DAY, as_utc, instant
-from tickloom.functions.columns import extend, first_match, named
+from tickloom.functions.columns import each_match, extend, first_match, named
 from tickloom.functions.numeric import PRICE_LIMIT, is_finite, to_price
 from tickloom.functions.ticks import daily_range, price_id, volatility_pct
+from tickloom.schemas import MAX_SYMBOL_LENGTH
 
 LOOKBACK = 7 * DAY
 REQUIRED_COLUMNS = ("symbol", "timestamp", "price")
 
+IS_VALID = f"symbol IS NOT NULL AND timestamp IS NOT NULL AND price > 0 AND price < {PRICE_LIMIT}"
+
+STAGED_COLUMNS = {
+    "price_id": price_id("symbol", "timestamp"),
+    "symbol": "symbol",
+    "recorded_at": "timestamp",
+    "ingested_at": "processed_at",
+    "price": to_price("price"),
+    "open_price": to_price("open_price"),
+    "high": to_price("high"),
+    "low": to_price("low"),
+    "prev_close": to_price("prev_close"),
+    "price_change": to_price("change"),
+    "change_percent": to_price("change_percent"),
+    "volume": "volume",
+    "daily_range": daily_range("high", "low"),
+    "volatility_pct": volatility_pct("high", "low", "price"),
+}
+
+# What a relational tick table would refuse. Parquet enforces none of it.
+CONSTRAINTS = {
+    **{f"{name}_required": f"{name} IS NULL" for name in REQUIRED_COLUMNS},
+    "symbol_length": f"char_length(symbol) > {MAX_SYMBOL_LENGTH}",
+}
+
 
 def valid_ticks(ticks: DataFrame) -> DataFrame:
     """Rows with a symbol, a time and a positive price small enough to be staged."""
-    return ticks.where(
-        f"symbol IS NOT NULL AND timestamp IS NOT NULL AND price > 0 AND price < {PRICE_LIMIT}"
-    )
+    return ticks.where(IS_VALID)
 
 
 def rejected_ticks(ticks: DataFrame) -> DataFrame:
@@ -40,23 +64,7 @@ def stage_ticks(ticks: DataFrame) -> DataFrame:
     ``id`` stays to break ties between ticks at the same time. So does the ``trade_date`` of a
     partitioned table, for :func:`within_lookback` to prune by.
     """
-    staged = named(
-        price_id=price_id("symbol", "timestamp"),
-        symbol="symbol",
-        recorded_at="timestamp",
-        ingested_at="processed_at",
-        price=to_price("price"),
-        open_price=to_price("open_price"),
-        high=to_price("high"),
-        low=to_price("low"),
-        prev_close=to_price("prev_close"),
-        price_change=to_price("change"),
-        change_percent=to_price("change_percent"),
-        volume="volume",
-        daily_range=daily_range("high", "low"),
-        volatility_pct=volatility_pct("high", "low", "price"),
-        id="id",
-    )
+    staged = named(**STAGED_COLUMNS, id="id")
     return valid_ticks(ticks).select(*staged, *{"trade_date"}.intersection(ticks.columns))
 
 
@@ -80,3 +88,8 @@ def not_null_report(ticks: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS)
     counts = ticks.agg(*named(**{name: f"count_if(`{name}` IS NULL)" for name in columns}))
     report = counts.unpivot([], list(columns), "column_name", "failures")
     return extend(report, status="if(failures > 0, 'warn', 'pass')")
+
+
+def constraint_violations(ticks: DataFrame) -> DataFrame:
+    """Each stored row once for every ``violation`` of the table's ``CONSTRAINTS``."""
+    return each_match(ticks, "violation", **CONSTRAINTS)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import MINUTE, longer_than, utc_date
-from tickloom.functions.columns import extend, named
+from tickloom.functions.columns import each_match, extend, named
 from tickloom.functions.numeric import is_finite, to_price
 from tickloom.operators.series import UP_TO_HERE, Series, as_of_join, with_median
 from tickloom.sources.storage import materialize
@@ -29,11 +29,8 @@ CONSISTENCY_RULES = {
 def consistency_failures(staged: DataFrame, symbols: DataFrame) -> DataFrame:
     """One row per tick and rule that it fails. A rule with a null operand doesn't fail."""
     listing = symbols.select("symbol", *named(listed="true", listed_close=to_price("prev_close")))
-    verdicts = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in CONSISTENCY_RULES.items())
-    judged = staged.join(listing, "symbol", "left").selectExpr(
-        "id", f"explode(array({verdicts})) AS rule", "symbol", "recorded_at"
-    )
-    return judged.where("rule IS NOT NULL")
+    failures = each_match(staged.join(listing, "symbol", "left"), "rule", **CONSISTENCY_RULES)
+    return failures.select("id", "rule", "symbol", "recorded_at")
 
 
 def bad_prints(staged: DataFrame, deviations: float = 10, min_ticks: int = 5) -> DataFrame:

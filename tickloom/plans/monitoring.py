@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.maintenance import store_tick_sketches
 from tickloom.operators import offsets, quality, sketches, spikes, timeliness, validation
+from tickloom.operators.messages import decode_messages
+from tickloom.operators.publishing import key_routing, schema_usage
 from tickloom.operators.staging import within_lookback
 from tickloom.plans.dataset import AS_OF, Dataset
+from tickloom.schemas import WIRE_SCHEMAS
 from tickloom.sources.storage import scratch_path
 
 
@@ -34,6 +37,17 @@ def topic_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.partition_profile(Dataset(spark, data_dir).read("tick_messages"))
 
 
+def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which wire schemas were sent on each day, and how many of their messages are readable."""
+    messages = Dataset(spark, data_dir).read("tick_messages")
+    return schema_usage(decode_messages(messages, WIRE_SCHEMAS))
+
+
+def key_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the messages that a wrong key or partition may deliver out of order."""
+    return key_routing(decode_messages(Dataset(spark, data_dir).read("tick_messages")))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and day, the ticks that took over a minute to be stored."""
     return timeliness.late_arrivals(Dataset(spark, data_dir).staged())

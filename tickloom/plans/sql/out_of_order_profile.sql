@@ -9,7 +9,7 @@ WITH arrivals AS (
     SELECT
         wait_seconds,
         (SELECT count(*) FROM arrivals) AS tick_count,
-        (SELECT count(*) FROM arrivals WHERE disorder > wait_seconds * 1000000::BIGINT) AS late_ticks
+        (SELECT count(*) FROM arrivals WHERE disorder > wait_seconds * 1e6) AS late_ticks
     FROM unnest([0, 10, 60, 600, 3600, 86400]) waits (wait_seconds)
 )
 SELECT *, late_ticks / nullif(tick_count, 0) AS late_share FROM counted

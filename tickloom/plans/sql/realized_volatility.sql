@@ -7,7 +7,8 @@ WITH closes AS (
     WHERE price > 0
     GROUP BY 1, 2
 ), moves AS (
-    SELECT *, ln(close / lag(close) OVER (PARTITION BY symbol, bucket::DATE ORDER BY bucket)) AS move
+    SELECT *,
+        ln(close / lag(close) OVER (PARTITION BY symbol, bucket::DATE ORDER BY bucket)) AS move
     FROM closes
 )
 SELECT

@@ -1,6 +1,7 @@
 -- uses: stage_ticks
 WITH latest AS (
-    SELECT symbol, max(recorded_at) AS last_record, last(price ORDER BY recorded_at, id) AS last_price
+    SELECT
+        symbol, max(recorded_at) AS last_record, last(price ORDER BY recorded_at, id) AS last_price
     FROM stage_ticks
     GROUP BY 1
 )

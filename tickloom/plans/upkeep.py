@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import maintenance
-from tickloom.operators import duplicates, lookups
+from tickloom.operators import duplicates, lookups, staging
 from tickloom.operators.messages import published_ticks
 from tickloom.plans.dataset import Dataset
 from tickloom.schemas import LOADED_TICKS, MEASURES
@@ -44,6 +44,12 @@ def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select("id", "symbol", "timestamp", "price", "reject_reason")
 
 
+def tick_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that a relational tick table would refuse, once per constraint broken."""
+    violations = staging.constraint_violations(Dataset(spark, data_dir).read("stock_prices"))
+    return violations.select("id", "violation", "symbol", "timestamp", "price")
+
+
 def dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One staged tick per symbol and time, with the number of its copies."""
     return duplicates.dedupe_ticks(Dataset(spark, data_dir).staged())

@@ -1,5 +1,7 @@
 """Declared schemas of the tables and wire records. Nothing in the library infers one."""
 
+import json
+
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -96,3 +98,17 @@ SYMBOLS = StructType(_optional(symbol=_TEXT, prev_close=_DOUBLE))
 COMMITS = StructType(
     _optional(consumer_group=_TEXT, partition=_LONG, next_offset=_LONG, committed_at=_TIME)
 )
+
+
+def wire_schema(avro_json: str) -> StructType:
+    """The layout of a flat Avro record schema, as a schema registry gives it out."""
+    types, fields = {"string": _TEXT, "long": _LONG, "double": _DOUBLE}, []
+    for field in json.loads(avro_json)["fields"]:
+        kind = field["type"]
+        nullable = isinstance(kind, list) and len(kind) == 2 and kind[0] == "null"
+        kind = kind[1] if nullable else kind
+        name = str(kind["type"] if isinstance(kind, dict) else kind)
+        if name not in types:
+            raise ValueError(f"field {field['name']!r} has the unsupported type {field['type']}")
+        fields.append(StructField(field["name"], types[name], nullable))
+    return StructType(fields)

@@ -1,5 +1,6 @@
 """Replay a stored table as a stream, to backfill a streaming job or to rehearse it on history."""
 
+import re
 from collections.abc import Callable, Sequence
 from math import ceil
 from typing import NamedTuple
@@ -32,17 +33,11 @@ def in_batches(
     A file is the smallest batch, so a table with too few files is first copied to more.
     """
     rows = read_files(spark, path, schema)
-    files = len(rows.inputFiles())
-    if files < batches:
-        path, batch_rows = scratch_path(spark, "replay"), ceil(rows.count() / batches)
-        per_core = max(batch_rows // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
-        rows_per_file = min(batch_rows, per_core, _MAX_ROWS_PER_FILE)
-        parquet_writer(rows).save(path, maxRecordsPerFile=rows_per_file)
-        files = len(read_files(spark, path, schema).inputFiles())
-    files_per_batch = ceil(files / batches)
-    if files_per_batch * (batches - 1) >= files:
-        files_per_batch -= 1
-    return Batched(path, max(1, files_per_batch))
+    if len(rows.inputFiles()) < batches:
+        path = scratch_path(spark, "replay")
+        _write_for_batches(rows, path, batches)
+        rows = read_files(spark, path, schema)
+    return Batched(path, _files_per_batch(len(rows.inputFiles()), batches))
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, batches: int = BATCHES) -> DataFrame:
@@ -64,15 +59,32 @@ def replay_in_order(
     """
     spark = rows.sparkSession
     folder = Folder(spark, scratch_path(spark, "replay"))
-    files_per_batch = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(batches * files_per_batch, *order)
-    parquet_writer(ordered).save(folder / "held")
+    _write_for_batches(rows.orderBy(*order), folder / "held", batches)
     Folder(spark, folder / "released").create()
     stream = stream_files(spark, folder / "released", rows.schema)
 
-    files = sorted(folder.names("held/part-*"), key=lambda name: int(name.split("-")[1]))
-    step = max(1, ceil(len(files) / batches))
+    files = sorted(folder.names("held/part-*"), key=_writing_order)
+    step = _files_per_batch(len(files), batches)
     for first in range(0, len(files), step):
         for name in files[first : first + step]:
             folder.rename(f"held/{name}", f"released/{name}")
         start(stream).awaitTermination()
+
+
+def _write_for_batches(rows: DataFrame, path: str, batches: int) -> None:
+    batch_rows = ceil(rows.count() / batches)
+    per_core = batch_rows // rows.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = min(batch_rows, max(per_core, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
+    parquet_writer(rows).save(path, maxRecordsPerFile=rows_per_file)
+
+
+def _files_per_batch(files: int, batches: int) -> int:
+    size = ceil(files / batches)
+    leaves_a_batch_empty = size * (batches - 1) >= files
+    return max(1, size - 1 if leaves_a_batch_empty else size)
+
+
+def _writing_order(name: str) -> tuple[int, int]:
+    """The task and the file counter in a name like ``part-00002-<job>-c001.snappy.parquet``."""
+    task, counter = re.match(r"part-(\d+)-.*-c(\d+)\.", name).groups()
+    return int(task), int(counter)

@@ -48,10 +48,10 @@ class AppendTable:
             before_commit()
         self._folder.rename(draft, f"batch-{label}")
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """The rows committed at this moment, or those of one batch."""
-        path = self.path if label is None else self._folder / f"batch-{label}"
-        return self.spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
+    def read(self, labels: Iterable[str] | None = None) -> DataFrame:
+        """The rows committed at this moment, or those of some batches."""
+        paths = [self.path] if labels is None else [self._folder / f"batch-{n}" for n in labels]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class VersionedTable:
@@ -73,12 +73,12 @@ class VersionedTable:
         return bool(self._journal.last())
 
     def notes(self) -> dict:
-        """What the writers so far have recorded."""
+        """What has been recorded since the table was last replaced in full."""
         return self._journal.last().get("notes", {})
 
     def live_folders(self) -> list[str]:
-        """The folders of the current version, relative to the table. All others may be expired."""
-        return sorted(self._journal.last().get("folders", {}).values())
+        """The current version's folders within the table, by day. All others may be expired."""
+        return [folder for _, folder in sorted(self._journal.last().get("folders", {}).items())]
 
     def days(self) -> list[date]:
         """The stored days, in order."""
@@ -127,7 +127,7 @@ class VersionedTable:
             version,
             schema=rows.schema.jsonValue(),
             folders=folders | written,
-            notes=version.get("notes", {}) | (notes or {}),
+            notes=({} if days is None else version.get("notes", {})) | (notes or {}),
         )
 
     def merge(

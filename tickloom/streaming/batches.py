@@ -73,7 +73,7 @@ def aggregate_into(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep an aggregate in ``table``: ``summarize`` each batch and ``merge`` it with the stored rows.
+    """Keep an aggregate in ``table``: ``summarize`` each batch and ``merge`` it into the rows.
 
     The batch's number is committed together with the rows, so nothing is ever counted twice.
     """

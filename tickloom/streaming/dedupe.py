@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import HOUR, bucket_number, near_buckets
+from tickloom.functions.clock import HOUR, near_buckets
 from tickloom.functions.numeric import PRICE_TYPE
 from tickloom.operators.duplicates import dedupe_ticks
+from tickloom.operators.lookups import occupied_buckets
 from tickloom.sources.tables import AppendTable
 from tickloom.streaming.batches import Batch, for_each_batch
 
@@ -25,8 +26,8 @@ def append_first_copies(
     def add(batch: Batch) -> None:
         if table.has(batch.label):
             return
-        hours = batch.rows.selectExpr(bucket_number("recorded_at", HOUR)).distinct().collect()
-        seen = table.read().where(near_buckets("recorded_at", [hour for (hour,) in hours], HOUR))
+        hours = occupied_buckets(batch.rows, "recorded_at", HOUR)
+        seen = table.read().where(near_buckets("recorded_at", hours, HOUR))
         firsts = dedupe_ticks(batch.rows, ["price", "volume"]).drop("copies")
         table.append(firsts.join(seen, ["symbol", "recorded_at"], "left_anti"), batch.label)
 

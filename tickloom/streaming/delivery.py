@@ -92,8 +92,9 @@ class DeliveryCheck:
             messages = events.where("sent_at IS NOT NULL").selectExpr(*_MESSAGE)
             if self._waiting.exists():
                 messages = messages.unionByName(self._waiting.read(days))
-            waiting = without_receipt(messages, self._receipts.read().where(deciding), self.deadline)
-            self._waiting.replace(waiting, days, batch.progress | {"clock": clock, "settled": False})
+            nearby = self._receipts.read().where(deciding)
+            notes = batch.progress | {"clock": clock, "settled": False}
+            self._waiting.replace(without_receipt(messages, nearby, self.deadline), days, notes)
 
     def _reach(self, events: DataFrame) -> tuple[set[int], int]:
         """The buckets of ``sent_at`` that a batch may change, and the latest time of storing."""

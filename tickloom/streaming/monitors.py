@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.clock import now, shifted, utc_date
 from tickloom.functions.status import Thresholds
 from tickloom.jobs.models import Marts
-from tickloom.jobs.refresh import refresh_quality_mart
+from tickloom.jobs.refresh import Refresh
 from tickloom.operators.quality import SPAN_INPUTS
 from tickloom.operators.staging import LOOKBACK
 from tickloom.operators.timeliness import merge_sessions, session_fragments
@@ -64,7 +64,7 @@ def track_quality(
 
     def add(batch: Batch) -> None:
         seen.append(batch.rows, batch.label)
-        arrivals = seen.read(batch.label)
-        refresh_quality_mart(seen.read(), marts, as_of or now(), lookback, thresholds, arrivals)
+        new = seen.read([batch.label])
+        Refresh(seen.read(), marts, as_of or now(), lookback, arrivals=new).quality_mart(thresholds)
 
     return for_each_batch(ticks, add, checkpoint, interval)
