@@ -2,6 +2,7 @@
 
 import statistics
 from datetime import timedelta
+from decimal import Decimal
 from random import Random
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from tests.builders import at, staged, tick, values
 from tests.compare import assert_same_rows
 from tickloom.functions.columns import extend
-from tickloom.operators import intraday, move_events, spikes, trends
+from tickloom.operators import intraday, move_events, spikes, trends, validation
 from tickloom.operators.bars import hourly_closes
 from tickloom.operators.series import BEFORE_HERE, Series
 
@@ -36,10 +37,10 @@ def history(prices, step=timedelta(seconds=1)):
 
 
 @pytest.mark.parametrize("skew", SKEWS)
-def test_no_slice_is_much_more_than_a_fair_share(spark, skew):
+def test_no_slice_is_more_than_a_fair_share(spark, skew):
     series = Series.over_time(skewed(spark, skew))
     assert series.is_sliced == (skew != "even")
-    assert max(values(series.rows.groupBy(*series.slice_keys).count(), "count")) < 1.3 * ROWS / 8
+    assert max(values(series.rows.groupBy(*series.slice_keys).count(), "count")) <= ROWS / 8
 
 
 @pytest.mark.parametrize("skew", SKEWS)
@@ -50,7 +51,7 @@ def test_results_equal_plain_windows(spark, skew):
         .with_previous(previous="price")
         .with_running(total=("sum", "price"), low=("min", "price"))
         .with_running(BEFORE_HERE, high=("max", "price"))
-        .with_totals(size="count(*)")
+        .with_totals(size=("sum", "1"))
     )
     wanted = extend(
         rows,
@@ -63,6 +64,20 @@ def test_results_equal_plain_windows(spark, skew):
     assert_same_rows(series.rows.select(wanted.columns), wanted)
 
 
+def test_medians_of_a_day_with_most_of_all_prices_are_exact(spark):
+    random = Random(2)
+    prices = [Decimal(round(random.gauss(1e6, 300))).scaleb(-4) for _ in range(3000)] + [1, 200]
+    median = statistics.median(prices)
+    deviation = statistics.median(abs(price - median) for price in prices)
+    quiet = [tick(-n, "BBB", "10:00", price) for n, price in enumerate([1, 2, 3, 4, 50], start=1)]
+    flagged = validation.bad_prints(staged(spark, history(map(float, prices)) + quiet))
+    assert values(flagged, "price", "median_price", "median_deviation") == [
+        (1, float(median), float(deviation)),
+        (50, 3, 1),
+        (200, float(median), float(deviation)),
+    ]
+
+
 def test_move_events_of_long_slices_match_a_sequential_walk(spark):
     random, units = Random(3), [1_000_000]
     for step in range(30_000):

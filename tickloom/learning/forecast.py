@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import HOUR, bucket_number, instant
 from tickloom.functions.columns import extend, named
-from tickloom.operators.series import Series, with_median
+from tickloom.operators.series import Series, with_middle
 from tickloom.operators.trends import hour_before
 from tickloom.sources.storage import materialize
 
@@ -64,12 +64,12 @@ class RangeModel:
         sizes = named(weight="sum(weight)", examples="count(*)")
         values = overall.unionByName(ratios).groupBy("situation", "value").agg(*sizes)
         medians = (
-            with_median(Series.of(values, ["situation"], ["value"]), "median", "weight")
-            .rows.groupBy("situation", "median")
+            with_middle(Series.of(values, ["situation"], ["value"]), "middle", "weight")
+            .rows.groupBy("situation", "middle")
             .agg(*named(examples="sum(examples)"))
             .where(f"situation < 0 OR examples >= {_MIN_EXAMPLES}")
         )
-        factors = {row.situation: row.median for row in medians.collect()}
+        factors = {row.situation: row.middle / 2 for row in medians.collect()}
         return cls(median_range=factors.pop(-1, None), factors=factors)
 
     def predict(self, examples: DataFrame) -> DataFrame:

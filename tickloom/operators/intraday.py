@@ -17,9 +17,17 @@ from tickloom.functions.clock import (
 )
 from tickloom.functions.columns import extend, named
 from tickloom.functions.numeric import price_units
-from tickloom.operators.series import BEFORE_HERE, COMBINE, UP_TO_HERE, Census, Series
+from tickloom.operators.series import (
+    BEFORE_HERE,
+    COMBINE,
+    UP_TO_HERE,
+    Census,
+    Series,
+    sorted_slices,
+)
 
 _TICK = ("id", "symbol", "recorded_at", "price")
+_ORDER = ("symbol", "recorded_at", "id")
 
 # Decay weights restart after this many half-lives, well before a double overflows.
 _ERA_HALF_LIVES = 800
@@ -63,18 +71,22 @@ def weighted_hourly_prices(staged: DataFrame) -> DataFrame:
 def trailing_tick_stats(staged: DataFrame, span: timedelta = 5 * MINUTE) -> DataFrame:
     """Every tick with the count, mean, low and high of its symbol's ticks over the last ``span``.
 
-    Where some stretch of time is too crowded for one task, ticks at the same time are combined
-    first, and the results joined back to them.
+    Where some stretch of time is too crowded for one task, the busy symbols' ticks are combined
+    per instant first, and the results joined back to them slice by slice.
     """
     ticks = staged.select(*_TICK)
-    if Census.take(ticks, ["symbol"], bucket_number("recorded_at", span)).slices_fit:
-        windows = _trail(ticks, span, ticks="1", total="double(price)", low="price", high="price")
+    single = {"ticks": "1", "total": "double(price)", "low": "price", "high": "price"}
+    census = Census.take(ticks, ["symbol"], bucket_number("recorded_at", span))
+    if census.slices_fit:
+        windows = _trail(ticks, span, **single)
     else:
-        instant = ["symbol", "recorded_at"]
+        busy = sorted_slices(ticks.where(census.busy), _ORDER, census.group_rows)
+        instant = ["symbol", "slice", "recorded_at"]
         totals = named(n="count(*)", sum="sum(double(price))", min="min(price)", max="max(price)")
-        instants = ticks.groupBy(*instant).agg(*totals)
+        instants = busy.groupBy(*instant).agg(*totals)
         trailed = _trail(instants, span, ticks="n", total="sum", low="min", high="max")
-        windows = ticks.join(trailed, instant)
+        quiet = _trail(ticks.where(f"NOT {census.busy}"), span, **single)
+        windows = quiet.unionByName(busy.join(trailed, instant).selectExpr(*quiet.columns))
     return windows.selectExpr(
         *_TICK,
         "ticks AS window_ticks",
@@ -124,11 +136,13 @@ def smoothed_tick_prices(staged: DataFrame, half_life: timedelta = 5 * MINUTE) -
         f"coalesce(sum(terms) {this_era}, 0)"
         f" + coalesce(sum(terms) {last_era}, 0) * {0.5**_ERA_HALF_LIVES}D"
     )
-    summed = scaled.carry({"terms": "sum(term)", "era": f"min({era})"}, {"inherited": inherited})
-    smoothed = f"(inherited + sum(term) {series.within_slice(UP_TO_HERE)}) / growth"
-    return summed.rows.select(
-        *_TICK, *named(smoothed_price=f"if(previous_at IS NULL, double(price), {smoothed})")
+    summed = scaled.carry(
+        inside={"running": f"sum(term) {series.within_slice(UP_TO_HERE)}"},
+        summary={"terms": "sum(term)", "era": f"min({era})"},
+        carried={"inherited": inherited},
     )
+    smoothed = "if(previous_at IS NULL, double(price), (inherited + running) / growth)"
+    return summed.rows.select(*_TICK, *named(smoothed_price=smoothed))
 
 
 def max_drawdown(staged: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A plain window sends all rows of a key through one task, and one symbol may hold a third of all
 ticks. A :class:`Series` cuts a busy key's rows into consecutive *slices* and runs the window within
-each slice. What a slice needs to know about the ones before it is worked out from one aggregated
-row per slice and joined back, so the result is exactly that of the plain window.
+each slice. What a slice needs to know about the others is worked out from one aggregated row per
+slice and joined back, so the result is exactly that of the plain window.
 """
 
 from __future__ import annotations
@@ -27,11 +27,15 @@ SMALL_GROUP_ROWS = 50_000
 # A group of more rows is always cut, so that a slice's columns fit a Python worker's memory.
 LARGE_GROUP_ROWS = 4_000_000
 
+# Groups are hashed to tasks, which only evens out if each task gets several.
+_GROUPS_PER_TASK = 8
+
 # With more busy keys than this, all keys are cut rather than the busy ones listed.
 _MAX_BUSY_KEYS = 1000
 
 UP_TO_HERE = "ROWS UNBOUNDED PRECEDING"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+EVERYWHERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 # How to merge two values of an aggregate, either of which may be null.
 COMBINE = {
@@ -40,6 +44,9 @@ COMBINE = {
     "min": "least({0}, {1})",
 }
 
+# A key of COMBINE and the expression to apply it to, such as ("max", "price").
+Aggregate = tuple[str, str]
+
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -49,12 +56,12 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 class Census:
     """How rows spread over their keys and over a proposed way of slicing them.
 
-    ``busy`` is a condition that holds for the keys too large for one task, if there are any.
+    ``busy`` is a condition that holds for the keys with over ``group_rows`` rows, if there are any.
     """
 
     busy: str | None
     slices_fit: bool
-    ranges: int
+    group_rows: int
 
     @classmethod
     def take(cls, rows: DataFrame, keys: Sequence[str], slice_by: str) -> Census:
@@ -66,17 +73,15 @@ class Census:
         largest = sizes.orderBy(F.desc("size"), "key").take(_MAX_BUSY_KEYS + 2)
         total, largest_slice = largest[0][1:] if largest else (0, 0)
 
-        tasks = _shuffle_partitions(rows)
         small = int(rows.sparkSession.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
-        share = min(total / tasks, LARGE_GROUP_ROWS)
-        # Several keys land in each task, so a whole one has to leave room for the others.
-        busy_keys = [f"{row.key}L" for row in largest[1:] if row.size > max(small, share / 8)]
+        share = min(total / _shuffle_partitions(rows), LARGE_GROUP_ROWS)
+        group_rows = max(small, ceil(share / _GROUPS_PER_TASK))
+        busy_keys = [f"{row.key}L" for row in largest[1:] if row.size > group_rows]
         if not keys or len(busy_keys) > _MAX_BUSY_KEYS:
             busy = "true"
         else:
             busy = f"{key} IN ({', '.join(busy_keys)})" if busy_keys else None
-        ranges = max(tasks, ceil(2 * total / LARGE_GROUP_ROWS))
-        return cls(busy, largest_slice <= max(small, share), ranges)
+        return cls(busy, largest_slice <= max(small, share), group_rows)
 
 
 @dataclass(frozen=True)
@@ -91,19 +96,20 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     busy: str = "true"
+    range_rows: int = SMALL_GROUP_ROWS
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str = "0"
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str | None = None
     ) -> Series:
-        """Cut busy keys by ``slice_by``, or if that is too coarse, cut sampled ranges."""
-        census = Census.take(rows, keys, slice_by)
-        if not census.busy:
-            return cls(rows, tuple(keys), tuple(order))
+        """Cut the busy keys by ``slice_by``, or if that is too coarse, into sorted ranges."""
+        census = Census.take(rows, keys, slice_by or "0L")
+        series = cls(rows, tuple(keys), tuple(order), census.busy or "false", census.group_rows)
         if not census.slices_fit:
-            return cls.in_ranges(rows, keys, order, census.ranges)
-        sliced = extend(rows, slice=f"if({census.busy}, {slice_by}, 0)")
-        return cls(sliced, tuple(keys), tuple(order), census.busy)
+            return series.in_ranges()
+        if not (census.busy and slice_by):
+            return series
+        return series.extend(slice=f"if({census.busy}, {slice_by}, 0)")
 
     @classmethod
     def over_time(
@@ -117,17 +123,12 @@ class Series:
         width = width or DAY / _shuffle_partitions(rows)
         return cls.of(rows, keys, order, f"unix_micros({order[0]}) div {micros(width)}L")
 
-    @classmethod
-    def in_ranges(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ranges: int | None = None
-    ) -> Series:
-        """Cut equal ranges of the whole order, which splits even a single crowded instant.
-
-        Spark samples the boundaries anew on every evaluation, so they are pinned by a write.
-        """
-        ranged = rows.repartitionByRange(ranges or _shuffle_partitions(rows), *keys, *order)
-        pinned = materialize(extend(ranged, slice="spark_partition_id()"), "slices")
-        return cls(pinned, tuple(keys), tuple(order))
+    def in_ranges(self) -> Series:
+        """Cut the busy keys anew, into :func:`sorted_slices` of ``range_rows`` rows."""
+        rows = self.rows.drop("slice")
+        busy = sorted_slices(rows.where(self.busy), (*self.keys, *self.order), self.range_rows)
+        quiet = extend(rows.where(f"NOT {self.busy}"), slice="0L")
+        return replace(self, rows=busy.unionByName(quiet))
 
     @property
     def is_sliced(self) -> bool:
@@ -153,72 +154,64 @@ class Series:
 
     def reorder(self, *order: str) -> Series:
         """The same rows and keys in another order."""
-        if self.is_sliced:
-            return Series.in_ranges(self.rows.drop("slice"), self.keys, order)
-        return replace(self, order=order)
+        reordered = replace(self, order=order)
+        return reordered.in_ranges() if self.is_sliced else reordered
 
     def subdivide(self, step: str) -> Series:
         """Also end a slice wherever ``step``, an integer that never falls, changes."""
         finer = self.extend(slice=f"slice + {step}" if self.is_sliced else step)
         return replace(finer, busy="true")
 
-    def carry(self, summary: Mapping[str, str], carried: Mapping[str, str]) -> Series:
-        """Aggregate each slice to ``summary``, derive ``carried`` from that and join it back."""
-        return self._join(self._per_slice(summary, carried))
+    def carry(
+        self, inside: Mapping[str, str], summary: Mapping[str, str], carried: Mapping[str, str]
+    ) -> Series:
+        """Add windows ``inside`` each slice, and values ``carried`` over from slice summaries.
+
+        The windows come first, as they leave the rows grouped and sorted the way the join needs.
+        """
+        slices = self.rows.where(self.busy).groupBy(*self.slice_keys).agg(*named(**summary))
+        per_slice = slices.select(*self.slice_keys, *named(**carried))
+        rows = extend(self.rows, **inside).join(per_slice, list(self.slice_keys), "left")
+        return replace(self, rows=rows)
 
     def with_previous(self, **columns: str) -> Series:
         """Add the previous row's value of non-null columns; null on a key's first row."""
-        window = self.within_slice()
-        inside = {name: f"lag({column}) {window}" for name, column in columns.items()}
-        if not self.is_sliced:
-            return self.extend(**inside)
         position = f"struct({', '.join(self.order)})"
         last = {
             name: f"max({column})" if column == self.order[0] else f"max_by({column}, {position})"
             for name, column in columns.items()
         }
-        before = {name: f"lag({name}) {self.across_slices()}" for name in columns}
-        return self._stitch(inside, last, before, dict.fromkeys(columns, "coalesce({0}, {1})"))
-
-    def with_running(self, frame: str = UP_TO_HERE, **aggregates: tuple[str, str]) -> Series:
-        """Add running aggregates, each given as ``("sum" | "max" | "min", expression)``."""
-        window = self.within_slice(frame)
-        totals = {name: f"{kind}({value})" for name, (kind, value) in aggregates.items()}
-        inside = {name: f"{total} {window}" for name, total in totals.items()}
-        if not self.is_sliced:
-            return self.extend(**inside)
-        kinds = {name: kind for name, (kind, _) in aggregates.items()}
-        earlier = self.across_slices(BEFORE_HERE)
-        before = {name: f"{kind}({name}) {earlier}" for name, kind in kinds.items()}
-        return self._stitch(inside, totals, before, {n: COMBINE[k] for n, k in kinds.items()})
-
-    def with_totals(self, **aggregates: str) -> Series:
-        """Add aggregates over all the rows of each key."""
-        if not self.is_sliced:
-            window = f"OVER (PARTITION BY {', '.join(self.keys)})"
-            return self.extend(**{name: f"{sql} {window}" for name, sql in aggregates.items()})
-        totals = self.rows.groupBy(*self.keys).agg(*named(**aggregates))
-        return replace(self, rows=self.rows.join(materialize(totals, "totals"), list(self.keys)))
+        lags = {name: ("lag", column) for name, column in columns.items()}
+        return self._window(lags, "", {"lag": "coalesce({0}, {1})"}, summary=last)
 
-    def _per_slice(self, summary: Mapping[str, str], carried: Mapping[str, str]) -> DataFrame:
-        slices = self.rows.where(self.busy).groupBy(*self.slice_keys).agg(*named(**summary))
-        return slices.select(*self.slice_keys, *named(**carried))
+    def with_running(self, frame: str = UP_TO_HERE, **aggregates: Aggregate) -> Series:
+        """Add aggregates over a key's rows ``UP_TO_HERE`` or ``BEFORE_HERE``."""
+        return self._window(aggregates, frame, COMBINE, slice_frame=BEFORE_HERE)
 
-    def _join(self, per_slice: DataFrame) -> Series:
-        return replace(self, rows=self.rows.join(per_slice, list(self.slice_keys), "left"))
+    def with_totals(self, **aggregates: Aggregate) -> Series:
+        """Add aggregates over all the rows of each key."""
+        prefer_carried = dict.fromkeys(COMBINE, "coalesce({1}, {0})")
+        return self._window(aggregates, EVERYWHERE, prefer_carried, slice_frame=EVERYWHERE)
 
-    def _stitch(
+    def _window(
         self,
-        inside: Mapping[str, str],
-        summary: Mapping[str, str],
-        before: Mapping[str, str],
+        calls: Mapping[str, tuple[str, str]],
+        frame: str,
         combine: Mapping[str, str],
+        slice_frame: str = "",
+        summary: Mapping[str, str] | None = None,
     ) -> Series:
-        """The window leaves rows grouped and sorted by slice, just as the join needs them."""
-        carried = {f"{name}_before": sql for name, sql in before.items()}
-        combined = {name: combine[name].format(name, f"{name}_before") for name in inside}
-        joined = self.extend(**inside)._join(self._per_slice(summary, carried))
-        return replace(self, rows=extend(joined.rows, **combined).drop(*carried))
+        """Apply each function within slices and across their summaries, and ``combine`` the two."""
+        applied = {name: f"{function}({value})" for name, (function, value) in calls.items()}
+        inside = {name: f"{call} {self.within_slice(frame)}" for name, call in applied.items()}
+        if not self.is_sliced:
+            return self.extend(**inside)
+        carried, combined = {}, {}
+        for name, (function, _) in calls.items():
+            carried[f"{name}_carried"] = f"{function}({name}) {self.across_slices(slice_frame)}"
+            combined[name] = combine[function].format(name, f"{name}_carried")
+        rows = self.carry(inside, summary or applied, carried).rows
+        return replace(self, rows=extend(rows, **combined).drop(*carried))
 
 
 def _over(keys: Sequence[str], order: Sequence[str], frame: str) -> str:
@@ -226,6 +219,15 @@ def _over(keys: Sequence[str], order: Sequence[str], frame: str) -> str:
     return f"OVER ({partition}ORDER BY {', '.join(order)} {frame})"
 
 
+def sorted_slices(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """Sort ``rows`` and start a new ``slice`` after at most ``size``, even inside one instant.
+
+    Spark samples a sort's partitions anew on every evaluation, so a write pins the cuts.
+    """
+    cut = extend(rows.orderBy(*order), slice=f"monotonically_increasing_id() div {size}")
+    return materialize(cut, "slices")
+
+
 def as_of_join(probes: DataFrame, ticks: DataFrame, at: str, columns: Sequence[str]) -> DataFrame:
     """Give each probe its symbol's last tick at or before the time ``at``.
 
@@ -241,16 +243,16 @@ def as_of_join(probes: DataFrame, ticks: DataFrame, at: str, columns: Sequence[s
     return matched.where("side = 1").select(*probes.columns, "tick")
 
 
-def with_median(series: Series, name: str, weight: str) -> Series:
-    """Add each key's exact median of the leading order column, whose rows count ``weight`` times.
+def with_middle(series: Series, name: str, weight: str) -> Series:
+    """Add the sum of each key's two middle values, which is exactly twice its median.
 
-    The median of an even count is the mean of the middle two values.
+    The values are those of the leading order column, and each row counts ``weight`` times.
     """
     value = series.order[0]
-    ranked = series.with_running(rank=("sum", weight)).with_totals(ranks=f"sum({weight})")
+    ranked = series.with_running(rank=("sum", weight)).with_totals(ranks=("sum", weight))
     middle = ranked.with_totals(
-        lower=f"min(if(2 * rank >= ranks, {value}, NULL))",
-        upper=f"min(if(2 * rank > ranks, {value}, NULL))",
+        lower=("min", f"if(2 * rank >= ranks, {value}, NULL)"),
+        upper=("min", f"if(2 * rank > ranks, {value}, NULL)"),
     )
-    rows = extend(middle.rows, **{name: "(lower + upper) * 0.5BD"})
+    rows = extend(middle.rows, **{name: "lower + upper"})
     return replace(series, rows=rows.drop("rank", "ranks", "lower", "upper"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import MINUTE, longer_than, utc_date
 from tickloom.functions.columns import each_match, extend, named
-from tickloom.functions.numeric import is_finite, to_price
-from tickloom.operators.series import UP_TO_HERE, Series, as_of_join, with_median
+from tickloom.functions.numeric import is_finite, price_units, to_price
+from tickloom.operators.series import UP_TO_HERE, Series, as_of_join, with_middle
 from tickloom.sources.storage import materialize
 
 # When a tick fails each rule. The percentage is cross-multiplied, which keeps its test exact.
@@ -40,25 +40,27 @@ def bad_prints(staged: DataFrame, deviations: float = 10, min_ticks: int = 5) ->
     """
     day = ["symbol", "trade_date"]
     ticks = extend(staged, trade_date=utc_date("recorded_at"))
-    counts = materialize(ticks.groupBy(*day, "price").agg(*named(ticks="count(*)")), "price-counts")
+    prices = ticks.groupBy(*day, *named(units=price_units("price")))
+    counts = materialize(prices.agg(*named(ticks="count(*)")), "price-counts")
 
-    centred = with_median(Series.of(counts, day, ["price"]), "median_price", "ticks")
-    by_distance = centred.extend(distance="abs(price - median_price)").reorder("distance", "price")
+    # Twice the median and four times the deviation are whole numbers of price units.
+    centred = with_middle(Series.of(counts, day, ["units"]), "median_x2", "ticks")
+    by_distance = centred.extend(distance="abs(2 * units - median_x2)").reorder("distance", "units")
     norms = (
-        with_median(by_distance, "median_deviation", "ticks")
-        .rows.groupBy(*day, "median_price", "median_deviation")
+        with_middle(by_distance, "deviation_x4", "ticks")
+        .rows.groupBy(*day, "median_x2", "deviation_x4")
         .agg(*named(ticks="sum(ticks)"))
-        .where(f"ticks >= {min_ticks} AND median_deviation > 0")
+        .where(f"ticks >= {min_ticks} AND deviation_x4 > 0")
     )
-    limits = extend(
-        norms,
-        lowest=f"median_price - median_deviation * {deviations}BD",
-        highest=f"median_price + median_deviation * {deviations}BD",
-        median_price="double(median_price)",
-        median_deviation="double(median_deviation)",
+    median, deviation = "median_x2 * 0.00005BD", "deviation_x4 * 0.000025BD"
+    limits = named(
+        lowest=f"{median} - {deviation} * {deviations}BD",
+        highest=f"{median} + {deviation} * {deviations}BD",
+        median_price=f"double({median})",
+        median_deviation=f"double({deviation})",
     )
     return (
-        ticks.join(materialize(limits, "price-limits"), day)
+        ticks.join(materialize(norms.select(*day, *limits), "price-limits"), day)
         .where("price < lowest OR price > highest")
         .select("id", "symbol", "recorded_at", "price", "median_price", "median_deviation")
     )
