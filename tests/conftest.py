@@ -13,13 +13,13 @@ from tickloom.session import build_session
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # Every task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             # Treat even tiny inputs as large, so that busy keys really are sliced.
             SMALL_GROUP_SETTING: "0",
         },

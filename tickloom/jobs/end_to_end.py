@@ -14,6 +14,7 @@ from tickloom.jobs.models import (
     publish_staging,
 )
 from tickloom.operators.staging import LOOKBACK
+from tickloom.sources.storage import Folder
 from tickloom.streaming.loader import TickStore, ingest
 from tickloom.streaming.publisher import publish
 
@@ -47,7 +48,9 @@ def quotes_to_marts(
     topic: str | None = None,
 ) -> Marts:
     """Publish, load, check and build. Without a ``topic``, a folder below ``target`` is used."""
-    topic = topic or f"{target}/topic"
+    if topic is None:
+        topic = f"{target}/topic"
+        Folder(spark, topic).create()
     publish(spark, quotes, lookup, topic, f"{target}/checkpoints/publisher").awaitTermination()
     ticks = _load(spark, topic, target, batch_size=None)
     check_source(ticks)

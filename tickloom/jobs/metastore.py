@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from tickloom.jobs.models import HOURLY_MART, QUALITY_MART, STAGING_VIEW, Marts
 from tickloom.operators.staging import IS_VALID, STAGED_COLUMNS
 from tickloom.schemas import TICKS
+from tickloom.sources.storage import Folder
 from tickloom.sources.tables import VersionedTable
 
 TICK_TABLE = "stock_prices"
@@ -16,8 +17,8 @@ def _quoted(*parts: str) -> str:
 
 def _current_rows(table: VersionedTable, columns: list[str]) -> str:
     """A query over the folders of a table's current version."""
-    selected = ", ".join(map(_quoted, columns))
-    paths = [_quoted("parquet", f"{table.path}/{folder}") for folder in table.live_folders()]
+    selected, root = ", ".join(map(_quoted, columns)), Folder(table.spark, table.path).uri()
+    paths = [_quoted("parquet", f"{root}/{folder}") for folder in table.live_folders()]
     if paths:
         return " UNION ALL ".join(f"SELECT {selected} FROM {path}" for path in paths)
     types = dict(table.read().dtypes)
@@ -42,7 +43,8 @@ def register_models(spark: SparkSession, database: str, ticks: str, marts: Marts
     elif spark.catalog.tableExists(source):
         spark.catalog.refreshTable(source)
     else:
-        spark.catalog.createTable(source, str(ticks), "parquet", TICKS, recursiveFileLookup="true")
+        location = Folder(spark, ticks).uri()
+        spark.catalog.createTable(source, location, "parquet", TICKS, recursiveFileLookup="true")
 
     columns = ", ".join(f"{sql} AS {name}" for name, sql in STAGED_COLUMNS.items())
     view(STAGING_VIEW, f"SELECT {columns} FROM {source} WHERE {IS_VALID}")

@@ -1,9 +1,11 @@
 """The model run: check the source, publish the staging view and rebuild both marts."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import as_utc, now
@@ -98,8 +100,12 @@ def build_models(
     """Build all three models from a tick table, or its path, as of one moment: by default now."""
     as_of, marts = as_of or now(), Marts(spark, target)
     staged = publish_staging(source if isinstance(source, DataFrame) else read_ticks(spark, source))
-    build_hourly_mart(staged, marts, as_of, lookback)
-    build_quality_mart(staged, marts, as_of, lookback, thresholds)
+    # The marts are independent, so one keeps the cluster busy while the other finishes up.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        build = inheritable_thread_target(spark)(build_hourly_mart)
+        hourly = pool.submit(build, staged, marts, as_of, lookback)
+        build_quality_mart(staged, marts, as_of, lookback, thresholds)
+        hourly.result()
     return marts
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import TICKS
+from tickloom.sources.storage import Folder
 from tickloom.sources.tables import VersionedTable
 
 
@@ -21,9 +22,12 @@ def stream_files(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Spark streams a lone file only if a glob pattern names it.
-    parent, name = split(str(path).rstrip("/"))
-    return reader.parquet(f"{parent or '.'}/{{{name}}}")
+    folder = Folder(spark, path)
+    if folder.is_file():
+        # Spark streams a lone file only if a glob pattern names it.
+        parent, name = split(folder.uri())
+        return reader.parquet(f"{parent}/{{{name}}}")
+    return reader.parquet(folder.path)
 
 
 def read_ticks(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 class Folder:
@@ -27,6 +28,14 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same to every session."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def is_file(self) -> bool:
+        """Whether the path names a plain file after all."""
+        return self._fs.isFile(self._hadoop_path(self.path))
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._fs.mkdirs(self._hadoop_path(self.path))
@@ -140,8 +149,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a ``with`` block."""
+    """Keep ``rows`` cached for the length of a ``with`` block.
+
+    By default a cached plan keeps all its shuffle partitions, however small, and each would later
+    become a file. This one lets adaptive execution combine them.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_ADAPTIVE_CACHE_SETTING)
+    settings.set(_ADAPTIVE_CACHE_SETTING, "true")
     rows.persist()
+    settings.set(_ADAPTIVE_CACHE_SETTING, before)
     try:
         yield rows
     finally:

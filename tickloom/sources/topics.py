@@ -90,7 +90,8 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str = TOPIC_NAME
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def reader_options(self, batch_size: int | None = None) -> dict[str, str]:
         """The options of the source."""
@@ -105,14 +106,14 @@ class KafkaTopic:
         return {**options, **PRODUCER_OPTIONS, **self.options}
 
     def read(self) -> DataFrame:
-        return self.spark.read.load(format="kafka", **self.reader_options()).to(MESSAGES)
+        return self.spark.read.load(format=self.connector, **self.reader_options()).to(MESSAGES)
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
         options = self.reader_options(batch_size)
-        return self.spark.readStream.load(format="kafka", **options).to(MESSAGES)
+        return self.spark.readStream.load(format=self.connector, **options).to(MESSAGES)
 
     def send(self, messages: DataFrame, label: str) -> bool:
-        messages.write.save(format="kafka", **self.writer_options())
+        messages.write.save(format=self.connector, mode="append", **self.writer_options())
         return True
 
 

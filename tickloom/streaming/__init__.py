@@ -4,7 +4,7 @@ Every job takes a ``checkpoint`` folder to resume from and returns its running q
 ``interval`` such as ``"10 seconds"`` it runs until stopped; without one it drains whatever is
 available and ends.
 
-State that a watermark or the symbol list bounds lives in Spark's state store. Where no tick may
-ever be too late, state would grow forever, so it lives in a table partitioned by day instead, and
-a batch reads and rewrites only the days that it touches.
+State that a watermark bounds lives in Spark's state store. Where no tick may ever be too late, it
+would grow there forever. Such jobs keep it in their own table instead, partitioned by day, and a
+batch reads and rewrites only the days that it touches.
 """

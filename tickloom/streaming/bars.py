@@ -17,9 +17,8 @@ from tickloom.operators.bars import (
     tick_summaries,
 )
 from tickloom.operators.messages import published_ticks
-from tickloom.sources.storage import cached
 from tickloom.sources.tables import VersionedTable
-from tickloom.streaming.batches import Batch, aggregate_into, for_each_batch, stream_writer
+from tickloom.streaming.batches import aggregate_into, stream_writer
 
 # A watermark starts at 1970 and would drop anything earlier, so event time is counted from year 1.
 _EVENT_TIME_SHIFT = EPOCH.date() - date.min
@@ -125,22 +124,17 @@ def upsert_sliding_stats(
 def upsert_latest_prices(
     messages: DataFrame, target: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each symbol's newest positive price and its tick count, straight from the messages."""
-    ticks = published_ticks(messages).where(f"price > 0 AND {is_finite('price')}")
-    newest = "max(struct(timestamp, partition, offset, price, volume, change_percent))"
-    latest = ticks.groupBy("symbol").agg(
-        *named(
-            recorded_at=f"{newest}.timestamp",
-            price=f"{newest}.price",
-            volume=f"{newest}.volume",
-            change_percent=f"{newest}.change_percent",
-            tick_count="count(*)",
-        )
-    )
-    table = VersionedTable(messages.sparkSession, target)
+    """Keep each symbol's newest positive price and its tick count, straight from the messages.
 
-    def upsert(batch: Batch) -> None:
-        with cached(batch.rows):
-            table.upsert(batch.rows, ["symbol"])
+    The table also has the ``partition`` and ``offset`` of that message, which decide ties.
+    """
+    kept = ["recorded_at", "partition", "offset", "price", "volume", "change_percent"]
 
-    return for_each_batch(latest, upsert, checkpoint, interval, output_mode="update")
+    def merge(parts: DataFrame) -> DataFrame:
+        totals = named(newest=f"max(struct({', '.join(kept)}))", tick_count="sum(tick_count)")
+        return parts.groupBy("symbol").agg(*totals).select("symbol", "newest.*", "tick_count")
+
+    priced = published_ticks(messages).where(f"price > 0 AND {is_finite('price')}")
+    ticks = extend(priced, recorded_at="timestamp").selectExpr("symbol", *kept, "1 AS tick_count")
+    table = VersionedTable(messages.sparkSession, target)
+    return aggregate_into(ticks, table, merge, merge, checkpoint, interval)
