@@ -3,12 +3,13 @@
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, frame, tick, values, write_dataset
 from tickloom.schemas import TICKS
 from tickloom.sources.replay import replay, replay_in_order
-from tickloom.sources.storage import Journal, scratch_path, shared_folder
+from tickloom.sources.storage import Journal, scratch_path, shared_folder, write_parquet
 from tickloom.sources.tables import AppendTable, VersionedTable
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.batches import for_each_batch
@@ -54,6 +55,15 @@ def test_days_are_replaced_emptied_or_left_alone(spark, tmp_path):
         table.replace(frame(spark, [tick(5, "A", "10:00", 3)]), [date(2024, 1, 9)])
 
 
+def test_written_times_have_statistics_and_the_session_is_left_as_it_was(spark, tmp_path):
+    setting = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(setting)
+    write_parquet(spark.sql("SELECT current_timestamp() AS time"), str(tmp_path / "times"))
+    (file,) = tmp_path.glob("times/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).statistics.has_min_max
+    assert spark.conf.get(setting) == before
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     journal = Journal(spark, tmp_path)
     seen = journal.last()

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.sources.files import read_files, stream_files
-from tickloom.sources.storage import Folder, parquet_writer, scratch_path
+from tickloom.sources.storage import Folder, scratch_path, write_parquet
 
 BATCHES = 3
 
@@ -75,7 +75,7 @@ def _write_for_batches(rows: DataFrame, path: str, batches: int) -> None:
     batch_rows = ceil(rows.count() / batches)
     per_core = batch_rows // rows.sparkSession.sparkContext.defaultParallelism
     rows_per_file = min(batch_rows, max(per_core, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
-    parquet_writer(rows).save(path, maxRecordsPerFile=rows_per_file)
+    write_parquet(rows, path, maxRecordsPerFile=rows_per_file)
 
 
 def _files_per_batch(files: int, batches: int) -> int:

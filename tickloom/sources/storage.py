@@ -5,13 +5,22 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+# Spark's default INT96 timestamps have no statistics, so no time filter could skip them.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# A cache that is read once or twice isn't worth compressing. Its small shuffle partitions should
+# be combined like any others, or each would end up as a file.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 class Folder:
@@ -124,10 +133,29 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tickloom/{purpose}-{unique_name()}"
 
 
-def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A Parquet writer whose timestamps get statistics, which Spark's default INT96 ones lack."""
-    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    return rows.write.format("parquet")
+@contextmanager
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def write_parquet(rows: DataFrame, path: str, *, small: bool = False, **options) -> None:
+    """Write a new Parquet folder.
+
+    Dictionaries for numbers save a tenth of the space and cost a quarter of the time, so they are
+    only built for files that are to be ``small``.
+    """
+    if not small:
+        numbers = (name for name, kind in rows.dtypes if kind not in ("string", "binary"))
+        options |= {f"parquet.enable.dictionary#{name}": "false" for name in numbers}
+    with _overridden(rows.sparkSession, _WRITE_SETTINGS):
+        rows.write.save(path, "parquet", **options)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -137,7 +165,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     broadcasts it in a join if, and only if, it really is small.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    parquet_writer(rows).save(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -149,16 +177,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a ``with`` block.
-
-    By default a cached plan keeps all its shuffle partitions, however small, and each would later
-    become a file. This one lets adaptive execution combine them.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_ADAPTIVE_CACHE_SETTING)
-    settings.set(_ADAPTIVE_CACHE_SETTING, "true")
-    rows.persist()
-    settings.set(_ADAPTIVE_CACHE_SETTING, before)
+    """Keep ``rows`` cached for the length of a ``with`` block."""
+    with _overridden(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

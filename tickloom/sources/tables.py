@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import utc_date
 from tickloom.functions.columns import extend
-from tickloom.sources.storage import Folder, Journal, cached, parquet_writer, unique_name
+from tickloom.sources.storage import Folder, Journal, cached, unique_name, write_parquet
 
 DAY_COLUMN = "trade_date"
 MAX_ROWS_PER_FILE = 10_000_000
@@ -43,7 +43,7 @@ class AppendTable:
         if self.has(label):
             return
         draft = f"_draft-{unique_name()}"
-        parquet_writer(rows).save(self._folder / draft, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+        write_parquet(rows, self._folder / draft, maxRecordsPerFile=MAX_ROWS_PER_FILE)
         if before_commit:
             before_commit()
         self._folder.rename(draft, f"batch-{label}")
@@ -111,11 +111,13 @@ class VersionedTable:
     ) -> None:
         """Make ``rows`` the content of the table, or only of ``days``, which may end up empty."""
         version, target = self._journal.last(), f"write=w{unique_name()}"
-        if self.split_by:
-            writer = parquet_writer(self._with_day(rows)).partitionBy(DAY_COLUMN)
-        else:
-            writer = parquet_writer(rows)
-        writer.save(self._folder / target, maxRecordsPerFile=max_rows_per_file)
+        write_parquet(
+            self._with_day(rows) if self.split_by else rows,
+            self._folder / target,
+            small=True,
+            partitionBy=DAY_COLUMN if self.split_by else None,
+            maxRecordsPerFile=max_rows_per_file,
+        )
 
         folders = {} if days is None else dict(version.get("folders", {}))
         for day in days or ():

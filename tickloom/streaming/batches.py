@@ -50,18 +50,14 @@ def stream_writer(stream: DataFrame, checkpoint: str, interval: str | None) -> D
 
 
 def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[Batch], None],
-    checkpoint: str,
-    interval: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Call ``handle`` on every batch. Spark records a batch as done only after that returns."""
     folder = Folder(stream.sparkSession, checkpoint)
     if not folder.has(_STREAM_NAME_FILE):
         folder.write_json(_STREAM_NAME_FILE, unique_name())
     name = folder.read_json(_STREAM_NAME_FILE)
-    writer = stream_writer(stream, checkpoint, interval).outputMode(output_mode)
+    writer = stream_writer(stream, checkpoint, interval)
     return writer.foreachBatch(lambda rows, number: handle(Batch(rows, name, number))).start()
 
 
