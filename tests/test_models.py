@@ -88,6 +88,11 @@ def test_daily_quality(spark):
     ]
 
 
+def test_copies_of_a_first_tick_have_a_gap_of_zero(spark):
+    mart = quality.data_quality(staged(spark, [tick(n, "A", "10:00", 1) for n in (1, 2)]), AS_OF)
+    assert values(mart, "record_count", "unique_timestamps", "max_gap_minutes") == [(2, 1, 0)]
+
+
 def test_lookback_and_thresholds_are_arguments(spark):
     strict = Thresholds(2, 5, timedelta(minutes=4), 9.5, timedelta(minutes=59))
     mart = quality.data_quality(staged(spark, TICKS), AS_OF, timedelta(hours=2), strict)

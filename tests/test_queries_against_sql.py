@@ -12,7 +12,7 @@ from tickloom.plans.crosscheck import has_sql
 
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
 
-# These take another route when a single instant is too crowded for one task.
+# These depend on the order of ticks, which is hardest to follow when one instant is crowded.
 ORDERED = [
     "bad_prints",
     "data_quality",

@@ -3,6 +3,8 @@
 import statistics
 from datetime import timedelta
 from decimal import Decimal
+from itertools import groupby
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -136,3 +138,24 @@ def test_drawdowns_are_compared_exactly(spark):
     close_falls = history([1e10, 9999999999.9999, 19999999999.9999, 19999999999.9997])
     deepest = intraday.max_drawdown(staged(spark, close_falls))
     assert values(deepest, "trough_at") == [at("00:00:03")]
+
+
+def test_frozen_runs_of_every_alignment_match_a_sequential_scan(spark):
+    random, time, price, ticks = Random(6), at("00:00"), 1, []
+    for number in range(20_000):
+        time += timedelta(seconds=random.choice([0, 1, 10, 50, 149, 150, 151, 300]))
+        price = random.choice([1, 2]) if random.random() < 0.5 else price
+        ticks.append(tick(number, "AAA", time, price))
+    runs = [list(run) for _, run in groupby(ticks, key=itemgetter("price"))]
+    wanted = [
+        (run[0]["id"], len(run))
+        for run in runs
+        if len(run) >= 3 and run[-1]["timestamp"] - run[0]["timestamp"] > timedelta(minutes=5)
+    ]
+    frozen = validation.frozen_prices(staged(spark, ticks))
+    assert values(frozen, "first_id", "tick_count") == wanted
+
+
+def test_one_endless_frozen_run_is_stitched_from_its_slices(spark):
+    ticks = history([1] * 3000, timedelta(minutes=1))
+    assert values(validation.frozen_prices(staged(spark, ticks)), "tick_count") == [3000]

@@ -33,7 +33,7 @@ class Marts:
     def __init__(self, spark: SparkSession, path: str):
         self.hourly = VersionedTable(spark, f"{path}/{HOURLY_MART}", split_by="hour")
         self.quality = VersionedTable(spark, f"{path}/{QUALITY_MART}")
-        self.quality_spans = VersionedTable(spark, f"{path}/quality_spans", split_by="period_start")
+        self.quality_spans = VersionedTable(spark, f"{path}/quality_spans", split_by="hour")
 
 
 def coverage(

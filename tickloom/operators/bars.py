@@ -24,6 +24,7 @@ from tickloom.functions.clock import (
 from tickloom.functions.columns import extend, named
 from tickloom.functions.numeric import PRICE_TYPE, exact_ratio, rounded_percent_change
 from tickloom.operators.staging import LOOKBACK, within_lookback
+from tickloom.sources.storage import materialize
 
 
 def tick_summaries(staged: DataFrame, *keys: str) -> DataFrame:
@@ -193,3 +194,13 @@ def restated_bars(staged: DataFrame, grace: timedelta = 10 * MINUTE) -> DataFram
     )
     same = " AND ".join(f"first_{p} <=> final_{p}" for p in ("open", "high", "low", "close"))
     return extend(bars.where("late_ticks > 0"), changed=f"NOT ({same})")
+
+
+def ticks_of_bars(staged: DataFrame, bars: DataFrame, width: timedelta) -> DataFrame:
+    """The ticks inside the given bars, with the bars' other columns, set aside in one scan.
+
+    This lets a costly tick-level step skip whatever the bars have already ruled out.
+    """
+    placed = extend(staged, bar_start=bucket_start("recorded_at", width))
+    chosen = placed.join(materialize(bars, "chosen-bars"), ["symbol", "bar_start"])
+    return materialize(chosen.drop("bar_start"), "chosen-ticks")

@@ -17,6 +17,7 @@ from tickloom.functions.clock import (
 )
 from tickloom.functions.columns import extend, named
 from tickloom.functions.numeric import price_units
+from tickloom.operators.bars import ticks_of_bars
 from tickloom.operators.series import (
     BEFORE_HERE,
     COMBINE,
@@ -147,7 +148,8 @@ def smoothed_tick_prices(staged: DataFrame, half_life: timedelta = 5 * MINUTE) -
 
 def max_drawdown(staged: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, and the first tick that reached it."""
-    series = Series.over_time(staged.where("price > 0").select(*_TICK))
+    priced = staged.where("price > 0").select(*_TICK)
+    series = Series.over_time(ticks_of_bars(priced, _decisive_hours(priced), HOUR))
     ticks = series.with_running(peak_price=("max", "price")).rows
     peaks = ticks.groupBy("symbol", "peak_price").agg(
         *named(peak_at="min(recorded_at)", trough="min(struct(price, recorded_at))")
@@ -162,3 +164,13 @@ def max_drawdown(staged: DataFrame) -> DataFrame:
     )
     deepest = peaks.groupBy("symbol").agg(*named(fall=f"min_by({fall}, {depth})"))
     return deepest.select("symbol", "fall.*")
+
+
+def _decisive_hours(ticks: DataFrame) -> DataFrame:
+    """The hours that set a new peak, and those whose low is furthest below the peak before."""
+    hours = ticks.groupBy("symbol", *named(bar_start=bucket_start("recorded_at", HOUR)))
+    earlier_peak = f"max(high) OVER (PARTITION BY symbol ORDER BY bar_start {BEFORE_HERE})"
+    peaked = extend(hours.agg(*named(low="min(price)", high="max(price)")), peak=earlier_peak)
+    bounded = extend(peaked, deepest="min(low / peak) OVER (PARTITION BY symbol)")
+    decisive = bounded.where("peak IS NULL OR high > peak OR low / peak <= deepest")
+    return decisive.select("symbol", "bar_start")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.clock import MINUTE, longer_than, utc_date
 from tickloom.functions.columns import each_match, extend, named
 from tickloom.functions.numeric import is_finite, price_units, to_price
+from tickloom.operators.bars import summarize, ticks_of_bars
 from tickloom.operators.series import UP_TO_HERE, Series, as_of_join, with_middle
 from tickloom.sources.storage import materialize
 
@@ -70,7 +71,9 @@ def frozen_prices(
     staged: DataFrame, longer: timedelta = 5 * MINUTE, min_ticks: int = 3
 ) -> DataFrame:
     """Runs of at least ``min_ticks`` consecutive ticks at one price that last over ``longer``."""
-    series = Series.over_time(staged.select("symbol", "recorded_at", "id", "price"))
+    ticks = staged.select("symbol", "recorded_at", "id", "price")
+    suspects = ticks_of_bars(ticks, _suspect_bars(staged, longer / 2), longer / 2)
+    series = Series.over_time(suspects, keys=("symbol", "stretch"))
     marked = series.extend(
         starts_run=f"NOT (price <=> lag(price) {series.within_slice()})",
         ends_slice=f"lead(id) {series.within_slice()} IS NULL",
@@ -92,12 +95,31 @@ def frozen_prices(
     return frozen.select("symbol", "first_id", "price", "frozen_from", "frozen_to", "tick_count")
 
 
+def _suspect_bars(staged: DataFrame, width: timedelta) -> DataFrame:
+    """The bars that a run of over twice their ``width`` can touch, numbered by ``stretch``.
+
+    Such a run covers a whole bar. So at each boundary that it crosses, the price stays the same
+    and one of the two bars is flat or empty.
+    """
+    window = "OVER (PARTITION BY symbol ORDER BY bar_start)"
+    after_pause = longer_than(f"lag(bar_start) {window}", "bar_start", width)
+    continues = (
+        f"opening.price = lag(closing.price) {window}"
+        f" AND (low = high OR lag(low = high) {window} OR {after_pause})"
+    )
+    linked = extend(summarize(staged, width), continues=f"({continues}) IS TRUE")
+    grouped = extend(
+        linked, stretch=f"count_if(NOT continues) {window}", goes_on=f"lead(continues) {window}"
+    )
+    return grouped.where("continues OR goes_on").select("symbol", "bar_start", "stretch")
+
+
 def _join_runs_across_slices(runs: DataFrame) -> DataFrame:
     """A slice's first run continues the previous slice's last one if it has the same price."""
-    window = "OVER (PARTITION BY symbol ORDER BY slice, run)"
+    window = "OVER (PARTITION BY symbol, stretch ORDER BY slice, run)"
     marked = extend(runs, is_new=f"run > 1 OR NOT (price <=> lag(price) {window})")
     chains = extend(marked, chain=f"count_if(is_new) {window}")
-    return chains.groupBy("symbol", "chain", "price").agg(
+    return chains.groupBy("symbol", "stretch", "chain", "price").agg(
         *named(
             first_id="max(if(is_new, first_id, NULL))",
             frozen_from="min(frozen_from)",
