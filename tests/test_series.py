@@ -159,3 +159,7 @@ def test_frozen_runs_of_every_alignment_match_a_sequential_scan(spark):
 def test_one_endless_frozen_run_is_stitched_from_its_slices(spark):
     ticks = history([1] * 3000, timedelta(minutes=1))
     assert values(validation.frozen_prices(staged(spark, ticks)), "tick_count") == [3000]
+
+
+def test_fewer_ticks_than_tasks_are_not_a_crowd(spark):
+    assert values(intraday.trailing_tick_stats(staged(spark, history([1]))), "window_ticks") == [1]

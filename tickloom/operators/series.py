@@ -81,7 +81,7 @@ class Census:
             busy = "true"
         else:
             busy = f"{key} IN ({', '.join(busy_keys)})" if busy_keys else None
-        return cls(busy, largest_slice <= max(small, share), group_rows)
+        return cls(busy, largest_slice <= max(group_rows, share), group_rows)
 
 
 @dataclass(frozen=True)
