@@ -1,6 +1,7 @@
 """The statistical models, against NumPy on the whole data or on held-out rows."""
 
 from datetime import timedelta
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -102,6 +103,19 @@ def test_the_forecast_beats_the_median_on_held_out_hours(spark, sample_data):
     assert np.isfinite(rows.predicted_range).all() and (rows.predicted_range >= 0).all()
 
 
+@pytest.mark.parametrize("busiest", [100, 3_000, 30_000])
+def test_the_forecast_beats_the_median_however_common_bad_prints_are(spark, busiest):
+    random = np.random.default_rng(busiest)
+    hours = pd.date_range(at("00:00"), periods=200, freq="h")
+    bars = pd.DataFrame(product(range(1, 61), hours), columns=["symbol", "hour"])
+    bars["update_count"] = random.poisson(busiest / bars.symbol) + 1
+    ordinary = (1 + bars.symbol % 4) / 2 * random.lognormal(0, 0.3, len(bars))
+    is_wild = random.binomial(bars.update_count, 0.001) > 0
+    bars["hour_high"], bars["hour_low"] = 100.0, 100 - np.where(is_wild, 90, ordinary)
+    _, accuracy = forecast.backtest_range_forecast(spark.createDataFrame(bars), hours[150])
+    assert accuracy.model_error < accuracy.baseline_error
+
+
 def bars_with_ranges(spark, ranges):
     ticks = [
         tick(2 * hour + n, "A", at("00:00") + timedelta(hours=hour), price)

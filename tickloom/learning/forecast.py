@@ -1,8 +1,12 @@
 """Forecast how wide each symbol's price range will be in the coming hour.
 
-Bad prints make ranges extremely heavy-tailed, so the model is built from medians throughout. The
-forecast is the symbol's *level*, the median of its recent ranges, times a factor learnt for each
-*situation*: the hour of the day, and whether the last bar was calmer or wilder than the level.
+Ranges come in two kinds: ordinary ones of about a percent, and *wild* ones blown up by a bad print.
+The model is built from quantiles throughout, and treats the two apart.
+
+* An ordinary range is a trait of the symbol. It is forecast as the symbol's *level*, a low quantile
+  of its past ranges, times a factor learnt for each *mood*: how the last bar compared to the level.
+* A wild range depends on how many ticks the hour has. Hours are pooled by their expected
+  *activity*, and where most in a pool were wild, or the level is no guide, its median is used.
 """
 
 from __future__ import annotations
@@ -13,13 +17,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import HOUR, bucket_number, instant
+from tickloom.functions.clock import DAY, bucket_offset, instant
 from tickloom.functions.columns import extend, named
 from tickloom.operators.series import Series, with_middle
 from tickloom.operators.trends import hour_before
 from tickloom.sources.storage import materialize
 
-_RECENT_BARS = 24
+_WILD_RANGE = 10
+_MOSTLY = 0.6
+_LEVEL_QUANTILE = 0.35
+_MIN_BARS, _MAX_BARS = 5, 168
 _MIN_EXAMPLES = 30
 
 
@@ -33,50 +40,82 @@ class Accuracy(NamedTuple):
 
 def range_examples(bars: DataFrame) -> DataFrame:
     """Each bar that directly follows another, with its range and what was known before its hour."""
-    width = "double(hour_high - hour_low) / double(hour_high) * 100 AS actual_range"
-    ranges = bars.where("hour_low > 0").selectExpr("symbol", "hour", width)
-    earlier = f"ORDER BY hour ROWS BETWEEN {_RECENT_BARS} PRECEDING AND 1 PRECEDING"
+
+    def earlier(*keys: str) -> str:
+        frame = f"ROWS BETWEEN {_MAX_BARS} PRECEDING AND 1 PRECEDING"
+        return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY hour {frame})"
+
+    width = "double(hour_high - hour_low) / double(hour_high) * 100"
     history = extend(
-        ranges,
+        extend(bars.where("hour_low > 0"), actual_range=width),
         previous_range=hour_before("actual_range"),
-        recent=f"sort_array(collect_list(actual_range) OVER (PARTITION BY symbol {earlier}))",
+        previous_ticks=hour_before("update_count"),
+        usual_ticks=f"avg(update_count) {earlier('symbol', bucket_offset('hour', DAY))}",
+        past=f"sort_array(collect_list(actual_range) {earlier('symbol')})",
     ).where("previous_range IS NOT NULL")
-    level = "(recent[(size(recent) - 1) div 2] + recent[size(recent) div 2]) / 2"
-    mood = "int(previous_range > level * 0.7) + int(previous_range > level * 1.4)"
-    situation = f"int(pmod({bucket_number('hour', HOUR)}, 24)) * 3 + {mood}"
-    return extend(extend(history, level=level), situation=situation).drop("recent")
+    level = f"if(size(past) >= {_MIN_BARS}, past[int((size(past) - 1) * {_LEVEL_QUANTILE})], NULL)"
+    return extend(history, level=level).selectExpr(
+        "symbol",
+        "hour",
+        "previous_range",
+        "actual_range",
+        "level",
+        "int(previous_range > level) + int(previous_range > 2 * level) AS mood",
+        "int(log2(coalesce(usual_ticks, previous_ticks))) AS activity",
+    )
+
+
+def _lookup(table: dict[int, float], key: str, default: float) -> str:
+    branches = "".join(f" WHEN {number} THEN {value}D" for number, value in table.items())
+    return f"CASE {key}{branches} ELSE {default}D END" if table else f"{default}D"
 
 
 @dataclass(frozen=True)
 class RangeModel:
-    """A factor for each of at most 72 situations, and the median range of the training data."""
+    """What is learnt: a factor per mood, and per activity the median and the wild share."""
 
-    factors: dict[int, float]
     median_range: float | None
+    mood_factors: dict[int, float]
+    pool_medians: dict[int, float]
+    wild_shares: dict[int, float]
 
     @classmethod
     def fit(cls, examples: DataFrame) -> RangeModel:
-        """The factor with the least absolute error is the level-weighted median of the ratios."""
-        overall = examples.selectExpr("-1 AS situation", "actual_range AS value", "1L AS weight")
-        ratios = examples.where("level > 0").selectExpr(
-            "situation", "actual_range / level AS value", "ceil(level * 1e6) AS weight"
+        """Every parameter is the weighted median that minimizes the absolute error."""
+        ranges = ("actual_range AS value", "1L AS weight")
+        ratios = ("actual_range / level AS value", "ceil(level * 1e6) AS weight")
+        ordinary = examples.where(f"level > 0 AND level <= {_WILD_RANGE}")
+        samples = (
+            examples.selectExpr("'all' AS part", "0 AS number", *ranges)
+            .unionByName(examples.selectExpr("'pool' AS part", "activity AS number", *ranges))
+            .unionByName(ordinary.selectExpr("'mood' AS part", "mood AS number", *ratios))
         )
-        sizes = named(weight="sum(weight)", examples="count(*)")
-        values = overall.unionByName(ratios).groupBy("situation", "value").agg(*sizes)
-        medians = (
-            with_middle(Series.of(values, ["situation"], ["value"]), "middle", "weight")
-            .rows.groupBy("situation", "middle")
-            .agg(*named(examples="sum(examples)"))
-            .where(f"situation < 0 OR examples >= {_MIN_EXAMPLES}")
+        keys, sizes = ["part", "number"], named(weight="sum(weight)", size="count(*)")
+        values = Series.of(samples.groupBy(*keys, "value").agg(*sizes), keys, ["value"])
+        wild_share = f"sum(if(value > {_WILD_RANGE}, size, 0)) / sum(size)"
+        # At most one row per mood and per power of two.
+        fitted = (
+            with_middle(values, "middle", "weight")
+            .rows.groupBy(*keys)
+            .agg(*named(median="min(middle) / 2", wild_share=wild_share, examples="sum(size)"))
+            .where(f"part = 'all' OR examples >= {_MIN_EXAMPLES}")
+            .collect()
         )
-        factors = {row.situation: row.middle / 2 for row in medians.collect()}
-        return cls(median_range=factors.pop(-1, None), factors=factors)
+
+        def table(part: str, measure: str = "median") -> dict[int, float]:
+            return {row.number: row[measure] for row in fitted if row.part == part}
+
+        return cls(table("all").get(0), table("mood"), table("pool"), table("pool", "wild_share"))
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """Add ``predicted_range``: the plain level in rare situations, and 0 if untrained."""
-        factors = ", ".join(f"{self.factors.get(situation, 1)}D" for situation in range(72))
-        forecast = f"least(level * array({factors})[situation], 100)"
-        return extend(examples, predicted_range="0D" if self.median_range is None else forecast)
+        """Add ``predicted_range``, which is 0 if there was nothing to train on."""
+        if self.median_range is None:
+            return extend(examples, predicted_range="0D")
+        own = f"least(level * {_lookup(self.mood_factors, 'mood', 1)}, 100)"
+        pooled = _lookup(self.pool_medians, "activity", self.median_range)
+        wild_share = _lookup(self.wild_shares, "activity", 0)
+        is_ordinary = f"level <= {_WILD_RANGE} AND {wild_share} <= {_MOSTLY}"
+        return extend(examples, predicted_range=f"if({is_ordinary}, {own}, {pooled})")
 
     def accuracy(self, predictions: DataFrame) -> Accuracy:
         """How ``predictions`` compare with the baseline."""
