@@ -20,6 +20,7 @@ from tickloom.jobs.models import build_models
 from tickloom.operators.messages import published_ticks
 from tickloom.schemas import COMMITS, LOADER_GROUP, MESSAGES, QUOTES, SYMBOLS
 from tickloom.sources.database import TickDatabase, embedded_database
+from tickloom.sources.store import TickStore
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import loader, publisher
 from tickloom.streaming.batches import run_with_restarts
@@ -35,7 +36,7 @@ def topic(spark, tmp_path):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return loader.TickStore(spark, tmp_path / "store")
+    return TickStore(spark, tmp_path / "store")
 
 
 @pytest.fixture
@@ -44,7 +45,7 @@ def checkpoint(tmp_path):
 
 
 def totals(counters):
-    return dict(values(counters.totals().where("message_count > 0"), "outcome", "message_count"))
+    return dict(values(counters.totals(), "outcome", "message_count"))
 
 
 def test_the_publisher_counts_drops_and_sends_a_replayed_batch_once(spark, tmp_path, checkpoint):

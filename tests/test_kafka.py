@@ -14,8 +14,9 @@ from pyspark.sql.datasource import (
 )
 
 from tests.builders import frame, payload, tick, values
+from tickloom.sources.store import TickStore
 from tickloom.sources.topics import open_topic
-from tickloom.streaming.loader import TickStore, load_messages
+from tickloom.streaming.loader import load_messages
 from tickloom.streaming.publisher import republish
 
 

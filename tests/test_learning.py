@@ -151,7 +151,7 @@ def test_planted_anomalies_are_found_by_a_profile_of_earlier_ticks(spark):
             price *= 1.01 if number == 1500 else 1 + random.gauss(0, step)
             volume = 10**6 if number == 1700 else random.randint(500, 1500)
             ticks.append(tick(len(ticks), symbol, time, price, volume=volume))
-    ticks.append(tick(5999, "NEW", "10:00", 0.00001))
+    ticks += [tick(5998, "NEW", "10:00", 5), tick(5999, "NEW", "10:01", 0.00001)]
 
     signals = anomalies.tick_signals(staged(spark, ticks))
     profiles = anomalies.symbol_profiles(signals.where("id % 2000 < 1000"))
@@ -162,8 +162,9 @@ def test_planted_anomalies_are_found_by_a_profile_of_earlier_ticks(spark):
         (1900, "gap"),
         (3700, "volume"),
         (3900, "gap"),
+        (5999, "move"),
     ]
-    assert values(scores.where("symbol = 'NEW'"), "anomaly_score") == [0]
+    assert values(scores.where("id = 5998"), "anomaly_score") == [0]
 
 
 def test_every_tick_is_scored_and_a_first_tick_has_no_move(spark, sample_data):

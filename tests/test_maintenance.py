@@ -13,8 +13,9 @@ from tickloom.operators.messages import decode_messages
 from tickloom.operators.sketches import unique_tick_estimates
 from tickloom.schemas import LOADED_TICKS, MESSAGES, WIRE_SCHEMAS
 from tickloom.sources.files import read_ticks
+from tickloom.sources.store import TickStore
 from tickloom.sources.tables import AppendTable
-from tickloom.streaming.loader import TickStore
+from tickloom.streaming.loader import save_batch
 
 WIRE_DEFAULTS = {"volume": 1, "change": 0.0, "change_percent": 0.0}
 
@@ -91,7 +92,7 @@ def store(spark, tmp_path):
     payloads += [payload(schema_id=2)[:-1], b""]
     messages = frame(spark, [message(n, value) for n, value in enumerate(payloads)], MESSAGES)
     store = TickStore(spark, tmp_path)
-    store.save(decode_messages(messages), "first")
+    save_batch(decode_messages(messages), store, "first")
     return store
 
 

@@ -6,8 +6,9 @@ from tests.builders import values
 from tests.compare import assert_same_rows
 from tickloom.operators.messages import decode_messages, published_ticks
 from tickloom.plans.dataset import Dataset
+from tickloom.sources.store import TickStore
 from tickloom.sources.topics import FolderTopic
-from tickloom.streaming.loader import TickStore
+from tickloom.streaming.loader import save_batch
 from tickloom.streaming.publisher import SOURCE_ID, republish
 
 
@@ -34,7 +35,7 @@ def test_publishing_counts_and_sends_each_tick_once(spark, sample_data, tmp_path
 def test_loading_stores_each_message_once(spark, sample_data, tmp_path):
     messages = Dataset(spark, sample_data / "sf0.01").read("tick_messages")
     store = TickStore(spark, tmp_path)
-    store.save(decode_messages(unreliable(messages)), "batch")
+    save_batch(decode_messages(unreliable(messages)), store, "batch")
     wanted = published_ticks(messages).drop("processed_at", "sent_at")
     assert_same_rows(store.ticks.read().drop("processed_at"), wanted)
     assert store.dead_letters.read().count() == messages.count() - wanted.count()

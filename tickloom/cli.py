@@ -19,6 +19,7 @@ from tickloom.plans.catalog import QUERIES
 from tickloom.schemas import CURRENT_SCHEMAS, WIRE_SCHEMAS, wire_schema
 from tickloom.session import build_session
 from tickloom.sources.files import read_ticks
+from tickloom.sources.store import TickStore
 from tickloom.sources.topics import open_topic
 from tickloom.streaming import loader, publisher
 from tickloom.streaming.batches import run_with_restarts
@@ -64,19 +65,19 @@ def refresh_marts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold a tick store's new batches into a table that is laid out for lookups."""
-    maintenance.compact_new_batches(loader.TickStore(spark, args.store).ticks, args.target)
+    maintenance.compact_new_batches(TickStore(spark, args.store).ticks, args.target)
 
 
 def redrive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recover the dead letters whose schema has become known."""
-    store = loader.TickStore(spark, args.store)
+    store = TickStore(spark, args.store)
     maintenance.redrive_dead_letters(store, WIRE_SCHEMAS | dict(args.schema))
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the ticks of a topic that a tick store lacks."""
     messages = open_topic(spark, args.topic).read()
-    maintenance.backfill_ticks(messages, loader.TickStore(spark, args.store).ticks)
+    maintenance.backfill_ticks(messages, TickStore(spark, args.store).ticks)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:

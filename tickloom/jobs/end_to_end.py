@@ -15,7 +15,8 @@ from tickloom.jobs.models import (
 )
 from tickloom.operators.staging import LOOKBACK
 from tickloom.sources.storage import Folder
-from tickloom.streaming.loader import TickStore, ingest
+from tickloom.sources.store import TickStore
+from tickloom.streaming.loader import ingest
 from tickloom.streaming.publisher import publish
 
 

@@ -12,10 +12,10 @@ from tickloom.operators.lookups import occupied_buckets
 from tickloom.operators.messages import SCHEMA_ID, as_tick_rows, decode_messages, published_ticks
 from tickloom.operators.sketches import daily_tick_sketches
 from tickloom.operators.staging import rejected_ticks
-from tickloom.schemas import DEAD_LETTERS, LOADED_TICKS, REDRIVEN
+from tickloom.schemas import DEAD_LETTERS, LOADED_TICKS
 from tickloom.sources.storage import materialize, unique_name
+from tickloom.sources.store import TickStore
 from tickloom.sources.tables import DAY_COLUMN, MAX_ROWS_PER_FILE, AppendTable, VersionedTable
-from tickloom.streaming.loader import TickStore
 
 _POSITION = ["partition", "offset"]
 
@@ -102,10 +102,6 @@ def merge_corrections(messages: DataFrame, table: VersionedTable) -> None:
     table.upsert(changes, duplicates.TICK_KEY)
 
 
-def _verdicts(store: TickStore) -> AppendTable:
-    return AppendTable(store.spark, f"{store.path}/redriven", REDRIVEN)
-
-
 def redrive_dead_letters(store: TickStore, schemas: Mapping[int, StructType]) -> DataFrame:
     """Decode the dead letters whose schema has become known, and store the recovered ticks.
 
@@ -113,27 +109,28 @@ def redrive_dead_letters(store: TickStore, schemas: Mapping[int, StructType]) ->
     reason. New verdicts are committed first and the ticks copied from them, so a run that fails
     between the two is completed by the next.
     """
-    verdicts = _verdicts(store)
+    verdicts = store.redriven
     unknown = store.dead_letters.read().where("reject_reason = 'unknown_schema'")
     unknown = extend(unknown, schema_id=SCHEMA_ID)
     readable = unknown.where(unknown.schema_id.isin(list(schemas)))
     waiting = readable.join(verdicts.read(), _POSITION, "left_anti")
     if not waiting.isEmpty():
         decoded = decode_messages(waiting, schemas)
-        extra = [name for name in REDRIVEN.names[len(LOADED_TICKS) :] if name in decoded.columns]
-        verdicts.append(as_tick_rows(decoded, *extra), f"redrive-{unique_name()}")
+        venue = "venue" if "venue" in decoded.columns else "string(NULL) AS venue"
+        judged = as_tick_rows(decoded, "schema_id", "reject_reason", venue)
+        verdicts.append(judged, f"redrive-{unique_name()}")
     for label in verdicts.labels():
         recovered = verdicts.read([label]).where("reject_reason IS NULL")
         store.ticks.append(recovered.selectExpr(*LOADED_TICKS.names), label)
 
-    judged = verdicts.read()
-    unjudged = unknown.join(judged, _POSITION, "left_anti")
-    return judged.unionByName(unjudged.select(*_POSITION, "schema_id", "reject_reason"), True)
+    letters, outcomes = unknown.select(*_POSITION, "schema_id", "reject_reason"), verdicts.read()
+    still_unknown = letters.join(outcomes, _POSITION, "left_anti")
+    return outcomes.unionByName(still_unknown, allowMissingColumns=True)
 
 
 def open_dead_letters(store: TickStore) -> DataFrame:
     """The dead letters that no redrive has recovered, each with its latest reason."""
-    verdicts = _verdicts(store).read().selectExpr(*_POSITION, "id", "reject_reason AS verdict")
+    verdicts = store.redriven.read().selectExpr(*_POSITION, "id", "reject_reason AS verdict")
     letters = store.dead_letters.read().join(verdicts, _POSITION, "left")
     current = extend(letters, reject_reason="if(id IS NULL, reject_reason, verdict)")
     return current.where("reject_reason IS NOT NULL").selectExpr(*DEAD_LETTERS.names)

@@ -31,6 +31,7 @@ def tick_signals(staged: DataFrame) -> DataFrame:
     series = Series.over_time(staged.select(*_TICK))
     ticks = series.with_previous(previous_at="recorded_at", previous_price="price").rows
     elapsed = f"(1 + {seconds_between('previous_at', 'recorded_at')})"
+    # A price that was rounded to zero is the largest of moves, and must not drop out as undefined.
     log_return = "ln(greatest(double(price), 5e-5) / greatest(double(previous_price), 5e-5))"
     signals = named(
         move_signal=f"{log_return} / sqrt({elapsed})",
@@ -48,16 +49,20 @@ def symbol_profiles(signals: DataFrame, min_ticks: int = 20) -> DataFrame:
         spread = f"({deciles}[2] - {deciles}[0]) / {_NORMAL_WIDTH}D"
         measures[f"{name}_centre"] = f"if(count({name}_signal) >= {min_ticks}, {deciles}[1], NULL)"
         measures[f"{name}_spread"] = f"greatest({spread}, {least_spread}D)"
-    return signals.groupBy("symbol").agg(*named(**measures))
+    return materialize(signals.groupBy("symbol").agg(*named(**measures)), "profiles")
 
 
 def score_ticks(signals: DataFrame, profiles: DataFrame, threshold: float = 6) -> DataFrame:
     """How many spreads each signal is from its centre; 0 where either is unknown.
 
     ``anomaly_score`` is the largest of the three, and ``reason`` names it if it is over
-    ``threshold``. Only a gap longer than usual counts.
+    ``threshold``. Only a gap longer than usual counts. The moves of a new or thin symbol are held
+    against those of the typical one; volumes and gaps differ too much between symbols for that.
     """
+    known = profiles.where("move_centre IS NOT NULL")
+    (typical_spread,) = known.selectExpr("coalesce(percentile_approx(move_spread, 0.5), 0)").first()
     away = {name: f"({name}_signal - {name}_centre) / {name}_spread" for name in SIGNALS}
+    away["move"] = f"coalesce({away['move']}, try_divide(move_signal, {typical_spread}D))"
     scores = named(
         move_score=f"coalesce(abs({away['move']}), 0)",
         volume_score=f"coalesce(abs({away['volume']}), 0)",
@@ -73,4 +78,4 @@ def score_ticks(signals: DataFrame, profiles: DataFrame, threshold: float = 6) -
 def tick_anomaly_scores(staged: DataFrame, threshold: float = 6) -> DataFrame:
     """Learn the profiles from ``staged`` and score the same ticks."""
     signals = materialize(tick_signals(staged), "tick-signals")
-    return score_ticks(signals, materialize(symbol_profiles(signals), "profiles"), threshold)
+    return score_ticks(signals, symbol_profiles(signals), threshold)

@@ -50,7 +50,8 @@ def _with_backlog(marks: DataFrame, messages: DataFrame) -> DataFrame:
         .groupBy("partition", *named(offset="if(has_mark, offset, block)"))
         .agg(*named(backlog="count(*)", oldest="min(timestamp)", is_mark="false"))
     )
-    merged = extend(marks, backlog="0L", is_mark="true").unionByName(counted, True)
+    flagged = extend(marks, backlog="0L", is_mark="true")
+    merged = flagged.unionByName(counted, allowMissingColumns=True)
     backwards = extend(merged, countdown="~offset", slice=f"shiftright(~offset, {_SLICE_BITS})")
     series = Series(backwards, ("partition",), ("countdown", "is_mark"))
     summed = series.with_running(backlog=("sum", "backlog"), oldest=("min", "oldest"))
@@ -85,14 +86,14 @@ def consumer_lag_history(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
     sent = materialize(sent, "hourly-offsets")
     checks = _for_each(sent.selectExpr("partition", "true AS due").distinct(), sent, "check_time")
-    topic = _for_each(sent.unionByName(checks, True), commits, "consumer_group")
+    topic = _for_each(sent.unionByName(checks, allowMissingColumns=True), commits, "consumer_group")
     read = commits.groupBy(*_READER, *named(check_time=hour_end("committed_at"))).agg(
         *named(next_offset=_LATEST_COMMIT)
     )
 
     so_far = f"OVER (PARTITION BY consumer_group, partition ORDER BY check_time, due {UP_TO_HERE})"
     timeline = extend(
-        topic.unionByName(read, True),
+        topic.unionByName(read, allowMissingColumns=True),
         start_offset=f"min(start_offset) {so_far}",
         end_offset=f"max(end_offset) {so_far}",
         next_offset=f"last(next_offset, true) {so_far}",

@@ -68,11 +68,13 @@ class FolderTopic:
         journal = Journal(self.spark, f"{self.path}/_offsets")
         reserved = journal.last()
         first, tasks = reserved.get("next_offset", 0), messages.rdd.getNumPartitions()
+        replanned = "raise_error('more tasks than planned, so offsets would collide')"
+        task = f"if(spark_partition_id() < {tasks}, spark_partition_id(), {replanned})"
         written = Observation()
         placed = extend(
             messages.withColumn("topic", F.lit(self.name)),
             partition=f"pmod(xxhash64(key), {self.partitions})",
-            offset=f"{first}L + {_ROW_IN_TASK} * {tasks} + spark_partition_id()",
+            offset=f"{first}L + {_ROW_IN_TASK} * {tasks} + {task}",
             timestamp="current_timestamp()",
         ).observe(written, F.expr(f"coalesce(max(offset) + 1, {first}L) AS next_offset"))
         batches.append(placed, label, before_commit=lambda: journal.follow(reserved, **written.get))

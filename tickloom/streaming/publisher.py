@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.columns import extend, named
@@ -15,13 +15,14 @@ from tickloom.sources.topics import Topic, open_topic
 from tickloom.streaming.batches import Batch, for_each_batch
 
 PUBLISHED = "published"
+OUTCOMES = (PUBLISHED, *QUOTE_FAULTS)
 
 # A republished message names the stored row it came from in this header.
 SOURCE_ID = "bigint(string(map_from_entries(headers)['source_id']))"
 _SOURCE_HEADER = "array(struct('source_id' AS key, binary(string(id)) AS value))"
 
 
-def _outcome_counts(faults: Iterable[str]) -> list:
+def _outcome_counts(faults: Iterable[str]) -> list[Column]:
     counts = {fault: f"count_if(reject_reason = '{fault}')" for fault in faults}
     return named(**{PUBLISHED: "count_if(reject_reason IS NULL)"}, **counts)
 
@@ -32,7 +33,7 @@ def _tallies(counts: dict[str, int]) -> dict[str, Tally]:
 
 def publisher_counters(spark: SparkSession, checkpoint: str) -> BatchCounters:
     """How many quotes the publisher has sent, and how many it dropped for each reason."""
-    return BatchCounters(spark, f"{checkpoint}/counters", [PUBLISHED, *QUOTE_FAULTS])
+    return BatchCounters(spark, f"{checkpoint}/counters")
 
 
 def publish_quotes(
