@@ -56,7 +56,8 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 class Census:
     """How rows spread over their keys and over a proposed way of slicing them.
 
-    ``busy`` is a condition that holds for the keys with over ``group_rows`` rows, if there are any.
+    ``busy`` is a condition that holds for the keys with over ``group_rows`` rows. Cutting them
+    costs a scan, so it is ``None`` unless some key would fill half of a task by itself.
     """
 
     busy: str | None
@@ -77,10 +78,12 @@ class Census:
         share = min(total / _shuffle_partitions(rows), LARGE_GROUP_ROWS)
         group_rows = max(small, ceil(share / _GROUPS_PER_TASK))
         busy_keys = [f"{row.key}L" for row in largest[1:] if row.size > group_rows]
-        if not keys or len(busy_keys) > _MAX_BUSY_KEYS:
-            busy = "true"
+        if keys and (not busy_keys or largest[1].size <= share / 2):
+            busy = None
+        elif keys and len(busy_keys) <= _MAX_BUSY_KEYS:
+            busy = f"{key} IN ({', '.join(busy_keys)})"
         else:
-            busy = f"{key} IN ({', '.join(busy_keys)})" if busy_keys else None
+            busy = "true"
         return cls(busy, largest_slice <= max(group_rows, share), group_rows)
 
 
