@@ -1,15 +1,16 @@
 """Connected components by star contraction.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
-needs a polylogarithmic number of passes however long the chains are, and never adds edges.
+needs a polylogarithmic number of passes however long the chains are, and never adds edges. A node's
+smallest neighbour comes from an aggregate and a join, so Spark can split the edges of a hub.
 """
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.columns import extend, named
-from tickloom.sources.storage import checkpointed
+from tickloom.functions.columns import named
+from tickloom.sources.storage import materialize
 
-_SMALLEST = "least(node, min(neighbour) OVER (PARTITION BY node))"
+_BOTH_WAYS = "inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))"
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -17,28 +18,35 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns, and no edge may join a node to itself.
     """
-    edges = edges.toDF("node", "neighbour")
+    edges = edges.toDF("a", "b").select(*named(node="greatest(a, b)", neighbour="least(a, b)"))
     while True:
-        edges = checkpointed(_link_smaller_neighbours(_link_larger_neighbours(edges)))
-        if edges.where("moved").isEmpty():
+        edges = materialize(edges.distinct(), "edges")
+        if _are_stars(edges):
             return edges.selectExpr("node", "neighbour AS root")
+        edges = _link_smaller_neighbours(materialize(_link_larger_neighbours(edges), "edges"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other."""
+    degrees = edges.selectExpr(_BOTH_WAYS).groupBy("node")
+    degrees = degrees.agg(*named(degree="count(*)", smallest="min(neighbour)"))
+    return degrees.where("degree > 1 AND smallest < node").isEmpty()
+
+
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("node").agg(*named(smallest="least(node, min(neighbour))"))
+    # Only a join of two plain shuffles is split when one key is hot.
+    return edges.join(materialize(smallest, "smallest-neighbours"), "node")
 
 
 def _link_larger_neighbours(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours over to the smallest node it knows."""
-    reverse = "struct(neighbour AS node, node AS neighbour)"
-    both_ways = edges.selectExpr(f"inline(array(struct(node, neighbour), {reverse}))")
-    larger = extend(both_ways, smallest=_SMALLEST).where("neighbour > node")
-    return larger.select(*named(node="neighbour", neighbour="smallest", moved="smallest != node"))
+    larger = _with_smallest(edges.selectExpr(_BOTH_WAYS)).where("neighbour > node")
+    return larger.select(*named(node="neighbour", neighbour="smallest"))
 
 
 def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Every node links itself and its smaller neighbours to the smallest of them."""
-    linked = extend(edges, smallest=_SMALLEST).select(
-        *named(
-            node="if(neighbour = smallest, node, neighbour)",
-            neighbour="smallest",
-            moved="moved OR neighbour != smallest",
-        )
+    return _with_smallest(edges).select(
+        *named(node="if(neighbour = smallest, node, neighbour)", neighbour="smallest")
     )
-    return linked.groupBy("node", "neighbour").agg(*named(moved="bool_or(moved)"))
