@@ -1,5 +1,8 @@
 """The publisher and the loader across stops, crashes and replays. Bad payloads are made up."""
 
+from datetime import date
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,20 +15,25 @@ from tests.builders import (
     frame,
     message,
     payload,
+    tick,
     values,
     write_dataset,
 )
 from tickloom.jobs import end_to_end
+from tickloom.jobs.maintenance import compact_ticks
 from tickloom.jobs.models import build_models
 from tickloom.operators.messages import published_ticks
 from tickloom.schemas import COMMITS, LOADER_GROUP, MESSAGES, QUOTES, SYMBOLS
 from tickloom.sources.database import TickDatabase, embedded_database
+from tickloom.sources.files import BATCH_BYTES_SETTING
+from tickloom.sources.replay import in_batches
 from tickloom.sources.store import TickStore
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import loader, publisher
 from tickloom.streaming.batches import run_with_restarts
 
 QUOTE = {"symbol": "AAA", "quoted_at": at("10:00"), "price": 101.0, "volume": 1}
+WRITES = ["ticks.append", "dead_letters.append", "positions.advance", "counters.report"]
 LISTING = [{"symbol": "AAA", "prev_close": 100.0}]
 
 
@@ -88,7 +96,7 @@ def test_an_empty_batch_writes_nothing(topic, store, checkpoint):
     assert store.ticks.read().count() == 0
 
 
-@pytest.mark.parametrize("step", ["ticks.append", "dead_letters.append", "counters.report"])
+@pytest.mark.parametrize("step", WRITES)
 def test_a_crash_after_any_write_neither_loses_nor_repeats(topic, store, checkpoint, step):
     owner, method = step.split(".")
     output = getattr(store, owner)
@@ -106,6 +114,47 @@ def test_a_crash_after_any_write_neither_loses_nor_repeats(topic, store, checkpo
     assert values(store.ticks.read(), "offset") == [0]
     assert values(store.dead_letters.read(), "offset", "value") == [(1, b"junk"), (2, None)]
     assert totals(store.counters) == {"saved": 1, "bad_header": 1, "empty": 1}
+    assert values(store.positions.commits(), "consumer_group", "next_offset") == [(LOADER_GROUP, 3)]
+
+
+def test_any_position_loads_and_orders_ticks_at_the_same_time(spark, tmp_path, topic):
+    positions = [(2**40, 2**63 - 1), (2**40, 2**48), (0, 2**63 - 1), (1, 0), (0, 2**48)]
+    for price, (partition, offset) in enumerate(positions, start=1):
+        topic.add(message(offset, payload(price=float(price)), partition))
+    run = tmp_path / "run"
+    bars = end_to_end.topic_to_hourly_mart(spark, topic.folder, run, at("12:00"), batch_size=2)
+    assert values(bars, "hour_open", "hour_close", "update_count") == [(5, 1, 5)]
+    assert len(set(values(TickStore(spark, run).ticks.read(), "id"))) == 5
+    assert TickStore(spark, run).positions.current() == {0: 2**63, 1: 1, 2**40: 2**63}
+
+
+def test_batches_are_bounded_by_size_and_ticks_are_stored_by_day(spark, tmp_path, topic, checkpoint):
+    for day in range(1, 5):
+        topic.add(message(day, payload(time=f"01-0{day} 10:00")))
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    source, batch_size = in_batches(session, str(topic.folder), MESSAGES, batches=2)
+    loader.ingest(session, source, tmp_path, checkpoint, batch_size).awaitTermination()
+    ticks = TickStore(spark, tmp_path).ticks
+    assert len(ticks.labels()) == 4
+    (file,) = ticks.read(days=[date(2024, 1, 3)]).inputFiles()
+    assert "/trade_date=2024-01-03/" in file
+
+
+def test_failures_with_successes_between_them_never_end_the_loader(topic, store, checkpoint):
+    seen = []
+
+    def fail_once(batch):
+        if batch.number == len(seen):
+            seen.append((store.ticks.read().count(), len(store.positions.current())))
+            raise RuntimeError("crash")
+
+    for partition in range(4):
+        topic.add(message(0, payload(), partition))
+    start = partial(loader.load_messages, topic.stream(), store, checkpoint, while_writing=fail_once)
+    run_with_restarts(start, restarts=1, pause_seconds=0)
+    assert seen == [(0, 0), (1, 1), (2, 2), (3, 3)]
+    assert values(store.ticks.read(), "partition") == [0, 1, 2, 3]
 
 
 def test_a_lasting_failure_is_raised_after_the_last_restart(topic, store, checkpoint):
@@ -145,10 +194,10 @@ def test_taking_over_starts_at_the_latest_commit(spark, tmp_path, topic, store,
     for progress in (checkpoint, tmp_path / "new-checkpoint"):
         loader.take_over(topic.stream(), commits, store, progress).awaitTermination()
         assert values(store.ticks.read(), "partition", "offset") == [(0, 5), (1, 0)]
-        assert values(store.positions.read(), "partition", "next_offset") == [(0, 8), (1, 1)]
+        assert store.positions.current() == {0: 8, 1: 1}
 
 
-def test_the_database_takes_a_replayed_batch_once_and_feeds_the_models(spark, tmp_path, topic):
+def test_the_database_takes_a_replayed_batch_once_and_feeds_the_models(spark, tmp_path, topic, store):
     database, checkpoint = embedded_database(spark), tmp_path / "checkpoint"
     topic.add(
         message(0, payload("😀" * 10, high=INFINITY)),
@@ -156,9 +205,17 @@ def test_the_database_takes_a_replayed_batch_once_and_feeds_the_models(spark, tm
         message(2, payload("A", "9999-12-31 23:59:59.999", -1.0)),
         message(3, payload(price=NAN)),
     )
-    loader.load_database(topic.stream(), database, checkpoint).awaitTermination()
+    loader.load_database(topic.stream(), database, store, checkpoint).awaitTermination()
     forget_last_commit(checkpoint)
-    loader.load_database(topic.stream(), database, checkpoint).awaitTermination()
+    for report in (tmp_path / "store/counters").iterdir():
+        report.unlink()
+    loader.load_database(topic.stream(), database, store, checkpoint).awaitTermination()
+    report = store.counters.totals_by_partition()
+    assert values(report, *report.columns) == [
+        (0, "price_not_finite", 1, 3, 3, 0),
+        (0, "saved", 3, 0, 2, 1),
+    ]
+    assert values(store.dead_letters.read(), "offset", "value") == [(3, payload(price=NAN))]
     assert values(database.read(), "offset", "symbol", "timestamp", "price", "high") == [
         (0, "😀" * 10, at("10:00"), 100.0, None),
         (1, "A ", at("0001-01-01 00:00"), 5e-324, 1.0),
@@ -188,3 +245,26 @@ def test_running_the_whole_system_again_changes_no_rows(spark, tmp_path):
     end_to_end.quotes_to_marts(spark, *inputs, at("12:00"))
     bars = end_to_end.topic_to_hourly_mart(spark, tmp_path / "run/topic", inputs[2], at("12:00"))
     assert values(bars, "update_count") == [3]
+
+
+def test_a_scheduled_run_misses_no_tick_and_rewrites_nothing_when_idle(spark, tmp_path, topic):
+    folders = (str(tmp_path / name) for name in ("store", "history", "marts"))
+    job = end_to_end.CatchUp(spark, str(topic.folder), *folders)
+    stored = [tick(0, "AAA", "10:00", 1), tick(2**63 - 1, "AAA", "01-09 10:00", 1)]
+    history = compact_ticks(frame(spark, stored), job.history)
+    marts = build_models(spark, job.history, job.marts, at("11:00"))
+    untouched = marts.hourly.live_folders()[0]
+
+    topic.add(message(0, payload(time="10:30")))
+    job.load(processed_at=at("01-01 00:00"))
+    assert values(job.refresh(at("12:00")).hourly.read(), "update_count") == [1, 1]
+    job.run(at("12:00"))
+    assert values(marts.hourly.read(), "update_count") == [1, 2]
+    assert values(marts.quality.read(), "record_count") == [1, 2]
+    assert len(set(values(history.read(), "id"))) == 3
+    assert marts.hourly.live_folders()[0] == untouched
+
+    tables = (history, marts.hourly, marts.quality_spans, marts.quality)
+    versions = [table.version() for table in tables]
+    job.run(at("12:00"))
+    assert [table.version() for table in tables] == versions

@@ -1,7 +1,6 @@
 """The wire format. The corrupted payloads are made up for these tests."""
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from tests.builders import NAN, at, frame, message, payload, tick, values, varint
 from tickloom.operators import messages
@@ -112,17 +111,3 @@ def test_wire_check_casts_fills_and_rejects(spark):
         ("A", 1.5, None, None),
         ("B", None, None, "missing_price"),
     ]
-
-
-def test_tick_ids_follow_partition_and_offset(spark):
-    positions = [(0, 0), (0, 2**48 - 1), (1, 0), (2**15 - 1, 5)]
-    rows = [message(offset, payload(time="10:00"), partition) for partition, offset in positions]
-    ticks = messages.published_ticks(frame(spark, rows, MESSAGES))
-    assert [row[1:] for row in values(ticks, "id", "partition", "offset")] == positions
-    assert set(values(ticks, "timestamp")) == {at("10:00")}
-
-
-def test_a_position_too_large_for_an_id_fails_instead_of_colliding(spark):
-    ticks = messages.published_ticks(frame(spark, [message(2**48, payload())], MESSAGES))
-    with pytest.raises(SparkRuntimeException, match="48 bits"):
-        ticks.collect()

@@ -13,9 +13,10 @@ from tickloom.functions.clock import DAY
 from tickloom.functions.columns import extend
 from tickloom.functions.status import Thresholds
 from tickloom.jobs import models
+from tickloom.jobs.changes import ChangeFeed
 from tickloom.jobs.maintenance import compact_ticks
 from tickloom.jobs.metastore import register_models
-from tickloom.jobs.refresh import Refresh
+from tickloom.jobs.refresh import Refresh, refresh_marts
 from tickloom.operators import bars, quality, staging
 from tickloom.plans import models as plans
 
@@ -176,14 +177,56 @@ def test_refreshing_quality_equals_a_rebuild(spark, tmp_path):
         assert_same_rows(marts.quality.read(), quality.data_quality(everything, as_of))
 
 
-def test_an_overlap_catches_ticks_stamped_before_their_batch_committed(spark, tmp_path):
-    marts, in_flight = models.Marts(spark, tmp_path), [tick(1, "A", "11:00", 1, stored="11:59")]
+def test_a_refresh_takes_in_ticks_however_long_ago_they_were_stamped(spark, tmp_path):
+    marts, late = models.Marts(spark, tmp_path), [tick(1, "A", "11:00", 1, stored="01-01 00:00")]
     Refresh(staged(spark, []), marts, AS_OF).hourly_mart()
-    overlap = timedelta(minutes=1)
-    Refresh(staged(spark, in_flight), marts, at("13:00"), overlap=overlap).hourly_mart()
+    Refresh(staged(spark, late), marts, at("13:00")).hourly_mart()
     assert values(marts.hourly.read(), "update_count") == [1]
 
 
+def test_builds_and_refreshes_in_any_order_equal_a_rebuild(spark, tmp_path):
+    runs = [refresh_marts, models.build_models, refresh_marts, refresh_marts]
+    for count, run in zip([1, 2, 2, 3], runs):
+        ticks = frame(spark, [tick(number, "A", "10:00", 1) for number in range(count)])
+        marts = run(spark, ticks, tmp_path, AS_OF)
+        assert values(marts.hourly.read(), "update_count") == [count]
+        assert values(marts.quality.read(), "record_count") == [count]
+
+
+def test_a_refresh_without_new_ticks_rewrites_nothing(spark, tmp_path):
+    ticks = frame(spark, [*EARLIER, *LATER, tick(9, "CCC", "11:00", 1, stored="2030-01-01 00:00")])
+    marts = models.build_models(spark, ticks, tmp_path, AS_OF)
+    refresh_marts(spark, ticks, tmp_path, AS_OF)
+    assert [table.version() for table in vars(marts).values()] == [1, 1, 1]
+
+
+def test_a_plain_read_of_a_mart_shows_only_the_last_run(spark, tmp_path):
+    models.build_models(spark, frame(spark, EARLIER), tmp_path, AS_OF - 2 * DAY)
+    models.build_models(spark, frame(spark, EARLIER), tmp_path, AS_OF - DAY)
+    refresh_marts(spark, frame(spark, EARLIER + LATER), tmp_path, AS_OF)
+    for name in (models.HOURLY_MART, models.QUALITY_MART):
+        view = spark.table(name)
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)).select(view.columns), view)
+
+
+def test_captured_changes_bring_a_copy_up_to_date(spark, tmp_path):
+    marts = models.Marts(spark, tmp_path, keep_versions=1)
+    models.build_hourly_mart(staged(spark, EARLIER), marts, at("01-09 12:30"))
+    feed = ChangeFeed(marts.hourly, tmp_path / "changes")
+    copy = feed.start_copy(tmp_path / "copy")
+    Refresh(staged(spark, EARLIER + LATER), marts, at("12:00")).hourly_mart()
+    for _ in range(2):
+        feed.capture()
+        feed.update_copy(copy)
+        assert values(feed.table.read(), "hour", "change_type", "update_count") == [
+            (at("01-02 15:00"), "delete", 1),
+            (at("01-05 23:00"), "update_after", 2),
+            (at("01-05 23:00"), "update_before", 1),
+            (at("11:00"), "insert", 1),
+        ]
+        assert_same_rows(copy.read(), marts.hourly.read().drop("calculated_at"))
+
+
 def test_mart_checks_pass_after_a_build_and_notice_damage(spark, tmp_path):
     def failures(ticks):
         report = models.check_marts(staged(spark, ticks), marts, AS_OF)

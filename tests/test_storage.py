@@ -3,11 +3,14 @@
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, frame, tick, values, write_dataset
+from tests.compare import assert_same_rows
 from tickloom.schemas import TICKS
+from tickloom.sources.files import read_files
 from tickloom.sources.replay import replay, replay_in_order
 from tickloom.sources.storage import Journal, scratch_path, shared_folder, write_parquet
 from tickloom.sources.tables import AppendTable, VersionedTable
@@ -43,6 +46,35 @@ def test_readers_keep_their_version_while_a_table_is_replaced(spark, tmp_path):
     assert (values(before, "id"), values(table.read(), "id")) == ([0, 1], [5, 6])
 
 
+def test_many_writes_keep_a_bounded_number_of_folders(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    for number in range(20):
+        table.replace(spark.range(number, number + 1, numPartitions=1))
+    assert len(list(tmp_path.glob("write=*"))) == 2 and not (tmp_path / "_superseded").exists()
+    assert VersionedTable(spark, tmp_path).version() == 20
+
+
+def test_what_another_run_wrote_is_kept_out_of_sight_but_never_deleted(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, tmp_path, keep_versions=0)
+    table.replace(spark.range(2))
+    monkeypatch.setattr("tickloom.sources.storage._MADE_IN_THIS_RUN", set())
+    table.replace(spark.range(5, 6))
+    assert values(spark.read.parquet(str(tmp_path)), "id") == [5]
+    kept = [pq.read_metadata(file).num_rows for file in tmp_path.glob("_superseded/*/*.parquet")]
+    assert sum(kept) == 2
+
+
+@pytest.mark.parametrize("columns", [["symbol"], ["trade_date"], ["trade_date", "symbol", "id"]])
+def test_a_partitioned_table_reads_like_a_flat_one(spark, tmp_path, columns):
+    rows = [tick(1, "007", "10:00", 1), tick(2, "a/b=c", "01-01 10:00", 2), tick(3, None, None, 3)]
+    flat, path, batches = frame(spark, rows), str(tmp_path / "ticks"), []
+    flat.selectExpr("*", "date(timestamp) AS trade_date").write.parquet(path, partitionBy=columns)
+    assert_same_rows(read_files(spark, path, TICKS), flat)
+    stream = replay(spark, path, TICKS)
+    for_each_batch(stream, lambda b: batches.append(b.rows.toArrow()), tmp_path).awaitTermination()
+    assert_same_rows(pa.concat_tables(batches), flat)
+
+
 def test_days_are_replaced_emptied_or_left_alone(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, split_by="timestamp")
     times = ["0001-01-01 00:00", "01-09 10:00", "10:00", None]

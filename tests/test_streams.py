@@ -1,5 +1,8 @@
 """What the streaming jobs show between batches. Every step restarts the job and replays a batch."""
 
+from datetime import timedelta
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,7 +12,7 @@ from tickloom.operators.staging import stage_ticks
 from tickloom.schemas import MESSAGES, QUOTES, SYMBOLS, TICKS
 from tickloom.sources.tables import AppendTable, VersionedTable
 from tickloom.streaming import alerts, bars, monitors
-from tickloom.streaming.dedupe import FIRST_COPIES, append_first_copies
+from tickloom.streaming.dedupe import append_first_copies, first_copies
 from tickloom.streaming.delivery import DeliveryCheck
 
 
@@ -26,14 +29,15 @@ class Rehearsal:
         stream = self.inbox.stream()
         if self.inbox.schema == TICKS:
             stream = stage_ticks(stream)
-        self.job(stream, self.target, self.checkpoint).awaitTermination()
+        self.query = self.job(stream, self.target, self.checkpoint)
+        self.query.awaitTermination()
         forget_last_commit(self.checkpoint)
 
     def shows(self, *columns):
         return values(self.table.read(), *columns)
 
 
-def test_a_bar_is_emitted_once_when_its_hour_closes(spark, tmp_path):
+def test_a_bar_is_emitted_once_when_its_hour_closes(spark, tmp_path, capsys):
     run = Rehearsal(spark, tmp_path, bars.append_closed_bars)
 
     def emitted():
@@ -45,6 +49,36 @@ def test_a_bar_is_emitted_once_when_its_hour_closes(spark, tmp_path):
     assert emitted() == [(at("10:00"), 3, 2)]
     run.feed(tick(5, "A", "10:05", 5), tick(6, "B", "12:10", 6))
     assert emitted() == [(at("10:00"), 3, 2), (at("11:00"), 2, 2)]
+    assert run.query.lastProgress.stateOperators[0].numRowsTotal == 1
+    run.query.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def spoil_day(folder, day):
+    """Overwrite a day's files, so that reading any of them would fail."""
+    files = list(folder.rglob(f"trade_date={day}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"made-up damage")
+
+
+@pytest.mark.parametrize("job", ["dedupe", "sessions", "quality", "delivery"])
+def test_a_batch_leaves_the_days_between_its_ticks_unread(spark, tmp_path, job):
+    def quality(staged, target, checkpoint):
+        return monitors.track_quality(staged, Marts(spark, target), checkpoint, as_of=at("12:00"))
+
+    def delivery(_, target, checkpoint):
+        return DeliveryCheck(spark, target).watch(topic.stream(), run.inbox.stream(), checkpoint)
+
+    jobs = {"dedupe": append_first_copies, "sessions": monitors.track_sessions}
+    run = Rehearsal(spark, tmp_path, (jobs | {"quality": quality, "delivery": delivery})[job])
+    topic = Inbox(spark, tmp_path / "topic", MESSAGES)
+    run.feed(tick(1, "A", "01-07 10:00", 1, "01-07 10:00"))
+    run.feed(tick(2, "A", "10:00", 1, "10:00"))
+    spoil_day(run.checkpoint if job == "quality" else tmp_path, "2024-01-07")
+    topic.add(message(0, payload("A")))
+    run.feed(tick(3, "A", "1970-01-01 00:00", 1, "01-05 10:00"), tick(4, "A", "10:01", 1, "10:01"))
 
 
 def test_live_bars_take_in_late_ticks_and_leave_other_days_alone(spark, tmp_path):
@@ -84,7 +118,7 @@ def test_only_the_first_valid_copy_is_passed_on(spark, tmp_path):
     run.feed(tick(5, "A", "1999-01-01 00:00", 1, volume=10), tick(6, "B", "10:00", -1))
     run.feed(tick(7, "B", "10:00", 2), tick(8, "B", "10:00", 3, volume=30))
     run.feed(tick(1, "A", "1999-01-01 00:00", 4), tick(2, "a", "1999-01-01 00:00", 5))
-    passed = AppendTable(spark, run.target, FIRST_COPIES).read()
+    passed = first_copies(spark, run.target).read()
     assert values(passed, "id", "price", "volume") == [(2, 5, None), (5, 1, 10), (7, 2, None)]
 
 
@@ -132,6 +166,13 @@ def test_a_late_tick_joins_two_sessions_across_midnight(spark, tmp_path):
     assert run.shows("session_start", "session_end", "tick_count") == [joined]
 
 
+def test_a_late_tick_reaches_a_session_that_ends_days_later(spark, tmp_path):
+    run = Rehearsal(spark, tmp_path, partial(monitors.track_sessions, max_gap=timedelta(hours=13)))
+    run.feed(*(tick(n, "A", at("01-05 00:00") + timedelta(hours=12 * n), 1) for n in range(8)))
+    run.feed(tick(9, "A", "01-04 11:00", 1))
+    assert run.shows("session_start", "tick_count") == [(at("01-04 11:00"), 9)]
+
+
 def test_a_late_tick_closes_a_gap_in_the_live_quality_report(spark, tmp_path):
     marts = Marts(spark, tmp_path / "marts")
 

@@ -36,6 +36,7 @@ def test_loading_stores_each_message_once(spark, sample_data, tmp_path):
     messages = Dataset(spark, sample_data / "sf0.01").read("tick_messages")
     store = TickStore(spark, tmp_path)
     save_batch(decode_messages(unreliable(messages)), store, "batch")
-    wanted = published_ticks(messages).drop("processed_at", "sent_at")
-    assert_same_rows(store.ticks.read().drop("processed_at"), wanted)
+    wanted = published_ticks(messages).drop("id", "processed_at", "sent_at")
+    assert_same_rows(store.ticks.read().select(wanted.columns), wanted)
+    assert len(set(values(store.ticks.read(), "id"))) == wanted.count()
     assert store.dead_letters.read().count() == messages.count() - wanted.count()

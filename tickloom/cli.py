@@ -7,18 +7,18 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import DAY, MINUTE, now
-from tickloom.jobs import maintenance, models
-from tickloom.jobs.metastore import register_models
-from tickloom.jobs.refresh import Refresh
-from tickloom.operators.staging import LOOKBACK, stage_ticks
+from tickloom.functions.clock import DAY, now
+from tickloom.jobs import maintenance, models, refresh
+from tickloom.jobs.end_to_end import CatchUp
+from tickloom.jobs.metastore import register_marts, register_models
+from tickloom.operators.staging import LOOKBACK
 from tickloom.plans.catalog import QUERIES
 from tickloom.schemas import CURRENT_SCHEMAS, WIRE_SCHEMAS, wire_schema
 from tickloom.session import build_session
-from tickloom.sources.files import read_ticks
+from tickloom.sources.database import TickDatabase
 from tickloom.sources.store import TickStore
 from tickloom.sources.topics import open_topic
 from tickloom.streaming import loader, publisher
@@ -26,6 +26,9 @@ from tickloom.streaming.batches import run_with_restarts
 
 _TOPIC = "a folder, or kafka://host:port/name"
 _STORE = "folder of the tick store"
+_TICKS = "the tick table: a folder, or a JDBC URL"
+_COMPACTED = "folder of the compacted table"
+_MARTS = "folder of the marts"
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -36,31 +39,35 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load a topic into a tick store."""
-    options = (args.checkpoint, args.batch_size, args.interval, CURRENT_SCHEMAS | dict(args.schema))
-    start = partial(loader.ingest, spark, args.topic, args.store, *options)
-    run_with_restarts(start, args.restarts)
+    """Load a topic into a tick store, or its ticks into a relational table."""
+    messages, store = open_topic(spark, args.topic).stream(args.batch_size), TickStore(spark, args.store)
+    load = partial(loader.load_messages, messages)
+    if args.jdbc:
+        load = partial(loader.load_database, messages, _database(spark, args.jdbc, args))
+    options = (args.checkpoint, args.interval, CURRENT_SCHEMAS | dict(args.schema))
+    run_with_restarts(partial(load, store, *options), args.restarts)
 
 
 def build_models(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the tick table, rebuild both marts and test them."""
-    ticks, lookback = read_ticks(spark, args.ticks), args.lookback_days * DAY
+    source, lookback = _source(spark, args), args.lookback_days * DAY
+    ticks, _ = models.open_source(spark, source)
     models.check_source(ticks)
-    marts = models.build_models(spark, ticks, args.marts, args.as_of, lookback)
-    models.check_marts(stage_ticks(ticks), marts, args.as_of, lookback)
-    if args.database:
-        register_models(spark, args.database, args.ticks, marts)
+    marts = models.build_models(spark, source, args.marts, args.as_of, lookback)
+    models.check_marts(spark.table(models.KEYED_STAGING_VIEW), marts, args.as_of, lookback)
+    _register(spark, args, marts)
 
 
 def refresh_marts(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring both marts up to date with the ticks stored since their last run."""
-    staged, marts = stage_ticks(read_ticks(spark, args.ticks)), models.Marts(spark, args.marts)
-    lookback, overlap = args.lookback_days * DAY, args.overlap_minutes * MINUTE
-    refresh = Refresh(staged, marts, args.as_of, lookback, overlap)
-    refresh.hourly_mart()
-    refresh.quality_mart()
-    if args.database:
-        register_models(spark, args.database, args.ticks, marts)
+    """Give both marts the ticks that they lack, and move their lookback."""
+    source, lookback = _source(spark, args), args.lookback_days * DAY
+    _register(spark, args, refresh.refresh_marts(spark, source, args.marts, args.as_of, lookback))
+
+
+def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a topic's pending messages, fold them into the compacted table and refresh the marts."""
+    job = CatchUp(spark, args.topic, args.store, args.ticks, args.marts)
+    _register(spark, args, job.run(args.as_of, args.lookback_days * DAY))
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,6 +96,27 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.show(truncate=False)
 
 
+def _database(spark: SparkSession, url: str, args: argparse.Namespace) -> TickDatabase:
+    text = Path(args.jdbc_properties).read_text(encoding="utf-8") if args.jdbc_properties else ""
+    properties = dict(line.split("=", 1) for line in text.splitlines() if "=" in line)
+    return TickDatabase(spark, url, args.table, properties)
+
+
+def _source(spark: SparkSession, args: argparse.Namespace) -> str | DataFrame:
+    return _database(spark, args.ticks, args).read() if _is_jdbc(args.ticks) else args.ticks
+
+
+def _is_jdbc(address: str) -> bool:
+    return address.startswith("jdbc:")
+
+
+def _register(spark: SparkSession, args: argparse.Namespace, marts: models.Marts) -> None:
+    if args.database and _is_jdbc(args.ticks):
+        register_marts(spark, args.database, marts)
+    elif args.database:
+        register_models(spark, args.database, args.ticks, marts)
+
+
 def _registered_schema(text: str) -> tuple[int, StructType]:
     number, _, path = text.partition("=")
     return int(number), wire_schema(Path(path).read_text(encoding="utf-8"))
@@ -107,11 +135,13 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{path}", required=True, help=meaning)
         return options
 
-    streaming, decoding, modelling = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    streaming, decoding, modelling, jdbc = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    jdbc.add_argument("--table", default="stock_prices", help="name of the relational tick table")
+    jdbc.add_argument("--jdbc-properties", metavar="FILE", help="lines such as user=... for JDBC")
     streaming.add_argument("--checkpoint", required=True, help="where progress is kept")
     streaming.add_argument("--batch-size", type=int, help="files, or Kafka offsets, per batch")
     streaming.add_argument("--interval", help="such as '10 seconds'; without it, drain and stop")
-    streaming.add_argument("--restarts", type=int, default=3, help="failures to recover from")
+    streaming.add_argument("--restarts", type=int, default=3, help="failures in a row to outlive")
     decoding.add_argument(
         "--schema",
         type=_registered_schema,
@@ -125,11 +155,12 @@ def build_parser() -> argparse.ArgumentParser:
     modelling.add_argument("--database", help="catalog database in which to register the models")
 
     command(publish, streaming, quotes="folder of quotes", symbols="the symbol list", topic=_TOPIC)
-    command(ingest, streaming, decoding, topic=_TOPIC, store=_STORE)
-    command(build_models, modelling, ticks="the tick table", marts="folder of the marts")
-    options = command(refresh_marts, modelling, ticks="the tick table", marts="folder of the marts")
-    options.add_argument("--overlap-minutes", type=float, default=15, help="longest loader batch")
-    command(compact, store=_STORE, target="folder of the compacted table")
+    options = command(ingest, streaming, decoding, jdbc, topic=_TOPIC, store=_STORE)
+    options.add_argument("--jdbc", metavar="URL", help="database that takes the ticks")
+    command(build_models, modelling, jdbc, ticks=_TICKS, marts=_MARTS)
+    command(refresh_marts, modelling, jdbc, ticks=_TICKS, marts=_MARTS)
+    command(catch_up, modelling, topic=_TOPIC, store=_STORE, ticks=_COMPACTED, marts=_MARTS)
+    command(compact, store=_STORE, target=_COMPACTED)
     command(redrive, decoding, store=_STORE)
     command(backfill, topic=_TOPIC, store=_STORE)
     options = command(query, data="folder of the tables")

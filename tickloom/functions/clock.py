@@ -1,7 +1,7 @@
 """Time arithmetic on epoch microseconds. Buckets are UTC whatever the session's time zone is."""
 
 from collections.abc import Iterable
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -75,6 +75,12 @@ def longer_than(earlier: str, later: str, span: timedelta) -> str:
     return f"({micros_between(earlier, later)} > {micros(span)}L)"
 
 
+def bucket_days(numbers: Iterable[int], width: timedelta) -> set[date]:
+    """The UTC days on which the numbered buckets start, as far as the calendar goes."""
+    ordinals = {EPOCH.toordinal() + number * micros(width) // micros(DAY) for number in numbers}
+    return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}
+
+
 def near_buckets(time: str, numbers: Iterable[int], width: timedelta, max_ranges: int = 8) -> str:
     """A scan filter that passes at least every time in the numbered buckets.
 

@@ -1,11 +1,13 @@
-"""The stages chained together. Each run picks up what is new and then rebuilds the marts."""
+"""The stages chained together. Each run picks up what is new and then updates the marts."""
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import now
 from tickloom.functions.status import Thresholds
+from tickloom.jobs.maintenance import compact_new_batches
 from tickloom.jobs.models import (
     Marts,
     build_hourly_mart,
@@ -13,10 +15,13 @@ from tickloom.jobs.models import (
     check_source,
     publish_staging,
 )
+from tickloom.jobs.refresh import refresh_marts
 from tickloom.operators.staging import LOOKBACK
 from tickloom.sources.storage import Folder
 from tickloom.sources.store import TickStore
-from tickloom.streaming.loader import ingest
+from tickloom.sources.tables import VersionedTable
+from tickloom.sources.topics import open_topic
+from tickloom.streaming.loader import ingest, load_messages, take_over
 from tickloom.streaming.publisher import publish
 
 
@@ -56,3 +61,46 @@ def quotes_to_marts(
     ticks = _load(spark, topic, target, batch_size=None)
     check_source(ticks)
     return build_models(spark, ticks, target, as_of, lookback, thresholds)
+
+
+@dataclass(frozen=True)
+class CatchUp:
+    """The scheduled run: load pending messages, fold them into the history and refresh the marts.
+
+    ``store``, the compacted table ``history`` and ``marts`` are folders. With ``commits``, the first
+    run starts where the previous loader stopped. Each stage may also run alone, in any order.
+    """
+
+    spark: SparkSession
+    topic: str
+    store: str
+    history: str
+    marts: str
+    commits: DataFrame | None = None
+
+    def run(self, as_of: datetime | None = None, lookback: timedelta = LOOKBACK) -> Marts:
+        """All three stages. With no new message and the same ``as_of``, nothing is rewritten."""
+        self.load()
+        self.fold()
+        return self.refresh(as_of, lookback)
+
+    def load(self, processed_at: datetime | None = None) -> None:
+        """Drain the topic into the store, under ids that the history doesn't use."""
+        store, history = TickStore(self.spark, self.store), VersionedTable(self.spark, self.history)
+        if history.exists():
+            store.ids.start_clear_of(history.read().select("id"))
+        messages = open_topic(self.spark, self.topic).stream()
+        checkpoint = f"{self.store}/checkpoints/loader"
+        if self.commits is None:
+            query = load_messages(messages, store, checkpoint, processed_at=processed_at)
+        else:
+            query = take_over(messages, self.commits, store, checkpoint, processed_at=processed_at)
+        query.awaitTermination()
+
+    def fold(self) -> None:
+        """Take the store's new batches into the history."""
+        compact_new_batches(TickStore(self.spark, self.store).ticks, self.history)
+
+    def refresh(self, as_of: datetime | None = None, lookback: timedelta = LOOKBACK) -> Marts:
+        """Give both marts every tick of the history that they lack."""
+        return refresh_marts(self.spark, self.history, self.marts, as_of, lookback)

@@ -34,23 +34,23 @@ def compact_ticks(
     spreads over many tasks and files, while thin symbols share one.
     """
     table = VersionedTable(ticks.sparkSession, target, split_by="timestamp")
-    table.replace(_clustered(ticks), max_rows_per_file=max_rows_per_file)
+    table.replace(_clustered(ticks), notes=table.notes(), max_rows_per_file=max_rows_per_file)
     return table
 
 
 def compact_new_batches(ticks: AppendTable, target: str) -> VersionedTable:
-    """Like :func:`compact_ticks`, but rewrite only the days that got batches since the last run."""
+    """Fold the batches that a compacted table lacks into it, rewriting only the days they touch.
+
+    The table is started if it is missing. Which batches it holds is committed with their rows.
+    """
+
+    def fold(stored: DataFrame, added: DataFrame) -> DataFrame:
+        return _clustered(added.unionByName(stored, allowMissingColumns=True))
+
     table = VersionedTable(ticks.spark, target, split_by="timestamp")
-    labels, done = ticks.labels(), table.notes().get("batches")
-    new = sorted(set(labels).difference(done or ()))
-    if done is None:
-        table.replace(_clustered(ticks.read(new)), notes={"batches": labels})
-    elif new:
-        table.merge(
-            ticks.read(new),
-            lambda stored, added: _clustered(stored.drop(DAY_COLUMN).unionByName(added)),
-            notes={"batches": labels},
-        )
+    new, marks = ticks.labels_after(table.notes().get("batches", {}))
+    if new or not table.exists():
+        table.merge(ticks.read(new), fold, notes={"batches": marks})
     return table
 
 
@@ -121,7 +121,7 @@ def redrive_dead_letters(store: TickStore, schemas: Mapping[int, StructType]) ->
         verdicts.append(judged, f"redrive-{unique_name()}")
     for label in verdicts.labels():
         recovered = verdicts.read([label]).where("reject_reason IS NULL")
-        store.ticks.append(recovered.selectExpr(*LOADED_TICKS.names), label)
+        store.add_ticks(recovered, label)
 
     letters, outcomes = unknown.select(*_POSITION, "schema_id", "reject_reason"), verdicts.read()
     still_unknown = letters.join(outcomes, _POSITION, "left_anti")
@@ -130,7 +130,7 @@ def redrive_dead_letters(store: TickStore, schemas: Mapping[int, StructType]) ->
 
 def open_dead_letters(store: TickStore) -> DataFrame:
     """The dead letters that no redrive has recovered, each with its latest reason."""
-    verdicts = store.redriven.read().selectExpr(*_POSITION, "id", "reject_reason AS verdict")
+    verdicts = store.redriven.read().selectExpr(*_POSITION, "schema_id", "reject_reason AS verdict")
     letters = store.dead_letters.read().join(verdicts, _POSITION, "left")
-    current = extend(letters, reject_reason="if(id IS NULL, reject_reason, verdict)")
+    current = extend(letters, reject_reason="if(schema_id IS NULL, reject_reason, verdict)")
     return current.where("reject_reason IS NOT NULL").selectExpr(*DEAD_LETTERS.names)

@@ -26,27 +26,34 @@ def _current_rows(table: VersionedTable, columns: list[str]) -> str:
     return f"SELECT {nulls} LIMIT 0"
 
 
-def register_models(spark: SparkSession, database: str, ticks: str, marts: Marts) -> None:
-    """Create the tick table in ``database`` if it is missing, and a view for each model.
+def _view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database, name)} AS {query}")
+
+
+def register_marts(spark: SparkSession, database: str, marts: Marts) -> None:
+    """Create ``database`` if it is missing, and a view in it for each mart.
 
     A mart's view names the files of one version, so call this again after each build or refresh.
-    Readers then switch from the old version to the new in one step.
     """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for name, table in ((HOURLY_MART, marts.hourly), (QUALITY_MART, marts.quality)):
+        _view(spark, database, name, _current_rows(table, table.read().columns))
 
-    def view(name: str, query: str) -> None:
-        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database, name)} AS {query}")
 
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    source, compacted = _quoted(database, TICK_TABLE), VersionedTable(spark, ticks)
+def register_models(spark: SparkSession, database: str, ticks: str, marts: Marts) -> None:
+    """Like :func:`register_marts`, but also register the tick table and the staging view."""
+    register_marts(spark, database, marts)
+    source, folder = _quoted(database, TICK_TABLE), Folder(spark, ticks)
+    compacted = VersionedTable(spark, ticks)
     if compacted.exists():
-        view(TICK_TABLE, _current_rows(compacted, TICKS.names))
+        _view(spark, database, TICK_TABLE, _current_rows(compacted, TICKS.names))
+    elif set(folder.partition_columns()) & set(TICKS.names):
+        typed = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in TICKS)
+        _view(spark, database, TICK_TABLE, f"SELECT {typed} FROM {_quoted('parquet', folder.uri())}")
     elif spark.catalog.tableExists(source):
         spark.catalog.refreshTable(source)
     else:
-        location = Folder(spark, ticks).uri()
-        spark.catalog.createTable(source, location, "parquet", TICKS, recursiveFileLookup="true")
+        spark.catalog.createTable(source, folder.uri(), "parquet", TICKS, recursiveFileLookup="true")
 
     columns = ", ".join(f"{sql} AS {name}" for name, sql in STAGED_COLUMNS.items())
-    view(STAGING_VIEW, f"SELECT {columns} FROM {source} WHERE {IS_VALID}")
-    for name, table in ((HOURLY_MART, marts.hourly), (QUALITY_MART, marts.quality)):
-        view(name, _current_rows(table, table.read().columns))
+    _view(spark, database, STAGING_VIEW, f"SELECT {columns} FROM {source} WHERE {IS_VALID}")

@@ -1,7 +1,8 @@
 """The model run: check the source, publish the staging view and rebuild both marts."""
 
 import logging
-from datetime import datetime, timedelta
+from collections.abc import Mapping
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,18 @@ from tickloom.functions.columns import named
 from tickloom.functions.status import Thresholds
 from tickloom.operators.bars import hourly_prices
 from tickloom.operators.mart_checks import mart_report
-from tickloom.operators.quality import data_quality
-from tickloom.operators.staging import LOOKBACK, not_null_report, stage_ticks, within_lookback
-from tickloom.sources.files import read_ticks
+from tickloom.operators.quality import hourly_spans, quality_report
+from tickloom.operators.staging import (
+    LOOKBACK,
+    STAGED_COLUMNS,
+    not_null_report,
+    stage_ticks,
+    within_lookback,
+)
+from tickloom.sources.database import TickDatabase
+from tickloom.sources.files import day_versions, read_ticks
 from tickloom.sources.storage import checkpointed
-from tickloom.sources.tables import DAY_COLUMN, VersionedTable
+from tickloom.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -28,20 +36,43 @@ KEYED_STAGING_VIEW = "stg_stock_prices_with_id"
 
 
 class Marts:
-    """The tables that the models write, below one folder."""
+    """The tables that the models write, below one folder.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.hourly = VersionedTable(spark, f"{path}/{HOURLY_MART}", split_by="hour")
-        self.quality = VersionedTable(spark, f"{path}/{QUALITY_MART}")
-        self.quality_spans = VersionedTable(spark, f"{path}/quality_spans", split_by="hour")
+    By default a run leaves nothing of the one before it in a mart's folder. ``keep_versions`` keeps
+    earlier ones for readers that are still at work, or to compare with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int = 0):
+        self.hourly = VersionedTable(spark, f"{path}/{HOURLY_MART}", "hour", keep_versions)
+        self.quality = VersionedTable(spark, f"{path}/{QUALITY_MART}", None, keep_versions)
+        self.quality_spans = VersionedTable(spark, f"{path}/quality_spans", "hour", keep_versions=0)
 
 
 def coverage(
-    as_of: datetime, lookback: timedelta, thresholds: Thresholds | None = None
-) -> dict[str, str]:
-    """The notes that tell a later refresh what a table was built for."""
+    as_of: datetime,
+    lookback: timedelta,
+    thresholds: Thresholds | None = None,
+    versions: Mapping[str, str] | None = None,
+) -> dict:
+    """The notes that tell a later refresh what a table was built for, and from which source files."""
     end = as_utc(as_of)
-    return {"as_of": str(end), "start": str(end - lookback), "thresholds": str(thresholds)}
+    if versions is not None:
+        first_day = str((end - lookback).date())
+        versions = {day: v for day, v in versions.items() if first_day <= day <= str(date.max)}
+    return {
+        "as_of": str(end),
+        "start": str(end - lookback),
+        "thresholds": str(thresholds),
+        "versions": versions,
+    }
+
+
+def open_source(spark: SparkSession, source: str | DataFrame) -> tuple[DataFrame, dict | None]:
+    """A tick table's rows and, for a path that is partitioned by day, the version of each day."""
+    if isinstance(source, DataFrame):
+        return source, None
+    ticks = read_ticks(spark, source)
+    return ticks, day_versions(ticks)
 
 
 def check_source(ticks: DataFrame) -> DataFrame:
@@ -56,7 +87,7 @@ def publish_staging(ticks: DataFrame) -> DataFrame:
     """Publish the staging view in the session, and return its rows with their ids."""
     stage_ticks(ticks).createOrReplaceTempView(KEYED_STAGING_VIEW)
     staged = ticks.sparkSession.table(KEYED_STAGING_VIEW)
-    staged.drop("id", DAY_COLUMN).createOrReplaceTempView(STAGING_VIEW)
+    staged.select(*STAGED_COLUMNS).createOrReplaceTempView(STAGING_VIEW)
     return staged
 
 
@@ -66,11 +97,22 @@ def _publish(table: VersionedTable, name: str) -> DataFrame:
     return rows
 
 
+def publish_marts(marts: Marts) -> None:
+    """Make the current version of both marts known to SQL by their names."""
+    _publish(marts.hourly, HOURLY_MART)
+    _publish(marts.quality, QUALITY_MART)
+
+
 def build_hourly_mart(
-    staged: DataFrame, marts: Marts, as_of: datetime, lookback: timedelta = LOOKBACK
+    staged: DataFrame,
+    marts: Marts,
+    as_of: datetime,
+    lookback: timedelta = LOOKBACK,
+    versions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace the hourly mart, make it known to SQL by its name and return it as stored."""
-    marts.hourly.replace(hourly_prices(staged, as_of, lookback), notes=coverage(as_of, lookback))
+    notes = coverage(as_of, lookback, versions=versions)
+    marts.hourly.replace(hourly_prices(staged, as_of, lookback), notes=notes)
     return _publish(marts.hourly, HOURLY_MART)
 
 
@@ -80,13 +122,26 @@ def build_quality_mart(
     as_of: datetime,
     lookback: timedelta = LOOKBACK,
     thresholds: Thresholds = Thresholds(),
+    versions: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Replace the quality mart, make it known to SQL by its name and return it as stored."""
-    report = data_quality(staged, as_of, lookback, thresholds)
-    marts.quality.replace(report, notes=coverage(as_of, lookback, thresholds))
+    """Replace the quality mart, make it known to SQL by its name and return it as stored.
+
+    The hourly spans behind it are stored too, and a later refresh goes on from them.
+    """
+    spans = hourly_spans(within_lookback(staged, as_of, lookback), thresholds)
+    marts.quality_spans.replace(spans, notes=coverage(as_of, lookback, thresholds, versions))
+    write_quality_report(marts, as_of, thresholds)
     return _publish(marts.quality, QUALITY_MART)
 
 
+def write_quality_report(marts: Marts, as_of: datetime, thresholds: Thresholds) -> None:
+    """Derive the quality mart from the stored spans, unless it is that of their current version."""
+    notes = {"spans": marts.quality_spans.version()}
+    if marts.quality.notes() != notes:
+        report = quality_report(marts.quality_spans.read(), as_of, thresholds)
+        marts.quality.replace(report, notes=notes)
+
+
 def build_models(
     spark: SparkSession,
     source: str | DataFrame,
@@ -97,12 +152,26 @@ def build_models(
 ) -> Marts:
     """Build all three models from a tick table, or its path, as of one moment: by default now."""
     as_of, marts = as_of or now(), Marts(spark, target)
-    staged = publish_staging(source if isinstance(source, DataFrame) else read_ticks(spark, source))
-    build_hourly_mart(staged, marts, as_of, lookback)
-    build_quality_mart(staged, marts, as_of, lookback, thresholds)
+    ticks, versions = open_source(spark, source)
+    staged = publish_staging(ticks)
+    build_hourly_mart(staged, marts, as_of, lookback, versions)
+    build_quality_mart(staged, marts, as_of, lookback, thresholds, versions)
     return marts
 
 
+def build_models_from_database(
+    database: TickDatabase,
+    target: str,
+    as_of: datetime | None = None,
+    lookback: timedelta = LOOKBACK,
+    thresholds: Thresholds = Thresholds(),
+) -> Marts:
+    """Check a relational tick table and build all three models straight from it."""
+    ticks = database.read()
+    check_source(ticks)
+    return build_models(database.spark, ticks, target, as_of, lookback, thresholds)
+
+
 def describe_models(spark: SparkSession) -> DataFrame:
     """One row per published model: its rows, symbols and ticks, and the time it covers."""
 

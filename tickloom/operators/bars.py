@@ -27,21 +27,16 @@ from tickloom.operators.staging import LOOKBACK, within_lookback
 from tickloom.sources.storage import materialize
 
 
-def tick_summaries(staged: DataFrame, *keys: str) -> DataFrame:
-    """Each tick as a summary of its own, beside ``keys``."""
-    tick = "struct(recorded_at, id, price)"
-    measures = named(
-        opening=tick,
-        closing=tick,
-        high="price",
-        low="price",
-        volume="volume",
-        change_sum="change_percent",
-        change_count="int(change_percent IS NOT NULL)",
-        tick_count="1",
-        max_volatility_pct="volatility_pct",
-    )
-    return staged.select(*keys, *measures)
+# What a summary holds beside its opening and closing tick.
+SUMMARY_MEASURES = {
+    "high": "max(price)",
+    "low": "min(price)",
+    "volume": "max(volume)",
+    "change_sum": "sum(change_percent)",
+    "change_count": "count(change_percent)",
+    "tick_count": "count(*)",
+    "max_volatility_pct": "max(volatility_pct)",
+}
 
 
 def partial_summaries(staged: DataFrame, width: timedelta, *keys: str) -> DataFrame:
@@ -50,7 +45,13 @@ def partial_summaries(staged: DataFrame, width: timedelta, *keys: str) -> DataFr
     Picking a tick by ``(recorded_at, id)`` would force Spark to sort every tick. Instead, the time
     within the bar and the low bits of the id are packed into one long, which a hash aggregate can
     compare, and the id's high bits join the grouping key.
+
+    Loaded ticks are ordered by their message's partition and offset in place of the id, and after
+    the ticks that have none.
     """
+    source = ["partition"] if "offset" in staged.columns else []
+    if source:
+        staged = extend(staged, id="coalesce(offset, id)")
     id_bits = 63 - micros(width).bit_length()
     id_mask = 2**id_bits - 1
     placed = extend(
@@ -59,26 +60,21 @@ def partial_summaries(staged: DataFrame, width: timedelta, *keys: str) -> DataFr
         id_block=f"shiftright(id, {id_bits})",
         place=f"shiftleft({bucket_offset('recorded_at', width)}, {id_bits}) | (id & {id_mask})",
     )
-    parts = placed.groupBy("symbol", "bar_start", "id_block", *keys).agg(
+    parts = placed.groupBy("symbol", "bar_start", "id_block", *source, *keys).agg(
         *named(
             first_place="min(place)",
             first_price="min_by(price, place)",
             last_place="max(place)",
             last_price="max_by(price, place)",
-            high="max(price)",
-            low="min(price)",
-            volume="max(volume)",
-            change_sum="sum(change_percent)",
-            change_count="count(change_percent)",
-            tick_count="count(*)",
-            max_volatility_pct="max(volatility_pct)",
+            **SUMMARY_MEASURES,
         )
     )
 
     def unpacked(place: str, price: str) -> str:
         time = f"timestamp_micros(unix_micros(bar_start) + shiftright({place}, {id_bits}))"
         tick_id = f"shiftleft(id_block, {id_bits}) | ({place} & {id_mask})"
-        return f"struct({time} AS recorded_at, {tick_id} AS id, {price} AS price)"
+        fields = [f"{time} AS recorded_at", *source, f"{tick_id} AS id", f"{price} AS price"]
+        return f"struct({', '.join(fields)})"
 
     return extend(
         parts,

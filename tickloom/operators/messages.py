@@ -41,13 +41,6 @@ MESSAGE_FAULTS = {
 # Why a wire tick can't be encoded.
 WIRE_FAULTS = {f"missing_{f.name}": f"{f.name} IS NULL" for f in _WIRE_TICK if not f.nullable}
 
-# Unique, the same on every replay, and ordered like (partition, offset).
-_POSITION_ID = (
-    "if(shiftright(partition, 15) = 0 AND shiftright(offset, 48) = 0,"
-    " shiftleft(bigint(partition), 48) + offset,"
-    " raise_error('a tick id holds 15 bits of partition and 48 bits of offset'))"
-)
-
 
 def _with_all_fields(ticks: DataFrame) -> DataFrame:
     lacking = [field for field in _WIRE_TICK if field.name not in ticks.columns]
@@ -96,10 +89,13 @@ def decode_messages(
 
 
 def as_tick_rows(decoded: DataFrame, *extra: str) -> DataFrame:
-    """Decoded messages in the columns of the tick table. Fields a schema lacks are null."""
+    """Decoded messages in the columns of the tick table.
+
+    Fields that a schema lacks are null, and so is ``id`` until the row is stored.
+    """
     return extend(
         _with_all_fields(decoded),
-        id=_POSITION_ID,
+        id="bigint(NULL)",
         timestamp="timestamp_millis(timestamp)",
         open_price="open",
         processed_at="current_timestamp()",

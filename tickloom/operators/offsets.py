@@ -4,6 +4,8 @@ Messages are reduced to blocks of offsets, or to hours, before anything is joine
 nothing here decodes a value.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,13 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*_READER).agg(*named(next_offset=_LATEST_COMMIT))
 
 
-def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages from each partition's ``next_offset`` on, or all where it has none."""
-    placed = messages.join(positions.select("partition", "next_offset"), "partition", "left")
-    return placed.where("next_offset IS NULL OR offset >= next_offset").select(*messages.columns)
+def unread_messages(messages: DataFrame, next_offsets: Mapping[int, int]) -> DataFrame:
+    """The messages from each partition's next offset on, or all where it has none.
+
+    The condition is plain comparisons, by which Parquet skips whole row groups.
+    """
+    unread = [f"(partition != {p}L OR offset > {n - 1}L)" for p, n in sorted(next_offsets.items())]
+    return messages.where(" AND ".join(unread) or "true")
 
 
 def _for_each(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -58,10 +63,14 @@ def _with_backlog(marks: DataFrame, messages: DataFrame) -> DataFrame:
     return summed.rows.where("is_mark").select(*marks.columns, "backlog", "oldest")
 
 
-def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """How far each group is behind in each partition that has messages."""
+def consumer_lag(messages: DataFrame, commits: DataFrame, group: str | None = None) -> DataFrame:
+    """How far each group with commits, or one ``group``, is behind in each partition with messages."""
     bounds = named(start_offset="min(offset)", end_offset="max(offset) + 1")
-    readers = _for_each(messages.groupBy("partition").agg(*bounds), commits, "consumer_group")
+    partitions = messages.groupBy("partition").agg(*bounds)
+    if group is None:
+        readers = _for_each(partitions, commits, "consumer_group")
+    else:
+        readers = partitions.withColumn("consumer_group", F.lit(group))
     placed = readers.join(committed_positions(commits), _READER, "left")
     marks = materialize(extend(placed, offset="coalesce(next_offset, start_offset)"), "positions")
     return _with_backlog(marks, messages).selectExpr(

@@ -51,9 +51,17 @@ class Dataset:
         """The staged ticks of the whole history."""
         return stage_ticks(self.read("stock_prices"))
 
+    def dated_ticks(self) -> DataFrame:
+        """The stored ticks, with their ``trade_date`` if the table is partitioned by it."""
+        return read_files(self.spark, self.path("stock_prices"), schemas.TICKS, with_day=True)
+
+    def dated_staged(self) -> DataFrame:
+        """Like :meth:`staged`, for a lookback that should skip the partitions of older days."""
+        return stage_ticks(self.dated_ticks())
+
     def bars(self, as_of: datetime) -> DataFrame:
         """The hourly bars of the lookback before ``as_of``."""
-        return hourly_prices(self.staged(), as_of)
+        return hourly_prices(self.dated_staged(), as_of)
 
     def returns(self) -> DataFrame:
         """The hourly log returns of the whole history."""

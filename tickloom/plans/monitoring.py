@@ -65,7 +65,7 @@ def tick_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_outages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The periods of the last week in which the whole feed was silent."""
-    return timeliness.feed_outages(within_lookback(Dataset(spark, data_dir).staged(), as_of))
+    return timeliness.feed_outages(within_lookback(Dataset(spark, data_dir).dated_staged(), as_of))
 
 
 def symbol_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -109,7 +109,7 @@ def quote_tick_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The quality mart summed up per day, with the listed symbols that had no ticks."""
     data = Dataset(spark, data_dir)
-    report = quality.data_quality(data.staged(), as_of)
+    report = quality.data_quality(data.dated_staged(), as_of)
     return quality.quality_dashboard(report, data.read("symbol_lookup"), as_of)
 
 

@@ -1,18 +1,24 @@
 """Looking into the tick table, tidying it and repairing it."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.clock import instant
 from tickloom.jobs import maintenance
 from tickloom.operators import duplicates, lookups, staging
 from tickloom.operators.messages import published_ticks
 from tickloom.plans.dataset import Dataset
-from tickloom.schemas import LOADED_TICKS, MEASURES
+from tickloom.schemas import LOADED_TICKS, MEASURES, TICKS
 from tickloom.sources.storage import scratch_path
 from tickloom.sources.tables import AppendTable
 
 RETENTION_START = datetime(2024, 1, 28, tzinfo=timezone.utc)
+FOLD_CUTS = (
+    datetime(2024, 1, 29, 18, 30, tzinfo=timezone.utc),
+    datetime(2024, 1, 30, 12, tzinfo=timezone.utc),
+)
 
 
 def preview_ticks(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
@@ -28,7 +34,8 @@ def symbol_range_lookup(
     end: datetime = datetime(2024, 1, 26, 21, tzinfo=timezone.utc),
 ) -> DataFrame:
     """One symbol's stored ticks within a time range."""
-    return lookups.symbol_range(Dataset(spark, data_dir).read("stock_prices"), symbol, start, end)
+    ticks = Dataset(spark, data_dir).dated_ticks()
+    return lookups.symbol_range(ticks, symbol, start, end).drop("trade_date")
 
 
 def compact_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +44,28 @@ def compact_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact_ticks(ticks, scratch_path(spark, "compacted")).read()
 
 
+def compact_new_batches(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = FOLD_CUTS
+) -> DataFrame:
+    """The compacted table after later loader batches were folded in, and which fold wrote each day.
+
+    It starts with the rows stored before the first of ``cuts``, and a fold follows each cut.
+    """
+    ticks, run = Dataset(spark, data_dir).read("stock_prices"), scratch_path(spark, "compacted")
+    arrival = " + ".join(f"int((processed_at >= {instant(cut)}) IS TRUE)" for cut in cuts)
+    table = maintenance.compact_ticks(ticks.where(f"{arrival} = 0"), f"{run}/table")
+    batches, last_fold = AppendTable(spark, f"{run}/batches", TICKS, split_by="timestamp"), "0"
+    for fold in range(1, len(cuts) + 1):
+        for half in range(2):
+            rows = ticks.where(f"{arrival} = {fold} AND (hash(id) < 0) = boolean({half})")
+            batches.append(rows, f"loader-{2 * fold + half:010d}")
+        before = table.version()
+        maintenance.compact_new_batches(batches, table.path)
+        written = ", ".join(f"'{day or ''}'" for day in table.days_written_since(before)) or "NULL"
+        last_fold = f"if(coalesce(string(trade_date), '') IN ({written}), {fold}, {last_fold})"
+    return table.read().selectExpr(*TICKS.names, "trade_date", f"{last_fold} AS last_fold")
+
+
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that staging drops, as read back from their quarantine table."""
     ticks = Dataset(spark, data_dir).read("stock_prices")

@@ -1,36 +1,80 @@
-"""Read Parquet files, in batch or as a stream."""
+"""Read Parquet files, in batch or as a stream, whether they are flat, nested or partitioned."""
 
+import re
+from collections import defaultdict
+from hashlib import sha256
 from posixpath import split
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickloom.schemas import TICKS
+from tickloom.schemas import LOADED_TICKS
 from tickloom.sources.storage import Folder
-from tickloom.sources.tables import VersionedTable
+from tickloom.sources.tables import DAY_COLUMN, VersionedTable
 
+# The most bytes of files that a stream takes in one batch, unless it is given a number of files.
+BATCH_BYTES_SETTING = "spark.tickloom.batchBytes"
+BATCH_BYTES_PER_CORE = 32 << 20
 
-def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """One Parquet file, or all the files below a folder."""
-    return spark.read.schema(schema).parquet(str(path), recursiveFileLookup=True)
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The size limit of a micro-batch. It follows the cluster, never the table."""
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+
+
+def read_files(
+    spark: SparkSession, path: str, schema: StructType, with_day: bool = False
+) -> DataFrame:
+    """One Parquet file, or all the files below a folder, in the columns of ``schema``.
+
+    ``with_day`` also keeps the ``trade_date`` of a table that is partitioned by it, to prune by.
+    """
+    partitions = Folder(spark, path).partition_columns()
+    if with_day and DAY_COLUMN in partitions:
+        schema = StructType(list(schema)).add(DAY_COLUMN, "date")
+    # A recursive lookup finds files in any subfolder, but would lose partition columns.
+    nested = set(partitions).isdisjoint(schema.names)
+    rows = spark.read.schema(schema).parquet(str(path), recursiveFileLookup=nested)
+    return rows if nested else rows.select(schema.names)
 
 
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like :func:`read_files`, but as a stream that also picks up files added later."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """Like :func:`read_files`, but as a stream of bounded batches that picks up later files too.
+
+    A partitioned folder must have its first partition before the stream starts.
+    """
+    folder = Folder(spark, path)
+    nested = set(folder.partition_columns()).isdisjoint(schema.names)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", nested)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folder = Folder(spark, path)
+    else:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     if folder.is_file():
         # Spark streams a lone file only if a glob pattern names it.
         parent, name = split(folder.uri())
         return reader.parquet(f"{parent}/{{{name}}}")
-    return reader.parquet(folder.path)
+    return reader.parquet(folder.path).select(schema.names)
 
 
-def read_ticks(spark: SparkSession, path: str) -> DataFrame:
+def read_ticks(spark: SparkSession, path: str, schema: StructType = LOADED_TICKS) -> DataFrame:
     """A tick table, whether it is plain files, the loader's batches or a compacted table."""
     compacted = VersionedTable(spark, path)
-    return compacted.read() if compacted.exists() else read_files(spark, path, TICKS)
+    return compacted.read() if compacted.exists() else read_files(spark, path, schema, with_day=True)
+
+
+def day_versions(table: DataFrame) -> dict[str, str] | None:
+    """A digest of each day's file names, which changes whenever rows are added to that day.
+
+    ``table`` must be a whole table as read. The result is ``None`` unless it is partitioned by day.
+    """
+    files = defaultdict(list)
+    for name in sorted(table.inputFiles()):
+        day = re.search(f"/{DAY_COLUMN}=([^/]+)/", name)
+        files[day and day[1]].append(name)
+    if None in files or not files:
+        return None
+    return {day: sha256(repr(names).encode()).hexdigest()[:16] for day, names in files.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tickloom.sources.files import read_files, stream_files
+from tickloom.sources.files import batch_bytes, read_files, stream_files
 from tickloom.sources.storage import Folder, scratch_path, write_parquet
 
 BATCHES = 3
@@ -19,10 +19,10 @@ _MIN_ROWS_PER_FILE, _MAX_ROWS_PER_FILE = 20_000, 2_000_000
 
 
 class Batched(NamedTuple):
-    """A path, and how many of its files make up one micro-batch."""
+    """A path, and how many of its files make up one micro-batch; ``None`` leaves it to their size."""
 
     path: str
-    files_per_batch: int
+    files_per_batch: int | None
 
 
 def in_batches(
@@ -30,13 +30,17 @@ def in_batches(
 ) -> Batched:
     """Arrange for a table to be streamed in about ``batches`` batches, in no particular order.
 
-    A file is the smallest batch, so a table with too few files is first copied to more.
+    A file is the smallest batch, so a table with too few files is first copied to more. A table
+    that is too large for so few batches takes as many as their size limit requires, unless a single
+    one is asked for.
     """
     rows = read_files(spark, path, schema)
     if len(rows.inputFiles()) < batches:
         path = scratch_path(spark, "replay")
         _write_for_batches(rows, path, batches)
         rows = read_files(spark, path, schema)
+    if batches > 1 and Folder(spark, path).size() > batches * batch_bytes(spark):
+        return Batched(path, None)
     return Batched(path, _files_per_batch(len(rows.inputFiles()), batches))
 
 

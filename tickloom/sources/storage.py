@@ -22,6 +22,8 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+_MADE_IN_THIS_RUN: set[str] = set()
+
 
 class Folder:
     """A folder reached through Hadoop's file system API. Names are relative to it.
@@ -32,6 +34,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -57,10 +60,24 @@ class Folder:
         """The last path segment of everything that matches a glob pattern, in order."""
         return [match.getPath().getName() for match in self._glob(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._glob(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def paths(self, pattern: str) -> list[str]:
+        """The full path of everything that matches a glob pattern."""
+        return [match.getPath().toString() for match in self._glob(pattern)]
+
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def partition_columns(self) -> list[str]:
+        """The columns that subfolders named ``column=value`` stand for, outermost first."""
+        columns, path = [], self._hadoop_path(self.path)
+        while self._fs.isDirectory(path):
+            entries = self._fs.listStatus(path, self._glob_filter("*=*"))
+            path = next((entry.getPath() for entry in entries if entry.isDirectory()), None)
+            if path is None:
+                break
+            columns.append(path.getName().partition("=")[0])
+        return columns
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not yet taken."""
@@ -68,6 +85,20 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(source, target):
             raise OSError(f"cannot publish {self / new_name}; is another writer at work?")
 
+    def new_name(self, prefix: str) -> str:
+        """An unused name for a subfolder, which this run may later :meth:`discard`."""
+        name = prefix + unique_name()
+        _MADE_IN_THIS_RUN.add(self / name)
+        return name
+
+    def discard(self, name: str) -> bool:
+        """Delete a subfolder, or a part of one, only if this run made it. Returns whether it did."""
+        if self / name.partition("/")[0] not in _MADE_IN_THIS_RUN or ".." in name:
+            return False
+        self._fs.delete(self._hadoop_path(self / name), True)
+        _MADE_IN_THIS_RUN.discard(self / name)
+        return True
+
     def read_json(self, name: str):
         """The content of a small JSON file."""
         stream = self._fs.open(self._hadoop_path(self / name))
@@ -95,11 +126,21 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._known = 0
+
+    def entry(self, number: int) -> dict:
+        """One entry. Before the first, which has the number 1, they are empty."""
+        return self._folder.read_json(f"{number:012d}.json") if number > 0 else {}
 
     def last(self) -> dict:
-        """The current entry, or an empty one before the first."""
-        name = self._folder.last_name("*.json")
-        return self._folder.read_json(name) if name else {}
+        """The current entry. It is found by doubling steps, without listing the folder."""
+        step = 1
+        while step:
+            if self._folder.has(f"{self._known + step:012d}.json"):
+                self._known, step = self._known + step, 2 * step
+            else:
+                step //= 2
+        return self.entry(self._known)
 
     def follow(self, previous: dict, **content) -> None:
         """Add the entry after ``previous``. Fails if another writer has done so already."""

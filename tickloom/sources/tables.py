@@ -1,12 +1,13 @@
 """Two ways to publish plain Parquet safely: append whole batches, or switch to a new version.
 
 Both write with Spark and then commit with one rename, so readers never see half a write and a
-failed job leaves the table as it was. Neither deletes anything.
+failed job leaves the table as it was.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +15,51 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import utc_date
 from tickloom.functions.columns import extend
-from tickloom.sources.storage import Folder, Journal, cached, unique_name, write_parquet
+from tickloom.sources.storage import Folder, Journal, cached, write_parquet
 
 DAY_COLUMN = "trade_date"
 MAX_ROWS_PER_FILE = 10_000_000
+SUPERSEDED_FOLDER = "_superseded"
+
+_STREAM_LABEL = re.compile(r"(.+)-(\d{10})")
 
 
 class AppendTable:
-    """A folder of labelled batches. Appending the same label again does nothing."""
+    """A folder of labelled batches. Appending the same label again does nothing.
+
+    With ``split_by``, each batch is partitioned by the UTC date of that timestamp column and sorted
+    by it, so that readers open only the days, and mostly only the hours, that they ask for.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark, self.path, self.schema = spark, str(path), schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, split_by: str | None = None
+    ):
+        self.spark, self.path, self.split_by = spark, str(path), split_by
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = Folder(spark, path)
         self._folder.create()
 
     def labels(self) -> list[str]:
         """The labels of the batches committed so far."""
-        return [name.removeprefix("batch-") for name in self._folder.names("batch-*")]
+        return [name.removeprefix("batch=") for name in self._folder.names("batch=*")]
+
+    def labels_after(self, marks: Mapping[str, int]) -> tuple[list[str], dict[str, int]]:
+        """The labels that ``marks`` don't cover, and the marks that cover them too.
+
+        A stream commits its batches in order, so one mark stands for all of them up to a number.
+        """
+        new, advanced = [], dict(marks)
+        for label in self.labels():
+            numbered = _STREAM_LABEL.fullmatch(label)
+            name, number = (numbered[1], int(numbered[2])) if numbered else (label, 0)
+            if number > marks.get(name, -1):
+                new.append(label)
+                advanced[name] = max(number, advanced.get(name, 0))
+        return new, advanced
 
     def has(self, label: str) -> bool:
         """Whether the batch with this label is committed."""
-        return self._folder.has(f"batch-{label}")
+        return self._folder.has(f"batch={label}")
 
     def append(
         self, rows: DataFrame, label: str, before_commit: Callable[[], None] | None = None
@@ -42,16 +67,41 @@ class AppendTable:
         """Add ``rows`` as one batch, all or nothing, unless it is there already."""
         if self.has(label):
             return
-        draft = f"_draft-{unique_name()}"
-        write_parquet(rows, self._folder / draft, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-        if before_commit:
-            before_commit()
-        self._folder.rename(draft, f"batch-{label}")
-
-    def read(self, labels: Iterable[str] | None = None) -> DataFrame:
-        """The rows committed at this moment, or those of some batches."""
-        paths = [self.path] if labels is None else [self._folder / f"batch-{n}" for n in labels]
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        if self.split_by:
+            dated = extend(rows, **{DAY_COLUMN: utc_date(self.split_by)})
+            rows = dated.sortWithinPartitions(DAY_COLUMN, self.split_by)
+        draft = self._folder.new_name("_draft-")
+        try:
+            write_parquet(
+                rows,
+                self._folder / draft,
+                partitionBy=DAY_COLUMN if self.split_by else None,
+                maxRecordsPerFile=MAX_ROWS_PER_FILE,
+            )
+            if before_commit:
+                before_commit()
+            self._folder.rename(draft, f"batch={label}")
+        finally:
+            self._folder.discard(draft)
+
+    def read(
+        self, labels: Iterable[str] | None = None, days: Iterable[date | None] | None = None
+    ) -> DataFrame:
+        """The rows committed at this moment, or those of some batches or days.
+
+        The rows of a split table also have their ``trade_date``.
+        """
+        schema = StructType(list(self.schema))
+        if self.split_by:
+            schema.add(DAY_COLUMN, "date")
+        if labels is None and days is None:
+            paths = [self.path]
+        else:
+            pattern = "batch=*" if labels is None else f"batch={_any_of(labels)}"
+            if days is not None:
+                pattern += f"/{DAY_COLUMN}={_any_of(map(_day_name, days))}"
+            paths = self._folder.paths(pattern)
+        return _read_parts(self.spark, self.path, paths, schema)
 
 
 class VersionedTable:
@@ -61,13 +111,24 @@ class VersionedTable:
     the table. With ``split_by``, rows are partitioned by the UTC date of that timestamp column
     (or by ``trade_date`` itself, if they have it), and days that don't change are not rewritten.
     ``notes`` are committed together with the rows, which lets a job record its progress.
+
+    Readers of the last ``keep_versions`` earlier versions are not disturbed. Older folders are
+    deleted if this run wrote them. Those of other runs are kept below ``_superseded``, where Spark
+    doesn't look. With no version kept, a plain Parquet read of the folder thus gives the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, split_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, split_by: str | None = None, keep_versions: int = 1
+    ):
         self.spark, self.path, self.split_by = spark, str(path), split_by
+        self.keep_versions = keep_versions
         self._folder = Folder(spark, path)
         self._journal = Journal(spark, self._folder / "_versions")
 
+    def version(self) -> int:
+        """The number of the current version, or 0 before the first."""
+        return self._journal.last().get("number", 0)
+
     def exists(self) -> bool:
         """Whether any version is committed."""
         return bool(self._journal.last())
@@ -77,9 +138,15 @@ class VersionedTable:
         return self._journal.last().get("notes", {})
 
     def live_folders(self) -> list[str]:
-        """The current version's folders within the table, by day. All others may be expired."""
+        """The current version's folders within the table, by day."""
         return [folder for _, folder in sorted(self._journal.last().get("folders", {}).items())]
 
+    def days_written_since(self, number: int) -> list[date | None]:
+        """The stored days of a split table whose files are newer than a version."""
+        then = self._journal.entry(number).get("folders", {}).items()
+        names = sorted(name for name, _ in self._journal.last().get("folders", {}).items() - then)
+        return [date.fromisoformat(name) if name[:1].isdigit() else None for name in names]
+
     def days(self) -> list[date]:
         """The stored days, in order."""
         names = self._journal.last().get("folders", {})
@@ -90,17 +157,20 @@ class VersionedTable:
         return [day for (day,) in self._with_day(rows).select(DAY_COLUMN).distinct().collect()]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The current version, or some of its days. Later writes don't affect the result."""
+        """The current version, or some of its days."""
         version = self._journal.last()
         if not version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema, folders = StructType.fromJson(version["schema"]), version["folders"]
+        folders = version["folders"]
         wanted = folders.keys() if days is None else folders.keys() & map(_day_name, days)
-        reader = self.spark.read.schema(schema)
-        if wanted:
-            reader = reader.option("basePath", self.path)
-        paths = [self._folder / folders[name] for name in sorted(wanted)]
-        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
+        return self._read(version, (folders[name] for name in wanted))
+
+    def rewritten_since(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The days that have been written since a version that is still kept: then, and now."""
+        version = self._journal.last()
+        then = set(self._journal.entry(number).get("folders", {}).values())
+        now = set(version["folders"].values())
+        return self._read(version, then - now), self._read(version, now - then)
 
     def replace(
         self,
@@ -110,27 +180,40 @@ class VersionedTable:
         max_rows_per_file: int = MAX_ROWS_PER_FILE,
     ) -> None:
         """Make ``rows`` the content of the table, or only of ``days``, which may end up empty."""
-        version, target = self._journal.last(), f"write=w{unique_name()}"
-        write_parquet(
-            self._with_day(rows) if self.split_by else rows,
-            self._folder / target,
-            small=True,
-            partitionBy=DAY_COLUMN if self.split_by else None,
-            maxRecordsPerFile=max_rows_per_file,
-        )
-
+        version, target = self._journal.last(), self._folder.new_name("write=w")
         folders = {} if days is None else dict(version.get("folders", {}))
         for day in days or ():
             folders.pop(_day_name(day), None)
-        written = self._folders_in(target)
-        if overlap := folders.keys() & written.keys():
-            raise ValueError(f"rows fall on days that were not to be replaced: {sorted(overlap)}")
+        try:
+            write_parquet(
+                self._with_day(rows) if self.split_by else rows,
+                self._folder / target,
+                small=True,
+                partitionBy=DAY_COLUMN if self.split_by else None,
+                maxRecordsPerFile=max_rows_per_file,
+            )
+            written = self._folders_in(target)
+            if overlap := folders.keys() & written.keys():
+                raise ValueError(f"rows fall on days that were not to be replaced: {sorted(overlap)}")
+        except Exception:
+            self._folder.discard(target)
+            raise
+        if not written:
+            self._folder.discard(target)
+
+        folders |= written
+        superseded = sorted(set(version.get("folders", {}).values()) - set(folders.values()))
+        earlier = [superseded, *version.get("earlier", [])]
         self._journal.follow(
             version,
             schema=rows.schema.jsonValue(),
-            folders=folders | written,
+            folders=folders,
+            earlier=earlier[: self.keep_versions],
             notes=({} if days is None else version.get("notes", {})) | (notes or {}),
         )
+        for names in earlier[self.keep_versions :]:
+            for name in names:
+                self._expire(name)
 
     def merge(
         self,
@@ -161,6 +244,18 @@ class VersionedTable:
         version = self._journal.last()
         self._journal.follow(version, **version | {"notes": version["notes"] | notes})
 
+    def _read(self, version: dict, folders: Iterable[str]) -> DataFrame:
+        paths = [self._folder / name for name in sorted(folders)]
+        return _read_parts(self.spark, self.path, paths, StructType.fromJson(version["schema"]))
+
+    def _expire(self, name: str) -> None:
+        write = name.partition("/")[0]
+        if len(self._folder.names(f"{write}/{DAY_COLUMN}=*")) <= 1 and self._folder.has(name):
+            name = write
+        if self._folder.has(name) and not self._folder.discard(name):
+            Folder(self.spark, self._folder / SUPERSEDED_FOLDER).create()
+            self._folder.rename(name, f"{SUPERSEDED_FOLDER}/{name.replace('/', '-')}")
+
     def _with_day(self, rows: DataFrame) -> DataFrame:
         if DAY_COLUMN in rows.columns:
             return rows
@@ -173,6 +268,18 @@ class VersionedTable:
         return {name.partition("=")[2]: f"{target}/{name}" for name in names}
 
 
+def _read_parts(spark: SparkSession, root: str, paths: list[str], schema: StructType) -> DataFrame:
+    reader = spark.read.schema(schema)
+    if paths:
+        reader = reader.option("basePath", root)
+    return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
+
+
+def _any_of(names: Iterable[str]) -> str:
+    """A glob pattern for a list of names."""
+    return "{" + ",".join(names) + "}"
+
+
 def _day_name(day: date | None) -> str:
     """How Spark spells a day in the name of a partition folder."""
     return day.isoformat() if day else "__HIVE_DEFAULT_PARTITION__"

@@ -6,13 +6,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import extend
 from tickloom.schemas import MESSAGES, TOPIC_NAME
 from tickloom.sources.files import read_files, stream_files
-from tickloom.sources.storage import Journal
+from tickloom.sources.numbering import Numbering
 from tickloom.sources.tables import AppendTable
 
 # Delivery settings of the Kafka producer.
@@ -24,8 +24,7 @@ PRODUCER_OPTIONS = {
     "kafka.retry.backoff.ms": "1000",
 }
 
-# The low 33 bits of monotonically_increasing_id count the rows of one task.
-_ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
+KAFKA_OFFSETS_PER_CORE = 500_000
 
 
 class Topic(Protocol):
@@ -35,7 +34,7 @@ class Topic(Protocol):
         """Every retained message."""
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
-        """The messages from the earliest on, at most ``batch_size`` offsets or files at a time."""
+        """The messages from the earliest on, in bounded batches of so many offsets or files."""
 
     def send(self, messages: DataFrame, label: str) -> bool:
         """Publish a batch of ``key``, ``value`` and maybe ``headers``; false if it was a repeat."""
@@ -65,19 +64,13 @@ class FolderTopic:
         batches = AppendTable(self.spark, self.path, MESSAGES)
         if batches.has(label):
             return False
-        journal = Journal(self.spark, f"{self.path}/_offsets")
-        reserved = journal.last()
-        first, tasks = reserved.get("next_offset", 0), messages.rdd.getNumPartitions()
-        replanned = "raise_error('more tasks than planned, so offsets would collide')"
-        task = f"if(spark_partition_id() < {tasks}, spark_partition_id(), {replanned})"
-        written = Observation()
-        placed = extend(
+        routed = extend(
             messages.withColumn("topic", F.lit(self.name)),
             partition=f"pmod(xxhash64(key), {self.partitions})",
-            offset=f"{first}L + {_ROW_IN_TASK} * {tasks} + {task}",
             timestamp="current_timestamp()",
-        ).observe(written, F.expr(f"coalesce(max(offset) + 1, {first}L) AS next_offset"))
-        batches.append(placed, label, before_commit=lambda: journal.follow(reserved, **written.get))
+        )
+        placed, reserve = Numbering(self.spark, f"{self.path}/_offsets").number(routed, "offset")
+        batches.append(placed, label, reserve)
         return True
 
 
@@ -111,7 +104,8 @@ class KafkaTopic:
         return self.spark.read.load(format=self.connector, **self.reader_options()).to(MESSAGES)
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
-        options = self.reader_options(batch_size)
+        cores = self.spark.sparkContext.defaultParallelism
+        options = self.reader_options(batch_size or cores * KAFKA_OFFSETS_PER_CORE)
         return self.spark.readStream.load(format=self.connector, **options).to(MESSAGES)
 
     def send(self, messages: DataFrame, label: str) -> bool:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import EPOCH, HOUR, MINUTE, bucket_start, shifted
+from tickloom.functions.clock import EPOCH, HOUR, MINUTE, bucket_offset, bucket_start, shifted
 from tickloom.functions.columns import extend, named
 from tickloom.functions.numeric import is_finite
 from tickloom.functions.status import Thresholds
 from tickloom.operators.bars import (
+    SUMMARY_MEASURES,
     as_hourly_bars,
     merge_summaries,
     partial_summaries,
-    tick_summaries,
 )
 from tickloom.operators.messages import published_ticks
 from tickloom.sources.tables import VersionedTable
@@ -29,10 +29,17 @@ def closed_hourly_bars(staged: DataFrame, wait: timedelta = 10 * MINUTE) -> Data
 
     The bar's state is dropped at that moment, and later ticks for it are ignored.
     """
-    timed = extend(staged, event_time=shifted("recorded_at", _EVENT_TIME_SHIFT))
-    ticks = tick_summaries(timed, "symbol", "event_time")
+    # Time and id as one number: a hash aggregate can compare that, where a struct needs a sort.
+    place = f"CAST({bucket_offset('recorded_at', HOUR)} AS decimal(10,0)) * {2**64}BD + id"
+    ticks = extend(staged, event_time=shifted("recorded_at", _EVENT_TIME_SHIFT), place=place)
     waited = ticks.withWatermark("event_time", f"{wait.total_seconds()} seconds")
-    bars = merge_summaries(waited, "symbol", F.window("event_time", "1 hour"))
+    bars = waited.groupBy("symbol", F.window("event_time", "1 hour")).agg(
+        *named(
+            opening="struct(min_by(price, place) AS price)",
+            closing="struct(max_by(price, place) AS price)",
+            **SUMMARY_MEASURES,
+        )
+    )
     return as_hourly_bars(extend(bars, bar_start=shifted("window.start", -_EVENT_TIME_SHIFT)))
 
 

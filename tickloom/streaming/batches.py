@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.sources.storage import Folder, unique_name
@@ -49,6 +49,11 @@ def stream_writer(stream: DataFrame, checkpoint: str, interval: str | None) -> D
     return stream.writeStream.option("checkpointLocation", str(checkpoint)).trigger(**trigger)
 
 
+def has_started(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a stream has ever run with this checkpoint."""
+    return Folder(spark, checkpoint).has(_STREAM_NAME_FILE)
+
+
 def for_each_batch(
     stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -87,13 +92,20 @@ def aggregate_into(
 def run_with_restarts(
     start: Callable[[], StreamingQuery], restarts: int = 3, pause_seconds: float = 1.0
 ) -> None:
-    """Run a job to its end, restarting it from its checkpoint after up to ``restarts`` failures."""
-    for remaining in range(restarts, -1, -1):
+    """Run a job to its end, restarting it from its checkpoint after each failure.
+
+    It gives up after ``restarts`` restarts in a row that completed no batch.
+    """
+    failures = 0
+    while True:
+        query = start()
         try:
-            start().awaitTermination()
+            query.awaitTermination()
             return
         except StreamingQueryException as failure:
-            if not remaining:
+            has_progressed = any("addBatch" in each.durationMs for each in query.recentProgress)
+            failures = 1 if has_progressed else failures + 1
+            if failures > restarts:
                 raise
-            log.warning("restarting after a failure (%d left): %.200s", remaining - 1, failure)
+            log.warning("restarting after failure %d in a row: %.200s", failures, failure)
             time.sleep(pause_seconds)

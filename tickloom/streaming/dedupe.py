@@ -1,35 +1,43 @@
 """Pass on each tick of a stream once, however far apart its copies arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import HOUR, near_buckets
+from tickloom.functions.clock import HOUR, bucket_days, near_buckets
 from tickloom.functions.numeric import PRICE_TYPE
 from tickloom.operators.duplicates import dedupe_ticks
 from tickloom.operators.lookups import occupied_buckets
+from tickloom.sources.storage import cached
 from tickloom.sources.tables import AppendTable
 from tickloom.streaming.batches import Batch, for_each_batch
 
 FIRST_COPIES = f"symbol string, recorded_at timestamp, id bigint, price {PRICE_TYPE}, volume bigint"
 
 
+def first_copies(spark: SparkSession, path: str) -> AppendTable:
+    """The table of the ticks that were passed on, by day."""
+    return AppendTable(spark, path, FIRST_COPIES, split_by="recorded_at")
+
+
 def append_first_copies(
     staged: DataFrame, target: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the ticks whose symbol and time are new to the table ``target``.
 
     ``dropDuplicates`` would hold every key in executor state forever. Here the table itself is the
-    memory, and a batch reads only the keys of the hours that it has ticks for.
+    memory, and a batch opens only the days, and reads only the hours, that it has ticks for.
     """
-    table = AppendTable(staged.sparkSession, target, FIRST_COPIES)
+    table = first_copies(staged.sparkSession, target)
 
     def add(batch: Batch) -> None:
         if table.has(batch.label):
             return
-        hours = occupied_buckets(batch.rows, "recorded_at", HOUR)
-        seen = table.read().where(near_buckets("recorded_at", hours, HOUR))
-        firsts = dedupe_ticks(batch.rows, ["price", "volume"]).drop("copies")
-        table.append(firsts.join(seen, ["symbol", "recorded_at"], "left_anti"), batch.label)
+        with cached(batch.rows) as new:
+            hours = occupied_buckets(new, "recorded_at", HOUR)
+            seen = table.read(days=bucket_days(hours, HOUR))
+            seen = seen.where(near_buckets("recorded_at", hours, HOUR))
+            firsts = dedupe_ticks(new, ["price", "volume"]).drop("copies")
+            table.append(firsts.join(seen, ["symbol", "recorded_at"], "left_anti"), batch.label)
 
     ticks = staged.select("symbol", "recorded_at", "id", "price", "volume")
     return for_each_batch(ticks, add, checkpoint, interval)

@@ -9,6 +9,7 @@ from tickloom.functions.clock import (
     DAY,
     EPOCH,
     MINUTE,
+    bucket_days,
     bucket_number,
     longer_than,
     near_buckets,
@@ -56,7 +57,7 @@ class DeliveryCheck:
             raise ValueError("the deadline must divide a day evenly")
         self.deadline = deadline
         self._waiting = VersionedTable(spark, f"{target}/waiting", split_by="sent_at")
-        self._receipts = AppendTable(spark, f"{target}/receipts", _RECEIPT_SCHEMA)
+        self._receipts = AppendTable(spark, f"{target}/receipts", _RECEIPT_SCHEMA, "stored_at")
 
     def watch(
         self, messages: DataFrame, ticks: DataFrame, checkpoint: str, interval: str | None = None
@@ -86,13 +87,14 @@ class DeliveryCheck:
             buckets, clock = self._reach(events)
             receipts = events.where("stored_at IS NOT NULL").selectExpr(*_RECEIPT)
             self._receipts.append(receipts, batch.label)
-            deciding = near_buckets("stored_at", buckets | {n + 1 for n in buckets}, self.deadline)
+            deciding = buckets | {n + 1 for n in buckets}
+            nearby = self._receipts.read(days=bucket_days(deciding, self.deadline))
+            nearby = nearby.where(near_buckets("stored_at", deciding, self.deadline))
 
-            days = set(map(self._day, buckets))
+            days = bucket_days(buckets, self.deadline)
             messages = events.where("sent_at IS NOT NULL").selectExpr(*_MESSAGE)
             if self._waiting.exists():
                 messages = messages.unionByName(self._waiting.read(days))
-            nearby = self._receipts.read().where(deciding)
             notes = batch.progress | {"clock": clock, "settled": False}
             self._waiting.replace(without_receipt(messages, nearby, self.deadline), days, notes)
 

@@ -5,12 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import now, shifted, utc_date
+from tickloom.functions.clock import DAY, EPOCH, as_utc, bucket_days, bucket_number, micros, now
+from tickloom.functions.columns import named
 from tickloom.functions.status import Thresholds
-from tickloom.jobs.models import Marts
-from tickloom.jobs.refresh import Refresh
+from tickloom.jobs.models import Marts, coverage
+from tickloom.jobs.refresh import Refresh, can_refresh
+from tickloom.operators.lookups import occupied_buckets
 from tickloom.operators.quality import SPAN_INPUTS
-from tickloom.operators.staging import LOOKBACK
+from tickloom.operators.staging import LOOKBACK, within_lookback
 from tickloom.operators.timeliness import merge_sessions, session_fragments
 from tickloom.sources.storage import cached
 from tickloom.sources.tables import AppendTable, VersionedTable
@@ -24,27 +26,42 @@ def track_sessions(
     interval: str | None = None,
     max_gap: timedelta = Thresholds.max_gap,
 ) -> StreamingQuery:
-    """Keep each symbol's unbroken stretches of ticks. A late tick may extend one or join two."""
+    """Keep each symbol's unbroken stretches of ticks. A late tick may extend one or join two.
+
+    Sessions are stored by the day of their end, and the table's notes say how far back each day's
+    sessions reach. A batch rewrites its own days and those that reach one of its ticks.
+    """
     table = VersionedTable(staged.sparkSession, target, split_by="session_end")
+    gap = micros(max_gap)
 
     def add(batch: Batch) -> None:
         if batch.is_in(table):
             return
-        fragments = session_fragments(batch.rows, max_gap)
-        if not table.exists():
-            table.replace(merge_sessions(fragments, max_gap), notes=batch.progress)
-            return
-        with cached(fragments):
-            # Sessions that ended too long before the batch's oldest tick can't change.
-            reach = fragments.selectExpr(utc_date(shifted("min(session_start)", -max_gap))).first()
-            days = [day for day in table.days() if reach[0] and day >= reach[0]]
-            sessions = merge_sessions(fragments.unionByName(table.read(days)), max_gap)
-            table.replace(sessions, days, batch.progress)
+        stored = table.notes().get("extents", {})
+        with cached(session_fragments(batch.rows, max_gap)) as fragments:
+            new = _extents(fragments)
+            touched = new.keys() | {
+                day
+                for day, (start, end) in stored.items()
+                if any(start - gap <= last and first <= end + gap for first, last in new.values())
+            }
+            days = [EPOCH.date() + int(day) * DAY for day in touched]
+            parts = fragments.unionByName(table.read(days)) if table.exists() else fragments
+            with cached(merge_sessions(parts, max_gap)) as sessions:
+                extents = {day: stored[day] for day in stored.keys() - touched} | _extents(sessions)
+                table.replace(sessions, days, batch.progress | {"extents": extents})
 
     ticks = staged.select("symbol", "recorded_at", "price")
     return for_each_batch(ticks, add, checkpoint, interval)
 
 
+def _extents(sessions: DataFrame) -> dict[str, tuple[int, int]]:
+    """By the number of the day on which sessions end, their first start and last end."""
+    days = sessions.groupBy(*named(day=bucket_number("session_end", DAY)))
+    bounds = named(start="unix_micros(min(session_start))", end="unix_micros(max(session_end))")
+    return {str(day): (start, end) for day, start, end in days.agg(*bounds).collect()}
+
+
 def track_quality(
     staged: DataFrame,
     marts: Marts,
@@ -57,14 +74,18 @@ def track_quality(
     """Keep the quality mart current, as of a fixed moment or else the time of each batch.
 
     Exact distinct counts and gaps that late ticks split need the ticks themselves. They are kept
-    in a narrow log, from which a batch recomputes just the hours that it has ticks for.
+    in a narrow log by day, from which a batch recomputes just the hours that it has ticks for.
     """
     ticks = staged.select(*SPAN_INPUTS)
-    seen = AppendTable(staged.sparkSession, f"{checkpoint}/ticks", ticks.schema)
+    seen = AppendTable(staged.sparkSession, f"{checkpoint}/ticks", ticks.schema, "recorded_at")
 
     def add(batch: Batch) -> None:
         seen.append(batch.rows, batch.label)
-        new = seen.read([batch.label])
-        Refresh(seen.read(), marts, as_of or now(), lookback, arrivals=new).quality_mart(thresholds)
+        moment, new = as_of or now(), seen.read([batch.label])
+        days = None
+        if can_refresh(marts.quality_spans, coverage(moment, lookback, thresholds)):
+            recent = occupied_buckets(within_lookback(new, moment, lookback), "recorded_at", DAY)
+            days = bucket_days(recent, DAY) | {(as_utc(moment) - lookback).date()}
+        Refresh(seen.read(days=days), marts, moment, lookback, arrivals=new).quality_mart(thresholds)
 
     return for_each_batch(ticks, add, checkpoint, interval)

@@ -27,8 +27,8 @@ def _outcome_counts(faults: Iterable[str]) -> list[Column]:
     return named(**{PUBLISHED: "count_if(reject_reason IS NULL)"}, **counts)
 
 
-def _tallies(counts: dict[str, int]) -> dict[str, Tally]:
-    return {outcome: Tally(count) for outcome, count in counts.items() if count}
+def _tallies(counts: dict[str, int]) -> list[Tally]:
+    return [Tally(outcome, count) for outcome, count in counts.items() if count]
 
 
 def publisher_counters(spark: SparkSession, checkpoint: str) -> BatchCounters:
