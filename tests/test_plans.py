@@ -8,7 +8,9 @@ from tests.builders import at, frame, tick
 from tickloom.jobs.maintenance import compact_ticks
 from tickloom.operators import bars, lookups, quality, timeliness
 from tickloom.operators.messages import published_ticks
+from tickloom.operators.offsets import unread_messages
 from tickloom.operators.staging import stage_ticks
+from tickloom.plans.catalog import QUERIES
 from tickloom.plans.dataset import AS_OF, Dataset
 
 
@@ -47,6 +49,24 @@ def test_a_compacted_table_is_pruned_by_day(spark, tmp_path, plan_of):
         assert ">= 2024-01-" in lines(plan, "PartitionFilters")[0]
 
 
+def test_a_given_table_that_is_partitioned_by_day_is_pruned_too(spark, tmp_path, plan_of):
+    ticks = frame(spark, [tick(1, "A", "10:00", 1)]).selectExpr("*", "date(timestamp) trade_date")
+    ticks.write.parquet(str(tmp_path / "stock_prices.parquet"), partitionBy="trade_date")
+    plan = plan_of(Dataset(spark, tmp_path).bars(at("12:00")))
+    assert ">= 2024-01-03" in lines(plan, "PartitionFilters")[0]
+
+
+def test_starting_positions_reach_the_scan(data, plan_of):
+    plan = plan_of(published_ticks(unread_messages(data.read("tick_messages"), {0: 8, 3: 21})))
+    assert "GreaterThan(offset,20)" in lines(plan, "PushedFilters")[0] and "Join" not in plan
+
+
+@pytest.mark.parametrize("name", ["tick_gaps", "price_spikes", "smoothed_tick_prices"])
+def test_a_sliced_plan_scans_the_ticks_at_most_twice(spark, data, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, data.folder))
+    assert "slice#" in plan and len(lines(plan, "Location")) <= 2
+
+
 def test_messages_are_decoded_once_and_without_a_shuffle(data, plan_of):
     plan = plan_of(published_ticks(data.read("tick_messages")).where("price > 0"))
     assert plan.count(") ArrowEvalPython") == 1

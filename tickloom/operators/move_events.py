@@ -12,7 +12,6 @@ all before it in the slice. That allows three steps, of which only a small one i
 import sys
 from collections.abc import Iterator
 from fractions import Fraction
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +38,7 @@ _EVENTS = (
     " event_number bigint, direction int, ticks_skipped bigint"
 )
 _BLOCK = 2048
+_LOOKAHEAD = 16
 
 
 def price_move_events(staged: DataFrame, percent: float = 1) -> DataFrame:
@@ -66,13 +66,30 @@ def price_move_events(staged: DataFrame, percent: float = 1) -> DataFrame:
     )
 
 
+def _least_step(prices, move: Fraction):
+    """The smallest whole difference that is ``move`` of a price, or of each in an array."""
+    whole, rest = prices // move.denominator, prices % move.denominator
+    return whole * move.numerator - (-rest * move.numerator) // move.denominator
+
+
+def _next_nearby(prices: np.ndarray, move: Fraction) -> np.ndarray:
+    """For all places at once, how far ahead the next event is; 0 if beyond the lookahead."""
+    fits_long = move <= 1 and move.denominator < 2**31
+    steps = _least_step(prices if fits_long else prices.astype(object), move)
+    ahead = np.zeros(len(prices), np.uint8)
+    for distance in range(_LOOKAHEAD, 0, -1):
+        is_event = np.abs(prices[distance:] - prices[:-distance]) >= steps[:-distance]
+        np.putmask(ahead[:-distance], is_event, distance)
+    return ahead
+
+
 def _first_outside(lows: np.ndarray, highs: np.ndarray, anchor: int, step: int) -> int | None:
     outside = (lows <= anchor - step) | (highs >= anchor + step)
     return int(outside.argmax()) if outside.any() else None
 
 
 class _Path:
-    """One slice's prices in order, with extremes per block to skip quiet stretches.
+    """One slice's prices in order. Close events are looked up, and quiet blocks are skipped.
 
     An anchor of zero stands for "no event yet": every price is far enough from it.
     """
@@ -83,10 +100,11 @@ class _Path:
         starts = np.arange(0, len(self.prices), _BLOCK)
         self.lows = np.minimum.reduceat(self.prices, starts)
         self.highs = np.maximum.reduceat(self.prices, starts)
+        self.ahead = _next_nearby(self.prices, move).tobytes()
 
     def next_event(self, start: int, anchor: int) -> int | None:
         """The first place from ``start`` on whose price is far enough from ``anchor``."""
-        step, block = ceil(anchor * self.move), start // _BLOCK + 1
+        step, block = _least_step(anchor, self.move), start // _BLOCK + 1
         near = self.prices[start : block * _BLOCK]
         if (place := _first_outside(near, near, anchor, step)) is not None:
             return start + place
@@ -95,6 +113,8 @@ class _Path:
 
     def event_after(self, place: int) -> int | None:
         """The event that follows one at ``place``."""
+        if distance := self.ahead[place]:
+            return place + distance
         return self.next_event(place + 1, int(self.prices[place]))
 
     def records(self) -> list[int]:
@@ -103,7 +123,7 @@ class _Path:
         places = []
         for place in np.flatnonzero(np.diff(highs - lows, prepend=-1)).tolist():
             places.append(place)
-            if highs[place] - lows[place] >= 2 * ceil(int(highs[place]) * self.move):
+            if highs[place] - lows[place] >= 2 * _least_step(int(highs[place]), self.move):
                 break
         return places
 
@@ -143,7 +163,7 @@ def _chain(outcomes: Iterator[pa.RecordBatch], move: Fraction) -> Iterator[pa.Re
                 symbol, anchor, events, skipped = outcome.symbol, 0, 0, 0
             inherited.append((symbol, outcome.slice, anchor, events, skipped))
             prices = outcome.record_price
-            record = _first_outside(prices, prices, anchor, ceil(anchor * move))
+            record = _first_outside(prices, prices, anchor, _least_step(anchor, move))
             if record is None:
                 skipped += outcome.size
             else:

@@ -25,7 +25,7 @@ SMALL_GROUP_SETTING = "spark.tickloom.smallGroupRows"
 SMALL_GROUP_ROWS = 50_000
 
 # A group of more rows is always cut, so that a slice's columns fit a Python worker's memory.
-LARGE_GROUP_ROWS = 4_000_000
+LARGE_GROUP_ROWS = 2_000_000
 
 # Groups are hashed to tasks, which only evens out if each task gets several.
 _GROUPS_PER_TASK = 8
@@ -100,6 +100,7 @@ class Series:
     order: tuple[str, ...]
     busy: str = "true"
     range_rows: int = SMALL_GROUP_ROWS
+    has_carried: bool = False
 
     @classmethod
     def of(
@@ -128,10 +129,10 @@ class Series:
 
     def in_ranges(self) -> Series:
         """Cut the busy keys anew, into :func:`sorted_slices` of ``range_rows`` rows."""
-        rows = self.rows.drop("slice")
+        rows = self._settled_rows().drop("slice")
         busy = sorted_slices(rows.where(self.busy), (*self.keys, *self.order), self.range_rows)
         quiet = extend(rows.where(f"NOT {self.busy}"), slice="0L")
-        return replace(self, rows=busy.unionByName(quiet))
+        return replace(self, rows=busy.unionByName(quiet), has_carried=False)
 
     @property
     def is_sliced(self) -> bool:
@@ -172,10 +173,15 @@ class Series:
 
         The windows come first, as they leave the rows grouped and sorted the way the join needs.
         """
-        slices = self.rows.where(self.busy).groupBy(*self.slice_keys).agg(*named(**summary))
+        rows = self._settled_rows()
+        slices = rows.where(self.busy).groupBy(*self.slice_keys).agg(*named(**summary))
         per_slice = slices.select(*self.slice_keys, *named(**carried))
-        rows = extend(self.rows, **inside).join(per_slice, list(self.slice_keys), "left")
-        return replace(self, rows=rows)
+        rows = extend(rows, **inside).join(per_slice, list(self.slice_keys), "left")
+        return replace(self, rows=rows, has_carried=True)
+
+    def _settled_rows(self) -> DataFrame:
+        """Rows that are cheap to read twice. A carry reads them twice, so chains would multiply."""
+        return materialize(self.rows, "series") if self.has_carried else self.rows
 
     def with_previous(self, **columns: str) -> Series:
         """Add the previous row's value of non-null columns; null on a key's first row."""
@@ -213,8 +219,8 @@ class Series:
         for name, (function, _) in calls.items():
             carried[f"{name}_carried"] = f"{function}({name}) {self.across_slices(slice_frame)}"
             combined[name] = combine[function].format(name, f"{name}_carried")
-        rows = self.carry(inside, summary or applied, carried).rows
-        return replace(self, rows=extend(rows, **combined).drop(*carried))
+        series = self.carry(inside, summary or applied, carried)
+        return replace(series, rows=extend(series.rows, **combined).drop(*carried))
 
 
 def _over(keys: Sequence[str], order: Sequence[str], frame: str) -> str:
