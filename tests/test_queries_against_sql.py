@@ -7,6 +7,7 @@ import pytest
 from tests.builders import write_dataset
 from tests.compare import assert_same_rows, expected
 from tests.hostile import hostile_dataset
+from tickloom.operators.series import SMALL_GROUP_ROWS, SMALL_GROUP_SETTING
 from tickloom.plans.catalog import QUERIES
 from tickloom.plans.crosscheck import has_sql
 
@@ -33,7 +34,7 @@ ORDERED = [
 ]
 
 CASES = [(dataset, name) for dataset in ("sample", "hostile", "empty") for name in WITH_SQL]
-CASES += [("crowded", name) for name in ORDERED]
+CASES += [(dataset, name) for dataset in ("crowded", "unsliced") for name in ORDERED]
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,7 @@ def datasets(tmp_path_factory, sample_data):
         "sample": str(sample_data / "sf0.01"),
         "hostile": hostile_dataset(folder / "hostile", seed=1),
         "crowded": hostile_dataset(folder / "crowded", seed=2, crowded_share=0.35),
+        "unsliced": hostile_dataset(folder / "unsliced", seed=3),
         "empty": write_dataset(folder / "empty"),
     }
 
@@ -54,6 +56,8 @@ def results(request, spark, datasets):
     def run(dataset, name):
         session = spark.newSession()
         session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+        if dataset == "unsliced":
+            session.conf.set(SMALL_GROUP_SETTING, SMALL_GROUP_ROWS)
         return QUERIES[name](session, datasets[dataset]).toArrow()
 
     items = [item for item in request.session.items if item.module is request.module]
