@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,10 +109,15 @@ class Folder:
 
     def write_json(self, name: str, content) -> None:
         """Create a small JSON file, all or nothing."""
+        self.write_bytes(name, [json.dumps(content).encode()])
+
+    def write_bytes(self, name: str, chunks: Iterable[bytes]) -> None:
+        """Create a file from chunks that need not fit in memory together, all or nothing."""
         draft = f"_draft-{unique_name()}"
         stream = self._fs.create(self._hadoop_path(self / draft))
         try:
-            stream.write(json.dumps(content).encode())
+            for chunk in chunks:
+                stream.write(chunk)
         finally:
             stream.close()
         self.rename(draft, name)
