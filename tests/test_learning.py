@@ -55,10 +55,9 @@ def test_components_follow_long_chains(spark):
     assert values(roots, "node", "root") == sorted(wanted)
 
 
-@pytest.mark.parametrize("max_basis_entries", [30 * 30, 30 * 8])
-def test_factors_are_the_leading_eigenvectors(spark, returns, max_basis_entries):
-    found = factors.market_factors(long_form(spark, returns), max_basis_entries=max_basis_entries)
-    found = found.toPandas()
+@pytest.mark.parametrize("block_width", [3, 8, 32])
+def test_factors_are_the_leading_eigenvectors(spark, returns, block_width):
+    found = factors.market_factors(long_form(spark, returns), block_width=block_width).toPandas()
     matrix = returns.drop(columns=["FLAT", "RARE"]).fillna(0).corr().to_numpy()
     strengths = np.linalg.eigvalsh(matrix)[::-1][:3]
     loadings = found.pivot(index="symbol", columns="factor", values="loading").to_numpy()
@@ -67,6 +66,14 @@ def test_factors_are_the_leading_eigenvectors(spark, returns, max_basis_entries)
     np.testing.assert_allclose(loadings.T @ loadings, np.eye(3), atol=1e-9)
 
 
+def test_factors_hold_for_nearly_constant_returns(spark, returns):
+    wobble = np.random.default_rng(1).integers(0, 4, len(returns))
+    steady = returns[["S00", "S01"]].assign(STEADY=0.01 + wobble * np.spacing(0.01))
+    found = factors.market_factors(long_form(spark, steady)).toPandas()
+    strengths = np.linalg.eigvalsh(steady.assign(STEADY=wobble).fillna(0).corr())[::-1]
+    np.testing.assert_allclose(found.groupby("factor").explained_share.first(), strengths / 3)
+
+
 def test_there_are_no_more_factors_than_symbols(spark, returns):
     found = factors.market_factors(long_form(spark, returns[["S00", "S01"]]))
     assert values(found, "factor") == [1, 1, 2, 2]
@@ -136,6 +143,11 @@ def test_a_forecast_knows_nothing_of_its_own_hour_or_later(spark):
     assert last == (at("10:00"), 1, 50)
 
 
+def test_a_level_rests_on_all_earlier_bars(spark):
+    bars = bars_with_ranges(spark, {hour: 1 if hour < 300 else 3 for hour in range(500)})
+    assert values(forecast.range_examples(bars), "hour", "levels")[-1][1] == [1, 1, 1]
+
+
 def test_an_untrained_forecast_is_zero(spark):
     bars = bars_with_ranges(spark, {0: 1, 1: 2})
     predictions, _ = forecast.backtest_range_forecast(bars, at("00:00"))
@@ -167,6 +179,24 @@ def test_planted_anomalies_are_found_by_a_profile_of_earlier_ticks(spark):
     assert values(scores.where("id = 5998"), "anomaly_score") == [0]
 
 
+def test_daily_opens_and_returns_from_bad_prints_are_no_anomalies(spark):
+    random, ticks = Random(2), []
+    for day, minute in product([4, 5, 8, 9, 10], range(390)):
+        time = at(f"01-{day:02} 14:30") + timedelta(minutes=minute, seconds=random.uniform(0, 30))
+        price = 500 if (day, minute) == (8, 100) else 100 + random.gauss(0, 0.05)
+        if not (day == 9 and 60 <= minute < 180):
+            ticks.append(tick(1000 * day + minute, "DAY", time, price))
+    scores = anomalies.tick_anomaly_scores(staged(spark, ticks))
+    assert values(scores.where("is_anomaly"), "id", "reason") == [(8100, "move"), (9180, "gap")]
+
+
+def test_a_thin_symbol_gets_all_three_scores(spark):
+    ticks = [tick(n, "THIN", f"10:0{n}", 100 + n % 2, volume=100 + n) for n in range(9)]
+    ticks.append(tick(9, "THIN", "12:00", 300, volume=10**6))
+    scores = anomalies.tick_anomaly_scores(staged(spark, ticks)).where("id = 9")
+    assert min(values(scores, "move_score", "volume_score", "gap_score")[0]) > 1
+
+
 def test_every_tick_is_scored_and_a_first_tick_has_no_move(spark, sample_data):
     scores = research.tick_anomaly_scores(spark, sample_data / "sf0.01").toPandas()
     assert len(scores) == Dataset(spark, sample_data / "sf0.01").staged().count()

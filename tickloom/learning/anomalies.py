@@ -2,12 +2,12 @@
 
 A fixed 10% rule misses a 1% jump in a symbol that moves in hundredths of a percent. Here each
 symbol gets a profile of its moves, volumes and gaps. It uses quantiles, so the anomalies in the
-history don't distort it.
+history don't distort it. The fewer ticks a symbol has, the more its profile leans on the market's.
 """
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import seconds_between
+from tickloom.functions.clock import DAY, EPOCH, MINUTE, bucket_number, bucket_offset, micros
 from tickloom.functions.columns import extend, first_match, named
 from tickloom.operators.series import Series
 from tickloom.sources.storage import materialize
@@ -16,53 +16,122 @@ from tickloom.sources.storage import materialize
 # slight wobble as infinite.
 SIGNALS = {"move": 1e-6, "volume": 0.05, "gap": 0.25}
 
+# The market's profile weighs as much as this many of a symbol's own ticks.
+POOL_TICKS = 3
+
 # The distance from the 10th to the 90th percentile of a standard normal distribution.
 _NORMAL_WIDTH = 2.5631
 
+_SLOT = 30 * MINUTE
+_DAY_SLOTS = DAY // _SLOT
+_WEEK_SLOTS = 7 * _DAY_SLOTS
+_QUIET_SHARE = 0.1
+
 _TICK = ("id", "symbol", "recorded_at", "price", "volume")
 
 
+def active_hours(staged: DataFrame) -> DataFrame:
+    """Per symbol, ``active``: how many half hours of the week it trades in before each one starts.
+
+    A half hour of weekdays, or of weekends, is closed if it came round at least twice in the symbol's
+    life and had under a tenth of its average ticks. Once could be an outage.
+    """
+    slot = bucket_number("recorded_at", _SLOT)
+    counts = staged.groupBy("symbol", *named(place=f"int(pmod({slot}, {_WEEK_SLOTS}))")).agg(
+        *named(ticks="count(*)", first=f"min({slot})", last=f"max({slot})")
+    )
+    weeks = counts.groupBy("symbol").agg(
+        *named(
+            counts="map_from_entries(collect_list(struct(place, ticks)))",
+            rate="sum(ticks) / (max(last) - min(first) + 1)",
+            first="min(first)",
+            last="max(last)",
+        )
+    )
+    places = extend(
+        extend(weeks, place=f"explode(sequence(0, {_WEEK_SLOTS - 1}))"),
+        ticks="coalesce(counts[place], 0)",
+        visits=f"floor((last - place) / {_WEEK_SLOTS}) - floor((first - place - 1) / {_WEEK_SLOTS})",
+    ).drop("counts")
+    is_weekend = f"(place div {_DAY_SLOTS} + {EPOCH.weekday()}) % 7 >= 5"
+    alike = f"OVER (PARTITION BY symbol, place % {_DAY_SLOTS}, {is_weekend})"
+    visits, ticks = f"sum(visits) {alike}", f"sum(ticks) {alike}"
+    places = extend(places, open=f"int({visits} < 2 OR {ticks} >= {_QUIET_SHARE} * rate * {visits})")
+    places = extend(places, so_far="sum(open) OVER (PARTITION BY symbol ORDER BY place)")
+    active = named(active="array_prepend(sort_array(collect_list(smallint(so_far))), 0S)")
+    return materialize(places.groupBy("symbol").agg(*active), "active-hours")
+
+
+def _active_seconds(time: str) -> str:
+    """A clock that runs only in the half hours in which the symbol is ``active``."""
+    slot = bucket_number(time, _SLOT)
+    place = f"int(pmod({slot}, {_WEEK_SLOTS}))"
+    weeks = f"floor({slot} / {_WEEK_SLOTS}) * active[{_WEEK_SLOTS}]"
+    part = f"(active[{place} + 1] - active[{place}]) * {bucket_offset(time, _SLOT)}"
+    return f"((({weeks} + active[{place}]) * {micros(_SLOT)}L + {part}) / 1e6)"
+
+
 def tick_signals(staged: DataFrame) -> DataFrame:
     """Every tick with its three signals, on scales where they are roughly bell-shaped.
 
     The move is the log return per square root of elapsed time, since prices drift further over a
-    longer pause. Volume and gap are logarithmic.
+    longer pause. It is taken from the tick before the last if that is far nearer, so the way back
+    from a bad print is no move. Volume and gap are logarithmic, and a gap counts only the
+    symbol's active hours.
     """
+
+    def move_from(tick: str) -> str:
+        # A price rounded to zero is the largest of moves, and must not drop out as undefined.
+        ratio = f"greatest(double(price), 5e-5) / greatest(double({tick}.price), 5e-5)"
+        seconds = f"(unix_micros(recorded_at) - unix_micros({tick}.recorded_at)) / 1e6"
+        return f"ln({ratio}) / sqrt(1 + {seconds})"
+
     series = Series.over_time(staged.select(*_TICK))
-    ticks = series.with_previous(previous_at="recorded_at", previous_price="price").rows
-    elapsed = f"(1 + {seconds_between('previous_at', 'recorded_at')})"
-    # A price that was rounded to zero is the largest of moves, and must not drop out as undefined.
-    log_return = "ln(greatest(double(price), 5e-5) / greatest(double(previous_price), 5e-5))"
+    ticks = series.with_previous(last="struct(recorded_at, price)").with_previous(older="last").rows
+    moves = extend(ticks, short=move_from("last"), long=move_from("older"))
+    gap = f"{_active_seconds('recorded_at')} - {_active_seconds('last.recorded_at')}"
     signals = named(
-        move_signal=f"{log_return} / sqrt({elapsed})",
+        move_signal="if(abs(long) < abs(short) / 4, long, short)",
         volume_signal="asinh(volume)",
-        gap_signal=f"ln({elapsed})",
+        gap_signal=f"ln(1 + {gap})",
     )
-    return ticks.select(*_TICK, *signals)
+    return moves.join(active_hours(staged), "symbol").select(*_TICK, *signals)
 
 
-def symbol_profiles(signals: DataFrame, min_ticks: int = 20) -> DataFrame:
-    """Each signal's centre and spread per symbol. A centre takes at least ``min_ticks`` values."""
+def symbol_profiles(signals: DataFrame) -> DataFrame:
+    """Per symbol, each signal's number of values, centre and spread."""
     measures = {}
-    for name, least_spread in SIGNALS.items():
-        deciles = f"percentile_approx({name}_signal, array(0.1D, 0.5D, 0.9D), 1000)"
-        spread = f"({deciles}[2] - {deciles}[0]) / {_NORMAL_WIDTH}D"
-        measures[f"{name}_centre"] = f"if(count({name}_signal) >= {min_ticks}, {deciles}[1], NULL)"
-        measures[f"{name}_spread"] = f"greatest({spread}, {least_spread}D)"
+    for name in SIGNALS:
+        centre, spread = _centre_and_spread(f"{name}_signal")
+        measures[f"{name}_count"] = f"count({name}_signal)"
+        measures[f"{name}_centre"], measures[f"{name}_spread"] = centre, spread
     return materialize(signals.groupBy("symbol").agg(*named(**measures)), "profiles")
 
 
+def _centre_and_spread(value: str) -> tuple[str, str]:
+    deciles = f"percentile_approx({value}, array(0.1D, 0.5D, 0.9D), 1000)"
+    return f"{deciles}[1]", f"({deciles}[2] - {deciles}[0]) / {_NORMAL_WIDTH}D"
+
+
 def score_ticks(signals: DataFrame, profiles: DataFrame, threshold: float = 6) -> DataFrame:
-    """How many spreads each signal is from its centre; 0 where either is unknown.
+    """How many spreads each signal is from its centre; 0 where the signal is undefined.
 
     ``anomaly_score`` is the largest of the three, and ``reason`` names it if it is over
-    ``threshold``. Only a gap longer than usual counts. The moves of a new or thin symbol are held
-    against those of the typical one; volumes and gaps differ too much between symbols for that.
+    ``threshold``. Only a gap longer than usual counts. Every profile is shrunk towards the market's,
+    whose spread includes that between symbols. A new symbol has the market's alone.
     """
-    known = profiles.where("move_centre IS NOT NULL")
-    (typical_spread,) = known.selectExpr("coalesce(percentile_approx(move_spread, 0.5), 0)").first()
-    away = {name: f"({name}_signal - {name}_centre) / {name}_spread" for name in SIGNALS}
-    away["move"] = f"coalesce({away['move']}, try_divide(move_signal, {typical_spread}D))"
+    pooled = []
+    for name in SIGNALS:
+        centre, between = _centre_and_spread(f"{name}_centre")
+        spread = f"hypot(percentile_approx({name}_spread, 0.5), {between})"
+        pooled.append(f"struct(coalesce({centre}, 0), coalesce({spread}, 1))")
+
+    away = {}
+    for (name, least), (centre, spread) in zip(SIGNALS.items(), profiles.selectExpr(*pooled).first()):
+        own = f"{name}_count / ({name}_count + {POOL_TICKS})"
+        centre = f"({centre}D + coalesce({own} * ({name}_centre - ({centre}D)), 0))"
+        spread = f"{spread}D + coalesce({own} * ({name}_spread - {spread}D), 0)"
+        away[name] = f"({name}_signal - {centre}) / greatest({spread}, {least}D)"
     scores = named(
         move_score=f"coalesce(abs({away['move']}), 0)",
         volume_score=f"coalesce(abs({away['volume']}), 0)",

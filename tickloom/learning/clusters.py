@@ -18,7 +18,7 @@ _MAX_ITERATIONS = 200
 _SEEDS = range(10)
 
 # K-means samples its start per partition, so a repeatable result needs a fixed layout of the rows.
-_LAYOUT_PARTITIONS = 8
+_ROWS_PER_PARTITION = 200_000
 
 
 def symbol_day_clusters(report: DataFrame, clusters: int = 5) -> DataFrame:
@@ -26,8 +26,9 @@ def symbol_day_clusters(report: DataFrame, clusters: int = 5) -> DataFrame:
 
     ``distance`` from a row to the mean of its cluster tells how unusual it is even there.
     """
-    days = report.select("symbol", "date", *named(**FEATURES))
-    laid_out = days.repartition(_LAYOUT_PARTITIONS, "symbol").sortWithinPartitions("symbol", "date")
+    days = checkpointed(report.select("symbol", "date", *named(**FEATURES)))
+    partitions = days.count() // _ROWS_PER_PARTITION + 1
+    laid_out = days.repartition(partitions, "symbol").sortWithinPartitions("symbol", "date")
     points = _standardize(checkpointed(laid_out))
     assigned = _assign(points, clusters)
 

@@ -25,9 +25,20 @@ _PAIRS = "symbol_a string, symbol_b string, shared_hours bigint, correlation dou
 
 
 def return_correlations(
-    returns: DataFrame, min_shared_hours: int = MIN_OBSERVATIONS, symbols_per_block: int = 128
+    returns: DataFrame,
+    min_shared_hours: int = MIN_OBSERVATIONS,
+    symbols_per_block: int = 128,
+    min_correlation: float | None = None,
 ) -> DataFrame:
-    """The Pearson correlation of each two symbols' returns over the hours that they share."""
+    """The Pearson correlation of each two symbols' returns over the hours that they share.
+
+    Pairs under ``min_correlation``, if it is given, never leave their tile.
+    """
+
+    def correlate(tile: pd.DataFrame) -> pd.DataFrame:
+        pairs = _correlate_tile(tile, min_shared_hours)
+        return pairs if min_correlation is None else pairs[pairs.correlation >= min_correlation]
+
     returns = materialize(returns.select("symbol", "hour", "log_return"), "returns")
     blocks = max(1, ceil(returns.select("symbol").distinct().count() / symbols_per_block))
     placed = extend(
@@ -36,8 +47,7 @@ def return_correlations(
         partner=f"explode(sequence(0, {blocks - 1}))",
     )
     tiled = extend(placed, tile=f"least(block, partner) * {blocks} + greatest(block, partner)")
-    tiles = tiled.groupBy("tile")
-    return tiles.applyInPandas(lambda rows: _correlate_tile(rows, min_shared_hours), _PAIRS)
+    return tiled.groupBy("tile").applyInPandas(correlate, _PAIRS)
 
 
 def _correlate_tile(returns: pd.DataFrame, min_shared_hours: int) -> pd.DataFrame:
@@ -77,10 +87,10 @@ def _pearson(one: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def correlated_groups(
-    correlations: DataFrame, symbols: DataFrame, min_correlation: float = 0.5
+    returns: DataFrame, symbols: DataFrame, min_correlation: float = 0.5
 ) -> DataFrame:
     """Give each of ``symbols`` the group that chains of strong correlations connect it to."""
-    strong = correlations.where(f"correlation >= {min_correlation}D")
+    strong = return_correlations(returns, min_correlation=min_correlation)
     links = checkpointed(strong.select("symbol_a", "symbol_b"))
     ends = links.selectExpr("explode(array(symbol_a, symbol_b)) AS symbol")
     members = (

@@ -1,32 +1,31 @@
 """The strongest common factors in hourly returns: principal components of their correlations.
 
-They are found by subspace iteration. Each pass has Spark multiply the standardized returns with a
-basis of limited size, split by hours, so the returns never leave the cluster. Up to a couple of
-thousand symbols the basis is complete, and a single pass gives the exact answer.
+They are found by a restarted block Krylov iteration, at every size. In each pass Spark multiplies the
+correlation matrix with a narrow block of vectors, straight from the sparse returns and spread by
+hours over all tasks. The matrix is never formed, and only a few dozen values per symbol travel.
 """
 
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import HOUR, bucket_number
 from tickloom.functions.columns import extend, named
 from tickloom.learning.regressions import MIN_OBSERVATIONS
-from tickloom.sources.storage import materialize
+from tickloom.sources.storage import cached, materialize
 
 # This module's code travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The basis is broadcast, so it may hold this many doubles (32 MB) and no more.
-MAX_BASIS_ENTRIES = 4_000_000
+BLOCK_WIDTH = 32
 
 _LOADINGS = "symbol string, factor int, explained_share double, loading double"
-_HOURS_PER_TASK = 168
-_MAX_PASSES = 500
+_BLOCKS_BEFORE_RESTART = 8
+_DENSE_VALUES = 1 << 22
 
 
 def market_factors(
@@ -34,30 +33,41 @@ def market_factors(
     factors: int = 3,
     min_returns: int = MIN_OBSERVATIONS,
     tolerance: float = 1e-7,
-    max_basis_entries: int = MAX_BASIS_ENTRIES,
+    block_width: int = BLOCK_WIDTH,
 ) -> DataFrame:
     """Each symbol's loading on each factor, and the share of variance that the factor explains.
 
     Symbols with too few or constant returns are left out, and a missing return counts as zero.
     """
     spark, whole = returns.sparkSession, "OVER (PARTITION BY symbol)"
-    differ = f"min(log_return) {whole} < max(log_return) {whole}"
-    varied = f"count(*) {whole} >= {min_returns} AND {differ}"
-    kept = extend(returns, varied=varied, hour=bucket_number("hour", HOUR)).where("varied")
-    kept = materialize(kept.select("symbol", "hour", "log_return"), "returns")
-    count, hours = kept.selectExpr("count(DISTINCT symbol)", "count(DISTINCT hour)").first()
-    if not count:
+    profiled = extend(
+        returns,
+        present=f"count(*) {whole}",
+        lowest=f"min(log_return) {whole}",
+        highest=f"max(log_return) {whole}",
+    )
+    kept = materialize(profiled.where(f"present >= {min_returns} AND lowest < highest"), "returns")
+    hours = kept.select("hour").distinct().count()
+    if not hours:
         return spark.createDataFrame([], _LOADINGS)
-    factors, width = min(factors, count), min(count, max_basis_entries // count)
-    if width < factors:
-        raise ValueError(f"{count} symbols need a larger max_basis_entries")
 
-    moments = named(mean=f"sum(log_return) / {hours}", square=f"sum(pow(log_return, 2)) / {hours}")
-    scaling = kept.groupBy("symbol").agg(*moments).toArrow().to_pandas()
+    # Only a series without holes can be nearly constant. Shifting it keeps its tiny differences exact.
+    values = extend(kept, value=f"log_return - if(present = {hours}, lowest, 0)")
+    holes = f"pow(avg(value), 2) * ({hours} - count(*)) / {hours}"
+    moments = named(mean=f"sum(value) / {hours}", norm=f"sqrt(count(*) * (var_pop(value) + {holes}))")
+    scaling = values.groupBy("symbol").agg(*moments).toArrow().to_pandas()
     scaling = scaling.set_index("symbol").sort_index()
-    scaling["norm"] = np.sqrt((scaling["square"] - scaling["mean"] ** 2) * hours)
-
-    strengths, loadings = _leading_eigenpairs(kept, scaling, factors, width, tolerance)
+    count, factors = len(scaling), min(factors, len(scaling))
+
+    by_hour = values.groupBy("hour").agg(*named(entries="collect_list(struct(symbol, value))"))
+    with cached(by_hour.select("entries")) as rows:
+        strengths, loadings = _leading_eigenpairs(
+            lambda block: _correlations_times(block, rows, scaling),
+            count,
+            factors,
+            max(block_width, factors),
+            tolerance,
+        )
     loadings *= np.where(loadings.sum(axis=0) < 0, -1, 1)
     columns = {
         "symbol": np.repeat(scaling.index.to_numpy(), factors),
@@ -69,37 +79,41 @@ def market_factors(
 
 
 def _leading_eigenpairs(
-    returns: DataFrame, scaling: pd.DataFrame, count: int, width: int, tolerance: float
+    times: Callable[[np.ndarray], np.ndarray], size: int, count: int, width: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    image = np.random.default_rng(0).standard_normal((len(scaling), width))
-    for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(image).Q
-        image = _correlations_times(basis, returns, scaling)
+    """The largest eigenvalues and their vectors, of a symmetric matrix known only by its products."""
+    basis = image = np.zeros((size, 0))
+    directions = np.random.default_rng(0).standard_normal((size, width))
+    while True:
+        block = np.linalg.qr(np.hstack([basis, directions])).Q[:, basis.shape[1] :]
+        basis, image = np.hstack([basis, block]), np.hstack([image, times(block)])
         values, rotation = np.linalg.eigh(basis.T @ image)
-        values, rotation = values[::-1][:count], rotation[:, ::-1][:, :count]
+        values, rotation = values[::-1][:width], rotation[:, ::-1][:, :width]
         vectors = basis @ rotation
-        if np.abs(image @ rotation - vectors * values).max() <= tolerance:
-            return values, vectors
-    raise ArithmeticError("the factors did not converge; raise max_basis_entries")
-
-
-def _correlations_times(basis: np.ndarray, returns: DataFrame, scaling: pd.DataFrame) -> np.ndarray:
-    """The correlation matrix times ``basis``, as a sum over stretches of hours."""
-    shared = returns.sparkSession.sparkContext.broadcast((basis, scaling))
-    parts = (
-        extend(returns, stretch=f"hour div {_HOURS_PER_TASK}")
-        .groupBy("stretch")
-        .applyInPandas(lambda rows: _stretch_product(rows, shared), "entry bigint, part double")
-    )
+        directions = image @ rotation - vectors * values
+        if basis.shape[1] == size or np.abs(directions[:, :count]).max() <= tolerance:
+            return values[:count], vectors[:, :count]
+        if basis.shape[1] >= _BLOCKS_BEFORE_RESTART * width:
+            basis, image = vectors, image @ rotation
+
+
+def _correlations_times(block: np.ndarray, hours: DataFrame, scaling: pd.DataFrame) -> np.ndarray:
+    """The correlation matrix times ``block``, as a sum over hours."""
+    shared = hours.sparkSession.sparkContext.broadcast((block, scaling))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors, scale = shared.value
+        product, step = np.zeros(vectors.shape), _DENSE_VALUES // len(scale) + 1
+        for rows in (b["entries"][i : i + step] for b in batches for i in range(0, len(b), step)):
+            symbols, values = rows.flatten().flatten()
+            dense = np.zeros((len(rows), len(scale)))
+            hour = np.repeat(np.arange(len(rows)), rows.value_lengths())
+            dense[hour, scale.index.get_indexer(symbols.to_pandas())] = values
+            standardized = (dense - scale["mean"].to_numpy()) / scale["norm"].to_numpy()
+            product += standardized.T @ (standardized @ vectors)
+        yield pa.record_batch({"entry": np.arange(product.size), "part": product.ravel()})
+
+    parts = hours.mapInArrow(multiply, "entry bigint, part double")
     entries = parts.groupBy("entry").agg(*named(total="sum(part)")).toArrow().sort_by("entry")
     shared.destroy()
-    return entries["total"].to_numpy().reshape(basis.shape)
-
-
-def _stretch_product(returns: pd.DataFrame, shared: Broadcast) -> pd.DataFrame:
-    basis, scaling = shared.value
-    dense = returns.pivot(index="hour", columns="symbol", values="log_return")
-    dense = dense.reindex(columns=scaling.index).fillna(0.0).to_numpy()
-    standardized = (dense - scaling["mean"].to_numpy()) / scaling["norm"].to_numpy()
-    product = standardized.T @ (standardized @ basis)
-    return pd.DataFrame({"entry": np.arange(product.size), "part": product.ravel()})
+    return entries["total"].to_numpy().reshape(block.shape)

@@ -7,27 +7,54 @@ The model is built from quantiles throughout, and treats the two apart.
   of its past ranges, times a factor learnt for each *mood*: how the last bar compared to the level.
 * A wild range depends on how many ticks the hour has. Hours are pooled by their expected
   *activity*, and where most in a pool were wild, or the level is no guide, its median is used.
+
+Every estimate leans towards a more general one the fewer examples it rests on. Which quantile, what
+counts as wild and what as most are chosen on the last quarter of the training period.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import DAY, bucket_offset, instant
 from tickloom.functions.columns import extend, named
-from tickloom.operators.series import Series, with_middle
+from tickloom.operators.series import BEFORE_HERE
 from tickloom.operators.trends import hour_before
 from tickloom.sources.storage import materialize
 
-_WILD_RANGE = 10
-_MOSTLY = 0.6
-_LEVEL_QUANTILE = 0.35
-_MIN_BARS, _MAX_BARS = 5, 168
-_MIN_EXAMPLES = 30
+LEVEL_QUANTILES = (0.25, 0.375, 0.5)
+WILD_RANGES = (5, 20)
+WILD_SHARES = (0.5, 0.7)
+
+# A general estimate weighs as much as this many examples, or bars, of a specific one.
+_PRIOR_EXAMPLES, _PRIOR_BARS = 10, 1
+
+
+class Settings(NamedTuple):
+    """One choice from each of the three lists above."""
+
+    level_quantile: float
+    wild_range: float
+    wild_share: float
+
+    @property
+    def level(self) -> str:
+        """The quantile of the symbol's earlier ranges."""
+        return f"levels[{LEVEL_QUANTILES.index(self.level_quantile)}]"
+
+    @property
+    def mood(self) -> str:
+        """0, 1 or 2, as the last range was at most the level, twice the level or more."""
+        return f"int(previous_range > {self.level}) + int(previous_range > 2 * {self.level})"
+
+
+CANDIDATES = [Settings(*values) for values in product(LEVEL_QUANTILES, WILD_RANGES, WILD_SHARES)]
 
 
 class Accuracy(NamedTuple):
@@ -42,25 +69,25 @@ def range_examples(bars: DataFrame) -> DataFrame:
     """Each bar that directly follows another, with its range and what was known before its hour."""
 
     def earlier(*keys: str) -> str:
-        frame = f"ROWS BETWEEN {_MAX_BARS} PRECEDING AND 1 PRECEDING"
-        return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY hour {frame})"
+        return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY hour {BEFORE_HERE})"
 
     width = "double(hour_high - hour_low) / double(hour_high) * 100"
+    quantiles = ", ".join(f"{quantile}D" for quantile in LEVEL_QUANTILES)
     history = extend(
         extend(bars.where("hour_low > 0"), actual_range=width),
         previous_range=hour_before("actual_range"),
         previous_ticks=hour_before("update_count"),
         usual_ticks=f"avg(update_count) {earlier('symbol', bucket_offset('hour', DAY))}",
-        past=f"sort_array(collect_list(actual_range) {earlier('symbol')})",
-    ).where("previous_range IS NOT NULL")
-    level = f"if(size(past) >= {_MIN_BARS}, past[int((size(past) - 1) * {_LEVEL_QUANTILE})], NULL)"
-    return extend(history, level=level).selectExpr(
+        levels=f"percentile_approx(actual_range, array({quantiles}), 1000) {earlier('symbol')}",
+        past_bars=f"count(*) {earlier('symbol')}",
+    )
+    return history.where("previous_range IS NOT NULL").selectExpr(
         "symbol",
         "hour",
         "previous_range",
         "actual_range",
-        "level",
-        "int(previous_range > level) + int(previous_range > 2 * level) AS mood",
+        "levels",
+        "past_bars",
         "int(log2(coalesce(usual_ticks, previous_ticks))) AS activity",
     )
 
@@ -70,52 +97,84 @@ def _lookup(table: dict[int, float], key: str, default: float) -> str:
     return f"CASE {key}{branches} ELSE {default}D END" if table else f"{default}D"
 
 
+def _median(value: str, weight: str = "1L") -> str:
+    """An exact weighted median of values up to 100. Rounding bounds how many it must remember."""
+    return f"percentile(round(least({value}, 100), 3), 0.5D, {weight})"
+
+
+def _leaning(estimate: float, examples: int, general: float) -> float:
+    return general + (estimate - general) * examples / (examples + _PRIOR_EXAMPLES)
+
+
 @dataclass(frozen=True)
 class RangeModel:
     """What is learnt: a factor per mood, and per activity the median and the wild share."""
 
+    settings: Settings
     median_range: float | None
     mood_factors: dict[int, float]
     pool_medians: dict[int, float]
     wild_shares: dict[int, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> RangeModel:
-        """Every parameter is the weighted median that minimizes the absolute error."""
-        ranges = ("actual_range AS value", "1L AS weight")
-        ratios = ("actual_range / level AS value", "ceil(level * 1e6) AS weight")
-        ordinary = examples.where(f"level > 0 AND level <= {_WILD_RANGE}")
-        samples = (
-            examples.selectExpr("'all' AS part", "0 AS number", *ranges)
-            .unionByName(examples.selectExpr("'pool' AS part", "activity AS number", *ranges))
-            .unionByName(ordinary.selectExpr("'mood' AS part", "mood AS number", *ratios))
+    def fit_each(cls, examples: DataFrame, candidates: Sequence[Settings]) -> list[RangeModel]:
+        """A model per candidate. Each parameter is the weighted median that minimizes the error."""
+        shares = ", ".join(f"avg(int(actual_range > {each.wild_range}))" for each in candidates)
+        measures = named(median=_median("actual_range"), size="count(*)", wild=f"array({shares})")
+        # At most one row per power of two, and one per candidate and mood.
+        pools = {row.activity: row for row in examples.rollup("activity").agg(*measures).collect()}
+        overall = pools.pop(None).median if pools else None
+        views = ", ".join(
+            f"struct({number} AS number, {each.level} AS level, {each.mood} AS mood,"
+            f" {each.wild_range}D AS wild_range)"
+            for number, each in enumerate(candidates)
         )
-        keys, sizes = ["part", "number"], named(weight="sum(weight)", size="count(*)")
-        values = Series.of(samples.groupBy(*keys, "value").agg(*sizes), keys, ["value"])
-        wild_share = f"sum(if(value > {_WILD_RANGE}, size, 0)) / sum(size)"
-        # At most one row per mood and per power of two.
-        fitted = (
-            with_middle(values, "middle", "weight")
-            .rows.groupBy(*keys)
-            .agg(*named(median="min(middle) / 2", wild_share=wild_share, examples="sum(size)"))
-            .where(f"part = 'all' OR examples >= {_MIN_EXAMPLES}")
+        factor = _median("actual_range / level", weight="ceil(level * 1e6)")
+        moods = (
+            examples.selectExpr("actual_range", f"inline(array({views}))")
+            .where("level > 0 AND level <= wild_range")
+            .groupBy("number", "mood")
+            .agg(*named(factor=factor, size="count(*)"))
             .collect()
         )
+        return [
+            cls(
+                settings,
+                overall,
+                {row.mood: _leaning(row.factor, row.size, 1) for row in moods if row.number == n},
+                {key: _leaning(row.median, row.size, overall) for key, row in pools.items()},
+                {key: _leaning(row.wild[n], row.size, 0) for key, row in pools.items()},
+            )
+            for n, settings in enumerate(candidates)
+        ]
 
-        def table(part: str, measure: str = "median") -> dict[int, float]:
-            return {row.number: row[measure] for row in fitted if row.part == part}
-
-        return cls(table("all").get(0), table("mood"), table("pool"), table("pool", "wild_share"))
-
-    def predict(self, examples: DataFrame) -> DataFrame:
-        """Add ``predicted_range``, which is 0 if there was nothing to train on."""
+    @classmethod
+    def fit(cls, examples: DataFrame) -> RangeModel:
+        """Try each candidate on the last quarter of the examples, and fit the best on them all."""
+        (cut,) = examples.selectExpr("percentile(unix_seconds(hour), 0.75D)").first()
+        is_late = f"unix_seconds(hour) > {cut or 0}D"
+        trials = cls.fit_each(examples.where(f"NOT {is_late}"), CANDIDATES)
+        errors = (f"round(avg(abs(actual_range - {model.formula})), 9)" for model in trials)
+        errors = [error or 0 for error in examples.where(is_late).selectExpr(*errors).first()]
+        return cls.fit_each(examples, [CANDIDATES[errors.index(min(errors))]])[0]
+
+    @property
+    def formula(self) -> str:
+        """The prediction as SQL over an example. It is 0 if there was nothing to train on."""
         if self.median_range is None:
-            return extend(examples, predicted_range="0D")
-        own = f"least(level * {_lookup(self.mood_factors, 'mood', 1)}, 100)"
+            return "0D"
+        level, wild_range = self.settings.level, self.settings.wild_range
         pooled = _lookup(self.pool_medians, "activity", self.median_range)
+        own = f"least({level} * {_lookup(self.mood_factors, self.settings.mood, 1)}, 100)"
+        prior = f"{_PRIOR_BARS} * least({pooled}, {wild_range})"
+        leaning = f"(past_bars * {own} + {prior}) / (past_bars + {_PRIOR_BARS})"
         wild_share = _lookup(self.wild_shares, "activity", 0)
-        is_ordinary = f"level <= {_WILD_RANGE} AND {wild_share} <= {_MOSTLY}"
-        return extend(examples, predicted_range=f"if({is_ordinary}, {own}, {pooled})")
+        is_ordinary = f"{level} <= {wild_range} AND {wild_share} <= {self.settings.wild_share}"
+        return f"if({is_ordinary}, {leaning}, {pooled})"
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Add ``predicted_range``."""
+        return extend(examples, predicted_range=self.formula)
 
     def accuracy(self, predictions: DataFrame) -> Accuracy:
         """How ``predictions`` compare with the baseline."""

@@ -22,8 +22,8 @@ def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of symbols that move together, directly or through others."""
-    staged = Dataset(spark, data_dir).staged()
-    return correlations.correlated_groups(return_correlations(spark, data_dir), staged)
+    data = Dataset(spark, data_dir)
+    return correlations.correlated_groups(data.returns(), data.staged())
 
 
 def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def next_hour_range_forecast(
 
 def symbol_day_clusters(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Symbol-days grouped by activity, price range and duplication."""
-    return clusters.symbol_day_clusters(data_quality(Dataset(spark, data_dir).staged(), as_of))
+    report = data_quality(Dataset(spark, data_dir).dated_staged(), as_of)
+    return clusters.symbol_day_clusters(report)
 
 
 def tick_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
