@@ -16,6 +16,7 @@ BARE = (
     "<div>Welcome to the site that has everything</div>"
     "<div>{article}<div>Share this story with your friends</div></div>"
     "<div><p>{blurb}</p><p>We store data about you.</p><div>{number}</div></div>"
+    "<div><h3>What readers say</h3><div>{other}</div></div>"
 )
 DECLARED = """<html><head><title>{other}</title><style>p {{ margin: 0 }}</style></head>
 <body class="has-sidebar"><header><h1>Site name</h1></header><nav><a href="/">{other}</a></nav>
@@ -23,7 +24,7 @@ DECLARED = """<html><head><title>{other}</title><style>p {{ margin: 0 }}</style>
 <script>write("</article>")</script><form><label>{other}</label></form>
 <section id="comments"><article><p>{other} {other}</p></article></section></article>
 <div>{other}</div></main><aside>{other}</aside><footer>{other}</footer></body></html>"""
-CLASSED = """<form><div class="page with-sidebar"><ul><li><a href="#">{other}</a></ul>
+CLASSED = """<form><div class="page sidebar-layout"><ul><li><a href="#">{other}</a></ul>
 <div class="post">{article}</div><div class="comment"><p>{other}</div></div></form>"""
 
 

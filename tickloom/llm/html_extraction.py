@@ -31,6 +31,9 @@ from tickloom.sources.storage import materialize
 # With l styles, a node's children make up ATTENUATION^l of its importance, but no less than half.
 ATTENUATION = 0.9
 
+# In choosing the main text, even a repeated text has some claim, and that by the headline has more.
+_LEAST_CLAIM, _HEADLINE_PULL = 0.05, 4
+
 _SKELETON = (
     "layout long, nodes array<struct<key: long, parent: int, role: int, style: long>>, "
     "blocks array<struct<key: long, content: long, chars: long, link_chars: long>>"
@@ -132,36 +135,62 @@ def style_tree(skeletons: DataFrame) -> DataFrame:
 
 
 def kept_nodes(nodes: list[dict], outer_cut: float, inner_cut: float) -> list[bool]:
-    """Which nodes of a layout keep their text. ``nodes`` are rows of the style tree, parents first."""
+    """Which nodes of a layout keep their text, given their style tree rows with parents first."""
     parents, roles = [node["parent"] for node in nodes], [node["role"] for node in nodes]
     is_furniture = _inherited(parents, [role == FURNITURE for role in roles])
-    is_declared = _inherited(parents, [role == ARTICLE for role in roles])
-    importance = _composite_importance(nodes, is_furniture)
-
-    def claim(number: int) -> tuple[bool, float]:
-        weight = nodes[number]["chars"] * (nodes[number]["content"] + 0.05)
-        return (False, 0.0) if is_furniture[number] else (is_declared[number] and weight > 0, weight)
-
-    main = max(range(len(nodes)), key=claim)
-    trunk = [main]
-    while trunk[-1]:
-        trunk.append(parents[trunk[-1]])
+    importance, opening = _branch_importance(nodes, is_furniture)
+    main = _main_node(nodes, parents, roles, is_furniture)
+    trunk = _ancestry(parents, main)
     declared = [number for number in trunk if roles[number] == ARTICLE]
-    article = declared[0] if declared else next(n for n in trunk if roles[n] not in (PLAIN, HEADLINE))
-    in_article = _inherited(parents, [0 < number == article for number in range(len(nodes))])
+    in_article = _branch(parents, declared[0] if declared else _container(parents, roles, main))
 
     kept, trunk = [], set(trunk)
     for number, (parent, role) in enumerate(zip(parents, roles)):
         inside = in_article[number] or role == HEADLINE
         cut = (inner_cut if inside else outer_cut) * nodes[main]["content"]
-        admitted = not is_furniture[number] and (inside or not declared)
-        if number in trunk:
-            kept.append(admitted and (number == main or nodes[number]["content"] >= cut))
+        if is_furniture[number] or (declared and not inside):
+            kept.append(False)
+        elif number in trunk:
+            kept.append(number == main or nodes[number]["content"] >= cut)
         else:
-            kept.append(admitted and importance[number] >= cut and (parent in trunk or kept[parent]))
+            # Outside the article, what opens with the template's words, say "Replies", is a widget.
+            is_widget = not inside and opening[number] < inner_cut * nodes[main]["content"]
+            is_attached = parent in trunk or kept[parent]
+            kept.append(is_attached and importance[number] >= cut and not is_widget)
     return kept
 
 
+def _main_node(nodes: list[dict], parents: list[int], roles: list[int], is_furniture: list) -> int:
+    """The node with the most important text, best in a declared article or beside the headline."""
+    usable = [number for number in range(len(nodes)) if not is_furniture[number]]
+    is_declared = _inherited(parents, [role == ARTICLE for role in roles])
+    headline = next((number for number in usable if roles[number] == HEADLINE), 0)
+    by_headline = _branch(parents, _container(parents, roles, headline))
+
+    def claim(number: int) -> tuple[bool, float]:
+        weight = nodes[number]["chars"] * (nodes[number]["content"] + _LEAST_CLAIM)
+        return is_declared[number] and weight > 0, weight * (_HEADLINE_PULL ** by_headline[number])
+
+    return max(usable, key=claim)
+
+
+def _ancestry(parents: list[int], number: int) -> list[int]:
+    """A node and those above it, up to the root."""
+    path = [number]
+    while path[-1]:
+        path.append(parents[path[-1]])
+    return path
+
+
+def _container(parents: list[int], roles: list[int], number: int) -> int:
+    return next(each for each in _ancestry(parents, number) if roles[each] not in (PLAIN, HEADLINE))
+
+
+def _branch(parents: list[int], top: int) -> list[bool]:
+    """Whether each node is ``top`` or below it. The whole page counts as no branch."""
+    return _inherited(parents, [0 < number == top for number in range(len(parents))])
+
+
 def _inherited(parents: list[int], flags: list[bool]) -> list[bool]:
     """Whether each node, or one above it, is flagged."""
     flags = list(flags)
@@ -170,8 +199,9 @@ def _inherited(parents: list[int], flags: list[bool]) -> list[bool]:
     return flags
 
 
-def _composite_importance(nodes: list[dict], is_furniture: list[bool]) -> list[float]:
-    """Each branch's importance. Within a branch, parts weigh by their amount of text."""
+def _branch_importance(nodes: list[dict], is_furniture: list[bool]) -> tuple[list, list]:
+    """Each branch's importance, in which parts weigh by their text; and that of its first text."""
+    opening = [node["content"] for node in nodes]
     chars = [node["chars"] for node in nodes]
     sums = [node["chars"] * node["content"] for node in nodes]
     importance, has_children = [0.0] * len(nodes), [False] * len(nodes)
@@ -186,7 +216,8 @@ def _composite_importance(nodes: list[dict], is_furniture: list[bool]) -> list[f
             has_children[node["parent"]] = True
             chars[node["parent"]] += chars[number]
             sums[node["parent"]] += chars[number] * importance[number]
-    return importance
+            opening[node["parent"]] = opening[number]
+    return importance, opening
 
 
 def _parsed(describe, fields: str):

@@ -24,6 +24,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Classes such as "has-sidebar" or "tag-social" say what an element has, not what it is.
+_PROPERTY_CLASS = re.compile(r"(?<!\S)(?:has|no|with|category|tag)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements, by how they shape the text.
@@ -194,7 +196,8 @@ class Outline:
 def _read_attributes(text: str) -> tuple[list[str], str, bool]:
     """The words of an element's class and id, its ARIA role, and whether it is hidden."""
     values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(text)}
-    names = _NAME_PART.findall(f"{values.get('class', '')} {values.get('id', '')}")
+    labels = f"{values.get('class', '')} {values.get('id', '')}"
+    names = _NAME_PART.findall(_PROPERTY_CLASS.sub("", labels))
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
     return [name.lower() for name in names], values.get("role", "").lower(), hidden
 
