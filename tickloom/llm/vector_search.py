@@ -177,16 +177,20 @@ class _Search:
         needed = (floors[rows, None] + squares) / 2 if self._euclidean else floors[rows, None]
         needed = needed - _ROUNDING * squares
         alive = (queries.ids[rows, None] != candidates.ids[columns]) | (not self._skip_own_id)
+        asked, offered = np.arange(len(alive)) + rows.start, np.arange(len(alive.T)) + columns.start
         for left, right in zip(queries.levels, candidates.levels):
-            left, right = left[rows], right[columns]
             # One matrix product is cheaper than picking the pairs until few of them are left.
             if np.count_nonzero(alive) > alive.size // 32:
-                alive &= left @ right.T >= needed
+                alive &= left[asked] @ right[offered].T >= needed
             else:
                 i, j = np.nonzero(alive)
-                alive[i, j] = np.einsum("ij,ij->i", left[i], right[j]) >= needed[i, j]
+                alive[i, j] = np.einsum("ij,ij->i", left[asked[i]], right[offered[j]]) >= needed[i, j]
+            in_rows, in_columns = alive.any(axis=1), alive.any(axis=0)
+            if not (in_rows.all() and in_columns.all()):
+                asked, offered = asked[in_rows], offered[in_columns]
+                alive, needed = alive[in_rows][:, in_columns], needed[in_rows][:, in_columns]
         i, j = np.nonzero(alive)
-        return i + rows.start, j + columns.start
+        return asked[i], offered[j]
 
     def _exact(self, asked: np.ndarray, offered: np.ndarray) -> np.ndarray:
         scores = np.empty(len(asked), self._queries.vectors.dtype)
