@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import by_id
 from tests.llm.test_pii import strict_spans
 from tickloom.llm import queries
+from tickloom.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +76,8 @@ def test_the_digest_of_personal_data(spark, folder, docs):
         assert set(labels) <= set(row.spans.split(","))
         for kind in ("email", "ip", "card", "phone"):
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
+
+
+def test_a_query_runs_from_the_command_line(spark, folder, tmp_path):
+    main(["nearest_vectors", "--data", folder, "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 50
