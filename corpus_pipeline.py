@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, decontaminate, redact and pack.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables,
-and works on all that the stage before it kept. All but the last return the columns of ``documents``.
+and works on all that the stage before it kept. All but the last return the columns that they were
+given, whatever their names. Texts of any length are read whole, and no rows in means no rows out.
 
     spark-submit corpus_pipeline.py CORPUS_FOLDER TARGET_FOLDER
 """
@@ -22,28 +23,44 @@ from tickloom.sources.storage import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the languages that the corpus is labelled with."""
+    """Drop the documents that resemble none of the languages that the corpus is labelled with.
+
+    Texts that are null or have no letter go too. A document without a label is judged like any
+    other; if none has a label, no language is known and all go.
+    """
     return drop_rejected(docs, fit_language_model(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of repeated rows one stays, and a null id comes last. Texts without words are nobody's copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay, as does everything if the benchmark is empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date."""
+    """Replace personal data by placeholders, and bring ``n_chars`` up to date.
+
+    Every row stays. A null text stays null, and so does its length.
+    """
     redacted = redact(docs, fit_span_classifier(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and cut them into sequences; one row each, with its token ids."""
+    """Tokenise the documents and cut them into sequences; one row each, with its token ids.
+
+    A null or empty text is its end token alone, and repeated rows are packed once each.
+    """
     return piece_index(pack_documents(docs, end_id=END_OF_DOCUMENT_ID), "token_ids")
 
 
@@ -57,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each hands on its result as Parquet in the shared folder."""
+    """Apply the stages to ``documents``. Each hands its result on as Parquet in scratch space."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir), name)
