@@ -6,12 +6,22 @@ Shingles and whole sets are identified by 64-bit hashes.
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tickloom.llm.batches import gathered, offsets_of, pack, run_starts, scaled, slices, struct, unpack
+from tickloom.llm.batches import (
+    gathered,
+    offsets_of,
+    packed_by_bucket,
+    run_starts,
+    scaled,
+    slices,
+    struct,
+    unpack,
+)
 from tickloom.llm.frames import parts_for, text_udf
 from tickloom.llm.words import AT_WHITE_SPACE, Words, extended
 
@@ -60,6 +70,7 @@ def private_shingle_counts(texts: DataFrame, width: int, total: int) -> DataFram
     ``texts`` has one column and ``total`` shingles. These are dealt to buckets as packed 32-bit
     remainders of their hashes. A collision makes a private shingle look shared, so the count may be
     too low but never too high. A slice of texts sends each shingle once, so none is a hot key.
+    The buckets' counts travel on to their nodes in packed rows as well.
     """
     buckets = parts_for(total, BUCKET_SHINGLES)
 
@@ -76,12 +87,19 @@ def private_shingle_counts(texts: DataFrame, width: int, total: int) -> DataFram
             owners = np.concatenate([owners, unpack(rows["owners"], np.int64)])
             kept, owners = _sole_owners(keys, owners)
             keys = keys[kept]
-        nodes, private = np.unique(owners[owners != _SHARED], return_counts=True)
-        yield pa.record_batch({"node": nodes, "private": private})
+        nodes, private = np.unique(owners[owners != _SHARED].view(np.uint64), return_counts=True)
+        yield packed_by_bucket(scaled(nodes, buckets), nodes=nodes, private=private.astype(np.uint32))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, private = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for rows in gathered(batches):
+            codes, nodes = pd.factorize(np.append(nodes, unpack(rows["nodes"], np.int64)))
+            private = np.bincount(codes, np.append(private, unpack(rows["private"], np.uint32)))
+        yield pa.record_batch({"node": nodes, "private": private.astype(np.int64)})
 
     dealt = texts.mapInArrow(deal, "bucket long, keys binary, owners binary")
-    counts = dealt.groupBy("bucket").applyInArrow(count, "node long, private long")
-    return counts.groupBy("node").agg(F.sum("private").alias("private"))
+    counts = dealt.groupBy("bucket").applyInArrow(count, "bucket long, nodes binary, private binary")
+    return counts.groupBy("bucket").applyInArrow(add_up, "node long, private long")
 
 
 def _sizes(sets: list[np.ndarray]) -> np.ndarray:
@@ -107,12 +125,4 @@ def _dealt(sets: list[np.ndarray], buckets: int) -> pa.RecordBatch:
     kept, owners[kept] = _sole_owners(hashes, owners)
     places = np.sort(scaled(hashes[kept], buckets) << 32 | kept)
     homes, kept = places >> 32, places & 0xFFFFFFFF
-    starts = run_starts(homes)
-    offsets = np.append(starts, len(kept))
-    return pa.record_batch(
-        {
-            "bucket": homes[starts],
-            "keys": pack(hashes[kept].astype(np.uint32), offsets),
-            "owners": pack(owners[kept], offsets),
-        }
-    )
+    return packed_by_bucket(homes, keys=hashes[kept].astype(np.uint32), owners=owners[kept])
