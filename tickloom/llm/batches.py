@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 21
-GATHER_BYTES = 1 << 25
+GATHER_BYTES = 1 << 24
+GATHER_BATCHES = 1 << 10
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,7 +65,7 @@ def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
-        if size >= GATHER_BYTES:
+        if size >= GATHER_BYTES or len(held) == GATHER_BATCHES:
             yield pa.Table.from_batches(held)
             held, size = [], 0
     if held:

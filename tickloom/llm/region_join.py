@@ -34,11 +34,11 @@ from tickloom.sources.storage import materialize
 
 PIVOTS = 8
 LEAF_MEMBERS = 32
-TASK_LOAD = 1 << 21
+TASK_LOAD = 1 << 20
 
 # A member weighs its shingles and this much more, which bounds the members of a task as well.
 _MEMBER_LOAD = 1024
-_DENSE_CELLS = 1 << 22
+_DENSE_CELLS = 1 << 21
 # A split must leave at most this share of the pairs, so the recursion ends and never adds work.
 _USEFUL_SPLIT = 0.8
 _ROUNDING = 1e-9

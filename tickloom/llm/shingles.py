@@ -25,7 +25,7 @@ from tickloom.llm.batches import (
 from tickloom.llm.frames import parts_for, text_udf
 from tickloom.llm.words import AT_WHITE_SPACE, Words, extended
 
-BUCKET_SHINGLES = 1 << 21
+BUCKET_SHINGLES = 1 << 20
 
 # Stands in for the owner of a shingle that several sets hold.
 _SHARED = 0
