@@ -128,7 +128,7 @@ def test_any_position_loads_and_orders_ticks_at_the_same_time(spark, tmp_path, t
     assert TickStore(spark, run).positions.current() == {0: 2**63, 1: 1, 2**40: 2**63}
 
 
-def test_batches_are_bounded_by_size_and_ticks_are_stored_by_day(spark, tmp_path, topic, checkpoint):
+def test_batches_are_bounded_by_size_and_stored_by_day(spark, tmp_path, topic, checkpoint):
     for day in range(1, 5):
         topic.add(message(day, payload(time=f"01-0{day} 10:00")))
     session = spark.newSession()
@@ -151,8 +151,8 @@ def test_failures_with_successes_between_them_never_end_the_loader(topic, store,
 
     for partition in range(4):
         topic.add(message(0, payload(), partition))
-    start = partial(loader.load_messages, topic.stream(), store, checkpoint, while_writing=fail_once)
-    run_with_restarts(start, restarts=1, pause_seconds=0)
+    start = partial(loader.load_messages, topic.stream(), store, checkpoint)
+    run_with_restarts(partial(start, while_writing=fail_once), restarts=1, pause_seconds=0)
     assert seen == [(0, 0), (1, 1), (2, 2), (3, 3)]
     assert values(store.ticks.read(), "partition") == [0, 1, 2, 3]
 
@@ -197,7 +197,7 @@ def test_taking_over_starts_at_the_latest_commit(spark, tmp_path, topic, store,
         assert store.positions.current() == {0: 8, 1: 1}
 
 
-def test_the_database_takes_a_replayed_batch_once_and_feeds_the_models(spark, tmp_path, topic, store):
+def test_the_database_takes_a_replay_once_and_feeds_the_models(spark, tmp_path, topic, store):
     database, checkpoint = embedded_database(spark), tmp_path / "checkpoint"
     topic.add(
         message(0, payload("😀" * 10, high=INFINITY)),

@@ -1,8 +1,6 @@
 """The wire format. The corrupted payloads are made up for these tests."""
 
-import pytest
-
-from tests.builders import NAN, at, frame, message, payload, tick, values, varint
+from tests.builders import NAN, frame, message, payload, tick, values, varint
 from tickloom.operators import messages
 from tickloom.schemas import MESSAGES, WIRE_SCHEMAS
 

@@ -44,7 +44,10 @@ def test_lag_counts_offsets_and_pending_counts_messages(spark, topic):
 def test_lag_history_counts_only_what_came_strictly_before_a_check(spark, topic):
     committed = commits(spark, ("a", 0, 1023, "10:59:59.999"), ("a", 0, 1031, "11:00"))
     history = offsets.consumer_lag_history(topic, committed)
-    assert values(history, *history.columns) == [("a", at("11:00"), 2, 2, 1), ("a", at("12:00"), 1, 1, 1)]
+    assert values(history, *history.columns) == [
+        ("a", at("11:00"), 2, 2, 1),
+        ("a", at("12:00"), 1, 1, 1),
+    ]
 
 
 def test_a_rewind_replays_from_its_offset_up_to_the_one_before(spark, topic):
@@ -72,8 +75,8 @@ def test_wrong_keys_stray_messages_and_schemas_in_use(spark):
     rows += [message(8, payload()[:9], 2), message(9, payload(schema_id=2), 2)]
     decoded = decode_messages(frame(spark, rows, MESSAGES))
     assert key_routing(decoded).collect() == [("AAA", 5, 2, 3, 1, 3)]
-    usage = schema_usage(decoded)
-    assert values(usage, "schema_id", "message_count", "readable_messages") == [(1, 6, 5), (2, 1, 0)]
+    usage = values(schema_usage(decoded), "schema_id", "message_count", "readable_messages")
+    assert usage == [(1, 6, 5), (2, 1, 0)]
 
 
 def test_movers_tie_by_symbol_and_an_unmoved_one_is_on_neither_side(spark):

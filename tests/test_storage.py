@@ -54,7 +54,7 @@ def test_many_writes_keep_a_bounded_number_of_folders(spark, tmp_path):
     assert VersionedTable(spark, tmp_path).version() == 20
 
 
-def test_what_another_run_wrote_is_kept_out_of_sight_but_never_deleted(spark, tmp_path, monkeypatch):
+def test_what_another_run_wrote_is_hidden_but_never_deleted(spark, tmp_path, monkeypatch):
     table = VersionedTable(spark, tmp_path, keep_versions=0)
     table.replace(spark.range(2))
     monkeypatch.setattr("tickloom.sources.storage._MADE_IN_THIS_RUN", set())

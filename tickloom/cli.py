@@ -40,12 +40,12 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a topic into a tick store, or its ticks into a relational table."""
-    messages, store = open_topic(spark, args.topic).stream(args.batch_size), TickStore(spark, args.store)
+    messages = open_topic(spark, args.topic).stream(args.batch_size)
     load = partial(loader.load_messages, messages)
     if args.jdbc:
         load = partial(loader.load_database, messages, _database(spark, args.jdbc, args))
     options = (args.checkpoint, args.interval, CURRENT_SCHEMAS | dict(args.schema))
-    run_with_restarts(partial(load, store, *options), args.restarts)
+    run_with_restarts(partial(load, TickStore(spark, args.store), *options), args.restarts)
 
 
 def build_models(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,7 +135,8 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{path}", required=True, help=meaning)
         return options
 
-    streaming, decoding, modelling, jdbc = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    streaming, decoding, modelling = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    jdbc = argparse.ArgumentParser(add_help=False)
     jdbc.add_argument("--table", default="stock_prices", help="name of the relational tick table")
     jdbc.add_argument("--jdbc-properties", metavar="FILE", help="lines such as user=... for JDBC")
     streaming.add_argument("--checkpoint", required=True, help="where progress is kept")

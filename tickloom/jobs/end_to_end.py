@@ -67,8 +67,8 @@ def quotes_to_marts(
 class CatchUp:
     """The scheduled run: load pending messages, fold them into the history and refresh the marts.
 
-    ``store``, the compacted table ``history`` and ``marts`` are folders. With ``commits``, the first
-    run starts where the previous loader stopped. Each stage may also run alone, in any order.
+    ``store``, the compacted table ``history`` and ``marts`` are folders. With ``commits``, the
+    first run starts where the previous loader stopped. Each stage may also run alone, in any order.
     """
 
     spark: SparkSession

@@ -44,16 +44,16 @@ def register_models(spark: SparkSession, database: str, ticks: str, marts: Marts
     """Like :func:`register_marts`, but also register the tick table and the staging view."""
     register_marts(spark, database, marts)
     source, folder = _quoted(database, TICK_TABLE), Folder(spark, ticks)
-    compacted = VersionedTable(spark, ticks)
+    compacted, uri = VersionedTable(spark, ticks), folder.uri()
     if compacted.exists():
         _view(spark, database, TICK_TABLE, _current_rows(compacted, TICKS.names))
     elif set(folder.partition_columns()) & set(TICKS.names):
         typed = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in TICKS)
-        _view(spark, database, TICK_TABLE, f"SELECT {typed} FROM {_quoted('parquet', folder.uri())}")
+        _view(spark, database, TICK_TABLE, f"SELECT {typed} FROM {_quoted('parquet', uri)}")
     elif spark.catalog.tableExists(source):
         spark.catalog.refreshTable(source)
     else:
-        spark.catalog.createTable(source, folder.uri(), "parquet", TICKS, recursiveFileLookup="true")
+        spark.catalog.createTable(source, uri, "parquet", TICKS, recursiveFileLookup="true")
 
     columns = ", ".join(f"{sql} AS {name}" for name, sql in STAGED_COLUMNS.items())
     _view(spark, database, STAGING_VIEW, f"SELECT {columns} FROM {source} WHERE {IS_VALID}")

@@ -34,15 +34,20 @@ QUALITY_MART = "fct_data_quality"
 # The staging view before it drops the id, which the marts need to order ticks at the same time.
 KEYED_STAGING_VIEW = "stg_stock_prices_with_id"
 
+KEEP_VERSIONS_SETTING = "spark.tickloom.keepMartVersions"
+
 
 class Marts:
     """The tables that the models write, below one folder.
 
-    By default a run leaves nothing of the one before it in a mart's folder. ``keep_versions`` keeps
-    earlier ones for readers that are still at work, or to compare with.
+    By default a run leaves nothing of the one before it in a mart's folder. ``keep_versions``, or
+    the session's setting, keeps earlier ones for readers that are still at work, or to compare
+    with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keep_versions: int = 0):
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None):
+        if keep_versions is None:
+            keep_versions = int(spark.conf.get(KEEP_VERSIONS_SETTING, "0"))
         self.hourly = VersionedTable(spark, f"{path}/{HOURLY_MART}", "hour", keep_versions)
         self.quality = VersionedTable(spark, f"{path}/{QUALITY_MART}", None, keep_versions)
         self.quality_spans = VersionedTable(spark, f"{path}/quality_spans", "hour", keep_versions=0)
@@ -54,7 +59,7 @@ def coverage(
     thresholds: Thresholds | None = None,
     versions: Mapping[str, str] | None = None,
 ) -> dict:
-    """The notes that tell a later refresh what a table was built for, and from which source files."""
+    """The notes that tell a later refresh what a table was built for, and from what."""
     end = as_utc(as_of)
     if versions is not None:
         first_day = str((end - lookback).date())

@@ -33,8 +33,8 @@ _TICK = ("id", "symbol", "recorded_at", "price", "volume")
 def active_hours(staged: DataFrame) -> DataFrame:
     """Per symbol, ``active``: how many half hours of the week it trades in before each one starts.
 
-    A half hour of weekdays, or of weekends, is closed if it came round at least twice in the symbol's
-    life and had under a tenth of its average ticks. Once could be an outage.
+    A half hour of weekdays, or of weekends, is closed if it came round at least twice in the
+    symbol's life and had under a tenth of its average ticks. Once could be an outage.
     """
     slot = bucket_number("recorded_at", _SLOT)
     counts = staged.groupBy("symbol", *named(place=f"int(pmod({slot}, {_WEEK_SLOTS}))")).agg(
@@ -48,15 +48,17 @@ def active_hours(staged: DataFrame) -> DataFrame:
             last="max(last)",
         )
     )
+    passed = f"floor(({{}} - place) / {_WEEK_SLOTS})"
     places = extend(
         extend(weeks, place=f"explode(sequence(0, {_WEEK_SLOTS - 1}))"),
         ticks="coalesce(counts[place], 0)",
-        visits=f"floor((last - place) / {_WEEK_SLOTS}) - floor((first - place - 1) / {_WEEK_SLOTS})",
+        visits=f"{passed.format('last')} - {passed.format('first - 1')}",
     ).drop("counts")
     is_weekend = f"(place div {_DAY_SLOTS} + {EPOCH.weekday()}) % 7 >= 5"
     alike = f"OVER (PARTITION BY symbol, place % {_DAY_SLOTS}, {is_weekend})"
     visits, ticks = f"sum(visits) {alike}", f"sum(ticks) {alike}"
-    places = extend(places, open=f"int({visits} < 2 OR {ticks} >= {_QUIET_SHARE} * rate * {visits})")
+    is_open = f"{visits} < 2 OR {ticks} >= {_QUIET_SHARE} * rate * {visits}"
+    places = extend(places, open=f"int({is_open})")
     places = extend(places, so_far="sum(open) OVER (PARTITION BY symbol ORDER BY place)")
     active = named(active="array_prepend(sort_array(collect_list(smallint(so_far))), 0S)")
     return materialize(places.groupBy("symbol").agg(*active), "active-hours")
@@ -117,8 +119,8 @@ def score_ticks(signals: DataFrame, profiles: DataFrame, threshold: float = 6) -
     """How many spreads each signal is from its centre; 0 where the signal is undefined.
 
     ``anomaly_score`` is the largest of the three, and ``reason`` names it if it is over
-    ``threshold``. Only a gap longer than usual counts. Every profile is shrunk towards the market's,
-    whose spread includes that between symbols. A new symbol has the market's alone.
+    ``threshold``. Only a gap longer than usual counts. Every profile is shrunk towards the
+    market's, whose spread includes that between symbols. A new symbol has the market's alone.
     """
     pooled = []
     for name in SIGNALS:
@@ -126,8 +128,8 @@ def score_ticks(signals: DataFrame, profiles: DataFrame, threshold: float = 6) -
         spread = f"hypot(percentile_approx({name}_spread, 0.5), {between})"
         pooled.append(f"struct(coalesce({centre}, 0), coalesce({spread}, 1))")
 
-    away = {}
-    for (name, least), (centre, spread) in zip(SIGNALS.items(), profiles.selectExpr(*pooled).first()):
+    away, market = {}, profiles.selectExpr(*pooled).first()
+    for (name, least), (centre, spread) in zip(SIGNALS.items(), market):
         own = f"{name}_count / ({name}_count + {POOL_TICKS})"
         centre = f"({centre}D + coalesce({own} * ({name}_centre - ({centre}D)), 0))"
         spread = f"{spread}D + coalesce({own} * ({name}_spread - {spread}D), 0)"

@@ -1,8 +1,8 @@
 """The strongest common factors in hourly returns: principal components of their correlations.
 
-They are found by a restarted block Krylov iteration, at every size. In each pass Spark multiplies the
-correlation matrix with a narrow block of vectors, straight from the sparse returns and spread by
-hours over all tasks. The matrix is never formed, and only a few dozen values per symbol travel.
+They are found by a restarted block Krylov iteration, at every size. In each pass Spark multiplies
+the correlation matrix with a narrow block of vectors, straight from the sparse returns and spread
+by hours over all tasks. The matrix is never formed, and only a few dozen values per symbol travel.
 """
 
 import sys
@@ -51,10 +51,11 @@ def market_factors(
     if not hours:
         return spark.createDataFrame([], _LOADINGS)
 
-    # Only a series without holes can be nearly constant. Shifting it keeps its tiny differences exact.
+    # Only a series without holes can be nearly constant. A shift keeps its differences exact.
     values = extend(kept, value=f"log_return - if(present = {hours}, lowest, 0)")
     holes = f"pow(avg(value), 2) * ({hours} - count(*)) / {hours}"
-    moments = named(mean=f"sum(value) / {hours}", norm=f"sqrt(count(*) * (var_pop(value) + {holes}))")
+    squares = f"count(*) * (var_pop(value) + {holes})"
+    moments = named(mean=f"sum(value) / {hours}", norm=f"sqrt({squares})")
     scaling = values.groupBy("symbol").agg(*moments).toArrow().to_pandas()
     scaling = scaling.set_index("symbol").sort_index()
     count, factors = len(scaling), min(factors, len(scaling))
@@ -81,7 +82,7 @@ def market_factors(
 def _leading_eigenpairs(
     times: Callable[[np.ndarray], np.ndarray], size: int, count: int, width: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The largest eigenvalues and their vectors, of a symmetric matrix known only by its products."""
+    """The largest eigenvalues and vectors of a symmetric matrix known only by its products."""
     basis = image = np.zeros((size, 0))
     directions = np.random.default_rng(0).standard_normal((size, width))
     while True:

@@ -64,7 +64,7 @@ def _with_backlog(marks: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame, group: str | None = None) -> DataFrame:
-    """How far each group with commits, or one ``group``, is behind in each partition with messages."""
+    """How far each group, or only ``group``, is behind in each partition that has messages."""
     bounds = named(start_offset="min(offset)", end_offset="max(offset) + 1")
     partitions = messages.groupBy("partition").agg(*bounds)
     if group is None:

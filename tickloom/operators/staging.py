@@ -61,8 +61,9 @@ def rejected_ticks(ticks: DataFrame) -> DataFrame:
 def stage_ticks(ticks: DataFrame) -> DataFrame:
     """One row per valid tick, repeats included, with measures as four-place decimals.
 
-    ``id`` stays to break ties between ticks at the same time, as do the ``partition`` and ``offset``
-    of loaded ticks. A partitioned table keeps ``trade_date`` for :func:`within_lookback` to prune by.
+    ``id`` stays to break ties between ticks at the same time, as do the ``partition`` and
+    ``offset`` of loaded ticks. A partitioned table keeps ``trade_date`` for :func:`within_lookback`
+    to prune by.
     """
     carried = [name for name in ("partition", "offset", "trade_date") if name in ticks.columns]
     return valid_ticks(ticks).select(*named(**STAGED_COLUMNS, id="id"), *carried)

@@ -62,8 +62,8 @@ def stream_files(
 
 def read_ticks(spark: SparkSession, path: str, schema: StructType = LOADED_TICKS) -> DataFrame:
     """A tick table, whether it is plain files, the loader's batches or a compacted table."""
-    compacted = VersionedTable(spark, path)
-    return compacted.read() if compacted.exists() else read_files(spark, path, schema, with_day=True)
+    table = VersionedTable(spark, path)
+    return table.read() if table.exists() else read_files(spark, path, schema, with_day=True)
 
 
 def day_versions(table: DataFrame) -> dict[str, str] | None:

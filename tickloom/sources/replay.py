@@ -19,7 +19,7 @@ _MIN_ROWS_PER_FILE, _MAX_ROWS_PER_FILE = 20_000, 2_000_000
 
 
 class Batched(NamedTuple):
-    """A path, and how many of its files make up one micro-batch; ``None`` leaves it to their size."""
+    """A path, and how many of its files make a micro-batch; ``None`` leaves it to their size."""
 
     path: str
     files_per_batch: int | None

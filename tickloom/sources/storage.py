@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import json
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
@@ -92,7 +94,7 @@ class Folder:
         return name
 
     def discard(self, name: str) -> bool:
-        """Delete a subfolder, or a part of one, only if this run made it. Returns whether it did."""
+        """Delete a subfolder, or part of one, only if this run made it; returns whether it did."""
         if self / name.partition("/")[0] not in _MADE_IN_THIS_RUN or ".." in name:
             return False
         self._fs.delete(self._hadoop_path(self / name), True)
@@ -161,7 +163,7 @@ def unique_name() -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by the session.
 
-    Only a local session may leave it unset, in which case it gets a temporary one.
+    Only a local session may leave it unset, in which case it gets one that ends with the run.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -169,6 +171,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tickloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -193,8 +193,8 @@ class VersionedTable:
                 maxRecordsPerFile=max_rows_per_file,
             )
             written = self._folders_in(target)
-            if overlap := folders.keys() & written.keys():
-                raise ValueError(f"rows fall on days that were not to be replaced: {sorted(overlap)}")
+            if overlap := sorted(folders.keys() & written.keys()):
+                raise ValueError(f"rows fall on days that were not to be replaced: {overlap}")
         except Exception:
             self._folder.discard(target)
             raise

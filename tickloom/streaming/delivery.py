@@ -41,9 +41,11 @@ def without_receipt(messages: DataFrame, receipts: DataFrame, deadline: timedelt
         )
     )
     in_time = f"last_here >= sent_at OR first_next <= {shifted('sent_at', deadline)}"
+    # A key of its own gives the aggregate a plain shuffle too, so that Spark can split a hot tick.
+    key = "struct(symbol, recorded_at, bucket)"
     return (
-        extend(messages, bucket=bucket_number("sent_at", deadline))
-        .join(deciding, ["symbol", "recorded_at", "bucket"], "left")
+        extend(extend(messages, bucket=bucket_number("sent_at", deadline)), key=key)
+        .join(deciding.selectExpr(f"{key} AS key", "last_here", "first_next"), "key", "left")
         .where(f"({in_time}) IS NOT TRUE")
         .selectExpr(*messages.columns)
     )

@@ -86,6 +86,7 @@ def track_quality(
         if can_refresh(marts.quality_spans, coverage(moment, lookback, thresholds)):
             recent = occupied_buckets(within_lookback(new, moment, lookback), "recorded_at", DAY)
             days = bucket_days(recent, DAY) | {(as_utc(moment) - lookback).date()}
-        Refresh(seen.read(days=days), marts, moment, lookback, arrivals=new).quality_mart(thresholds)
+        refresh = Refresh(seen.read(days=days), marts, moment, lookback, arrivals=new)
+        refresh.quality_mart(thresholds)
 
     return for_each_batch(ticks, add, checkpoint, interval)
