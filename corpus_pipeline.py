@@ -19,7 +19,7 @@ from tickloom.llm.packing import pack_documents
 from tickloom.llm.pii import fit_span_classifier, redact
 from tickloom.llm.queries import END_OF_DOCUMENT_ID, piece_index, read_table
 from tickloom.session import build_session
-from tickloom.sources.storage import materialize
+from tickloom.sources.storage import Folder, scratch_path, write_parquet
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,10 +74,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each hands its result on as Parquet in scratch space."""
+    """Apply the stages to ``documents``.
+
+    Each hands its result on as Parquet in the shared folder, which goes once the next is written.
+    """
+    scratch, previous = Folder(spark, scratch_path(spark, "corpus")), None
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        kept, written = stage(spark, docs, sf_dir), scratch.new_name(f"{name}-")
+        write_parquet(kept, scratch / written)
+        if previous:
+            scratch.discard(previous)
+        docs, previous = spark.read.schema(kept.schema).parquet(scratch / written), written
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
