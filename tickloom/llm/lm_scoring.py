@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,7 +41,7 @@ from tickloom.llm.batches import (
 )
 from tickloom.llm.frames import PerWorker, parts_for, spare_name, text_bytes, text_udf, with_fields
 from tickloom.llm.words import AT_WHITE_SPACE, Words, extended
-from tickloom.sources.storage import materialize
+from tickloom.sources.storage import Folder, materialize, scratch_path, unique_name
 
 SHARD_TEXT_BYTES = 16 << 20
 MAX_BROADCAST_BYTES = 256 << 20
@@ -140,8 +140,7 @@ def score_texts(
     """
     if model.size > max_broadcast_bytes:
         return _score_at_shards(docs, model, text, prior_weight)
-    shared = PerWorker(docs.sparkSession, _CountFilter, *_collected(model))
-    totals = model.totals
+    shared, totals = _broadcast(model), model.totals
 
     def score(texts: pa.Array) -> pa.Array:
         counts = shared.get()
@@ -255,20 +254,35 @@ def _encode_shard(tallies: Iterator[pa.RecordBatch], bits_per_entry: float) -> p
     )
 
 
-def _collected(model: NgramModel) -> tuple[np.ndarray, ...]:
-    """The parts of a :class:`_CountFilter`, fetched one partition at a time."""
-    bits = np.empty(model.filter_bytes // 8, np.uint64)
+def _broadcast(model: NgramModel) -> PerWorker[_CountFilter]:
+    """Send the filter to every executor, as one file that all its Python workers map and share.
+
+    The shards pass through this process one partition at a time.
+    """
+    spark = model.shards.sparkSession
     starts, lengths = np.zeros(model.shard_count, np.int64), np.zeros(model.shard_count, np.uint64)
-    words, word_counts = [b""] * model.shard_count, [b""] * model.shard_count
-    filled = 0
-    for row in model.shards.toLocalIterator(prefetchPartitions=True):
-        part = np.frombuffer(row.bits, np.uint64)
-        bits[filled : filled + len(part)] = part
-        starts[row.shard], lengths[row.shard] = filled, len(part)
-        words[row.shard], word_counts[row.shard] = row.words, row.word_counts
-        filled += len(part)
-    words, word_counts = b"".join(words), b"".join(word_counts)
-    return bits, starts, lengths, np.frombuffer(words, "u8"), np.frombuffer(word_counts, "i8")
+
+    def sections() -> Iterator[bytes]:
+        words, word_counts, filled = [b""] * len(starts), [b""] * len(starts), 0
+        for row in model.shards.toLocalIterator(prefetchPartitions=True):
+            starts[row.shard], lengths[row.shard] = filled, len(row.bits) // 8
+            words[row.shard], word_counts[row.shard] = row.words, row.word_counts
+            filled += len(row.bits) // 8
+            yield row.bits
+        # An empty file could not be mapped.
+        yield from (*words, *word_counts, bytes(8))
+
+    folder, name = Folder(spark, scratch_path(spark, "ngram-filter")), f"ngrams-{unique_name()}"
+    folder.write_bytes(name, sections())
+    spark.sparkContext.addFile(f"{folder.uri()}/{name}")
+    cuts = np.cumsum([model.filter_bytes // 8, model.totals.vocabulary, model.totals.vocabulary])
+
+    def mapped(starts: np.ndarray, lengths: np.ndarray) -> _CountFilter:
+        content = np.asarray(np.memmap(SparkFiles.get(name), np.uint64, "r"))
+        bits, words, word_counts, _ = np.split(content, cuts)
+        return _CountFilter(bits, starts, lengths, words, word_counts.view(np.int64))
+
+    return PerWorker(spark, mapped, starts, lengths)
 
 
 def _scores(
