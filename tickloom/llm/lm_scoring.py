@@ -22,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from pyspark.sql.types import StructType
 from tickloom.llm import bloom
 from tickloom.llm.batches import (
     gathered,
+    groups,
+    joined_bytes,
     mix,
     offsets_of,
     pack,
@@ -44,7 +47,7 @@ from tickloom.llm.words import AT_WHITE_SPACE, Words, extended
 from tickloom.sources.storage import Folder, materialize, scratch_path, unique_name
 
 SHARD_TEXT_BYTES = 16 << 20
-MAX_BROADCAST_BYTES = 256 << 20
+MAX_BROADCAST_BYTES = 2 << 30
 ADDED_COUNT = 0.1
 
 # The smallest count of each level, from level 1: the powers of the square root of two, rounded.
@@ -56,6 +59,10 @@ _END = np.uint64(0xE7037ED1A0B428DB)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _TALLIES = "shard long, words binary, word_counts binary, grams binary, gram_counts binary"
 _SHARDS = "shard long, tokens long, words binary, word_counts binary, bits binary"
+_PROBES = "shard long, words binary, grams binary, group long, first long"
+_ANSWERS = (
+    "shard long, group long, first long, word_counts binary, word_levels binary, gram_levels binary"
+)
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 Lookup = Callable[[np.ndarray], np.ndarray]
@@ -174,15 +181,10 @@ class _CountFilter:
 
     def exact(self, hashes: np.ndarray) -> np.ndarray:
         """The exact count of each word."""
-        return _looked_up(self.words, self.word_counts, hashes)
-
-
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The value of each wanted key among sorted keys, or 0."""
-    if not len(keys):
-        return np.zeros(len(wanted), values.dtype)
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[place] == wanted, values[place], 0)
+        if not len(self.words):
+            return np.zeros(len(hashes), np.int64)
+        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[place] == hashes, self.word_counts[place], 0)
 
 
 def _entries(hashes: np.ndarray, level: int) -> np.ndarray:
@@ -316,55 +318,82 @@ def _scores(
 def _score_at_shards(
     docs: DataFrame, model: NgramModel, text: str, prior_weight: float
 ) -> DataFrame:
-    """Score without a broadcast: each slice of texts sends its distinct n-grams to their shards."""
+    """Score without a broadcast: each slice of texts sends its distinct n-grams to their shards.
+
+    The texts are numbered and written first, so that every attempt of a task asks the same questions.
+    """
     totals, shard_count = model.totals, model.shard_count
     # A shard is copied so that no task answers many more probes than built it.
-    copies = parts_for(text_bytes(docs, text), max(model.text_bytes, SHARD_TEXT_BYTES))
-    number, result = spare_name(), spare_name()
+    copies = parts_for(text_bytes(docs, text), 2 * max(model.text_bytes, SHARD_TEXT_BYTES))
+    row, group, result = spare_name(), spare_name(), spare_name()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in slices(batch[text]))
-        for count, part in enumerate(parts, TaskContext.get().partitionId() << 32):
-            yield part.append_column(number, pa.array(np.full(len(part), count)))
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 36
+        for rows in (batch[part] for batch in batches for part in slices(batch[text])):
+            numbered = rows.append_column(row, pa.array(first + np.arange(len(rows))))
+            yield numbered.append_column(group, pa.array(np.full(len(rows), first)))
+            first += len(rows)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = batch[number].to_numpy()
-            bounds = [*run_starts(numbers), len(numbers)]
-            for start, stop in zip(bounds, bounds[1:]):
-                keys = pd.unique(np.concatenate(_grams(batch[text][start:stop], totals.order)[0]))
-                asker, shard = np.full(len(keys), numbers[start]), scaled(keys, shard_count)
-                yield pa.record_batch({"asker": asker, "key": keys.view("i8"), "shard": shard})
-
-    def answer(probes: pa.Table, shard: pa.Table) -> pa.Table:
-        bits = unpack(shard["bits"], "u8")
-        words = unpack(shard["words"], "u8"), unpack(shard["word_counts"], "i8")
-        counts = _CountFilter(bits, np.array([0]), np.array([len(bits)]), *words)
-        keys = probes["key"].to_numpy().view(np.uint64)
-        levels = counts.levels(keys)
-        answers = probes.select(["asker", "key"]).append_column("level", [levels])
-        return answers.append_column("exact", [counts.exact(keys)]).filter(levels > 0)
+        # A slice that a file split has cut in two asks twice, each time under its first row.
+        for rows in groups(batches, group):
+            probes = _tally(rows[text], totals.order, shard_count).select(["shard", "words", "grams"])
+            for name, column in (("group", group), ("first", row)):
+                probes = probes.append_column(name, pa.repeat(rows[column][0], len(probes)))
+            yield probes
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        keys = answers["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
+        rows = rows.sort_by(row)
+        answers = answers.sort_by([("first", "ascending"), ("shard", "ascending")])
+        parts = list(groups(answers.to_batches(), "first"))
+        starts = np.searchsorted(rows[row].to_numpy(), [part["first"][0].as_py() for part in parts])
+        scores = [
+            _answered_scores(rows[text][start:stop], part, totals, prior_weight)
+            for part, start, stop in zip(parts, starts, [*starts[1:], len(rows)])
+        ]
+        return rows.append_column(result, pa.concat_arrays(scores))
+
+    schema = StructType(list(docs.schema)).add(row, "long").add(group, "long")
+    sliced = materialize(docs.mapInArrow(number, schema), "scored-texts")
+    probes = sliced.select(row, group, text).mapInArrow(ask, _PROBES)
+    probes = probes.withColumn("copy", F.pmod(F.hash("group"), copies))
+    shards = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    answers = probes.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
+    answers = materialize(answers.applyInArrow(_answer, _ANSWERS), "probe-answers")
+    schema = StructType(list(sliced.schema)).add(result, StructType.fromDDL(_SCORES))
+    scored = sliced.groupBy(group).cogroup(answers.groupBy("group")).applyInArrow(score, schema)
+    return with_fields(scored, F.col(result)).drop(row, group, result)
+
+
+def _answer(probes: pa.Table, shard: pa.Table) -> pa.Table:
+    """One shard's answers, packed in the order of the questions."""
+    bits, word_counts = unpack(shard["bits"], "u8"), unpack(shard["word_counts"], "i8")
+    whole = np.array([0]), np.array([len(bits)])
+    counts = _CountFilter(bits, *whole, unpack(shard["words"], "u8"), word_counts)
+    words, word_offsets = joined_bytes(probes["words"])
+    grams, gram_offsets = joined_bytes(probes["grams"])
+    words, grams = np.frombuffer(words, "u8"), np.frombuffer(grams, "u4").astype(np.uint64)
+    return pa.table(
+        {
+            **{name: probes[name] for name in ("shard", "group", "first")},
+            "word_counts": pack(counts.exact(words), word_offsets // 8),
+            "word_levels": pack(counts.levels(words), word_offsets // 8),
+            "gram_levels": pack(counts.levels(grams), gram_offsets // 4),
+        }
+    )
+
 
-        def lookup(column: str) -> Lookup:
-            return lambda wanted: _looked_up(keys[order], answers[column].to_numpy()[order], wanted)
+def _answered_scores(
+    texts: pa.Array, answers: pa.RecordBatch, totals: Totals, prior_weight: float
+) -> pa.StructArray:
+    """Score texts by the answers to their probes, which are in the order of the hashes."""
+    (tokens, *longer), _ = _grams(texts, totals.order)
+    words, grams = (np.sort(each) for each in (tokens, np.concatenate([tokens[:0], *longer])))
+    keys = pa.array(np.concatenate([words[run_starts(words)], grams[run_starts(grams)]]))
+    levels = np.append(unpack(answers["word_levels"], "i1"), unpack(answers["gram_levels"], "i1"))
 
-        scores = _scores(rows[text], lookup("level"), lookup("exact"), totals, prior_weight)
-        return rows.append_column(result, scores)
+    def lookup(values: np.ndarray) -> Lookup:
+        return lambda wanted: values[pc.index_in(wanted, keys).to_numpy()]
 
-    schema = StructType(list(docs.schema)).add(number, "long")
-    sliced = materialize(docs.mapInArrow(cut, schema), "scored-texts")
-    probes = sliced.select(number, text).mapInArrow(ask, "asker long, key long, shard long")
-    probes = probes.withColumn("copy", F.pmod(F.hash("asker"), copies))
-    shards = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    answers = (
-        probes.groupBy("shard", "copy")
-        .cogroup(shards.groupBy("shard", "copy"))
-        .applyInArrow(answer, "asker long, key long, level tinyint, exact long")
-    )
-    schema = StructType(list(sliced.schema)).add(result, StructType.fromDDL(_SCORES))
-    scored = sliced.groupBy(number).cogroup(answers.groupBy("asker")).applyInArrow(score, schema)
-    return with_fields(scored, F.col(result)).drop(number, result)
+    exact = lookup(unpack(answers["word_counts"], "i8"))
+    return _scores(texts, lookup(levels), exact, totals, prior_weight)
