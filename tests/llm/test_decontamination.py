@@ -25,8 +25,8 @@ def brute_force(text, items, size):
                 ids.add(item_id)
     starts = [found[i].start() for i in sorted(hit) if i - 1 not in hit]
     ends = [found[i].end() for i in sorted(hit) if i + 1 not in hit]
-    contaminated = bool(hit) and 20 * len(hit) >= len(words)
-    return len(words), len(hit), list(zip(starts, ends)), sorted(map(str, ids - {None})), contaminated
+    spans, contaminated = list(zip(starts, ends)), bool(hit) and 20 * len(hit) >= len(words)
+    return len(words), len(hit), spans, sorted(map(str, ids - {None})), contaminated
 
 
 @pytest.mark.parametrize("pattern_bytes", [10**6, 700])

@@ -67,7 +67,7 @@ def test_a_template_is_learned_per_host_and_when_joined_by_shuffle(spark, monkey
 
 def test_a_site_of_near_copies_keeps_its_article(spark):
     body = prose(random.Random(1), 80)
-    pages = [("http://a.test", f"<article><p>{body}</p></article><div>{n}</div>") for n in range(40)]
+    pages = [("http://a", f"<article><p>{body}</p></article><div>{n}</div>") for n in range(40)]
     assert extracted(spark, pages) == [body] * 40
 
 
@@ -105,7 +105,10 @@ def test_markup_is_read_into_blocks(html, blocks):
     assert [text for _, text, _ in Outline("", html).blocks] == blocks
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <h1> <a> </a> <div> </div> < > = ' x &#0;".split())))
+MARKUP = "<p> </p> <li> <td> <h1> <a> </a> <div> </div> < > = ' x &#0;".split()
+
+
+@given(st.lists(st.sampled_from(MARKUP)))
 @settings(deadline=None)
 def test_any_markup_gives_a_tree_with_parents_first(parts):
     nodes = Outline("", "".join(parts)).nodes

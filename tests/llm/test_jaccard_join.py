@@ -75,9 +75,12 @@ def sliding_sets() -> list[set]:
 def test_pivots_split_a_region_inside_a_task_without_losing_links(monkeypatch):
     sets, threshold, leaves = sliding_sets(), Fraction(19, 20), []
     join_leaf = region_join._join_leaf
-    monkeypatch.setattr(
-        region_join, "_join_leaf", lambda rows, *rest: leaves.append(len(rows)) or join_leaf(rows, *rest)
-    )
+
+    def recorded(leaf, *rest):
+        leaves.append(len(leaf))
+        return join_leaf(leaf, *rest)
+
+    monkeypatch.setattr(region_join, "_join_leaf", recorded)
     rows = pa.record_batch(
         {
             "node": np.arange(len(sets)),
@@ -122,13 +125,14 @@ def test_the_threshold_is_inclusive_and_long_texts_are_read_whole(spark):
 def test_one_row_of_each_class_stays_whatever_its_ids_and_columns(spark):
     rows = [(None, "a b"), (7, "A  b"), (7, "A  b"), (9, "a b"), (7, "other"), (None, "alone")]
     rows += [(3, None), (3, None), (4, "")]
-    docs = table(spark, rows, "doc_id long, text string").selectExpr("*", "1 AS node", "2 AS row_key")
+    docs = table(spark, rows, "doc_id long, text string")
+    docs = docs.selectExpr("*", "1 AS node", "2 AS row_key")
     assert Counter(drop_near_duplicates(docs).collect()) == Counter(
         (*row, 1, 2) for row in [(7, "A  b"), *rows[4:]]
     )
     assert Counter(near_duplicates(docs).collect()) == Counter(
-        [(None, 1, 7, 3), (7, 1, 7, 3), (7, 1, 7, 3), (9, 1, 7, 3), (7, 1, 7, 0), (None, 1, None, 0)]
-        + [(3, 0, 3, 0), (3, 0, 3, 0), (4, 0, 4, 0)]
+        [(None, 1, 7, 3), (7, 1, 7, 3), (7, 1, 7, 3), (9, 1, 7, 3), (7, 1, 7, 0)]
+        + [(None, 1, None, 0), (3, 0, 3, 0), (3, 0, 3, 0), (4, 0, 4, 0)]
     )
 
 

@@ -76,7 +76,8 @@ def test_probing_the_shards_in_place_equals_the_broadcast(spark, model):
 
 @pytest.mark.parametrize("limit", [10**6, -1])
 def test_empty_tables_and_clashing_columns(spark, limit):
-    docs = table(spark, [("a b", "x", "y", "z")], "text string, score string, shard string, key string")
+    columns = "text string, score string, shard string, key string"
+    docs = table(spark, [("a b", "x", "y", "z")], columns)
     nothing = train_ngram_model(docs.limit(0))
     assert score_texts(docs, nothing, max_broadcast_bytes=limit).collect() == [
         ("a b", 0.0, "y", "z", 3, 0, 0, 0.0)

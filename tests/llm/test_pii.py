@@ -65,7 +65,8 @@ def model(spark):
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
     rng = random.Random(12)
-    pieces = [*"..--  @@++()_aé😀\n", "0", "1", "25", "0255", "256", "1.2", "b.c", "4111111111111111"]
+    pieces = [*"..--  @@++()_aé😀\n", "0", "1", "25", "0255", "256", "1.2", "b.c"]
+    pieces.append("4111111111111111")
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 120))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "999.1.1.1.1", "1.1.1.1.2.2.2.2", "+1.202.55.50.143", *ODD_TEXTS]
     found = find_personal_data(documents(spark, texts), model)
@@ -89,7 +90,8 @@ def test_personal_spans_are_replaced_and_clean_texts_stay(spark, model, trained)
 
 def test_very_long_texts_take_no_deep_stack_or_quadratic_time(spark, model):
     plain = ["1 " * 300_000, "a" * 500_000 + " @", prose(random.Random(13), 100_000)]
-    rows = by_id(redact(documents(spark, [*plain, "é 1.2.3.4;" * 20_000, "a@b" + ".c" * 10**5]), model))
+    texts = [*plain, "é 1.2.3.4;" * 20_000, "a@b" + ".c" * 10**5]
+    rows = by_id(redact(documents(spark, texts), model))
     assert [rows[number].text for number in range(5)] == [*plain, "é <IP>;" * 20_000, "<EMAIL>"]
 
 

@@ -71,7 +71,8 @@ def test_random_rules_match_trying_each(spark, rules_per_cascade):
         _, _, verdict, rule = max(fitting, default=(0, 0, "block", None))
         wanted.append((host, path, rule, verdict))
     urls = [f"http://{host}{path}" for host, path in places]
-    assert judged(spark, urls, rules, default="block", rules_per_cascade=rules_per_cascade) == wanted
+    found = judged(spark, urls, rules, default="block", rules_per_cascade=rules_per_cascade)
+    assert found == wanted
 
 
 def test_later_levels_undo_the_false_positives_of_the_first(spark):

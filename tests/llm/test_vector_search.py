@@ -25,7 +25,8 @@ def test_results_equal_scoring_every_pair(spark, metric, kind):
 
     wanted = []
     for query in range(0, len(vectors), 2):
-        terms = -np.square(vectors - vectors[query]) if metric == "euclidean" else vectors * vectors[query]
+        own = vectors[query]
+        terms = -np.square(vectors - own) if metric == "euclidean" else vectors * own
         scores = terms.sum(axis=1)
         best = [other for other in np.argsort(-scores, kind="stable") if other != query][:4]
         wanted += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]

@@ -16,8 +16,9 @@ from tickloom.llm.shingles import shingle_sets
 from tickloom.llm.tokenizer import FOLDER_VARIABLE, Encoder
 from tickloom.llm.words import AT_PUNCTUATION, AT_WHITE_SPACE, Words
 
-PIECES = ["a", "B", "é", " ", "  ", "\n", "\x00", "'s", "7", " ", "😀", "x" * 9, "<|endoftext|>"]
-TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
+PIECES = ["a", "B", "é", " ", "  ", "\n", "\x00", "'s", "7", ",", " ", "😀", "x" * 9]
+AWKWARD = st.lists(st.sampled_from([*PIECES, "<|endoftext|>"]), max_size=30).map("".join)
+TEXTS = st.lists(st.none() | st.text() | AWKWARD)
 
 
 @given(TEXTS)
@@ -45,7 +46,8 @@ def test_shingle_sets_overlap_as_sets_of_word_tuples_do(texts):
         {tuple(words[i : i + 3]) for i in range(max(len(words) - 2, bool(words)))}
         for words in map(words_of, texts)
     ]
-    assert [len(a & b) for a in found for b in found] == [len(a & b) for a in wanted for b in wanted]
+    overlaps = [len(a & b) for a in found for b in found]
+    assert overlaps == [len(a & b) for a in wanted for b in wanted]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -2,8 +2,8 @@
 
 Texts are normalised to their words, with A to Z lower-cased and all ASCII punctuation and white
 space read as one space. Every window of consecutive words of a test question or answer is a pattern
-of one automaton, which reads each document once, however many patterns there are. Matches are mapped
-back through the words to offsets in the original text. The corpus is never shuffled.
+of one automaton, which reads each document once, however many patterns there are. Matches are
+mapped back through the words to offsets in the original text. The corpus is never shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -44,10 +44,11 @@ def find_contamination(
     """Add ``n_words``, ``n_hit``, ``spans``, ``item_ids`` and ``contaminated``.
 
     ``item_texts`` names the benchmark's columns to look for, such as question and answer. A window
-    is ``window`` consecutive words of one; a shorter text is one window. A word is hit if it lies in
-    an occurrence of a window. ``spans`` are the runs of hit words, in code points of the original
-    text with the end excluded. ``item_ids`` lists the items found, as sorted, distinct strings. A
-    document is contaminated if some of its words, and at least ``percent`` in a hundred, are hit.
+    is ``window`` consecutive words of one; a shorter text is one window. A word is hit if it lies
+    in an occurrence of a window. ``spans`` are the runs of hit words, in code points of the
+    original text with the end excluded. ``item_ids`` lists the items found, as sorted, distinct
+    strings. A document is contaminated if some of its words, and at least ``percent`` in a hundred,
+    are hit.
 
     A null text has no words, on either side. An item without an id is looked for but not listed.
     Nothing is hit if the benchmark is empty. Windows beyond ``pattern_bytes`` are divided among
@@ -75,7 +76,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, with their columns unchanged."""
     wrapped = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return find_contamination(wrapped, benchmark, **options).where("NOT contaminated").select("row.*")
+    judged = find_contamination(wrapped, benchmark, **options)
+    return judged.where("NOT contaminated").select("row.*")
 
 
 def _normalised(words: Words) -> tuple[bytes, np.ndarray]:

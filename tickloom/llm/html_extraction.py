@@ -1,18 +1,19 @@
 """Extract the main text of web pages with a style tree per site.
 
 The method is that of Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining"
-(2003). The pages of a host are merged into one tree. What a site's template supplies looks and reads
-the same on every page, so a node is important to the degree that it varies:
+(2003). The pages of a host are merged into one tree. What a site's template supplies looks and
+reads the same on every page, so a node is important to the degree that it varies:
 
 - its presentation by the entropy of its styles, the sequences of child elements that it has;
 - its content by one minus the entropy with which its text blocks spread over the site's pages.
 
-A branch combines both from its nodes upwards, and branches of low importance are cut from each page.
-Entropy cannot tell an article from reader comments or rotating adverts, nor judge a site of one page,
-so what the markup declares (``nav``, ``article``, ``class="comments"``, links) is weighed as well.
+A branch combines both from its nodes upwards, and branches of low importance are cut from each
+page. Entropy cannot tell an article from reader comments or rotating adverts, nor judge a site of
+one page, so what the markup declares (``nav``, ``article``, ``class="comments"``, links) is weighed
+as well.
 
-The merge is two aggregations by node, so a huge host is never one group. Branches are judged once per
-distinct layout, and only those verdicts are joined to the pages.
+The merge is two aggregations by node, so a huge host is never one group. Branches are judged once
+per distinct layout, and only those verdicts are joined to the pages.
 """
 
 import pyarrow as pa
@@ -54,9 +55,9 @@ def extract_main_text(
     A branch is cut if its importance is under ``outer_cut`` times that of the page's main text, or
     under ``inner_cut`` times that inside the article. Character references are decoded.
 
-    Null or empty HTML gives an empty text, and broken markup is read as far as it goes. Pages without
-    a host form one site. Copies of a page count once, and since the cuts are relative, a site made of
-    near copies keeps its articles.
+    Null or empty HTML gives an empty text, and broken markup is read as far as it goes. Pages
+    without a host form one site. Copies of a page count once, and since the cuts are relative, a
+    site made of near copies keeps its articles.
     """
     host = url_host(F.col(url))
     skeletons = pages.select(_parsed(_skeleton, _SKELETON)(html, host).alias("page"))
@@ -96,8 +97,8 @@ def extract_main_text(
 def style_tree(skeletons: DataFrame) -> DataFrame:
     """One row per node of a site: ``key``, ``styles``, ``presentation``, ``content``, ``chars``.
 
-    Both importances lie between 0 and 1, and text in links adds none. ``chars`` is the node's own text
-    on an average page.
+    Both importances lie between 0 and 1, and text in links adds none. ``chars`` is the node's own
+    text on an average page.
     """
     styles = "transform(nodes, n -> struct(n.key, true AS is_style, n.style AS value, 0L, 0L))"
     blocks = "transform(blocks, b -> struct(b.key, false, b.content, b.chars, b.link_chars))"

@@ -320,7 +320,8 @@ def _score_at_shards(
 ) -> DataFrame:
     """Score without a broadcast: each slice of texts sends its distinct n-grams to their shards.
 
-    The texts are numbered and written first, so that every attempt of a task asks the same questions.
+    The texts are numbered and written first, so that every attempt of a task asks the same
+    questions.
     """
     totals, shard_count = model.totals, model.shard_count
     # A shard is copied so that no task answers many more probes than built it.
@@ -337,7 +338,8 @@ def _score_at_shards(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A slice that a file split has cut in two asks twice, each time under its first row.
         for rows in groups(batches, group):
-            probes = _tally(rows[text], totals.order, shard_count).select(["shard", "words", "grams"])
+            probes = _tally(rows[text], totals.order, shard_count)
+            probes = probes.select(["shard", "words", "grams"])
             for name, column in (("group", group), ("first", row)):
                 probes = probes.append_column(name, pa.repeat(rows[column][0], len(probes)))
             yield probes

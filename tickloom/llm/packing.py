@@ -1,12 +1,12 @@
 """Cut tokenised documents into sequences whose lengths are powers of two.
 
 A document of 5,000 tokens becomes pieces of 2048, 2048, 512, 256, 128 and 8: as many full sequences
-as fit, then one piece per binary digit of the rest. Pieces of one length form a bucket, from which a
-trainer draws its batches. Every piece is a sequence of its own, so nothing is padded and no sequence
-crosses documents (Pouransari et al., "Dataset Decomposition", 2024).
+as fit, then one piece per binary digit of the rest. Pieces of one length form a bucket, from which
+a trainer draws its batches. Every piece is a sequence of its own, so nothing is padded and no
+sequence crosses documents (Pouransari et al., "Dataset Decomposition", 2024).
 
-The tokens are written once, in one folder per bucket, and never shuffled. Sequences are numbered from
-the written table, so their numbers do not change if an executor is lost.
+The tokens are written once, in one folder per bucket, and never shuffled. Sequences are numbered
+from the written table, so their numbers do not change if an executor is lost.
 """
 
 from collections.abc import Iterator
@@ -35,12 +35,13 @@ def pack_documents(
     tokenizer: str | None = None,
     target: str | None = None,
 ) -> DataFrame:
-    """One row per piece, after writing the buckets to the new folder ``target`` or to scratch space.
+    """One row per piece. The buckets are written to the new folder ``target``, or scratch space.
 
     The columns are ``doc_id``, ``start`` (the document's ids before the piece), ``length``,
     ``doc_tokens``, ``token_ids`` (little-endian unsigned 32-bit), ``sequence_id`` and ``offset``
-    (in the sequence, so always 0). Sequence ids run from 0 without gaps, bucket after bucket from the
-    shortest; within a bucket they follow the layout of the input. Other input columns are dropped.
+    (in the sequence, so always 0). Sequence ids run from 0 without gaps, bucket after bucket from
+    the shortest; within a bucket they follow the layout of the input. Other input columns are
+    dropped.
 
     Every document ends with ``end_id``, so a null or empty text is one piece of length 1. Rows with
     a null or repeated id are packed like any others.

@@ -180,7 +180,7 @@ class Outline:
         return self._numbers[key]
 
     def _clear_wrappers(self) -> None:
-        """An element around the headline and most of the text is no furniture, whatever its name."""
+        """What surrounds the headline and most of the text is no furniture, whatever its name."""
         chars = [node.chars for node in self.nodes]
         has_headline = [node.role == HEADLINE or node.tag == "main" for node in self.nodes]
         for number in range(len(self.nodes) - 1, 0, -1):

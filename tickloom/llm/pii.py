@@ -1,13 +1,14 @@
 """Find and redact personal data, by weak supervision and without labelled examples.
 
-Regex, gazetteer and context labelers vote on candidate spans. Expectation-maximisation estimates from
-their agreements and conflicts how reliable each is, which gives every candidate a soft label. A
-logistic classifier is trained on those labels and decides (Ratner et al., "Data Programming", 2016).
-
-All work on texts is done by Spark SQL expressions. Fitting counts the candidates of the whole corpus
-by their pattern of votes and traits. A kind has at most ten labelers, so there are at most 2^15
-patterns per kind however large the corpus is, and the two small models are solved on those counts.
-Applying the classifier is one projection.
+Regex, gazetteer and context labelers vote on candidate spans. Expectation-maximisation estimates
+from their agreements and conflicts how reliable each is, which gives every candidate a soft label.
+A logistic classifier is trained on those labels and decides (Ratner et al., "Data Programming",
+2016).
+
+All work on texts is done by Spark SQL expressions. Fitting counts the candidates of the whole
+corpus by their pattern of votes and traits. A kind has at most ten labelers, so there are at most
+2^15 patterns per kind however large the corpus is, and the two small models are solved on those
+counts. Applying the classifier is one projection.
 """
 
 from dataclasses import dataclass
@@ -55,9 +56,9 @@ def fit_span_classifier(
 ) -> SpanClassifier:
     """Learn from the candidates of all texts.
 
-    ``belief_share`` is the weight of a labeler's stated belief against the corpus's evidence. It is a
-    share and not a count, so a corpus and many copies of it give the same model. A labeler that never
-    votes, as in an empty table, keeps its belief.
+    ``belief_share`` is the weight of a labeler's stated belief against the corpus's evidence. It is
+    a share and not a count, so a corpus and many copies of it give the same model. A labeler that
+    never votes, as in an empty table, keeps its belief.
     """
     described = F.transform(
         candidates(F.col(text)),
@@ -95,7 +96,8 @@ def estimate_reliabilities(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each labeler's accuracy, and each pattern's probability of being personal.
 
-    ``votes`` has a row of -1, 0 and 1 per pattern. A pattern that nobody speaks for is not personal.
+    ``votes`` has a row of -1, 0 and 1 per pattern. A pattern that nobody speaks for is not
+    personal.
     """
     cast = counts @ np.abs(votes)
     reliabilities = beliefs
@@ -110,10 +112,10 @@ def estimate_reliabilities(
 def find_personal_data(docs: DataFrame, model: SpanClassifier, *, text: str = "text") -> DataFrame:
     """Add ``spans``: an array of ``kind``, ``start``, ``end``, ``certain`` and ``probability``.
 
-    Offsets count code points, with the end excluded, and spans come in the order of the text. Spans of
-    a strict form are ``certain`` and always listed, even where they overlap. The classifier adds those
-    with a probability over one half, unless they lie inside another span. A null or empty text has
-    no spans.
+    Offsets count code points, with the end excluded, and spans come in the order of the text. Spans
+    of a strict form are ``certain`` and always listed, even where they overlap. The classifier adds
+    those with a probability over one half, unless they lie inside another span. A null or empty
+    text has no spans.
     """
     return docs.withColumn("spans", _personal_spans(F.col(text), model))
 

@@ -22,30 +22,30 @@ KINDS = (*STRICT_KINDS, "account", "national_id", "secret", "name", "address")
 # Gazetteers: common given names and surnames, words that mark names of things, street types, and
 # top-level domains.
 GIVEN_NAMES = """
-    adam ahmed alice amy ana andrea andreas andrew angela anna anne anthony antonio barbara bob brian
-    camille carlos carmen carol catherine charles chris christopher claire daniel david diego
-    elena elizabeth emily emma eric fatima francisco françois george hannah hans helen isabel isabelle
-    jack jacques james jane javier jean jennifer jessica john jorge jose josé joseph juan julia julie
-    jürgen karen karl kevin klaus laura linda lisa lucas lucía luis manuel margaret maria maría marie
-    mark martin mary matthew michael michel miguel mohammed monika nancy nathalie nicolas olivia pablo
-    patricia paul pedro peter philippe pierre priya richard robert sabine sandra sarah sophie stefan
-    steven susan thomas ursula wei william wolfgang
+    adam ahmed alice amy ana andrea andreas andrew angela anna anne anthony antonio barbara bob
+    brian camille carlos carmen carol catherine charles chris christopher claire daniel david diego
+    elena elizabeth emily emma eric fatima francisco françois george hannah hans helen isabel
+    isabelle jack jacques james jane javier jean jennifer jessica john jorge jose josé joseph juan
+    julia julie jürgen karen karl kevin klaus laura linda lisa lucas lucía luis manuel margaret
+    maria maría marie mark martin mary matthew michael michel miguel mohammed monika nancy nathalie
+    nicolas olivia pablo patricia paul pedro peter philippe pierre priya richard robert sabine
+    sandra sarah sophie stefan steven susan thomas ursula wei william wolfgang
 """.split()
 SURNAMES = """
     anderson becker bernard brown chen clark davis doe dubois dupont durand fernández fischer garcia
     garcía gonzalez gonzález harris hernandez jackson johnson jones khan kim kumar lee lewis lopez
     lópez martinez martínez meyer miller moore moreau müller nguyen patel pérez petit robinson
-    rodriguez rodríguez sánchez schmidt schneider singh smith taylor thompson wagner walker wang weber
-    williams wilson
+    rodriguez rodríguez sánchez schmidt schneider singh smith taylor thompson wagner walker wang
+    weber williams wilson
 """.split()
 THING_WORDS = """
     airport association avenue bank city college company corporation county foundation general hotel
-    institute international license museum national public road saint san school software states street
-    the united university version
+    institute international license museum national public road saint san school software states
+    street the united university version
 """.split()
 STREET_TYPES = """
-    allee ave avenida avenue blvd boulevard calle chemin court drive lane place platz plaza rd road rue
-    square st strasse straße street terrace way weg
+    allee ave avenida avenue blvd boulevard calle chemin court drive lane place platz plaza rd road
+    rue square st strasse straße street terrace way weg
 """.split()
 DOMAINS = "at au be ca ch co com de edu es eu fr gov info io it mx net nl org uk us".split()
 

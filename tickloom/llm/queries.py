@@ -111,7 +111,7 @@ def piece_index(pieces: DataFrame, *more: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the certain spans, and all spans."""
+    """Each document's personal data: counts and a digest of the certain spans, and all spans."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
 
     def listed(spans: Column) -> Column:

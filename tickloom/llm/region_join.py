@@ -148,8 +148,8 @@ def _settle_cores(members: DataFrame, threshold: Fraction) -> tuple[DataFrame, D
 def _tiles(members: DataFrame, task_load: int) -> DataFrame:
     """Cover a region that pivots cannot split by pairs of blocks, each pair a region of its own.
 
-    The members with the region's commonest mark need not meet each other. They fill the last blocks,
-    which are only paired with the open ones before them.
+    The members with the region's commonest mark need not meet each other. They fill the last
+    blocks, which are only paired with the open ones before them.
     """
     marks = members.selectExpr("region", "explode(marks) AS mark").groupBy("region", "mark").count()
     commonest = marks.groupBy("region").agg(*named(commonest="max(struct(count, mark)).mark"))
@@ -179,7 +179,7 @@ def _tiles(members: DataFrame, task_load: int) -> DataFrame:
 def _join_in_task(
     rows: pa.RecordBatch, threshold: Fraction, visits: np.ndarray | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """Join one region. ``visits`` has a column per split so far, true where a member is a visitor."""
+    """Join one region. ``visits`` has a column per split so far, true for a cell's visitors."""
     visits = np.zeros((len(rows), 0), bool) if visits is None else visits
     if len(rows) > LEAF_MEMBERS:
         distances = _pivot_distances(rows, seed=visits.shape[1])

@@ -37,8 +37,8 @@ def count_tokens(
     """One row per document: ``path``, ``doc_index``, ``start``, ``n_tokens`` and ``terminated``.
 
     ``files`` has a ``path`` that pyarrow can open on every executor, and a ``length`` in bytes; its
-    other columns are ignored. ``dtype`` is the NumPy type of one id. ``start`` counts the ids before
-    the document in its file, and ``n_tokens`` leaves the separator out.
+    other columns are ignored. ``dtype`` is the NumPy type of one id. ``start`` counts the ids
+    before the document in its file, and ``n_tokens`` leaves the separator out.
 
     Two separators in a row enclose an empty document. Ids after a file's last separator are a
     document that is not ``terminated``, and trailing bytes that are no whole id are ignored. A file

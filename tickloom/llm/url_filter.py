@@ -3,8 +3,8 @@
 Every URL stands for a few keys: the rules that would fit it, if they were listed. All those keys
 together are the corpus's universe. Level 0 of the cascade encodes the listed keys, level 1 the keys
 of the universe that level 0 lets through wrongly, level 2 the listed keys that level 1 does, and so
-on until a level makes no mistake (Larisch et al., "CRLite", 2017). Within the universe the answer is
-then exact, at a few bytes per rule, and the pages are never joined or shuffled.
+on until a level makes no mistake (Larisch et al., "CRLite", 2017). Within the universe the answer
+is then exact, at a few bytes per rule, and the pages are never joined or shuffled.
 """
 
 from collections.abc import Iterator
@@ -129,7 +129,8 @@ def _fingerprint(rule: Column, verdict: Column) -> Column:
 def _possible_rules(shapes: list, number: int, passes: int) -> Column:
     """The rules of this pass that would fit a page, strongest first.
 
-    Only shapes that occur in the list are tried: so many host labels, path characters and a verdict.
+    Only shapes that occur in the list are tried: so many host labels, path characters and a
+    verdict.
     """
     table = F.arrays_zip(
         F.lit([shape.labels for shape in shapes]).cast("array<int>").alias("labels"),

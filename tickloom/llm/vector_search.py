@@ -6,9 +6,10 @@ Nearest Neighbor Search Algorithm by Nonlinear Embedding", 2012)::
     |q - x|^2  >=  sum l * ((mean_q - mean_x)^2 + (deviation_q - deviation_x)^2)
 
 and, as the statistics keep both lengths, ``q . x <= sum l * (mean_q mean_x + deviation_q
-deviation_x)``. The bound tightens as segments get shorter. A pair is dropped at the first resolution
-where it cannot reach the query's k-th best score so far, and only the survivors are scored exactly.
-How many are dropped depends on the data: many if vectors cluster, few if they are isotropic.
+deviation_x)``. The bound tightens as segments get shorter. A pair is dropped at the first
+resolution where it cannot reach the query's k-th best score so far, and only the survivors are
+scored exactly. How many are dropped depends on the data: many if vectors cluster, few if they are
+isotropic.
 
 Queries and candidates are hashed into blocks of bounded size. Each pair of blocks is one task's
 group, which returns k rows per query; nothing is broadcast or collected.
@@ -80,18 +81,17 @@ def top_k(
         found = _Search(_Block(asked, width), _Block(offered, width), metric, skip_own_id)
         return found.best(k)
 
-    best_per_block = (
-        dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
-        .cogroup(dealt(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks))
-        .applyInArrow(search, f"query_id long, key long, vec_id long, score {kind}")
-    )
+    asking = dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
+    offering = dealt(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
+    columns = f"query_id long, key long, vec_id long, score {kind}"
+    best_per_block = asking.cogroup(offering).applyInArrow(search, columns)
     order = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
     ranked = best_per_block.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
-    """Means and deviations of segments, scaled so that their products bound those of the vectors."""
+    """Means and deviations of segments, scaled so that their products bound the vectors' own."""
     padded = np.pad(vectors, ((0, 0), (0, -vectors.shape[1] % length)))
     segments = padded.reshape(len(vectors), padded.shape[1] // length, length)
     return np.sqrt(length) * np.hstack([segments.mean(axis=2), segments.std(axis=2)])
@@ -138,7 +138,7 @@ class _Search:
         self._euclidean, self._skip_own_id = metric == "euclidean", skip_own_id
 
     def best(self, k: int) -> pa.Table:
-        """At least the ``k`` best rows for each query, with the copies of a candidate spelled out."""
+        """At least the ``k`` best rows for each query, with a candidate's copies spelled out."""
         starts = range(0, max(1, len(self._queries.ids)), _QUERY_STEP)
         found = [np.concatenate(part) for part in zip(*(self._best(start, k) for start in starts))]
         copies = np.minimum(self._candidates.copies[found[1]], k)
@@ -184,7 +184,8 @@ class _Search:
                 alive &= left[asked] @ right[offered].T >= needed
             else:
                 i, j = np.nonzero(alive)
-                alive[i, j] = np.einsum("ij,ij->i", left[asked[i]], right[offered[j]]) >= needed[i, j]
+                bounds = np.einsum("ij,ij->i", left[asked[i]], right[offered[j]])
+                alive[i, j] = bounds >= needed[i, j]
             in_rows, in_columns = alive.any(axis=1), alive.any(axis=0)
             if not (in_rows.all() and in_columns.all()):
                 asked, offered = asked[in_rows], offered[in_columns]
@@ -197,7 +198,8 @@ class _Search:
         step = parts_for(BLOCK_VALUES, self._queries.vectors.shape[1])
         for start in range(0, len(asked), step):
             part = slice(start, start + step)
-            left, right = self._queries.vectors[asked[part]], self._candidates.vectors[offered[part]]
+            left = self._queries.vectors[asked[part]]
+            right = self._candidates.vectors[offered[part]]
             terms = -np.square(left - right) if self._euclidean else left * right
             scores[part] = terms.sum(axis=1)
         return scores
