@@ -1,27 +1,33 @@
 """Turn texts into token ids with a ``tokenizers`` file, remembering the words already seen.
 
-A byte-level tokenizer never merges across the space that starts a word. Its ids for a text are
-therefore those of the text's words end to end, and a word needs to be encoded only once per worker.
-Tokenizers of other kinds encode each text as a whole.
+A byte-level tokenizer never merges across the edges of words. Its ids for a text are therefore
+those of the text's words end to end, and a worker needs to encode a word only once; it finds the
+word again by a 64-bit hash. Tokenizers of other kinds encode each text as a whole.
 """
 
 import json
 import os
+import string
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tickloom.llm.batches import joined_bytes, offsets_of, pack, ranges, strings
+from tickloom.llm.batches import joined_bytes, offsets_of, ranges, strings
 from tickloom.llm.frames import PerWorker
-from tickloom.llm.words import SPACE
+from tickloom.llm.words import range_hashes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_REMEMBERED_IDS = 1 << 21
+_REMEMBERED_IDS = 1 << 23
+
+# Classes of bytes. The last three begin a character that is certainly not white space.
+_OTHER, _SPACE, _NEWLINE, _MARK, _LETTER, _VISIBLE = range(6)
 
 
 def shared_encoder(
@@ -29,8 +35,8 @@ def shared_encoder(
 ) -> PerWorker["Encoder"]:
     """An encoder for every worker, from a file that only this process needs to see.
 
-    The default is ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``. Without ``special_tokens``,
-    their spellings in a text are ordinary text.
+    The default is ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``. Without
+    ``special_tokens``, their spellings in a text are ordinary text.
     """
     if path is None:
         if FOLDER_VARIABLE not in os.environ:
@@ -49,7 +55,9 @@ class Encoder:
         self._tokenizer.encode_special_tokens = not special_tokens
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = _splits_before_spaces(json.loads(definition))
+        parsed = json.loads(definition)
+        self._by_word = _splits_before_spaces(parsed)
+        self._classes = _byte_classes(token["content"] for token in parsed.get("added_tokens", []))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,36 +66,45 @@ class Encoder:
             ids, lengths = self._encode_each(strings(texts))
             return ids, offsets_of(lengths)
         raw, text_offsets = joined_bytes(texts)
-        data = np.frombuffer(raw, np.uint8)
-        # Cut before a space that follows visible ASCII, which no run of white space can contain.
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == SPACE) & (data[:-1].view(np.int8) > SPACE)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pack(data, cuts).dictionary_encode()
-        numbers = self._numbers(words.dictionary)[words.indices.to_numpy()]
-        starts = self._offsets[numbers]
-        lengths = self._offsets[numbers + 1] - starts
+        cuts = self._cuts(raw, text_offsets)
+        codes, distinct = pd.factorize(range_hashes(raw, cuts[:-1], cuts[1:]), sort=True)
+        examples = np.empty(len(distinct), np.int64)
+        examples[codes] = np.arange(len(codes))
+        self._learn(distinct, raw, cuts[examples], cuts[examples + 1])
+        entries = self._entries[np.searchsorted(self._hashes, distinct)][codes]
+        starts, lengths = entries >> 32, entries & 0xFFFFFFFF
         offsets = offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
         return self._ids[ranges(starts, lengths)], offsets
 
+    def _cuts(self, raw: bytes, text_offsets: np.ndarray) -> np.ndarray:
+        """Offsets that no token spans: the space that starts a word, and the end of its letters."""
+        classes = np.frombuffer(raw.translate(self._classes), np.uint8)
+        is_cut = np.zeros(len(raw) + 1, bool)
+        is_cut[:-2] = (classes[:-1] == _SPACE) & (classes[1:] >= _MARK)
+        is_cut[text_offsets - 1] = False
+        is_cut[1:-1] |= (classes[:-1] == _LETTER) & (classes[1:] == _MARK)
+        is_cut[1:-1] |= (classes[:-1] >= _MARK) & (classes[1:] == _NEWLINE)
+        is_cut[text_offsets] = True
+        return np.flatnonzero(is_cut)
+
     def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        # The sorted hashes of the known words; where their ids start and how many; and those ids.
+        self._hashes, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.uint32)
 
-    def _numbers(self, distinct: pa.Array) -> np.ndarray:
-        """Where each of these words is remembered, after encoding the new ones."""
+    def _learn(self, hashes: np.ndarray, raw: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Encode and remember those of some distinct words, in hash order, that are new."""
         if len(self._ids) > _REMEMBERED_IDS:
             self._forget()
-        words = distinct.to_numpy(zero_copy_only=False)
-        numbers = np.array([self._known.get(word, -1) for word in words], np.int64)
-        new = np.flatnonzero(numbers < 0)
-        ids, lengths = self._encode_each([word.decode(errors="replace") for word in words[new]])
-        numbers[new] = len(self._known) + np.arange(len(new))
-        self._known.update(zip(words[new], numbers[new].tolist()))
-        self._offsets = np.concatenate([self._offsets[:-1], len(self._ids) + offsets_of(lengths)])
+        places = np.searchsorted(self._hashes, hashes)
+        new = places == len(self._hashes)
+        new[~new] = self._hashes[places[~new]] != hashes[~new]
+        bounds = zip(starts[new].tolist(), ends[new].tolist())
+        ids, lengths = self._encode_each([raw[a:b].decode(errors="replace") for a, b in bounds])
+        offsets = len(self._ids) + offsets_of(lengths)
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._entries = np.insert(self._entries, places[new], offsets[:-1] << 32 | np.diff(offsets))
         self._ids = np.concatenate([self._ids, ids])
-        return numbers
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -95,6 +112,19 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.uint32), [len(each) for each in ids]
 
 
+def _byte_classes(added_tokens: Iterable[str]) -> bytes:
+    """A translation table to classes. A mark is a digit or sign that no added token holds."""
+    reserved, classes = set("".join(added_tokens)), bytearray([_OTHER] * 256)
+    for byte in (*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)):
+        classes[byte] = _VISIBLE
+    for letter in string.ascii_letters:
+        classes[ord(letter)] = _LETTER
+    for mark in set(string.digits + string.punctuation) - reserved:
+        classes[ord(mark)] = _MARK
+    classes[ord(" ")], classes[ord("\n")] = _SPACE, _NEWLINE
+    return bytes(classes)
+
+
 def _splits_before_spaces(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
@@ -104,7 +134,7 @@ def _splits_before_spaces(definition: dict) -> bool:
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            {" ", "\n"} & set(token["content"]) or token["lstrip"] or token["rstrip"]
             for token in definition.get("added_tokens", [])
         )
     )

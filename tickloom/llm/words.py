@@ -53,22 +53,27 @@ class Words:
         return np.diff(self.word_offsets)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word. Short words are hashed together, eight bytes at a time."""
-        lengths = self.ends - self.starts
-        eights = np.ndarray(len(self.folded) + 1, "<u8", self.folded + bytes(8), strides=(1,))
-
-        def part(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
-            return eights[starts] << (64 - 8 * np.minimum(left, 8)).view(np.uint64)
-
-        hashes = mix(lengths.view(np.uint64) * GOLDEN ^ part(self.starts, lengths))
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, _SHORT_WORD_BYTES, 8):
-            left = lengths[longer] - done
-            hashes[longer] = mix(hashes[longer] ^ part(self.starts[longer] + done, left))
-            longer = longer[left > 8]
-        for word in longer:
-            hashes[word] = xxh3_64_intdigest(self.folded[self.starts[word] : self.ends[word]])
-        return hashes
+        """A 64-bit hash of each word."""
+        return range_hashes(self.folded, self.starts, self.ends)
+
+
+def range_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty range. Short ones are hashed together, 8 bytes at a time."""
+    lengths = ends - starts
+    eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+
+    def part(offsets: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return eights[offsets] << (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+
+    hashes = mix(lengths.view(np.uint64) * GOLDEN ^ part(starts, lengths))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        hashes[longer] = mix(hashes[longer] ^ part(starts[longer] + done, left))
+        longer = longer[left > 8]
+    for number in longer:
+        hashes[number] = xxh3_64_intdigest(data[starts[number] : ends[number]])
+    return hashes
 
 
 def extended(grams: np.ndarray, tokens: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
