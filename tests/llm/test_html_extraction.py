@@ -99,6 +99,7 @@ def test_odd_pages_empty_tables_and_clashing_columns(spark):
         ("<p>a<span hidden>x</span><button>x</button>b<svg/>c", ["abc"]),
         ("<p>a<script>x('</p>')</SCRIPT>b<style>x", ["ab"]),
         ("<p>a<a href='", ["a"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="long references"),
     ],
 )
 def test_markup_is_read_into_blocks(html, blocks):

@@ -9,10 +9,10 @@ import duckdb
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import by_id
+from tests.llm.corpus import by_id, table
 from tests.llm.test_pii import strict_spans
 from tickloom.llm import queries
-from tickloom.llm.__main__ import main
+from tickloom.llm.__main__ import QUERIES, main
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +78,27 @@ def test_the_digest_of_personal_data(spark, folder, docs):
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
 
 
+ODD_TABLES = {
+    "documents": ("doc_id long, text string, lang string", [(1, "a b", "en"), (2, "", "en")]),
+    "pages": ("page_id long, url string, html string", [(1, "http://a.com/", "<p>a"), (2, "", "")]),
+    "embeddings": ("vec_id long, embedding array<float>", [(0, [0.5]), (1, [3e38]), (2, [])]),
+    "benchmark": ("item_id long, text string", [(1, "a"), (2, "")]),
+}
+
+
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_queries_take_null_and_repeated_rows_and_clashing_columns(spark, tmp_path, is_empty):
+    extra = "held_out score spans host rank start n_chars n_words count".split()
+    for name, (columns, rows) in ODD_TABLES.items():
+        nulls = [tuple(None if i == n else x for i, x in enumerate(rows[0])) for n in range(3)]
+        stored = table(spark, [] if is_empty else 2 * (rows + nulls), columns)
+        stored = stored.selectExpr("*", *(f"'x' AS {column}" for column in extra))
+        stored.write.parquet(f"{tmp_path}/{name}.parquet")
+    counts = {query: len(query(spark, tmp_path).collect()) for query in QUERIES}
+    wanted = dict.fromkeys(QUERIES, 10) | {queries.nearest_vectors: 2, queries.packed_sequences: 16}
+    assert counts == (dict.fromkeys(QUERIES, 0) if is_empty else wanted)
+
+
 def test_a_query_runs_from_the_command_line(spark, folder, tmp_path):
     main(["nearest_vectors", "--data", folder, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 50

@@ -23,6 +23,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Classes such as "has-sidebar" or "tag-social" say what an element has, not what it is.
 _PROPERTY_CLASS = re.compile(r"(?<!\S)(?:has|no|with|category|tag)[-_]\S*")
@@ -123,7 +124,7 @@ class Outline:
     def _add_text(self, text: str) -> None:
         _, _, in_link, muted = self._open[-1]
         if not muted:
-            self._texts.append(unescape(text))
+            self._texts.append(_decoded(text))
             self._link_chars += len(text) if in_link else 0
 
     def _end_block(self) -> None:
@@ -193,6 +194,11 @@ class Outline:
                 node.role = ARTICLE if node.tag == "article" else CONTAINER
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Eight digits are out of range already; more could be refused."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _read_attributes(text: str) -> tuple[list[str], str, bool]:
     """The words of an element's class and id, its ARIA role, and whether it is hidden."""
     values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(text)}
