@@ -31,7 +31,8 @@ def compact_ticks(
     """Rewrite ticks by day, sorted by symbol and time, which serves lookups as indexes would.
 
     The sort cuts equal ranges that may end inside a symbol or an instant, so the busiest symbol
-    spreads over many tasks and files, while thin symbols share one.
+    spreads over many tasks and files, while thin symbols share one. The table goes on remembering
+    which batches :func:`compact_new_batches` has folded into it.
     """
     table = VersionedTable(ticks.sparkSession, target, split_by="timestamp")
     table.replace(_clustered(ticks), notes=table.notes(), max_rows_per_file=max_rows_per_file)
