@@ -74,6 +74,14 @@ def test_factors_hold_for_nearly_constant_returns(spark, returns):
     np.testing.assert_allclose(found.groupby("factor").explained_share.first(), strengths / 3)
 
 
+def test_identical_symbols_still_get_orthonormal_factors(spark, returns):
+    same = returns[["S00"]].assign(TWIN=returns.S00, OTHER=returns.S00, DOUBLE=2 * returns.S00)
+    found = factors.market_factors(long_form(spark, same)).toPandas()
+    loadings = found.pivot(index="symbol", columns="factor", values="loading").to_numpy()
+    np.testing.assert_allclose(loadings.T @ loadings, np.eye(3), atol=1e-9)
+    np.testing.assert_allclose(np.ones((4, 4)) @ loadings, loadings * [4, 0, 0], atol=1e-9)
+
+
 def test_there_are_no_more_factors_than_symbols(spark, returns):
     found = factors.market_factors(long_form(spark, returns[["S00", "S01"]]))
     assert values(found, "factor") == [1, 1, 2, 2]

@@ -1,82 +1,67 @@
 """The strongest common factors in hourly returns: principal components of their correlations.
 
-They are found by a restarted block Krylov iteration, at every size. In each pass Spark multiplies
-the correlation matrix with a narrow block of vectors, straight from the sparse returns and spread
-by hours over all tasks. The matrix is never formed, and only a few dozen values per symbol travel.
+With Z the standardized returns, symbols by hours, the correlation matrix Z Z' has the eigenvalues
+of Z' Z, whose size the calendar bounds. Its leading eigenvectors are found by a restarted block
+Krylov iteration, at every size: in each pass, Spark multiplies it with a narrow block of vectors,
+as a sum over symbols. Neither matrix is formed, and no symbol's returns or loadings leave the
+cluster.
 """
 
 import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from tickloom.functions.columns import extend, named
+from tickloom.functions.clock import HOUR, bucket_number
+from tickloom.functions.columns import named
 from tickloom.learning.regressions import MIN_OBSERVATIONS
-from tickloom.sources.storage import cached, materialize
+from tickloom.sources.storage import materialize
 
 # This module's code travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A block is broadcast, and takes about 2 MB per year of history.
 BLOCK_WIDTH = 32
 
 _LOADINGS = "symbol string, factor int, explained_share double, loading double"
 _BLOCKS_BEFORE_RESTART = 8
 _DENSE_VALUES = 1 << 22
+_NO_STRENGTH = 1e-6
 
 
 def market_factors(
     returns: DataFrame,
     factors: int = 3,
     min_returns: int = MIN_OBSERVATIONS,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-8,
     block_width: int = BLOCK_WIDTH,
 ) -> DataFrame:
     """Each symbol's loading on each factor, and the share of variance that the factor explains.
 
     Symbols with too few or constant returns are left out, and a missing return counts as zero.
     """
-    spark, whole = returns.sparkSession, "OVER (PARTITION BY symbol)"
-    profiled = extend(
-        returns,
-        present=f"count(*) {whole}",
-        lowest=f"min(log_return) {whole}",
-        highest=f"max(log_return) {whole}",
-    )
-    kept = materialize(profiled.where(f"present >= {min_returns} AND lowest < highest"), "returns")
-    hours = kept.select("hour").distinct().count()
-    if not hours:
-        return spark.createDataFrame([], _LOADINGS)
-
-    # Only a series without holes can be nearly constant. A shift keeps its differences exact.
-    values = extend(kept, value=f"log_return - if(present = {hours}, lowest, 0)")
-    holes = f"pow(avg(value), 2) * ({hours} - count(*)) / {hours}"
-    squares = f"count(*) * (var_pop(value) + {holes})"
-    moments = named(mean=f"sum(value) / {hours}", norm=f"sqrt({squares})")
-    scaling = values.groupBy("symbol").agg(*moments).toArrow().to_pandas()
-    scaling = scaling.set_index("symbol").sort_index()
-    count, factors = len(scaling), min(factors, len(scaling))
-
-    by_hour = values.groupBy("hour").agg(*named(entries="collect_list(struct(symbol, value))"))
-    with cached(by_hour.select("entries")) as rows:
-        strengths, loadings = _leading_eigenpairs(
-            lambda block: _correlations_times(block, rows, scaling),
-            count,
-            factors,
-            max(block_width, factors),
-            tolerance,
+    series = returns.groupBy("symbol").agg(
+        *named(
+            entries=f"collect_list(struct({bucket_number('hour', HOUR)} AS hour, log_return))",
+            is_kept=f"count(*) >= {min_returns} AND min(log_return) < max(log_return)",
         )
-    loadings *= np.where(loadings.sum(axis=0) < 0, -1, 1)
-    columns = {
-        "symbol": np.repeat(scaling.index.to_numpy(), factors),
-        "factor": np.tile(np.arange(1, factors + 1, dtype=np.int32), count),
-        "explained_share": np.tile(strengths / count, count),
-        "loading": loadings.ravel(),
-    }
-    return spark.createDataFrame(pa.table(columns), _LOADINGS)
+    )
+    series = materialize(series.where("is_kept").drop("is_kept"), "returns")
+    count = series.count()
+    if not count:
+        return returns.sparkSession.createDataFrame([], _LOADINGS)
+    hours = np.sort(series.selectExpr("explode(entries.hour)").distinct().toArrow()[0].to_numpy())
+    strengths, courses = _leading_eigenpairs(
+        lambda block: _gram_times(block, series, hours),
+        len(hours),
+        min(factors, count),
+        max(block_width, factors),
+        tolerance,
+    )
+    return _loadings(series, hours, strengths, courses)
 
 
 def _leading_eigenpairs(
@@ -98,23 +83,62 @@ def _leading_eigenpairs(
             basis, image = vectors, image @ rotation
 
 
-def _correlations_times(block: np.ndarray, hours: DataFrame, scaling: pd.DataFrame) -> np.ndarray:
-    """The correlation matrix times ``block``, as a sum over hours."""
-    shared = hours.sparkSession.sparkContext.broadcast((block, scaling))
+def _standardized(
+    batches: Iterator[pa.RecordBatch], hours: np.ndarray
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Some symbols at a time, with their rows of Z."""
+    step = _DENSE_VALUES // len(hours) + 1
+    for rows in (batch[i : i + step] for batch in batches for i in range(0, len(batch), step)):
+        hour, values = rows["entries"].flatten().flatten()
+        owner = np.repeat(np.arange(len(rows)), rows["entries"].value_lengths())
+        dense = np.zeros((len(rows), len(hours)))
+        dense[owner, np.searchsorted(hours, hour)] = values
+        # Taking off one value first keeps the differences of a nearly constant series exact.
+        dense = dense - dense[:, :1]
+        dense -= dense.mean(axis=1, keepdims=True)
+        yield rows["symbol"], dense / np.linalg.norm(dense, axis=1, keepdims=True)
+
+
+def _gram_times(block: np.ndarray, series: DataFrame, hours: np.ndarray) -> np.ndarray:
+    """Z' Z times ``block``."""
+    shared = series.sparkSession.sparkContext.broadcast(block)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, scale = shared.value
-        product, step = np.zeros(vectors.shape), _DENSE_VALUES // len(scale) + 1
-        for rows in (b["entries"][i : i + step] for b in batches for i in range(0, len(b), step)):
-            symbols, values = rows.flatten().flatten()
-            dense = np.zeros((len(rows), len(scale)))
-            hour = np.repeat(np.arange(len(rows)), rows.value_lengths())
-            dense[hour, scale.index.get_indexer(symbols.to_pandas())] = values
-            standardized = (dense - scale["mean"].to_numpy()) / scale["norm"].to_numpy()
-            product += standardized.T @ (standardized @ vectors)
+        product = np.zeros(shared.value.shape)
+        for _, rows in _standardized(batches, hours):
+            product += rows.T @ (rows @ shared.value)
         yield pa.record_batch({"entry": np.arange(product.size), "part": product.ravel()})
 
-    parts = hours.mapInArrow(multiply, "entry bigint, part double")
+    parts = series.mapInArrow(multiply, "entry bigint, part double")
     entries = parts.groupBy("entry").agg(*named(total="sum(part)")).toArrow().sort_by("entry")
     shared.destroy()
     return entries["total"].to_numpy().reshape(block.shape)
+
+
+def _loadings(
+    series: DataFrame, hours: np.ndarray, strengths: np.ndarray, courses: np.ndarray
+) -> DataFrame:
+    """Z times each factor's course over the hours, made orthonormal and mostly positive."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for symbols, rows in _standardized(batches, hours):
+            yield pa.record_batch({"symbol": symbols, "raw": list(rows @ courses)})
+
+    # For a factor without strength, any direction will do that is orthogonal to the others.
+    raw = [
+        f"raw[{n}]" if strength > _NO_STRENGTH else f"(xxhash64(symbol, {n}) / 1e19)"
+        for n, strength in enumerate(strengths)
+    ]
+    projected = series.mapInArrow(project, "symbol string, raw array<double>")
+    projected = materialize(projected, "factors")
+    sums = projected.selectExpr(*(f"sum({a} * {b})" for a in [*raw, "1"] for b in raw)).first()
+    *products, totals = np.reshape(sums, (-1, len(raw)))
+    mixing = np.linalg.inv(np.linalg.cholesky(products))
+    mixing *= np.where(mixing @ totals < 0, -1, 1)[:, None]
+    shares = strengths.clip(0) / series.count()
+    rows = (
+        f"{n + 1}, {shares[n]}D, " + " + ".join(f"{w}D * {value}" for w, value in zip(weights, raw))
+        for n, weights in enumerate(mixing)
+    )
+    stacked = f"stack({len(raw)}, {', '.join(rows)}) AS (factor, explained_share, loading)"
+    return projected.selectExpr("symbol", stacked)
