@@ -44,7 +44,7 @@ def test_random_texts_match_comparing_every_window(spark, pattern_bytes):
         documents(spark, texts), table(spark, items, ITEMS), window=4, pattern_bytes=pattern_bytes
     )
     rows = found.collect()
-    assert len(rows) == len(texts) and "Exchange" not in plan_of(found)
+    assert len(rows) == len(texts) and not re.search(r"\bExchange", plan_of(found))
     for row in rows:
         assert tuple(row)[2:] == brute_force(row.text, items, 4), row.text
 

@@ -3,7 +3,7 @@
 Texts are normalised to their words, with A to Z lower-cased and all ASCII punctuation and white
 space read as one space. Every window of consecutive words of a test question or answer is a pattern
 of one automaton, which reads each document once, however many patterns there are. Matches are
-mapped back through the words to offsets in the original text. The corpus is never shuffled.
+mapped back through the words to offsets in the original text. No text is shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import joined_bytes, offsets_of, slices, struct
-from tickloom.llm.frames import PerWorker, parts_for, spare_name, text_udf, with_fields
+from tickloom.llm.frames import (
+    PerWorker,
+    broadcast_if_small,
+    parts_for,
+    spare_name,
+    text_udf,
+    with_fields,
+)
 from tickloom.llm.words import AT_PUNCTUATION, SPACE, Words
 from tickloom.sources.storage import materialize
 
@@ -57,15 +64,17 @@ def find_contamination(
     patterns = materialize(_windows(benchmark, item_id, item_texts, window), "benchmark-windows")
     size = patterns.selectExpr("sum(length(pattern) + length(concat_ws(',', item_ids)))").first()[0]
     passes = parts_for(size or 0, pattern_bytes)
-    found = spare_name()
-    docs = docs.withColumn(found, F.lit(None).cast(_FINDINGS))
+    key, found = spare_name(), spare_name()
+    keyed = docs.withColumn(key, F.md5(text))
+    scanned = docs.withColumn(found, F.lit(None).cast(_FINDINGS))
     for number in range(passes):
+        if number:
+            scanned = keyed.join(_hits_by_text(scanned, text, key, found), key, "left").drop(key)
         share = patterns.where(F.pmod(F.xxhash64("pattern"), passes) == number)
-        docs = materialize(docs, "scanned-texts") if number else docs
-        docs = docs.withColumn(found, _scanned(share, text, found))
+        scanned = scanned.withColumn(found, _scanned(share, text, found))
     hit, words = F.col("n_hit"), F.col("n_words")
     return (
-        with_fields(docs, F.col(found))
+        with_fields(scanned, F.col(found))
         .drop(found)
         .withColumn("contaminated", (hit > 0) & (100 * hit >= percent * words))
     )
@@ -122,6 +131,13 @@ def _windows(benchmark: DataFrame, item_id: str, item_texts: Sequence[str], size
     return windows.groupBy("pattern").agg(F.collect_set("item_id").alias("item_ids"))
 
 
+def _hits_by_text(scanned: DataFrame, text: str, key: str, found: str) -> DataFrame:
+    """The findings so far by a digest of the text. Only the few texts with hits are written."""
+    hits = F.explode(F.filter(F.array(found), lambda each: each.n_hit > 0))
+    hits = materialize(scanned.select(F.md5(text).alias(key), hits.alias(found)).distinct(), "hits")
+    return broadcast_if_small(hits, 64 + F.octet_length(F.to_json(found)))
+
+
 def _scanned(patterns: DataFrame, text: str, earlier: str) -> Column:
     table = patterns.toArrow()
     parts = table["pattern"].to_pylist(), table["item_ids"].to_pylist()
