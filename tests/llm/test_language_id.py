@@ -52,6 +52,11 @@ def test_unknown_languages_and_junk_are_rejected_but_named(spark, model):
         assert row.rejected and row.lang_pred in model.languages
 
 
+def test_one_foreign_word_does_not_condemn_a_short_text(spark, model):
+    (row,) = identified(spark, model, ["kato miru seno xqzjvwxfghpdqyjwvx bali"])
+    assert (row.lang_pred, row.rejected) == ("aa", False)
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = identified(spark, model, [None, "", " \n", "12 + 3 😀"])
     assert {(row.lang_pred, row.score, row.rejected) for row in rows} == {("und", 0.0, True)}

@@ -142,11 +142,14 @@ def fit_language_model(
     sample_size: int = 1000,
     least_share: float = 0.6,
     deviations: float = 3.0,
+    doubt_grams: int = 256,
 ) -> LanguageModel:
     """Learn from the rows that have a label and a text with a letter.
 
     A text is rejected if its cosine is both under ``least_share`` of the mean for its language and
-    length class, and more than ``deviations`` standard deviations below that mean.
+    length class, and more than ``deviations`` standard deviations below that mean. One name or
+    typo can pull a short text far away, so the limit is halved at ``doubt_grams`` n-grams, about
+    fifteen words, and fades out below that.
     """
     spark = docs.sparkSession
     labelled = docs.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text"))
@@ -187,7 +190,8 @@ def fit_language_model(
     # A length class without examples takes the limit of the next shorter one.
     for name, size, value in sorted(scored.groupBy("lang", "length_class").agg(limit).collect()):
         limits[languages.index(name), size:] = round(value, 6)
-    return replace(model, least_cosines=limits)
+    grams = 2.0 ** np.arange(_LENGTH_CLASSES)
+    return replace(model, least_cosines=limits * grams / (grams + doubt_grams))
 
 
 def _classified(spark: SparkSession, model: LanguageModel, text: str) -> Column:
