@@ -92,3 +92,5 @@ def test_a_bloom_filter_misses_nothing_and_rarely_errs(bits_per_entry, most):
     bloom.add(bits, entered)
     assert bloom.contains(bits, entered).all()
     assert bloom.contains(bits, others).mean() < most
+    expected = bloom.error_rate(bits_per_entry)
+    assert bloom.contains(bits, others).mean() == pytest.approx(expected, rel=0.2)

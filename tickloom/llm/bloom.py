@@ -16,6 +16,13 @@ def words_for(entries: int, bits_per_entry: float) -> int:
     return int(entries * bits_per_entry) // 64 + 1
 
 
+def error_rate(bits_per_entry: float) -> float:
+    """The expected share of false positives. The entries in one word follow a Poisson law."""
+    load, entries = 64 / bits_per_entry, np.arange(1, 256)
+    chances = np.exp(-load) * np.cumprod(load / entries)
+    return float(chances @ (1 - (63 / 64) ** (BITS_SET * entries)) ** BITS_SET)
+
+
 def masks(hashes: np.ndarray) -> np.ndarray:
     """The bits that each hash sets in its word."""
     mask = np.uint64(1) << (hashes & 63)

@@ -24,8 +24,6 @@ RULES_PER_CASCADE = 10_000_000
 MAX_CASCADE_BYTES = 256 << 20
 
 _LATER_LEVEL_BITS = 10
-_FIRST_LEVEL_BITS = 32
-_UNIVERSE_KEYS_PER_BIT = 256
 
 
 def url_host(url: Column) -> Column:
@@ -95,8 +93,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame, universe_size: int) ->
     levels: list[np.ndarray] = []
     others = universe
     while count := encoded.count():
-        first_bits = _FIRST_LEVEL_BITS + universe_size / (_UNIVERSE_KEYS_PER_BIT * count)
-        length = bloom.words_for(count, _LATER_LEVEL_BITS if levels else first_bits)
+        per_key = _LATER_LEVEL_BITS if levels else _first_level_bits(universe_size / count)
+        length = bloom.words_for(count, per_key)
         if 8 * length + sum(level.nbytes for level in levels) > MAX_CASCADE_BYTES:
             raise ValueError("the cascade is too large to broadcast; lower rules_per_cascade")
         bits = _encode(encoded, len(levels), length)
@@ -118,6 +116,14 @@ def cascade_contains(levels: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
     return is_listed
 
 
+def _first_level_bits(others_per_key: float) -> int:
+    """The bits per listed key that make level 0 and its false positives smallest together."""
+    return min(
+        (2**power for power in range(3, 32)),
+        key=lambda bits: bits + others_per_key * bloom.error_rate(bits) * _LATER_LEVEL_BITS,
+    )
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
