@@ -94,14 +94,13 @@ def _normalised(words: Words) -> tuple[bytes, np.ndarray]:
 
     Neighbours in a text share their space. Texts do not, so no pattern matches across two of them.
     """
-    lengths = words.ends - words.starts
-    ends = offsets_of(lengths + 1)[1:] + np.repeat(np.arange(len(words.counts)), words.counts)
-    folded = np.frombuffer(words.folded, np.uint8)
-    spaced = np.full(lengths.sum() + len(lengths) + len(words.counts), SPACE, np.uint8)
-    is_letter = np.ones(len(spaced), bool)
-    is_letter[ends] = False
-    text_starts = offsets_of(lengths + 1)[words.word_offsets[:-1]] + np.arange(len(words.counts))
-    is_letter[text_starts] = False
+    # Each text is one space, and then each of its words with a space after it.
+    filled, texts = offsets_of(words.ends - words.starts + 1), np.arange(len(words.counts))
+    openings = filled[words.word_offsets[:-1]] + texts
+    ends = filled[1:] + np.repeat(texts, words.counts)
+    is_letter = np.ones(filled[-1] + len(texts), bool)
+    is_letter[openings] = is_letter[ends] = False
+    folded, spaced = np.frombuffer(words.folded, np.uint8), np.full(len(is_letter), SPACE, np.uint8)
     spaced[is_letter] = folded[folded != SPACE]
     return spaced.tobytes(), ends
 
