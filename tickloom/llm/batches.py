@@ -118,12 +118,12 @@ def unpack(values: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
     return np.frombuffer(joined_bytes(values)[0], dtype)
 
 
-def packed_by_bucket(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per value of the sorted ``buckets``, with its stretch of each column packed."""
-    starts = run_starts(buckets)
-    offsets = np.append(starts, len(buckets))
+def packed_by(key: str, keys: np.ndarray, /, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per run of ``keys``, with its stretch of each column packed."""
+    starts = run_starts(keys)
+    offsets = np.append(starts, len(keys))
     packed = {name: pack(values, offsets) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[starts], **packed})
+    return pa.record_batch({key: keys[starts], **packed})
 
 
 def struct(**fields) -> pa.StructArray:

@@ -11,8 +11,8 @@
 Steps 2 and 3 lose no link. They are needed because unrelated texts all lie at distance 1 from each
 other: with pivots drawn from the whole corpus, nearly every text would be near every border.
 
-An aggregate is written out before it is joined back to its rows, because Spark splits a hot key only
-in a join of two plain shuffles.
+An aggregate is written out before it is joined back to its rows, because Spark splits a hot key
+only in a join of two plain shuffles.
 """
 
 from fractions import Fraction
@@ -39,13 +39,15 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
-    Words lie between white space, with A to Z lower-cased. A document's set is its distinct shingles
-    of ``width`` words; fewer words are one shingle. Two documents link if their Jaccard similarity is
-    ``threshold`` or more, compared in integers. ``component_id`` is the smallest id reachable by
-    links, and ``n_links`` counts the documents linked directly. Other input columns are dropped.
+    Words lie between white space, with A to Z lower-cased. A document's set is its distinct
+    shingles of ``width`` words; fewer words are one shingle. Two documents link if their Jaccard
+    similarity is ``threshold`` or more, compared in integers. ``component_id`` is the smallest id
+    reachable by links, and ``n_links`` counts the documents linked directly. Other input columns
+    are dropped.
 
     A text that is null or has no words links with nothing. Repeated rows link with each other. Rows
-    that only share an id are separate documents, and a null id names no component unless it is alone.
+    that only share an id are separate documents, and a null id names no component unless it is
+    alone.
     """
     classes = _classes(docs, threshold, width, text, doc_id, task_load)
     return classes.select("doc_id", "n_shingles", "component_id", "n_links")
@@ -146,23 +148,26 @@ def _starting_regions(members: DataFrame, least: Fraction) -> DataFrame:
 
     Shingles are ordered by rarity, and each is led by the smallest node that holds it. The first
     shingle that two linked sets share has at least ``least`` of either set at or after it. So a set
-    joins the regions of the leaders of its shingles that come so early. Near copies have few leaders
-    between them, and passages that many documents share come too late to count.
+    joins the regions of the leaders of its shingles that come so early. Near copies have few
+    leaders between them, and passages that many documents share come too late to count.
     """
-    postings = members.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
+    postings = members.selectExpr("node", "explode(shingles) AS shingle")
     leaders = postings.groupBy("shingle").agg(*named(holders="count(*)", leader="min(node)"))
     leaders = materialize(leaders.where("holders > 1"), "shingle-leaders")
-    runs = postings.join(leaders, "shingle").groupBy("node", "size", "holders", "leader").count()
+    runs = postings.join(leaders, "shingle").groupBy("node", "holders", "leader").count()
     from_the_end = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("leader"))
-    regions = (
+    leads = (
         runs.withColumn("rest", F.sum("count").over(from_the_end))
-        .where(f"rest * {least.denominator} >= bigint(size) * {least.numerator}")
+        .groupBy("node", "leader")
+        .agg(*named(rest="max(rest)"))
         .groupBy("node")
-        .agg(*named(regions="sort_array(collect_set(leader))"))
+        .agg(*named(leads="sort_array(collect_list(struct(leader, rest)))"))
     )
+    is_early = f"x.rest * {least.denominator} >= bigint(size(shingles)) * {least.numerator}"
     # Its earlier regions are a set's marks, so a pair is counted in the first that they share.
     return (
-        members.join(regions, "node")
+        members.join(leads, "node")
+        .selectExpr("*", f"filter(leads, x -> {is_early}).leader AS regions")
         .selectExpr("*", "posexplode(regions) AS (place, region)")
         .selectExpr("region", "node", "copies", "slice(regions, 1, place) AS marks", "shingles")
     )

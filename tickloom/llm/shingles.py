@@ -6,8 +6,8 @@ Shingles and whole sets are identified by 64-bit hashes.
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -15,7 +15,8 @@ from xxhash import xxh3_64_intdigest
 from tickloom.llm.batches import (
     gathered,
     offsets_of,
-    packed_by_bucket,
+    pack,
+    packed_by,
     run_starts,
     scaled,
     slices,
@@ -27,8 +28,10 @@ from tickloom.llm.words import AT_WHITE_SPACE, Words, extended
 
 BUCKET_SHINGLES = 1 << 20
 
-# Stands in for the owner of a shingle that several sets hold.
-_SHARED = 0
+# Stands in for the owner's place if several texts hold a shingle. No slice has so many texts.
+_SHARED = 0xFFFF
+_DEALT = "bucket long, keys binary, places binary, slice long, nodes binary"
+_ANSWERS = "slice long, places binary, nodes binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -65,41 +68,27 @@ def shingled(text: Column | str, width: int) -> Column:
 
 
 def private_shingle_counts(texts: DataFrame, width: int, total: int) -> DataFrame:
-    """Per ``node``, how many of its shingles no different set holds (``private``), if any.
+    """Per ``node``, how many of its shingles no other text holds (``private``), if any.
 
-    ``texts`` has one column and ``total`` shingles. These are dealt to buckets as packed 32-bit
-    remainders of their hashes. A collision makes a private shingle look shared, so the count may be
-    too low but never too high. A slice of texts sends each shingle once, so none is a hot key.
-    The buckets' counts travel on to their nodes in packed rows as well.
+    ``texts`` has one column and ``total`` shingles. Each slice of texts deals its distinct shingles
+    to buckets, so none is a hot key. A shingle travels as six bytes: a remainder of its hash, and
+    its owner's place in the slice. The places of the private ones return to the slice's list of
+    nodes.
+
+    The count may be too low, but never too high. A collision only makes a shingle look shared. A
+    slice is named by its nodes, so if a repeated task cuts other slices, answers are only lost.
     """
     buckets = parts_for(total, BUCKET_SHINGLES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch[0]):
-                sets = shingle_sets(batch[0][part], width)
-                yield _dealt(sets, buckets)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, owners = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        for rows in gathered(batches):
-            keys = np.concatenate([keys, unpack(rows["keys"], np.uint32)])
-            owners = np.concatenate([owners, unpack(rows["owners"], np.int64)])
-            kept, owners = _sole_owners(keys, owners)
-            keys = keys[kept]
-        nodes, private = np.unique(owners[owners != _SHARED].view(np.uint64), return_counts=True)
-        yield packed_by_bucket(scaled(nodes, buckets), nodes=nodes, private=private.astype(np.uint32))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, private = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for rows in gathered(batches):
-            codes, nodes = pd.factorize(np.append(nodes, unpack(rows["nodes"], np.int64)))
-            private = np.bincount(codes, np.append(private, unpack(rows["private"], np.uint32)))
-        yield pa.record_batch({"node": nodes, "private": private.astype(np.int64)})
-
-    dealt = texts.mapInArrow(deal, "bucket long, keys binary, owners binary")
-    counts = dealt.groupBy("bucket").applyInArrow(count, "bucket long, nodes binary, private binary")
-    return counts.groupBy("bucket").applyInArrow(add_up, "node long, private long")
+                yield _dealt(shingle_sets(batch[0][part], width), buckets)
+
+    dealt = texts.mapInArrow(deal, _DEALT)
+    answers = dealt.groupBy("bucket").applyInArrow(_private_places, _ANSWERS)
+    counts = answers.groupBy("slice").applyInArrow(_private_counts, "node long, private long")
+    return counts.groupBy("node").agg(F.max("private").alias("private"))
 
 
 def _sizes(sets: list[np.ndarray]) -> np.ndarray:
@@ -110,19 +99,52 @@ def _nodes(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([xxh3_64_intdigest(each) for each in sets], np.uint64).view(np.int64)
 
 
-def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One index per distinct key, and that key's owner if it has only one."""
+def _distinct(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The sorted indexes of one entry per key. Repeated keys are marked shared in ``places``."""
     order = np.argsort(keys)
-    starts, owners = run_starts(keys[order]), owners[order]
-    changes = np.cumsum(owners != np.roll(owners, 1))
-    is_sole = changes[starts] == changes[np.roll(starts, -1) - 1]
-    return order[starts], np.where(is_sole, owners[starts], _SHARED)
+    starts = run_starts(keys[order])
+    places[order[starts[np.diff(starts, append=len(keys)) > 1]]] = _SHARED
+    is_kept = np.zeros(len(keys), bool)
+    is_kept[order[starts]] = True
+    return np.flatnonzero(is_kept)
 
 
 def _dealt(sets: list[np.ndarray], buckets: int) -> pa.RecordBatch:
-    """One row per bucket. Within it, a set's shingles are adjacent, so that owners compress."""
-    hashes, owners = np.concatenate(sets), np.repeat(_nodes(sets), _sizes(sets))
-    kept, owners[kept] = _sole_owners(hashes, owners)
-    places = np.sort(scaled(hashes[kept], buckets) << 32 | kept)
-    homes, kept = places >> 32, places & 0xFFFFFFFF
-    return packed_by_bucket(homes, keys=hashes[kept].astype(np.uint32), owners=owners[kept])
+    """One row per bucket that the slice has shingles for. One of them also carries its nodes."""
+    hashes, nodes = np.concatenate(sets), _nodes(sets)
+    places = np.repeat(np.arange(len(sets), dtype=np.uint16), _sizes(sets))
+    kept = _distinct(hashes, places)
+    routes = np.sort(scaled(hashes[kept], buckets) << 32 | kept)
+    kept = routes & 0xFFFFFFFF
+    rows = packed_by("bucket", routes >> 32, keys=hashes[kept].astype("u4"), places=places[kept])
+    name = _nodes([nodes])[0]
+    carrier = (np.arange(len(rows)) == name % max(len(rows), 1)) & (places[kept] != _SHARED).any()
+    rows = rows.append_column("slice", pa.array(np.full(len(rows), name)))
+    return rows.append_column("nodes", pack(nodes, offsets_of(carrier * len(nodes))))
+
+
+def _private_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice, the places of the shingles that one bucket got only once; and node lists."""
+    keys, places, names = np.zeros(0, "u4"), np.zeros(0, "u2"), np.zeros(0, "i8")
+    for rows in gathered(batches):
+        keys = np.append(keys, unpack(rows["keys"], "u4"))
+        places = np.append(places, unpack(rows["places"], "u2"))
+        sizes = pc.binary_length(rows["keys"]).to_numpy() // 4
+        names = np.append(names, np.repeat(rows["slice"].to_numpy(), sizes))
+        kept = _distinct(keys, places)
+        keys, places, names = keys[kept], places[kept], names[kept]
+        lists = rows.select(["slice", "nodes"]).filter(pc.field("nodes") != b"")
+        yield from lists.add_column(1, "places", pa.nulls(len(lists), pa.binary())).to_batches()
+    private = packed_by("slice", names[places != _SHARED], places=places[places != _SHARED])
+    yield private.append_column("nodes", pa.nulls(len(private), pa.binary()))
+
+
+def _private_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One slice's counts. Slices with equal nodes come together here, and have nothing private."""
+    nodes, private = np.zeros(0, np.int64), np.zeros(_SHARED, np.int64)
+    for answers in batches:
+        private += np.bincount(unpack(answers["places"], "u2"), minlength=_SHARED)
+        if not len(nodes):
+            nodes = unpack(answers["nodes"].drop_null()[:1], "i8")
+    places = np.flatnonzero(private[: len(nodes)])
+    yield pa.record_batch({"node": nodes[places], "private": private[places]})
