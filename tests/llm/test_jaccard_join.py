@@ -42,7 +42,7 @@ def brute_force(texts, threshold=Fraction(4, 5), width=5):
 
 
 def mixed_corpus(seed: int) -> list:
-    """Exact copies, a dense group, a drifting chain, shared passages and unrelated texts."""
+    """Copies, a dense group, a drifting chain, shared passages, a template and unrelated texts."""
     rng = random.Random(seed)
     texts = [prose(rng, rng.randint(1, 60)) for _ in range(60)]
     texts += [texts[0]] * 30 + [texts[1].upper()] + ODD_TEXTS * 2
@@ -52,6 +52,8 @@ def mixed_corpus(seed: int) -> list:
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 440, 5)]
     passages = [prose(rng, 55) for _ in range(6)]
     texts += [" ".join([*rng.sample(passages, 3), prose(rng, 4)]) for _ in range(70)]
+    template = prose(rng, 100)
+    texts += [f"{template} {prose(rng, rng.randint(8, 24))}" for _ in range(30)]
     rng.shuffle(texts)
     return texts
 
@@ -67,6 +69,28 @@ def test_classes_and_link_counts_equal_comparing_every_pair(spark, threshold, wi
     assert sorted(found.collect()) == brute_force(texts, Fraction(str(threshold)), width)
 
 
+def test_dropping_copies_needs_no_link_counts_to_find_the_same_classes(spark):
+    texts = mixed_corpus(1)
+    kept = drop_near_duplicates(documents(spark, texts), task_load=60_000).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({row[2] for row in brute_force(texts)})
+
+
+@pytest.mark.parametrize("own_words, links", [(3, 299), (20, 0)])
+def test_many_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch, own_words, links):
+    tiles, tiled = region_join._tiles, []
+
+    def counted(*arguments):
+        tiled.append(tiles(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(region_join, "_tiles", counted)
+    template = prose(random.Random(19), 100)
+    texts = [" ".join([template, *(f"{n}-{i}" for i in range(own_words))]) for n in range(300)]
+    found = near_duplicates(documents(spark, texts), task_load=20_000).collect()
+    assert {row.n_links for row in found} == {links}
+    assert [rows.count() for rows in tiled] == [0]
+
+
 def sliding_sets() -> list[set]:
     """Overlapping stretches of a line, so that every cell has members near its borders."""
     return [set(range(start, start + 200)) for start in range(0, 900, 3)]

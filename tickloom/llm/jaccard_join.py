@@ -20,7 +20,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import named
+from tickloom.functions.columns import extend, named
 from tickloom.llm.frames import broadcast_if_small, spare_name, with_fields
 from tickloom.llm.region_join import TASK_LOAD, join_regions
 from tickloom.llm.shingles import described, private_shingle_counts, shingled
@@ -49,7 +49,7 @@ def near_duplicates(
     that only share an id are separate documents, and a null id names no component unless it is
     alone.
     """
-    classes = _classes(docs, threshold, width, text, doc_id, task_load)
+    classes = _classes(docs, threshold, width, text, doc_id, task_load, count_links=True)
     return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
@@ -60,13 +60,14 @@ def drop_near_duplicates(
     width: int = 5,
     text: str = "text",
     doc_id: str = "doc_id",
+    task_load: int = TASK_LOAD,
 ) -> DataFrame:
     """Keep one row of each component of :func:`near_duplicates`, with all its columns.
 
     That is the row with the smallest id; among rows with that id, a hash of the text decides. Texts
     without words all stay.
     """
-    classes = _classes(docs, threshold, width, text, doc_id, TASK_LOAD)
+    classes = _classes(docs, threshold, width, text, doc_id, task_load, count_links=False)
     key, stays, rows = spare_name(), spare_name(), spare_name()
     decided = (
         classes.where("n_links > 0")
@@ -85,7 +86,13 @@ def drop_near_duplicates(
 
 
 def _classes(
-    docs: DataFrame, threshold: float, width: int, text: str, doc_id: str, task_load: int
+    docs: DataFrame,
+    threshold: float,
+    width: int,
+    text: str,
+    doc_id: str,
+    task_load: int,
+    count_links: bool,
 ) -> DataFrame:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must lie in (0, 1], and width must be positive")
@@ -117,7 +124,7 @@ def _classes(
     members = texts.join(crowded, "row_key").select("node", "copies", "text").distinct()
     members = members.select("node", "copies", shingled("text", width).alias("shingles"))
     regions = _starting_regions(materialize(members, "crowded-sets"), least)
-    links = materialize(join_regions(regions, least, task_load), "set-links")
+    links = materialize(join_regions(regions, least, task_load, count_links), "set-links")
 
     roots = component_roots(links.where("node != root").select("node", "root"))
     totals = links.selectExpr("node", "links", "node AS root").unionByName(
@@ -163,11 +170,19 @@ def _starting_regions(members: DataFrame, least: Fraction) -> DataFrame:
         .groupBy("node")
         .agg(*named(leads="sort_array(collect_list(struct(leader, rest)))"))
     )
-    is_early = f"x.rest * {least.denominator} >= bigint(size(shingles)) * {least.numerator}"
-    # Its earlier regions are a set's marks, so a pair is counted in the first that they share.
-    return (
-        members.join(leads, "node")
-        .selectExpr("*", f"filter(leads, x -> {is_early}).leader AS regions")
-        .selectExpr("*", "posexplode(regions) AS (place, region)")
-        .selectExpr("region", "node", "copies", "slice(regions, 1, place) AS marks", "shingles")
-    )
+    # Of two linked sets, the smaller has at least this share in common with the other.
+    share_of_smaller = 2 * least / (1 + least)
+
+    def reaches(count: str, share: Fraction) -> str:
+        return f"{count} * {share.denominator} >= bigint(size(shingles)) * {share.numerator}"
+
+    placed = extend(
+        members.join(leads, "node"),
+        regions=f"filter(leads, x -> {reaches('x.rest', least)}).leader",
+        can_be_smaller=reaches("array_max(leads.rest)", share_of_smaller),
+    ).selectExpr("*", "posexplode(regions) AS (place, region)")
+    # Its earlier regions are a set's marks, so a pair is counted in the first that they share. And
+    # sets that can't be the smaller one, such as many pages of one template, never need to meet.
+    earlier = "slice(regions, 1, place)"
+    marks = f"if(can_be_smaller, {earlier}, array_append({earlier}, xxhash64('larger')))"
+    return placed.select("region", "node", "copies", "shingles", *named(marks=marks))

@@ -45,11 +45,14 @@ _ROUNDING = 1e-9
 _MEMBER = ["region", "node", "copies", "marks", "shingles"]
 
 
-def join_regions(members: DataFrame, threshold: Fraction, task_load: int = TASK_LOAD) -> DataFrame:
+def join_regions(
+    members: DataFrame, threshold: Fraction, task_load: int = TASK_LOAD, count_links: bool = True
+) -> DataFrame:
     """Rows of ``node``, ``links`` and ``root``, several of which may belong to one node.
 
-    A node's ``links`` add up to the copies of all other nodes that it links with. The pairs of node
-    and root connect exactly the nodes that the links connect.
+    The pairs of node and root connect exactly the nodes that the links connect. A node's ``links``
+    add up to the copies of all other nodes that it links with. Without ``count_links`` they are
+    just positive for a linked node, and dense regions take less work.
     """
     ready, found = [], []
     while True:
@@ -62,7 +65,7 @@ def join_regions(members: DataFrame, threshold: Fraction, task_load: int = TASK_
             break
         members, dense = _split(members.join(large, "region"), float(1 - threshold))
         if not dense.isEmpty():
-            dense, core_links = _settle_cores(dense, threshold)
+            dense, core_links = _settle_cores(dense, float(1 - threshold), count_links)
             found.append(core_links)
             ready.append(_tiles(dense, task_load))
 
@@ -117,11 +120,15 @@ def _split(members: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]:
     return split, members.join(useful, "region", "left_anti")
 
 
-def _settle_cores(members: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+def _settle_cores(
+    members: DataFrame, reach: float, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
     """Link the members near the centre of a region without comparing them, and mark them as done.
 
-    The centre is the set of the shingles that most members hold. Two members within half the reach
-    of it are within reach of each other, which settles most of a huge group of near copies.
+    The centre is the set of the shingles that most members hold. Two members link if their
+    distances from it add up to the reach at most, which settles most of a huge group of near
+    copies. So those within half the reach all link with each other, and still more link with the
+    nearest member.
     """
     centres = (
         members.selectExpr("region", "size", "explode(shingles) AS shingle")
@@ -131,18 +138,23 @@ def _settle_cores(members: DataFrame, threshold: Fraction) -> tuple[DataFrame, D
         .groupBy("region")
         .agg(F.collect_list("shingle").alias("centre"))
     )
-    near = (1 + threshold) / 2
-    both = F.size("shingles").cast("long") + F.size("centre")
-    common = _common(F.col("shingles"), F.col("centre"))
-    is_near = common * (near.numerator + near.denominator) >= both * near.numerator
-    in_core = (F.size("marks") == 0) & F.col("centre").isNotNull() & is_near
+    common = _common(F.col("shingles"), F.coalesce("centre", F.array()))
     members = members.join(materialize(centres, "region-centres"), "region", "left")
-    members = materialize(members.select(*_MEMBER, "load", in_core.alias("core")), "region-cores")
-    core = members.where("core").select("region", "node", "copies")
-    totals = core.groupBy("region").agg(*named(all_copies="sum(copies)", root="min(node)"))
-    core = core.join(materialize(totals, "core-totals"), "region")
-    links = core.selectExpr("node", "all_copies - copies AS links", "root")
-    return extend(members, marks=_marked("core", "xxhash64('core', region)")), links
+    members = members.withColumn("common", common).selectExpr(
+        *_MEMBER, "load", "1 - common / (size(shingles) + array_size(centre) - common) AS radius"
+    )
+    members = materialize(members, "region-radii")
+    in_clique = f"size(marks) = 0 AND 2 * radius <= {reach - _ROUNDING}D"
+    in_star = f"radius + nearest.radius <= {reach - _ROUNDING}D"
+    cores = members.where(in_clique if count_links else "radius IS NOT NULL").groupBy("region")
+    cores = cores.agg(*named(all_copies="sum(copies)", nearest="min(struct(radius, node))"))
+    members = members.join(materialize(cores, "region-cores"), "region", "left")
+    in_core = in_clique if count_links else in_star
+    links = members.where(in_core).select(
+        "node", *named(links="all_copies - copies", root="nearest.node")
+    )
+    marked = extend(members, marks=_marked(in_core, "xxhash64('core', region)"))
+    return marked.select(*_MEMBER, "load"), links
 
 
 def _tiles(members: DataFrame, task_load: int) -> DataFrame:
