@@ -77,11 +77,11 @@ def drop_near_duplicates(
     )
     decided = materialize(decided.drop(rows), "duplicate-rows")
     keyed = docs.withColumn(key, F.xxhash64(doc_id, text))
-    single = keyed.join(broadcast_if_small(decided, row_bytes=16), key, "left_anti").drop(key)
+    single = keyed.join(broadcast_if_small(decided, row_bytes=32), key, "left_anti").drop(key)
     repeated = decided.where(F.col(stays))
     if repeated.isEmpty():
         return single
-    repeated = keyed.join(broadcast_if_small(repeated, row_bytes=16), key, "left_semi")
+    repeated = keyed.join(broadcast_if_small(repeated, row_bytes=32), key, "left_semi")
     return single.union(repeated.dropDuplicates([key]).drop(key))
 
 
@@ -94,6 +94,7 @@ def _classes(
     task_load: int,
     count_links: bool,
 ) -> DataFrame:
+    """Per row, its class and the ``kept_row`` of that class, as a ``row_key`` like its own."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must lie in (0, 1], and width must be positive")
     least = Fraction(threshold).limit_denominator(10**6)
@@ -103,34 +104,47 @@ def _classes(
         F.col(text).alias("text"),
     )
     sets = materialize(with_fields(texts, described("text", width)).drop("text"), "shingle-sets")
+    nodes = materialize(_nodes(sets, texts, width), "shingle-nodes")
+    members = materialize(_crowded_sets(nodes, texts, width, least), "crowded-sets")
+    links = join_regions(_starting_regions(members, least), least, task_load, count_links)
+    return sets.join(_components(nodes, materialize(links, "set-links")), "node", "left").select(
+        "doc_id",
+        "row_key",
+        "n_shingles",
+        *named(
+            component_id="coalesce(kept.doc_id, doc_id)",
+            n_links="coalesce(n_links, 0)",
+            kept_row="kept.row_key",
+        ),
+    )
+
+
+def _nodes(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """One row per distinct, non-empty set, with its copies, first row and private shingles."""
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    nodes = (
-        sets.where("n_shingles > 0")
-        .groupBy("node")
-        .agg(
-            *named(
-                n_shingles="max(n_shingles)",
-                copies="count(*)",
-                first="min(struct(doc_id IS NULL AS unnamed, doc_id, row_key))",
-            )
-        )
-        .join(private_shingle_counts(texts.select("text"), width, total), "node", "left")
+    summary = named(
+        n_shingles="max(n_shingles)",
+        copies="count(*)",
+        first="min(struct(doc_id IS NULL AS unnamed, doc_id, row_key))",
     )
-    nodes = materialize(nodes, "shingle-nodes")
+    nodes = sets.where("n_shingles > 0").groupBy("node").agg(*summary)
+    return nodes.join(private_shingle_counts(texts.select("text"), width, total), "node", "left")
 
+
+def _crowded_sets(nodes: DataFrame, texts: DataFrame, width: int, least: Fraction) -> DataFrame:
+    """The shingles of the nodes that share enough of them to have a link."""
     shared = F.col("n_shingles") - F.zeroifnull("private")
     crowded = nodes.where(shared * least.denominator >= F.col("n_shingles") * least.numerator)
-    crowded = broadcast_if_small(crowded.select("first.row_key", "node", "copies"), row_bytes=24)
+    crowded = broadcast_if_small(crowded.select("first.row_key", "node", "copies"), row_bytes=64)
     members = texts.join(crowded, "row_key").select("node", "copies", "text").distinct()
-    members = members.select("node", "copies", shingled("text", width).alias("shingles"))
-    regions = _starting_regions(materialize(members, "crowded-sets"), least)
-    links = materialize(join_regions(regions, least, task_load, count_links), "set-links")
+    return members.select("node", "copies", shingled("text", width).alias("shingles"))
+
 
+def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For each node whose rows have links, their number and the component's first row, ``kept``."""
     roots = component_roots(links.where("node != root").select("node", "root"))
-    totals = links.selectExpr("node", "links", "node AS root").unionByName(
-        roots.withColumn("links", F.lit(0))
-    )
-    totals = totals.groupBy("node").agg(*named(links="sum(links)", root="min(root)"))
+    reports = links.selectExpr("node", "node AS root", "links").union(roots.selectExpr("*", "0"))
+    totals = reports.groupBy("node").agg(*named(links="sum(links)", root="min(root)"))
     linked = nodes.join(totals, "node", "left").select(
         "node",
         "first",
@@ -138,16 +152,7 @@ def _classes(
     )
     linked = materialize(linked.where("n_links > 0"), "linked-sets")
     kept = materialize(linked.groupBy("root").agg(F.min("first").alias("kept")), "kept-rows")
-    return sets.join(linked.join(kept, "root"), "node", "left").select(
-        "doc_id",
-        "row_key",
-        "n_shingles",
-        *named(
-            component_id="coalesce(kept.doc_id, doc_id)",
-            n_links="coalesce(n_links, 0)",
-            kept_row="kept.row_key",
-        ),
-    )
+    return linked.join(kept, "root").select("node", "n_links", "kept")
 
 
 def _starting_regions(members: DataFrame, least: Fraction) -> DataFrame:
