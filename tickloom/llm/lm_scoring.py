@@ -294,7 +294,8 @@ def _scores(
     firsts = offsets[:-1]
     mass = totals.tokens + ADDED_COUNT * (totals.vocabulary + 1)
 
-    codes, distinct = pd.factorize(tokens)
+    # Hashes in order visit one shard after the other, which is far easier on the CPU's caches.
+    codes, distinct = pd.factorize(tokens, sort=True)
     word_counts = exact(distinct)[codes]
     counts = _ESTIMATES[levels(distinct)][codes]
     probabilities = np.minimum((counts + ADDED_COUNT) / mass, 1)
@@ -303,7 +304,7 @@ def _scores(
         contexts[firsts] = totals.texts
         counts = np.minimum(counts, contexts)
         possible = np.flatnonzero(counts)
-        codes, distinct = pd.factorize(grams[possible])
+        codes, distinct = pd.factorize(grams[possible], sort=True)
         counts[possible] = np.minimum(counts[possible], _ESTIMATES[levels(distinct)][codes])
         probabilities = (counts + prior_weight * probabilities) / (contexts + prior_weight)
     return struct(
