@@ -17,6 +17,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark's default INT96 timestamps have no statistics, so no time filter could skip them.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Once a result is written, the shuffles behind it are dead. Spark would keep them until a GC.
+_MATERIALIZE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # A cache that is read once or twice isn't worth compressing. Its small shuffle partitions should
 # be combined like any others, or each would end up as a file.
 _CACHE_SETTINGS = {
@@ -214,7 +217,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     broadcasts it in a join if, and only if, it really is small.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    write_parquet(rows, path)
+    with _overridden(rows.sparkSession, _MATERIALIZE_SETTINGS):
+        write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
