@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -83,3 +84,15 @@ def test_empty_tables_and_clashing_columns(spark, limit):
         ("a b", 0.0, "y", "z", 3, 0, 0, 0.0)
     ]
     assert score_texts(docs.limit(0), nothing, max_broadcast_bytes=limit).collect() == []
+
+
+def test_the_filter_reaches_the_workers_from_a_store_that_only_spark_reads(spark, model, tmp_path):
+    mount = "fs.viewfs.mounttable.remote.link./shared"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", "viewfs://remote/shared")
+    remote = replace(model, shards=session.read.parquet(*model.shards.inputFiles()))
+    docs = documents(spark, TRAINING[:9])
+    assert by_id(score_texts(docs, remote)) == by_id(score_texts(docs, model))
+    assert list(tmp_path.glob("tickloom/broadcast-*"))

@@ -1,14 +1,17 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import chain
 from typing import Generic, TypeVar
 
+import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import slices
-from tickloom.sources.storage import unique_name
+from tickloom.sources.storage import Folder, scratch_path, unique_name
 
 SMALL_SIDE_BYTES = 16 << 20
 SCAN_FAN_IN = 4096
@@ -31,6 +34,28 @@ class PerWorker(Generic[T]):
         return slot["built"]
 
 
+class PerExecutor:
+    """Bytes that are broadcast as a file, of which all Python workers of an executor map one copy.
+
+    A broadcast variable would be loaded by every worker, and held twice by the process that sends
+    it.
+    """
+
+    def __init__(self, spark: SparkSession, chunks: Iterable[bytes]):
+        folder, self._name = Folder(spark, scratch_path(spark, "broadcast")), f"b{unique_name()}"
+        # One more byte, because an empty file could not be mapped.
+        folder.write_bytes(self._name, chain(chunks, [bytes(1)]))
+        uri = f"{folder.uri()}/{self._name}"
+        # A shared folder without a remote scheme is mounted on every executor, and needs no copies.
+        self._mounted_at = uri.removeprefix("file:") if uri.startswith("file:") else None
+        if not self._mounted_at:
+            spark.sparkContext.addFile(uri)
+
+    def get(self) -> np.ndarray:
+        """The bytes. Call this inside a task."""
+        return np.asarray(np.memmap(self._mounted_at or SparkFiles.get(self._name), mode="r"))[:-1]
+
+
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{unique_name()}"

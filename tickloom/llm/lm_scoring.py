@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,9 +42,17 @@ from tickloom.llm.batches import (
     struct,
     unpack,
 )
-from tickloom.llm.frames import PerWorker, parts_for, spare_name, text_bytes, text_udf, with_fields
+from tickloom.llm.frames import (
+    PerExecutor,
+    PerWorker,
+    parts_for,
+    spare_name,
+    text_bytes,
+    text_udf,
+    with_fields,
+)
 from tickloom.llm.words import AT_WHITE_SPACE, Words, extended
-from tickloom.sources.storage import Folder, materialize, scratch_path, unique_name
+from tickloom.sources.storage import materialize
 
 SHARD_TEXT_BYTES = 16 << 20
 MAX_BROADCAST_BYTES = 2 << 30
@@ -257,10 +265,7 @@ def _encode_shard(tallies: Iterator[pa.RecordBatch], bits_per_entry: float) -> p
 
 
 def _broadcast(model: NgramModel) -> PerWorker[_CountFilter]:
-    """Send the filter to every executor, as one file that all its Python workers map and share.
-
-    The shards pass through this process one partition at a time.
-    """
+    """Send the filter to every executor, once for all its Python workers."""
     spark = model.shards.sparkSession
     starts, lengths = np.zeros(model.shard_count, np.int64), np.zeros(model.shard_count, np.uint64)
 
@@ -271,20 +276,16 @@ def _broadcast(model: NgramModel) -> PerWorker[_CountFilter]:
             words[row.shard], word_counts[row.shard] = row.words, row.word_counts
             filled += len(row.bits) // 8
             yield row.bits
-        # An empty file could not be mapped.
-        yield from (*words, *word_counts, bytes(8))
+        yield from (*words, *word_counts)
 
-    folder, name = Folder(spark, scratch_path(spark, "ngram-filter")), f"ngrams-{unique_name()}"
-    folder.write_bytes(name, sections())
-    spark.sparkContext.addFile(f"{folder.uri()}/{name}")
-    cuts = np.cumsum([model.filter_bytes // 8, model.totals.vocabulary, model.totals.vocabulary])
+    content = PerExecutor(spark, sections())
+    cuts = np.cumsum([model.filter_bytes // 8, model.totals.vocabulary])
 
-    def mapped(starts: np.ndarray, lengths: np.ndarray) -> _CountFilter:
-        content = np.asarray(np.memmap(SparkFiles.get(name), np.uint64, "r"))
-        bits, words, word_counts, _ = np.split(content, cuts)
+    def assembled(starts: np.ndarray, lengths: np.ndarray) -> _CountFilter:
+        bits, words, word_counts = np.split(content.get().view(np.uint64), cuts)
         return _CountFilter(bits, starts, lengths, words, word_counts.view(np.int64))
 
-    return PerWorker(spark, mapped, starts, lengths)
+    return PerWorker(spark, assembled, starts, lengths)
 
 
 def _scores(
