@@ -34,26 +34,21 @@ class PerWorker(Generic[T]):
         return slot["built"]
 
 
-class PerExecutor:
-    """Bytes that are broadcast as a file, of which all Python workers of an executor map one copy.
+def broadcast_file(spark: SparkSession, chunks: Iterable[bytes]) -> Callable[[], np.ndarray]:
+    """Broadcast bytes as a file, and return what maps it inside a task.
 
-    A broadcast variable would be loaded by every worker, and held twice by the process that sends
-    it.
+    All Python workers of an executor then share one copy. A broadcast variable would be loaded by
+    each of them, and held twice by the process that sends it.
     """
-
-    def __init__(self, spark: SparkSession, chunks: Iterable[bytes]):
-        folder, self._name = Folder(spark, scratch_path(spark, "broadcast")), f"b{unique_name()}"
-        # One more byte, because an empty file could not be mapped.
-        folder.write_bytes(self._name, chain(chunks, [bytes(1)]))
-        uri = f"{folder.uri()}/{self._name}"
-        # A shared folder without a remote scheme is mounted on every executor, and needs no copies.
-        self._mounted_at = uri.removeprefix("file:") if uri.startswith("file:") else None
-        if not self._mounted_at:
-            spark.sparkContext.addFile(uri)
-
-    def get(self) -> np.ndarray:
-        """The bytes. Call this inside a task."""
-        return np.asarray(np.memmap(self._mounted_at or SparkFiles.get(self._name), mode="r"))[:-1]
+    folder, name = Folder(spark, scratch_path(spark, "broadcast")), f"bytes-{unique_name()}"
+    # One more byte, because an empty file could not be mapped.
+    folder.write_bytes(name, chain(chunks, [bytes(1)]))
+    uri = f"{folder.uri()}/{name}"
+    # A shared folder without a remote scheme is mounted on every executor, and needs no copies.
+    mounted_at = uri.removeprefix("file:") if uri.startswith("file:") else None
+    if not mounted_at:
+        spark.sparkContext.addFile(uri)
+    return lambda: np.asarray(np.memmap(mounted_at or SparkFiles.get(name), mode="r"))[:-1]
 
 
 def spare_name() -> str:

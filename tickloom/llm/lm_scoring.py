@@ -43,8 +43,8 @@ from tickloom.llm.batches import (
     unpack,
 )
 from tickloom.llm.frames import (
-    PerExecutor,
     PerWorker,
+    broadcast_file,
     parts_for,
     spare_name,
     text_bytes,
@@ -278,11 +278,11 @@ def _broadcast(model: NgramModel) -> PerWorker[_CountFilter]:
             yield row.bits
         yield from (*words, *word_counts)
 
-    content = PerExecutor(spark, sections())
+    content = broadcast_file(spark, sections())
     cuts = np.cumsum([model.filter_bytes // 8, model.totals.vocabulary])
 
     def assembled(starts: np.ndarray, lengths: np.ndarray) -> _CountFilter:
-        bits, words, word_counts = np.split(content.get().view(np.uint64), cuts)
+        bits, words, word_counts = np.split(content().view(np.uint64), cuts)
         return _CountFilter(bits, starts, lengths, words, word_counts.view(np.int64))
 
     return PerWorker(spark, assembled, starts, lengths)
