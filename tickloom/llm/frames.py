@@ -16,6 +16,9 @@ from tickloom.sources.storage import Folder, scratch_path, unique_name
 SMALL_SIDE_BYTES = 16 << 20
 SCAN_FAN_IN = 4096
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4_000_000
+
 T = TypeVar("T")
 
 
@@ -23,6 +26,7 @@ class PerWorker(Generic[T]):
     """An object that each Python worker builds once, from parts that are broadcast."""
 
     def __init__(self, spark: SparkSession, build: Callable[..., T], *parts):
+        bound_arrow_batches(spark)
         self._build = build
         self._slot = spark.sparkContext.broadcast({"parts": parts})
 
@@ -34,6 +38,16 @@ class PerWorker(Generic[T]):
         return slot["built"]
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand over about two slices at a time, unless the session sets a size itself.
+
+    A batch is held several times over outside the heap, and by default takes 64 MB. The setting
+    stays, because Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def broadcast_file(spark: SparkSession, chunks: Iterable[bytes]) -> Callable[[], np.ndarray]:
     """Broadcast bytes as a file, and return what maps it inside a task.
 
@@ -63,6 +77,7 @@ def text_udf(function: Callable[..., pa.Array], result_type: str, **limits):
         parts = list(slices(columns[0], **limits)) or [slice(0, 0)]
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
+    bound_arrow_batches(SparkSession.active())
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)
 
