@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered, plan_of, prose, table, words_of
-from tickloom.llm.decontamination import drop_contaminated, find_contamination
+from tickloom.llm.decontamination import PASSAGE_WINDOWS, drop_contaminated, find_contamination
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ITEMS = "item_id long, text string"
@@ -74,6 +74,24 @@ def test_the_share_of_hit_words_decides(spark):
     ]
 
 
+def test_a_long_item_loses_no_window_where_it_is_cut(spark):
+    words = [f"w{number}" for number in range(2 * PASSAGE_WINDOWS + 13)]
+    texts = [" ".join(words[start : start + 13]) for start in range(len(words) - 12)]
+    benchmark = table(spark, [(1, " ".join(words))], ITEMS)
+    found = find_contamination(documents(spark, texts), benchmark)
+    assert found.select("n_hit", "item_ids").distinct().collect() == [(13, ["1"])]
+
+
+def test_a_benchmark_of_half_a_million_words_takes_one_scan(spark):
+    rng = random.Random(8)
+    items = [(number, prose(rng, 100)) for number in range(5000)]
+    texts = [f"{prose(rng, 50)} {items[4321][1]}", prose(rng, 150)]
+    found = find_contamination(documents(spark, texts), table(spark, items, ITEMS))
+    rows = by_id(found)
+    assert [(rows[n].n_hit, rows[n].item_ids) for n in range(2)] == [(100, ["4321"]), (0, [])]
+    assert "Join" not in plan_of(found)
+
+
 def test_empty_tables_and_clashing_columns(spark):
     rows = [("a b", "x", "y", "z"), ("c", "x", "y", "z"), (None, None, None, None)]
     docs = table(spark, rows, "text string, n_hit string, contaminated string, row string")

@@ -1,36 +1,40 @@
 """Find benchmark passages in documents with an Aho-Corasick automaton.
 
 Texts are normalised to their words, with A to Z lower-cased and all ASCII punctuation and white
-space read as one space. Every window of consecutive words of a test question or answer is a pattern
-of one automaton, which reads each document once, however many patterns there are. Matches are
-mapped back through the words to offsets in the original text. No text is shuffled.
+space dropped. Every window of consecutive words of a test question or answer is a pattern of one
+automaton, which reads each document once, word by word, however many patterns there are. Matches
+are mapped back through the words to offsets in the original text. No text is shuffled.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from dataclasses import dataclass
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import joined_bytes, offsets_of, slices, struct
+from tickloom.llm.automaton import Automaton
+from tickloom.llm.batches import joined_bytes, offsets_of, pack, ranges, slices, struct, unpack
 from tickloom.llm.frames import (
     PerWorker,
+    broadcast_arrays,
     broadcast_if_small,
     parts_for,
     spare_name,
     text_udf,
     with_fields,
 )
-from tickloom.llm.words import AT_PUNCTUATION, SPACE, Words
+from tickloom.llm.words import AT_PUNCTUATION, Words
 from tickloom.sources.storage import materialize
 
-# An automaton takes up to 40 bytes of memory per byte of its patterns.
-PATTERN_BYTES_PER_AUTOMATON = 8 << 20
+# Enough for 2.5 million windows of 13 words. The automaton takes up to four times as many bytes.
+PATTERN_BYTES_PER_AUTOMATON = 128 << 20
+PASSAGE_WINDOWS = 1024
 
+_BYTES_PER_WORD = 4
+_PASSAGES = "item_id string, words binary, width long, windows long"
 _FINDINGS = (
     "struct<n_words: long, n_hit: long, spans: array<struct<start: long, end: long>>, "
     "item_ids: array<string>>"
@@ -58,19 +62,21 @@ def find_contamination(
     are hit.
 
     A null text has no words, on either side. An item without an id is looked for but not listed.
-    Nothing is hit if the benchmark is empty. Windows beyond ``pattern_bytes`` are divided among
-    several automata, with one pass each, which bounds what is broadcast.
+    Nothing is hit if the benchmark is empty. Windows beyond ``pattern_bytes``, at four bytes a
+    word, are divided among several automata, with one pass each, which bounds what is broadcast.
     """
-    patterns = materialize(_windows(benchmark, item_id, item_texts, window), "benchmark-windows")
-    size = patterns.selectExpr("sum(length(pattern) + length(concat_ws(',', item_ids)))").first()[0]
-    passes = parts_for(size or 0, pattern_bytes)
+    if window < 1:
+        raise ValueError("window must be positive")
+    passages = materialize(_passages(benchmark, item_id, item_texts, window), "benchmark-passages")
+    size = f"sum({_BYTES_PER_WORD} * width * windows + zeroifnull(octet_length(item_id)))"
+    passes = parts_for(passages.selectExpr(size).first()[0] or 0, pattern_bytes)
     key, found = spare_name(), spare_name()
     keyed = docs.withColumn(key, F.md5(text))
     scanned = docs.withColumn(found, F.lit(None).cast(_FINDINGS))
     for number in range(passes):
         if number:
             scanned = keyed.join(_hits_by_text(scanned, text, key, found), key, "left").drop(key)
-        share = patterns.where(F.pmod(F.xxhash64("pattern"), passes) == number)
+        share = passages.where(F.pmod(F.xxhash64("item_id", "words"), passes) == number)
         scanned = scanned.withColumn(found, _scanned(share, text, found))
     hit, words = F.col("n_hit"), F.col("n_words")
     return (
@@ -89,45 +95,39 @@ def drop_contaminated(
     return judged.where("NOT contaminated").select("row.*")
 
 
-def _normalised(words: Words) -> tuple[bytes, np.ndarray]:
-    """All words with a space on either side, and where each word ends in that.
+def _passages(
+    benchmark: DataFrame, item_id: str, item_texts: Sequence[str], window: int
+) -> DataFrame:
+    """The hashed ``words`` of the items, each row with so many ``windows`` of one ``width``.
 
-    Neighbours in a text share their space. Texts do not, so no pattern matches across two of them.
+    A long text is cut into passages that overlap, so that each window lies in one of them.
     """
-    # Each text is one space, and then each of its words with a space after it.
-    filled, texts = offsets_of(words.ends - words.starts + 1), np.arange(len(words.counts))
-    openings = filled[words.word_offsets[:-1]] + texts
-    ends = filled[1:] + np.repeat(texts, words.counts)
-    is_letter = np.ones(filled[-1] + len(texts), bool)
-    is_letter[openings] = is_letter[ends] = False
-    folded, spaced = np.frombuffer(words.folded, np.uint8), np.full(len(is_letter), SPACE, np.uint8)
-    spaced[is_letter] = folded[folded != SPACE]
-    return spaced.tobytes(), ends
-
-
-def _windows(benchmark: DataFrame, item_id: str, item_texts: Sequence[str], size: int) -> DataFrame:
-    """Each distinct window as a normalised ``pattern``, with the ``item_ids`` that hold it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for items in (batch[part] for batch in batches for part in slices(batch["text"])):
             words = Words.split(items["text"], AT_PUNCTUATION)
-            spaced, ends = _normalised(words)
-            starts = ends - (words.ends - words.starts)
-            rows, patterns = [], []
-            for row, (first, stop) in enumerate(zip(words.word_offsets, words.word_offsets[1:])):
-                width = min(size, stop - first)
-                for word in range(first, stop - width + 1 if width else first):
-                    rows.append(row)
-                    patterns.append(spaced[starts[word] - 1 : ends[word + width - 1] + 1])
-            ids = items["item_id"].take(pa.array(rows, pa.int64()))
-            yield pa.record_batch({"item_id": ids, "pattern": pa.array(patterns, pa.binary())})
+            widths = np.minimum(words.counts, window)
+            totals = np.where(widths > 0, words.counts - widths + 1, 0)
+            passages = -(-totals // PASSAGE_WINDOWS)
+            rows = np.repeat(np.arange(len(items)), passages)
+            skipped = PASSAGE_WINDOWS * ranges(np.zeros_like(passages), passages)
+            windows = np.minimum(totals[rows] - skipped, PASSAGE_WINDOWS)
+            lengths = windows + widths[rows] - 1
+            hashes = words.hashes()[ranges(words.word_offsets[rows] + skipped, lengths)]
+            yield pa.record_batch(
+                {
+                    "item_id": items["item_id"].take(rows),
+                    "words": pack(hashes, offsets_of(lengths)),
+                    "width": widths[rows],
+                    "windows": windows,
+                }
+            )
 
     items = benchmark.select(
         F.col(item_id).cast("string").alias("item_id"),
         F.explode(F.array(*item_texts)).alias("text"),
     )
-    windows = items.mapInArrow(cut, "item_id string, pattern binary")
-    return windows.groupBy("pattern").agg(F.collect_set("item_id").alias("item_ids"))
+    return items.mapInArrow(cut, _PASSAGES).distinct()
 
 
 def _hits_by_text(scanned: DataFrame, text: str, key: str, found: str) -> DataFrame:
@@ -137,10 +137,8 @@ def _hits_by_text(scanned: DataFrame, text: str, key: str, found: str) -> DataFr
     return broadcast_if_small(hits, 64 + F.octet_length(F.to_json(found)))
 
 
-def _scanned(patterns: DataFrame, text: str, earlier: str) -> Column:
-    table = patterns.toArrow()
-    parts = table["pattern"].to_pylist(), table["item_ids"].to_pylist()
-    matcher = PerWorker(patterns.sparkSession, _Matcher, *parts)
+def _scanned(passages: DataFrame, text: str, earlier: str) -> Column:
+    matcher = _shared_matcher(passages)
 
     def scan(texts: pa.Array, found: pa.Array) -> pa.Array:
         return matcher.get().scan(texts, found)
@@ -148,41 +146,55 @@ def _scanned(patterns: DataFrame, text: str, earlier: str) -> Column:
     return text_udf(scan, _FINDINGS)(text, earlier)
 
 
+def _shared_matcher(passages: DataFrame) -> PerWorker["_Matcher"]:
+    """Build the automaton of all windows of the passages, and send it to every executor once."""
+    spark, table = passages.sparkSession, passages.toArrow()
+    widths, windows = table["width"].to_numpy(), table["windows"].to_numpy()
+    starts = ranges(offsets_of(windows + widths - 1)[:-1], windows)
+    words = unpack(table["words"], np.uint64)
+    automaton, patterns = Automaton.build(words, starts, np.repeat(widths, windows))
+    order = np.argsort(patterns)
+    sources = np.repeat(np.arange(len(table), dtype=np.int32), windows)
+    arrays = broadcast_arrays(spark, patterns[order], sources[order], *vars(automaton).values())
+
+    def assembled(item_ids: list[str | None]) -> _Matcher:
+        patterns, sources, *parts = arrays()
+        return _Matcher(Automaton(*parts), patterns, sources, np.array(item_ids, object))
+
+    return PerWorker(spark, assembled, table["item_id"].to_pylist())
+
+
+@dataclass(frozen=True)
 class _Matcher:
-    """The automaton of a set of windows. It reads UTF-8 bytes, spelled as Latin-1 characters."""
+    """An automaton; each window's pattern, in order, and source passage; and their item ids."""
 
-    def __init__(self, patterns: list[bytes], item_ids: list[list[str]]):
-        self._item_ids = item_ids
-        self._widths = np.array([pattern.count(b" ") - 1 for pattern in patterns], np.int64)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(patterns):
-            self._automaton.add_word(pattern.decode("latin-1"), number)
-        self._automaton.make_automaton()
+    automaton: Automaton
+    patterns: np.ndarray
+    sources: np.ndarray
+    item_ids: np.ndarray
 
     def scan(self, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
         """The findings in each text, joined with those of earlier passes."""
         words = Words.split(texts, AT_PUNCTUATION)
-        spaced, ends = _normalised(words)
-        matches = self._automaton.iter(spaced.decode("latin-1")) if self._item_ids else ()
-        places, patterns = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-        last_words = np.searchsorted(ends, places)
+        last_words, patterns = self.automaton.matches(words.hashes(), words.word_offsets)
         rows = np.searchsorted(words.word_offsets, last_words, "right") - 1
 
         items = [set(ids or ()) for ids in pc.struct_field(earlier, "item_ids").to_pylist()]
-        for row, pattern in set(zip(rows.tolist(), patterns.tolist())):
-            items[row].update(self._item_ids[pattern])
+        windows = (self.patterns.searchsorted(patterns, end).tolist() for end in ("left", "right"))
+        for row, first, stop in set(zip(rows.tolist(), *windows)):
+            items[row].update(self.item_ids[self.sources[first:stop]])
 
         points = _CodePoints(texts, words)
         first_words, stop_words = points.words_of(pc.struct_field(earlier, "spans"))
-        first_words = np.concatenate([first_words, last_words + 1 - self._widths[patterns]])
-        stop_words = np.concatenate([stop_words, last_words + 1])
+        first_words = np.append(first_words, last_words + 1 - self.automaton.widths(patterns))
+        stop_words = np.append(stop_words, last_words + 1)
         first_words, stop_words = _runs(first_words, stop_words, words.word_offsets)
         span_offsets = np.searchsorted(first_words, words.word_offsets)
         return struct(
             n_words=words.counts,
             n_hit=np.diff(offsets_of(stop_words - first_words)[span_offsets]),
             spans=points.spans_of(first_words, stop_words, span_offsets),
-            item_ids=pa.array(map(sorted, items), pa.list_(pa.string())),
+            item_ids=pa.array([sorted(ids - {None}) for ids in items], pa.list_(pa.string())),
         )
 
 

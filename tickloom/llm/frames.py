@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import Generic, TypeVar
 
@@ -10,7 +10,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import slices
+from tickloom.llm.batches import SLICE_BYTES, offsets_of, slices
 from tickloom.sources.storage import Folder, scratch_path, unique_name
 
 SMALL_SIDE_BYTES = 16 << 20
@@ -65,6 +65,27 @@ def broadcast_file(spark: SparkSession, chunks: Iterable[bytes]) -> Callable[[],
     return lambda: np.asarray(np.memmap(mounted_at or SparkFiles.get(name), mode="r"))[:-1]
 
 
+def broadcast_arrays(spark: SparkSession, *arrays: np.ndarray) -> Callable[[], list[np.ndarray]]:
+    """Like :func:`broadcast_file`, for flat arrays of numbers."""
+    # Each array starts at a multiple of eight bytes; NumPy would copy one that is not aligned.
+    starts = offsets_of([array.nbytes + -array.nbytes % 8 for array in arrays]).tolist()
+    layout = [(array.dtype, len(array), start) for array, start in zip(arrays, starts)]
+
+    def chunks() -> Iterator[bytes]:
+        for array in arrays:
+            for part in np.array_split(array, parts_for(array.nbytes, SLICE_BYTES)):
+                yield part.tobytes()
+            yield bytes(-array.nbytes % 8)
+
+    content = broadcast_file(spark, chunks())
+
+    def mapped() -> list[np.ndarray]:
+        data = content()
+        return [np.frombuffer(data, *place) for place in layout]
+
+    return mapped
+
+
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{unique_name()}"
