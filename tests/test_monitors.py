@@ -50,6 +50,24 @@ def test_lag_history_counts_only_what_came_strictly_before_a_check(spark, topic)
     ]
 
 
+def test_the_largest_offset_stops_no_monitor(spark):
+    last = 2**63 - 1
+    topic = frame(spark, [message(offset, b"x", sent="10:00") for offset in (0, last)], MESSAGES)
+    committed = commits(spark, ("a", 0, last, "10:00"), ("b", 0, 0, "10:00"))
+    lag = offsets.consumer_lag(topic, committed)
+    assert values(lag, "consumer_group", "end_offset", "lag", "pending_messages") == [
+        ("a", None, 1, 1),
+        ("b", None, None, 2),
+    ]
+    history = offsets.consumer_lag_history(topic, committed)
+    assert values(history, "consumer_group", "total_lag", "lagging_partitions") == [
+        ("a", 1, 1),
+        ("b", None, 1),
+    ]
+    profile = offsets.partition_profile(topic)
+    assert values(profile, "missing_offsets", "offset_gaps") == [(last - 1, 1)]
+
+
 def test_a_rewind_replays_from_its_offset_up_to_the_one_before(spark, topic):
     rows = [("a", 0, 1030, "10:00"), ("a", 0, 1025, "10:00"), ("a", 0, 1023, "10:01")] * 2
     rows += [("a", 0, 1023, "10:02"), ("b", 0, 9, "10:00"), ("b", 0, 8, "10:01")]

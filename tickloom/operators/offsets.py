@@ -1,7 +1,7 @@
 """Monitoring of the topic and its readers, from message positions and committed offsets.
 
 Messages are reduced to blocks of offsets, or to hours, before anything is joined to them, and
-nothing here decodes a value.
+nothing here decodes a value. An end offset or a lag that is too large for a bigint is null.
 """
 
 from collections.abc import Mapping
@@ -16,6 +16,8 @@ from tickloom.sources.storage import materialize
 
 _READER = ["consumer_group", "partition"]
 _LATEST_COMMIT = "max(struct(committed_at, next_offset)).next_offset"
+_OFFSET_RANGE = {"start_offset": "min(offset)", "last_offset": "max(offset)"}
+_LAG = "greatest(CAST(last_offset AS decimal(20, 0)) + 1 - coalesce(next_offset, start_offset), 0)"
 
 # Offsets are unique, so a block holds at most 2**10 messages and a slice at most 2**20.
 _BLOCK_BITS, _SLICE_BITS = 10, 20
@@ -65,8 +67,7 @@ def _with_backlog(marks: DataFrame, messages: DataFrame) -> DataFrame:
 
 def consumer_lag(messages: DataFrame, commits: DataFrame, group: str | None = None) -> DataFrame:
     """How far each group, or only ``group``, is behind in each partition that has messages."""
-    bounds = named(start_offset="min(offset)", end_offset="max(offset) + 1")
-    partitions = messages.groupBy("partition").agg(*bounds)
+    partitions = messages.groupBy("partition").agg(*named(**_OFFSET_RANGE))
     if group is None:
         readers = _for_each(partitions, commits, "consumer_group")
     else:
@@ -76,8 +77,8 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, group: str | None = No
     return _with_backlog(marks, messages).selectExpr(
         *_READER,
         "next_offset",
-        "end_offset",
-        "greatest(end_offset - offset, 0) AS lag",
+        "try_add(last_offset, 1) AS end_offset",
+        f"try_cast({_LAG} AS bigint) AS lag",
         "backlog AS pending_messages",
         "oldest AS oldest_pending",
         "offset < start_offset AS behind_retention",
@@ -90,10 +91,8 @@ def consumer_lag_history(messages: DataFrame, commits: DataFrame) -> DataFrame:
     def hour_end(time: str) -> str:
         return shifted(bucket_start(time, HOUR), HOUR)
 
-    sent = messages.groupBy("partition", *named(check_time=hour_end("timestamp"))).agg(
-        *named(start_offset="min(offset)", end_offset="max(offset) + 1")
-    )
-    sent = materialize(sent, "hourly-offsets")
+    hours = messages.groupBy("partition", *named(check_time=hour_end("timestamp")))
+    sent = materialize(hours.agg(*named(**_OFFSET_RANGE)), "hourly-offsets")
     checks = _for_each(sent.selectExpr("partition", "true AS due").distinct(), sent, "check_time")
     topic = _for_each(sent.unionByName(checks, allowMissingColumns=True), commits, "consumer_group")
     read = commits.groupBy(*_READER, *named(check_time=hour_end("committed_at"))).agg(
@@ -104,14 +103,15 @@ def consumer_lag_history(messages: DataFrame, commits: DataFrame) -> DataFrame:
     timeline = extend(
         topic.unionByName(read, allowMissingColumns=True),
         start_offset=f"min(start_offset) {so_far}",
-        end_offset=f"max(end_offset) {so_far}",
+        last_offset=f"max(last_offset) {so_far}",
         next_offset=f"last(next_offset, true) {so_far}",
     )
-    lag = "greatest(end_offset - coalesce(next_offset, start_offset), 0)"
     totals = named(
-        total_lag=f"sum({lag})", max_lag=f"max({lag})", lagging_partitions=f"count_if({lag} > 0)"
+        total_lag=f"try_cast(sum({_LAG}) AS bigint)",
+        max_lag=f"try_cast(max({_LAG}) AS bigint)",
+        lagging_partitions=f"count_if({_LAG} > 0)",
     )
-    started = timeline.where("due AND end_offset IS NOT NULL")
+    started = timeline.where("due AND last_offset IS NOT NULL")
     return started.groupBy("consumer_group", "check_time").agg(*totals)
 
 
@@ -159,7 +159,7 @@ def partition_profile(messages: DataFrame) -> DataFrame:
             message_count="sum(messages)",
             first_offset="min(lowest)",
             last_offset="max(highest)",
-            missing_offsets="max(highest) - min(lowest) + 1 - sum(messages)",
+            missing_offsets="max(highest) - min(lowest) - (sum(messages) - 1)",
             value_bytes="sum(size)",
             null_keys="sum(if(key IS NULL, messages, 0))",
             distinct_keys="count(key)",
