@@ -12,8 +12,8 @@ from tests.compare import assert_same_rows
 from tickloom.schemas import TICKS
 from tickloom.sources.files import read_files
 from tickloom.sources.replay import replay, replay_in_order
-from tickloom.sources.storage import Journal, scratch_path, shared_folder, write_parquet
-from tickloom.sources.tables import AppendTable, VersionedTable
+from tickloom.sources.storage import Folder, Journal, scratch_path, shared_folder, write_parquet
+from tickloom.sources.tables import AppendTable, DailyLog, VersionedTable
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.batches import for_each_batch
 
@@ -33,6 +33,22 @@ def test_an_append_is_all_or_nothing_and_happens_once(spark, tmp_path):
     assert values(table.read(), "id") == [0, 0, 1]
 
 
+def test_a_daily_log_lists_its_earlier_batches_only_when_it_is_opened(spark, tmp_path, monkeypatch):
+    def ticks(*times):
+        return frame(spark, [tick(number, "A", time, 1) for number, time in times])
+
+    earlier = DailyLog(spark, tmp_path, TICKS, "timestamp")
+    earlier.append(ticks((1, "01-01 10:00"), (2, "01-02 10:00"), (3, None)), "first")
+    log, listed, glob = DailyLog(spark, tmp_path, TICKS, "timestamp"), [], Folder._glob
+    monkeypatch.setattr(Folder, "_glob", lambda *call: listed.append(call[1]) or glob(*call))
+    for _ in range(2):
+        log.append(ticks((4, "01-02 11:00"), (5, "01-03 10:00")), "second")
+    assert values(log.read(days=[date(2024, 1, 2), None]), "id") == [2, 3, 4]
+    assert values(log.read(["second"]), "id") == [4, 5]
+    assert values(log.read(days=[date(2024, 1, 9)]), "id") == []
+    assert set(listed) == {"batch=second/trade_date=*"}
+
+
 def test_readers_keep_their_version_while_a_table_is_replaced(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     with pytest.raises(FileNotFoundError):

@@ -7,6 +7,7 @@ failed job leaves the table as it was.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
@@ -94,14 +95,43 @@ class AppendTable:
         schema = StructType(list(self.schema))
         if self.split_by:
             schema.add(DAY_COLUMN, "date")
+        return _read_parts(self.spark, self.path, self._paths(labels, days), schema)
+
+    def _paths(self, labels: Iterable[str] | None, days: Iterable[date | None] | None) -> list[str]:
         if labels is None and days is None:
-            paths = [self.path]
-        else:
-            pattern = "batch=*" if labels is None else f"batch={_any_of(labels)}"
-            if days is not None:
-                pattern += f"/{DAY_COLUMN}={_any_of(map(_day_name, days))}"
-            paths = self._folder.paths(pattern)
-        return _read_parts(self.spark, self.path, paths, schema)
+            return [self.path]
+        if days is None:
+            return [self._folder / f"batch={label}" for label in labels if self.has(label)]
+        batches = "*" if labels is None else _any_of(labels)
+        return self._folder.paths(f"batch={batches}/{DAY_COLUMN}={_any_of(map(_day_name, days))}")
+
+
+class DailyLog(AppendTable):
+    """A split table that its one writer, a stream, looks up by day in every batch.
+
+    Listing all batches each time would cost more the longer the stream has run. So they are listed
+    once, when the log is opened, and from then on it remembers the days of those that it adds.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, split_by: str):
+        super().__init__(spark, path, schema, split_by)
+        self._by_day: dict[str, set[str]] = defaultdict(set)
+        self._remember("*")
+
+    def append(
+        self, rows: DataFrame, label: str, before_commit: Callable[[], None] | None = None
+    ) -> None:
+        super().append(rows, label, before_commit)
+        self._remember(label)
+
+    def _remember(self, labels: str) -> None:
+        for path in self._folder.paths(f"batch={labels}/{DAY_COLUMN}=*"):
+            self._by_day[path.rpartition("=")[2]].add(path)
+
+    def _paths(self, labels: Iterable[str] | None, days: Iterable[date | None] | None) -> list[str]:
+        if labels is not None or days is None:
+            return super()._paths(labels, days)
+        return sorted({path for day in days for path in self._by_day.get(_day_name(day), ())})
 
 
 class VersionedTable:

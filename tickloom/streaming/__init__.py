@@ -6,5 +6,5 @@ available and ends.
 
 State that a watermark bounds lives in Spark's state store. Where no tick may ever be too late, it
 would grow there forever. Such jobs keep it in their own table instead, partitioned by day, and a
-batch reads and rewrites only the days that it touches.
+batch lists, reads and rewrites only the days that it touches.
 """

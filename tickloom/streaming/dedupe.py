@@ -8,15 +8,15 @@ from tickloom.functions.numeric import PRICE_TYPE
 from tickloom.operators.duplicates import dedupe_ticks
 from tickloom.operators.lookups import occupied_buckets
 from tickloom.sources.storage import cached
-from tickloom.sources.tables import AppendTable
+from tickloom.sources.tables import DailyLog
 from tickloom.streaming.batches import Batch, for_each_batch
 
 FIRST_COPIES = f"symbol string, recorded_at timestamp, id bigint, price {PRICE_TYPE}, volume bigint"
 
 
-def first_copies(spark: SparkSession, path: str) -> AppendTable:
+def first_copies(spark: SparkSession, path: str) -> DailyLog:
     """The table of the ticks that were passed on, by day."""
-    return AppendTable(spark, path, FIRST_COPIES, split_by="recorded_at")
+    return DailyLog(spark, path, FIRST_COPIES, split_by="recorded_at")
 
 
 def append_first_copies(

@@ -18,7 +18,7 @@ from tickloom.functions.clock import (
 from tickloom.functions.columns import extend, named
 from tickloom.operators.messages import published_ticks
 from tickloom.sources.storage import cached
-from tickloom.sources.tables import AppendTable, VersionedTable
+from tickloom.sources.tables import DailyLog, VersionedTable
 from tickloom.streaming.batches import Batch, for_each_batch
 
 _MESSAGE = ["partition", "offset", "symbol", "recorded_at", "sent_at"]
@@ -59,7 +59,7 @@ class DeliveryCheck:
             raise ValueError("the deadline must divide a day evenly")
         self.deadline = deadline
         self._waiting = VersionedTable(spark, f"{target}/waiting", split_by="sent_at")
-        self._receipts = AppendTable(spark, f"{target}/receipts", _RECEIPT_SCHEMA, "stored_at")
+        self._receipts = DailyLog(spark, f"{target}/receipts", _RECEIPT_SCHEMA, "stored_at")
 
     def watch(
         self, messages: DataFrame, ticks: DataFrame, checkpoint: str, interval: str | None = None

@@ -15,7 +15,7 @@ from tickloom.operators.quality import SPAN_INPUTS
 from tickloom.operators.staging import LOOKBACK, within_lookback
 from tickloom.operators.timeliness import merge_sessions, session_fragments
 from tickloom.sources.storage import cached
-from tickloom.sources.tables import AppendTable, VersionedTable
+from tickloom.sources.tables import DailyLog, VersionedTable
 from tickloom.streaming.batches import Batch, for_each_batch
 
 
@@ -77,7 +77,7 @@ def track_quality(
     in a narrow log by day, from which a batch recomputes just the hours that it has ticks for.
     """
     ticks = staged.select(*SPAN_INPUTS)
-    seen = AppendTable(staged.sparkSession, f"{checkpoint}/ticks", ticks.schema, "recorded_at")
+    seen = DailyLog(staged.sparkSession, f"{checkpoint}/ticks", ticks.schema, "recorded_at")
 
     def add(batch: Batch) -> None:
         seen.append(batch.rows, batch.label)
