@@ -8,8 +8,8 @@ word again by a 64-bit hash. Tokenizers of other kinds encode each text as a who
 import json
 import os
 import string
+from array import array
 from collections.abc import Iterable
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _REMEMBERED_IDS = 1 << 23
+# The encoding of even one word takes hundreds of bytes, which the tokenizer never gives back.
+_TEXTS_PER_CALL = 1024
 
 # Classes of bytes. The last three begin a character that is certainly not white space.
 _OTHER, _SPACE, _NEWLINE, _MARK, _LETTER, _VISIBLE = range(6)
@@ -107,9 +109,13 @@ class Encoder:
         self._ids = np.concatenate([self._ids, ids])
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), [len(each) for each in ids]
+        ids, lengths = array("I"), []
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                lengths.append(len(encoding))
+        return np.array(ids, np.uint32), lengths
 
 
 def _byte_classes(added_tokens: Iterable[str]) -> bytes:
