@@ -1,11 +1,12 @@
 """Held-out accuracy and rejection, on languages that are made up from syllables."""
 
 import random
+import string
 
 import numpy as np
 import pytest
 
-from tests.llm.corpus import by_id, documents, prose, table
+from tests.llm.corpus import by_id, documents, edited, prose, table
 from tickloom.llm.language_id import drop_rejected, fit_language_model, identify_languages
 
 STYLES = [
@@ -57,6 +58,16 @@ def test_one_foreign_word_does_not_condemn_a_short_text(spark, model):
     assert (row.lang_pred, row.rejected) == ("aa", False)
 
 
+def test_a_huge_group_of_near_copies_condemns_no_ordinary_text(spark):
+    rng = random.Random(6)
+    syllables = " ".join("".join(rng.choices(string.ascii_lowercase, k=3)) for _ in range(600))
+    original, *ordinary = (prose(rng, 100, syllables) for _ in range(61))
+    rows = ordinary[:30] + [edited(rng, original, 1) for _ in range(900)]
+    model = fit_language_model(table(spark, [("aa", text) for text in rows], LABELLED))
+    *known, foreign = identified(spark, model, [original, *ordinary, prose(rng, 150, STYLES[3][1])])
+    assert foreign.rejected and not any(row.rejected for row in known)
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = identified(spark, model, [None, "", " \n", "12 + 3 😀"])
     assert {(row.lang_pred, row.score, row.rejected) for row in rows} == {("und", 0.0, True)}

@@ -8,7 +8,8 @@ A text is rejected if it is much further from that centroid than the language's
 length are. Length matters because a short text has too few n-grams to come close to any centroid.
 
 Document frequencies and rejection limits are taken over all labelled texts. Only the clustering
-uses a sample, of at most ``sample_size`` texts per language.
+uses a sample, of at most ``sample_size`` texts per language. In both the clustering and the limits,
+near copies count about once, or a huge group of them would pass for the norm of its language.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import offsets_of, run_starts, slices, strings, struct
 from tickloom.llm.frames import PerWorker, text_udf, with_fields
+from tickloom.llm.shingles import shingle_sets
 
 UNDETERMINED = "und"
 FEATURE_BITS = 15
@@ -33,6 +35,8 @@ _CLUSTER_PASSES = 10
 _SMALLEST_CLUSTER = 0.1
 _SLICE = {"max_bytes": 1 << 17, "max_rows": 256}
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_SHINGLE_WORDS, _TELLING_SHINGLES = 5, 4
+_CLASSIFIED = "struct<lang_pred: string, score: double, rejected: boolean, length_class: int>"
 
 
 @dataclass(frozen=True)
@@ -149,7 +153,8 @@ def fit_language_model(
     A text is rejected if its cosine is both under ``least_share`` of the mean for its language and
     length class, and more than ``deviations`` standard deviations below that mean. One name or
     typo can pull a short text far away, so the limit is halved at ``doubt_grams`` n-grams, about
-    fifteen words, and fades out below that.
+    fifteen words, and fades out below that. A text of a shorter class than all its language's
+    examples is rejected only if it shares no n-gram with them.
     """
     spark = docs.sparkSession
     labelled = docs.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text"))
@@ -171,7 +176,7 @@ def fit_language_model(
 
     def cluster(rows: pa.Table) -> pa.Table:
         texts = rows.sort_by("draw")["text"][:sample_size].combine_chunks()
-        found = _spherical_means(texts, idf, centroids)
+        found = _spherical_means(_without_copies(texts), idf, centroids)
         return pa.table({"lang": rows["lang"][:1], "centroids": [found.tobytes()]})
 
     found = dict(
@@ -182,13 +187,12 @@ def fit_language_model(
     limits = np.zeros((len(languages), _LENGTH_CLASSES))
     model = LanguageModel(languages, idf, np.hstack(blocks), owners, limits)
 
-    scored = with_fields(labelled, _classified(spark, model, "text"))
-    own_score = F.when(F.col("lang") == F.col("lang_pred"), F.col("score"))
-    mean, spread = F.avg(own_score), F.stddev_pop(own_score)
+    mean, spread = F.avg("score"), F.stddev_pop("score")
     limit = F.greatest(F.least(least_share * mean, mean - deviations * spread), F.lit(0.0))
+    classes = _own_scores(labelled, model).groupBy("lang", "length_class").agg(limit)
     limits = limits.copy()
     # A length class without examples takes the limit of the next shorter one.
-    for name, size, value in sorted(scored.groupBy("lang", "length_class").agg(limit).collect()):
+    for name, size, value in sorted(classes.collect()):
         limits[languages.index(name), size:] = round(value, 6)
     grams = 2.0 ** np.arange(_LENGTH_CLASSES)
     return replace(model, least_cosines=limits * grams / (grams + doubt_grams))
@@ -200,8 +204,41 @@ def _classified(spark: SparkSession, model: LanguageModel, text: str) -> Column:
     def classify(texts: pa.Array) -> pa.Array:
         return shared.get().classify(texts)
 
-    fields = "lang_pred string, score double, rejected boolean, length_class int"
-    return text_udf(classify, fields, **_SLICE)(text)
+    return text_udf(classify, _CLASSIFIED, **_SLICE)(text)
+
+
+def _own_scores(labelled: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``score`` of each rightly classified text, and just their mean for near copies.
+
+    Texts are merged by their smallest shingle and then by their largest. Few edits change both.
+    """
+    shared = PerWorker(labelled.sparkSession, LanguageModel, *vars(model).values())
+
+    def describe(texts: pa.Array) -> pa.Array:
+        ends = np.array([each[[0, -1]] for each in shingle_sets(texts, _SHINGLE_WORDS)], np.uint64)
+        smallest, largest = ends.view(np.int64).reshape(-1, 2).T
+        return struct(found=shared.get().classify(texts), smallest=smallest, largest=largest)
+
+    described = text_udf(describe, f"found {_CLASSIFIED}, smallest long, largest long", **_SLICE)
+    own_score = F.when(F.col("found.lang_pred") == F.col("lang"), F.col("found.score"))
+    return (
+        with_fields(labelled, described("text"))
+        .groupBy("lang", "found.length_class", "smallest")
+        .agg(F.min("largest").alias("largest"), F.avg(own_score).alias("score"))
+        .groupBy("lang", "length_class", "largest")
+        .agg(F.avg("score").alias("score"))
+    )
+
+
+def _without_copies(texts: pa.Array) -> pa.Array:
+    """The texts that share none of their smallest shingles with an earlier one."""
+    seen, is_new = set(), []
+    for part in slices(texts):
+        for shingles in shingle_sets(texts[part], _SHINGLE_WORDS):
+            telling = shingles[:_TELLING_SHINGLES].tolist()
+            is_new.append(seen.isdisjoint(telling))
+            seen.update(telling)
+    return texts.filter(is_new)
 
 
 def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
